@@ -1,0 +1,34 @@
+"""Finding the ready-made queries, and the SQL that states their results."""
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+import practice_marts
+
+# Takes a session and a data folder.
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def ready_made_queries() -> dict[str, Query]:
+    """The public functions of every package's ``queries`` module, by name."""
+    modules = pkgutil.walk_packages(practice_marts.__path__, f"{practice_marts.__name__}.")
+    return {
+        name: function
+        for module in modules
+        if module.name.endswith(".queries")
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if function.__module__ == module.name and not name.startswith("_")
+    }
+
+
+def equivalent_sql(query: Query) -> str | None:
+    """The DuckDB statement kept beside ``query``; None if SQL can't state its result."""
+    file = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.exists() else None
