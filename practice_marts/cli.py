@@ -1,0 +1,201 @@
+"""The command line, for cron or any other scheduler: ``python -m practice_marts --help``."""
+
+from __future__ import annotations
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import SparkSession
+
+from practice_marts.catalog import ready_made_queries
+from practice_marts.ingest.pulls import find_pulls, load_pulls
+from practice_marts.ingest.pushes import load_messages
+from practice_marts.intervals import DateInterval, utc_now
+from practice_marts.models.cleansed import Bounds
+from practice_marts.plans.backfill import backfill
+from practice_marts.plans.build import Source, build_summary
+from practice_marts.plans.nightly import RunOptions, catch_up, run_nightly, run_transformations
+from practice_marts.quality.validation import FailedChecksError, validate_tables
+from practice_marts.session import build_session
+from practice_marts.sources.compaction import TARGET_FILE_BYTES, compact
+from practice_marts.sources.table import FILE_FORMATS, Table
+from practice_marts.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+Command = Callable[[SparkSession, Namespace], None]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. Returns 1 if enforced checks failed, else 0."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("practice_marts").setLevel(logging.INFO)
+    try:
+        arguments.command(build_session(arguments.master), arguments)
+    except FailedChecksError as error:
+        log.error("%s", error)
+        return 1
+    return 0
+
+
+def _nightly(spark: SparkSession, given: Namespace) -> None:
+    """Check freshness, build the models, then audit and validate the tables."""
+    source, target = _source(spark, given), _target(spark, given)
+    run_nightly(source, target, _days(given), given.run_time, _options(given))
+
+
+def _transform(spark: SparkSession, given: Namespace) -> None:
+    """Check freshness, build the models and audit them."""
+    source, target = _source(spark, given), _target(spark, given)
+    run_transformations(source, target, _days(given), given.run_time, _options(given))
+
+
+def _catch_up(spark: SparkSession, given: Namespace) -> None:
+    """The nightly run for the dates on which a raw table changed since the last catch-up."""
+    target = _target(spark, given)
+    catch_up(target.open(given.table), target, given.run_time, RunOptions(enforce=given.enforce))
+
+
+def _validate(spark: SparkSession, given: Namespace) -> None:
+    """Validate the stored tables without rebuilding them."""
+    report = validate_tables(_target(spark, given), given.run_time, given.enforce)
+    report.frame.drop("table_columns").show(len(report.results), truncate=False)
+
+
+def _backfill(spark: SparkSession, given: Namespace) -> None:
+    """Build a long interval month by month; run it again under the same name to resume."""
+    target, days = _target(spark, given), DateInterval(given.start, given.end)
+    backfill(_source(spark, given), target, given.name, days, given.run_time)
+    build_summary(target, given.run_time)
+
+
+def _load_pulls(spark: SparkSession, given: Namespace) -> None:
+    """Load the nightly pulls that are new, from one folder of JSON lines per date."""
+    load_pulls(_target(spark, given), find_pulls(spark, given.folder))
+
+
+def _load_pushes(spark: SparkSession, given: Namespace) -> None:
+    """Load the pushed messages that are new, from Parquet files."""
+    load_messages(_target(spark, given), spark.read.parquet(given.folder))
+
+
+def _compact(spark: SparkSession, given: Namespace) -> None:
+    """Merge a table's small files."""
+    compact(_target(spark, given).open(given.table), given.target_bytes)
+
+
+def _sql(spark: SparkSession, given: Namespace) -> None:
+    """Show the first rows of a Spark SQL query over tables named like marts_daily."""
+    _target(spark, given).register_views()
+    spark.sql(given.statement).show(truncate=False)
+
+
+def _query(spark: SparkSession, given: Namespace) -> None:
+    """Run a ready-made query on a data folder; show its first rows or save all of them."""
+    result = ready_made_queries()[given.name](spark, given.data_dir)
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show()
+
+
+def _target(spark: SparkSession, given: Namespace) -> Warehouse:
+    return Warehouse(spark, given.warehouse, given.file_format)
+
+
+def _source(spark: SparkSession, given: Namespace) -> Source:
+    if given.catalog_table:
+        return spark.table(given.catalog_table)
+    if Table.exists(spark, given.source):
+        return Table.open(spark, given.source)
+    return spark.read.parquet(given.source)
+
+
+def _days(given: Namespace) -> DateInterval | None:
+    if given.all_dates:
+        return None
+    if given.dates:
+        return DateInterval(*given.dates)
+    return DateInterval.before(given.run_time.date(), given.lookback + 1)
+
+
+def _options(given: Namespace) -> RunOptions:
+    return RunOptions(
+        enforce=given.enforce,
+        check_whole_tables=not given.check_dates_only,
+        bounds=Bounds.LITERAL if given.literal_bounds else Bounds.WHOLE_DAYS,
+    )
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="practice-marts", description="Daily marts of practice sessions.")
+    parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Command, *shared: Callable[[ArgumentParser], None]):
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for add_arguments in shared:
+            add_arguments(subparser)
+        return subparser
+
+    run = (_warehouse_arguments, _source_arguments, _run_arguments, _enforce_argument)
+    add("nightly", _nightly, *run)
+    add("transform", _transform, *run)
+    add("catch-up", _catch_up, _warehouse_arguments, _table_argument, _enforce_argument)
+    add("validate", _validate, _warehouse_arguments, _enforce_argument)
+    add("load-pulls", _load_pulls, _warehouse_arguments).add_argument("folder")
+    add("load-pushes", _load_pushes, _warehouse_arguments).add_argument("folder")
+    add("sql", _sql, _warehouse_arguments).add_argument("statement")
+
+    backfilling = add("backfill", _backfill, _warehouse_arguments, _source_arguments)
+    backfilling.add_argument("name")
+    backfilling.add_argument("start", type=date.fromisoformat)
+    backfilling.add_argument("end", type=date.fromisoformat)
+
+    compacting = add("compact", _compact, _warehouse_arguments, _table_argument)
+    compacting.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+
+    querying = add("query", _query)
+    querying.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
+    querying.add_argument("data_dir", help="folder with practice_log.parquet and the other inputs")
+    querying.add_argument("--output", help="new folder for the result, as Parquet")
+    return parser
+
+
+def _warehouse_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="folder that holds the tables")
+    parser.add_argument("--file-format", choices=FILE_FORMATS, default=FILE_FORMATS[0])
+    parser.add_argument(
+        "--run-time", type=datetime.fromisoformat, default=utc_now(), help="default: now, in UTC"
+    )
+
+
+def _source_arguments(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help="raw sessions: Parquet files, or a warehouse table's path")
+    source.add_argument("--catalog-table", help="raw sessions: a table in a Spark catalog")
+
+
+def _run_arguments(parser: ArgumentParser) -> None:
+    days = parser.add_mutually_exclusive_group()
+    days.add_argument("--lookback", type=int, default=0, help="days to rebuild besides yesterday")
+    days.add_argument("--dates", nargs=2, type=date.fromisoformat, metavar=("START", "END"))
+    days.add_argument("--all-dates", action="store_true")
+    parser.add_argument(
+        "--literal-bounds", action="store_true", help="end the interval at 00:00 of its last day"
+    )
+    parser.add_argument(
+        "--check-dates-only", action="store_true", help="check the rebuilt dates, not whole tables"
+    )
+
+
+def _table_argument(parser: ArgumentParser) -> None:
+    parser.add_argument("table", help="such as raw.sessions")
+
+
+def _enforce_argument(parser: ArgumentParser) -> None:
+    parser.add_argument("--enforce", action="store_true", help="exit with 1 if a check fails")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from practice_marts.functions.payloads import declared_fields, is_given, typed_value
-from practice_marts.plans.deliveries import touched_days
+from practice_marts.operators.spans import touched_days
 from practice_marts.schemas import LONG, MESSAGES, SESSIONS, TEXT, TIME, extend, layout
 from practice_marts.session import cached, side_by_side
 from practice_marts.sources.warehouse import TableSpec, Warehouse

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from practice_marts.functions.aggregates import clipped, shrunk_mean
 from practice_marts.learning.scores import Scores
-from practice_marts.operators.joins import salted_join
+from practice_marts.operators.skew import HotKeys, salted_join
 from practice_marts.session import materialize
 
 SHORTEST_MINUTES = 1
@@ -47,7 +47,7 @@ class DurationModel:
         )
         deviation = clipped(pace - F.col("mantra_pace"), -1.0, 1.0)
         users = materialize(
-            salted_join(known, mantras, ["mantra_name"])
+            salted_join(known, mantras, "mantra_name")
             .groupBy("user_id")
             .agg(shrunk_mean(deviation, prior_rows=2).alias("user_factor")),
             "user-factors",
@@ -56,8 +56,8 @@ class DurationModel:
 
     def predict(self, sessions: DataFrame) -> DataFrame:
         """Add ``predicted_minutes``, which is never null and always plausible."""
-        with_mantra = salted_join(sessions, self.mantras, ["mantra_name"], "left")
-        with_user = salted_join(with_mantra, self.users, ["user_id"], "left")
+        with_mantra = salted_join(sessions, self.mantras, "mantra_name", how="left")
+        with_user = HotKeys.of(sessions, "user_id").join(with_mantra, self.users, "left")
         pace = F.exp(F.col("mantra_pace") + F.coalesce("user_factor", F.lit(0.0)))
         minutes = F.coalesce(F.col("count") * pace, F.lit(self.median_minutes))
         predicted = clipped(minutes, SHORTEST_MINUTES, LONGEST_MINUTES)

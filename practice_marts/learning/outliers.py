@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from practice_marts.functions.aggregates import clipped, shrunk_mean
 from practice_marts.learning.durations import LONGEST_MINUTES
-from practice_marts.operators.joins import salted_join
+from practice_marts.operators.skew import HotKeys, salted_join
 from practice_marts.session import materialize
 
 # More than one repetition a second for a whole day.
@@ -53,7 +53,7 @@ class Norms:
             for part in range(_PARTS_OF_DAY)
         )
         users = materialize(
-            salted_join(sessions, mantras, ["mantra_name"], "left")
+            salted_join(sessions, mantras, "mantra_name", how="left")
             .groupBy("user_id")
             .agg(*map(offset, _SMALLEST_SPREAD), F.array(*hour_shares).alias("hour_shares")),
             "user-norms",
@@ -67,8 +67,8 @@ class Norms:
         ``threshold``. People do practise at odd hours, so a rare hour flags nothing by itself,
         but it lowers the threshold by a quarter.
         """
-        with_mantra = salted_join(sessions, self.mantras, ["mantra_name"], "left")
-        with_norms = salted_join(with_mantra, self.users, ["user_id"], "left")
+        with_mantra = salted_join(sessions, self.mantras, "mantra_name", how="left")
+        with_norms = HotKeys.of(sessions, "user_id").join(with_mantra, self.users, "left")
 
         def expected(name: str) -> Column:
             return F.col(f"{name}_centre") + F.coalesce(f"{name}_offset", F.lit(0.0))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from practice_marts.functions.aggregates import commonest
 from practice_marts.learning.scores import Scores
-from practice_marts.operators.joins import salted_join
 from practice_marts.operators.ranking import number_distinct, top_per_key
+from practice_marts.operators.skew import salted_join
 from practice_marts.session import materialize
 
 # A name that fewer people use may be private, and is suggested to nobody.
@@ -34,7 +34,7 @@ class Recommender:
             .agg(F.count("*").alias("users"))
             .where(F.col("users") >= FEWEST_USERS)
         )
-        self._known = materialize(salted_join(practised, self._names, ["mantra_name"]), "known")
+        self._known = materialize(salted_join(practised, self._names, "mantra_name"), "known")
         favourites = self._known.groupBy("user_id").agg(
             commonest("mantra_name", "sessions").alias("favourite"), F.count("*").alias("tried")
         )
@@ -50,7 +50,7 @@ class Recommender:
             "user_id", "tried", F.explode(F.array(_own_chart(), _overall_chart())).alias("chart")
         ).withColumn("position", F.explode(places))
         untried = (
-            salted_join(wanted, self._charts(), ["chart", "position"])
+            salted_join(wanted, self._charts(), "chart", "position")
             .groupBy(*_PAIR)
             .agg(F.min(F.struct("chart.is_overall", "position")).alias("rank"))
             .join(self._known, _PAIR, "left_anti")
@@ -61,7 +61,7 @@ class Recommender:
     def score(self, suggestions: DataFrame, later: DataFrame) -> Scores:
         """Of the users who take up a suggestible name ``later``, the share who were offered one."""
         pairs = later.select(*_PAIR).dropna().distinct().join(self._known, _PAIR, "left_anti")
-        taken_up = salted_join(materialize(pairs, "taken-up"), self._names, ["mantra_name"])
+        taken_up = salted_join(materialize(pairs, "taken-up"), self._names, "mantra_name")
         return (
             taken_up.join(suggestions, _PAIR, "left")
             .groupBy("user_id")
@@ -75,7 +75,7 @@ class Recommender:
     def _charts(self) -> DataFrame:
         """The names of every chart with their ``position``, most votes first."""
         by_favourite = (
-            salted_join(self._known, self._users, ["user_id"])
+            salted_join(self._known, self._users, "user_id")
             .groupBy(_own_chart().alias("chart"), "mantra_name", "users")
             .agg(F.count("*").alias("votes"))
         )

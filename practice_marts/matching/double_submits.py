@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from practice_marts.operators.components import components_by_shared_key
-from practice_marts.operators.joins import with_group_totals
+from practice_marts.operators.skew import with_group_totals
 from practice_marts.session import materialize
 
 _SAME_SESSION = ("user_id", "mantra_name", "recitation_timestamp")
@@ -23,7 +23,7 @@ def session_clusters(sessions: DataFrame) -> DataFrame:
         .select(F.col("id").alias("node"), *_SAME_SESSION)
         .dropna()
     )
-    components = materialize(components_by_shared_key(members, _SAME_SESSION), "clusters")
+    components = materialize(components_by_shared_key(members, *_SAME_SESSION), "clusters")
     return with_group_totals(
         components, "component", cluster_id=F.min("node"), cluster_size=F.count("*")
     ).select(F.col("node").alias("id"), "cluster_id", "cluster_size")

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 from practice_marts.functions.aggregates import commonest
 from practice_marts.functions.text import compose, lower_case, squeeze_white_space
 from practice_marts.operators.components import components_by_shared_key
-from practice_marts.operators.joins import with_group_totals
+from practice_marts.operators.skew import with_group_totals
 from practice_marts.schemas import BINARY
 from practice_marts.session import materialize
 
@@ -49,7 +49,7 @@ def typo_clusters(raw: DataFrame) -> DataFrame:
         ),
         "surroundings",
     )
-    components = components_by_shared_key(members, ["surroundings"])
+    components = components_by_shared_key(members, "surroundings")
     clustered = materialize(
         spellings.join(components, "node", "left").withColumn(
             "component", F.coalesce("component", "node")

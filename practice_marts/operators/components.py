@@ -1,23 +1,21 @@
-"""Connected components by randomised contraction.
+"""Connected components by local contraction.
 
-In every pass each node merges into the neighbour that comes first in a pseudo-random order
-(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The graph shrinks
-by a constant factor per pass, so a chain of n nodes takes about log n passes, and finished
-components drop out.
+In every pass each node merges into the node within two links of it that comes first in a fresh
+pseudo-random order (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
+Contractions", 2018). A star of any size folds up in one pass, a chain of n nodes in about log n,
+and finished components drop out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from practice_marts.operators.joins import salted_join
+from practice_marts.operators.skew import HotKeys, salted_join
 from practice_marts.session import materialize
 
 
-def components_by_shared_key(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+def components_by_shared_key(members: DataFrame, *keys: str) -> DataFrame:
     """Group nodes that share a key, directly or through other nodes.
 
     Takes ``node`` and ``keys``; returns ``node`` and ``component`` for every node that shares a
@@ -28,57 +26,56 @@ def components_by_shared_key(members: DataFrame, keys: Sequence[str]) -> DataFra
         members.groupBy(*keys)
         .agg(F.min("node").alias("neighbour"), F.max("node").alias("_greatest"))
         .where(F.col("neighbour") != F.col("_greatest"))
-        .drop("_greatest")
     )
-    return connected_components(salted_join(members, hubs, keys).drop(*keys))
+    return connected_components(salted_join(members, hubs, *keys).select("node", "neighbour"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Takes ``node`` and ``neighbour``; returns ``node`` and ``component`` for linked nodes.
 
-    A component is labelled by one of its nodes.
+    A component is labelled by one of its nodes. Each pass is stored, which cuts the lineage.
     """
+    both_ways = F.array(_link("node", "neighbour"), _link("neighbour", "node"))
+    links = _stored_links(links.select(F.inline(both_ways)))
     merges: list[DataFrame] = []
-    links = materialize(_simplified(links), "links")
     while not merges or not links.isEmpty():
-        merges.append(materialize(_choose_targets(links, seed=len(merges)), "merges"))
-        links = materialize(_simplified(_contracted(links, merges[-1])), "links")
+        hubs = HotKeys.of(links, "node")
+        merges.append(materialize(_choose_targets(links, hubs, seed=len(merges)), "merges"))
+        links = _stored_links(_contracted(links, hubs, merges[-1]))
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        later = labels.toDF("target", "_final")
-        labels = salted_join(earlier, later, ["target"], "left").select(
-            "node", F.coalesce("_final", "target").alias("target")
-        )
+        joined = salted_join(earlier, labels.toDF("target", "_final"), "target", how="left")
+        labels = joined.select("node", F.coalesce("_final", "target").alias("target"))
     return labels.toDF("node", "component")
 
 
-def _simplified(links: DataFrame) -> DataFrame:
-    """Each link once, and none from a node to itself."""
-    ends = ("node", "neighbour")
-    return (
-        links.where(F.col("node") != F.col("neighbour"))
-        .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
-        .distinct()
-    )
+def _link(node: str, neighbour: str) -> Column:
+    return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
+
 
+def _stored_links(links: DataFrame) -> DataFrame:
+    return materialize(links.where(F.col("node") != F.col("neighbour")).distinct(), "links")
 
-def _choose_targets(links: DataFrame, seed: int) -> DataFrame:
-    """For each node the ``target`` that it merges into: a neighbour, or itself."""
 
-    def ranked(name: str):
-        # The first pass follows the nodes' own order, which folds up a star around its smallest.
-        rank = F.xxhash64(F.lit(seed), name) if seed else F.lit(0)
-        return F.struct(rank.alias("rank"), F.col(name).alias("node"))
+def _choose_targets(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """For each ``node`` the ``target`` that it merges into, which can be itself."""
 
-    both_ways = links.union(links.select("neighbour", "node"))
-    first = F.min(F.least(ranked("node"), ranked("neighbour")))
-    return both_ways.groupBy("node").agg(first["node"].alias("target"))
+    def ranked(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("node"))
+
+    nearby = links.groupBy("node").agg(
+        F.min(F.least(ranked("node"), ranked("neighbour"))).alias("first")
+    )
+    return (
+        hubs.join(links, nearby)
+        .groupBy(F.col("neighbour").alias("node"))
+        .agg(F.min("first")["node"].alias("target"))
+    )
 
 
-def _contracted(links: DataFrame, targets: DataFrame) -> DataFrame:
-    """``links`` with both ends replaced by their targets."""
-    for end in ("neighbour", "node"):
-        joined = salted_join(links, targets.toDF(end, "target"), [end])
-        links = joined.drop(end).withColumnRenamed("target", end)
+def _contracted(links: DataFrame, hubs: HotKeys, targets: DataFrame) -> DataFrame:
+    """``links`` with both ends replaced by their targets: one end, and then the other."""
+    for _ in range(2):
+        links = hubs.join(links, targets).select("neighbour", "target").toDF("node", "neighbour")
     return links

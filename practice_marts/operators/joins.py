@@ -1,21 +1,13 @@
-"""Joins for null keys, crowded keys and small lookup tables."""
+"""Unions, and joins on null keys or with small tables."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from practice_marts.session import small_frame
-
-HOT_KEY_SETTING = "spark.practice_marts.hotKeyRows"
-
-_DEFAULT_HOT_KEY_ROWS = 20_000
-_SAMPLED_ROWS_PER_HOT_KEY = 200
-_MOST_HOT_KEYS = 10_000
-_MOST_SALTS = 10_000
 _MOST_BROADCAST_ROWS = 1_000_000
 
 
@@ -40,55 +32,3 @@ def null_safe_join(
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, twin[key]) for key in keys})
     return joined.drop(*twin.values())
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The non-null keys with too many rows for one task, or None if there are no such keys.
-
-    ``_tasks`` tells over how many tasks to spread each. Sizes are estimated from a sample,
-    which decides only how work is shared out, never what is computed. At most 10,000 keys are
-    returned, so they can be broadcast; every other key holds less than 0.01% of the rows.
-    """
-    spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    crowded = (
-        rows.select(*keys)
-        .dropna()
-        .sample(rate, seed=0)
-        .groupBy(*keys)
-        .agg(F.least(F.ceil(F.count("*") / (rate * hot_rows)), F.lit(_MOST_SALTS)).alias("_tasks"))
-        .where(F.col("_tasks") > 1)
-        .orderBy(F.desc("_tasks"))
-        .limit(_MOST_HOT_KEYS)
-    )
-    found = [row.asDict() for row in crowded.collect()]
-    return F.broadcast(small_frame(spark, found, crowded.schema)) if found else None
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Inner or left join of ``rows`` with a ``lookup`` that has few rows per key.
-
-    Rows of a hot key are spread over many tasks, and only that key's lookup rows are copied.
-    Adaptive execution can't do this when the lookup is an aggregate over the join key. ``rows``
-    is read once more to find the hot keys, so store it first if it is costly to compute.
-    """
-    hot = hot_keys(rows, keys)
-    keys = list(keys)
-    if hot is None:
-        return rows.join(lookup, keys, how)
-    tasks = F.coalesce("_tasks", F.lit(1))
-    # Unlike a random number, the partition a row comes from is the same when a task is retried.
-    spread = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % tasks)
-    copied = lookup.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), tasks - 1))
-    )
-    return spread.drop("_tasks").join(copied.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
-
-
-def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
-    """Add aggregates of each non-null key to its rows. Unlike a window, this splits hot keys."""
-    groups = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
-    return salted_join(rows, groups, [key])

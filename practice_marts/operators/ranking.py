@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from practice_marts.operators.joins import hot_keys
+from practice_marts.operators.skew import HotKeys
 from practice_marts.session import materialize
 
 
@@ -19,27 +19,35 @@ def greatest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFra
 
     This is an aggregate, so each task passes on one candidate per key.
     """
-    others = [name for name in rows.columns if name != key and name not in order]
-    greatest = rows.groupBy(key).agg(F.max(F.struct(*order, *others)).alias("_row"))
+    greatest = rows.groupBy(key).agg(F.max(F.struct(*_full_order(rows, key, order))).alias("_row"))
     return greatest.select(key, "_row.*").select(*rows.columns)
 
 
 def all_but_greatest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The rows that ``greatest_per_key`` leaves out, further copies of the chosen row included.
 
-    Rows first compete within the partition they come from, and only the winners of these heats
-    meet, so not even a flood of exact copies gathers in one task.
+    The rows of a hot key first compete within the partition they come from, and only the winners
+    of these heats meet, so not even a flood of exact copies gathers in one task.
     """
-    descending = [F.desc(name) for name in order]
-    wins = F.row_number().over(Window.partitionBy(key, "_heat").orderBy(*descending)) == 1
+    descending = [F.desc(name) for name in _full_order(rows, key, order)]
     final_heat = F.lit(-1)
-    return (
-        rows.withColumn("_heat", F.spark_partition_id())
-        .withColumn("_heat", F.when(wins, final_heat).otherwise(F.col("_heat")))
-        .withColumn("_chosen", wins & (F.col("_heat") == final_heat))
-        .where(~F.col("_chosen"))
-        .drop("_heat", "_chosen")
-    )
+
+    def wins(*heat: str) -> Column:
+        return F.row_number().over(Window.partitionBy(key, *heat).orderBy(*descending)) == 1
+
+    def at_once(gathered: DataFrame) -> DataFrame:
+        return gathered.withColumn("_chosen", wins())
+
+    def in_heats(crowded: DataFrame) -> DataFrame:
+        return (
+            crowded.withColumn("_heat", F.spark_partition_id())
+            .withColumn("_heat", F.when(wins("_heat"), final_heat).otherwise(F.col("_heat")))
+            .withColumn("_chosen", wins("_heat") & (F.col("_heat") == final_heat))
+            .drop("_heat")
+        )
+
+    judged = HotKeys.of(rows, key).per_key(rows, at_once, in_heats)
+    return judged.where(~F.col("_chosen")).drop("_chosen")
 
 
 def top_per_key(rows: DataFrame, key: str, order: Sequence[Column | str], count: int) -> DataFrame:
@@ -57,13 +65,15 @@ def number_distinct(rows: DataFrame, key: str, order: Sequence[str]) -> DataFram
     ``following`` holds the first ``order`` column of the key's next row in a struct, and is
     null for the last row. Hot keys are cut into slices that are numbered side by side.
     """
-    hot = hot_keys(rows, [key])
-    ordinary = rows if hot is None else rows.join(hot, key, "left_anti")
-    numbered = _number_within(ordinary.repartition(key).distinct(), [key], order)
-    if hot is None:
-        return numbered
-    crowded = rows.join(hot, key, "left_semi").distinct()
-    return numbered.unionByName(_number_in_slices(crowded, key, order))
+    return HotKeys.of(rows, key).per_key(
+        rows,
+        lambda gathered: _number_within(gathered.distinct(), [key], order),
+        lambda crowded: _number_in_slices(crowded.distinct(), key, order),
+    )
+
+
+def _full_order(rows: DataFrame, key: str, order: Sequence[str]) -> list[str]:
+    return [*order, *(name for name in rows.columns if name != key and name not in order)]
 
 
 def _number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

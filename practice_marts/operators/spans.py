@@ -1,17 +1,22 @@
-"""Merging stretches of time, and finding the gaps between them."""
+"""The dates and stretches of time that rows cover, and the gaps between them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from practice_marts.functions.times import time_slot
+from practice_marts.functions.times import calendar_day, time_slot
 from practice_marts.operators.joins import union_all
 
 
+def touched_days(rows: DataFrame, time: str) -> set[date | None]:
+    """The dates on which the column ``time`` falls. The calendar bounds their number."""
+    return {day for (day,) in rows.select(calendar_day(time)).distinct().collect()}
+
+
 def merge_spans(
     spans: DataFrame, key: str, start: str, end: str, gap: timedelta, slot: timedelta
 ) -> DataFrame:

@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from practice_marts.functions.times import calendar_day
 from practice_marts.models import DAILY, SUMMARY, roll_up_days
 from practice_marts.models.daily import combine_days
 from practice_marts.models.summary import extend_summary
+from practice_marts.operators.spans import touched_days
 from practice_marts.plans.build import build_summary, summary_basis
 from practice_marts.sources.table import Load, Table
 from practice_marts.sources.warehouse import Warehouse
 
 
-def touched_days(rows: DataFrame, time_column: str = "recitation_timestamp") -> set[date | None]:
-    """The dates on which ``rows`` fall. The calendar bounds their number."""
-    return {day for (day,) in rows.select(calendar_day(time_column)).distinct().collect()}
-
-
 def merge_into_daily(
     warehouse: Warehouse, sessions: DataFrame, load: Load, run_time: datetime
 ) -> Table:
@@ -29,7 +24,7 @@ def merge_into_daily(
     """
     daily = warehouse.table(DAILY.table)
     if not daily.holds(load):
-        days = touched_days(sessions)
+        days = touched_days(sessions, "recitation_timestamp")
         combined = combine_days(daily.read(days), roll_up_days(sessions, run_time), run_time)
         daily.replace_days(combined, days, [load])
     return daily

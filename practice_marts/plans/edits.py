@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from practice_marts.models import Model
 from practice_marts.operators.joins import broadcast_if_small
 from practice_marts.operators.ranking import number_distinct
+from practice_marts.operators.spans import touched_days
 from practice_marts.plans.build import build_daily
-from practice_marts.plans.deliveries import touched_days
 from practice_marts.schemas import BOOLEAN, INT, SESSIONS, TEXT, TIME, VERSION_ORDER, extend, layout
 from practice_marts.sources.table import Staged, Table
 from practice_marts.sources.warehouse import TableSpec, Warehouse
@@ -85,9 +85,9 @@ def _stage_merge(
     offered = delivery.where(F.col("id").isNotNull()).select(*SESSIONS.names)
     places = offered.select("id", "recitation_timestamp")
     if current.manifest.folders:
-        known = current.read().join(broadcast_if_small(offered.select("id")), "id", "left_semi")
-        places = known.select(*places.columns).union(places)
-    days = touched_days(places)
+        ids = broadcast_if_small(offered.select("id").distinct())
+        places = current.read().join(ids, "id", "left_semi").select(*places.columns).union(places)
+    days = touched_days(places, "recitation_timestamp")
 
     candidates = (
         current.read(days)

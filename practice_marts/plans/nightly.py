@@ -154,7 +154,7 @@ def _run(
 ) -> RunReport:
     (freshness,) = check_freshness(read_source(source), run_time)
     if freshness.status == "empty":
-        skip_reason, written = "the raw table is empty", {}
+        skip_reason, written, progress = "the raw table is empty", {}, ()
         log.warning("skipping the build: %s", skip_reason)
     else:
         skip_reason, written = None, build_models(target, source, days, run_time, options.bounds)

@@ -24,10 +24,11 @@ from practice_marts.intervals import DateInterval
 from practice_marts.models import CLEANSED, DAILY, SUMMARY, cleanse, roll_up_days, summarize
 from practice_marts.models.cleansed import event_date
 from practice_marts.operators.joins import union_all
+from practice_marts.operators.spans import touched_days
 from practice_marts.plans import nightly, snapshots
 from practice_marts.plans.backfill import BackfillStopped, backfill
 from practice_marts.plans.build import build_daily, build_models, build_summary
-from practice_marts.plans.deliveries import merge_into_marts, touched_days
+from practice_marts.plans.deliveries import merge_into_marts
 from practice_marts.plans.edits import (
     CURRENT,
     HISTORY,
@@ -109,7 +110,8 @@ def restate_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     build_daily(warehouse, sessions, None, QUARTER_RUN)
 
     delivered = cleanse(raw_delivery(spark, data_dir))
-    build_daily(warehouse, sessions.unionByName(delivered), touched_days(delivered), DELIVERY_RUN)
+    days = touched_days(delivered, "recitation_timestamp")
+    build_daily(warehouse, sessions.unionByName(delivered), days, DELIVERY_RUN)
     return warehouse.read(DAILY.table)
 
 

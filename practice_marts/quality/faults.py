@@ -6,23 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from practice_marts.models.cleansed import event_date
+from practice_marts.operators.skew import HotKeys
 
 
 def repeated_ids(sessions: DataFrame) -> DataFrame:
     """Each id with several rows. More than one distinct row means edits, not just copies."""
-    versions = sessions.groupBy(*sessions.columns).agg(F.count("*").alias("copies"))
-    return (
-        versions.select("id", "copies", event_date())
-        .groupBy("id")
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            F.count_distinct("event_date").alias("distinct_dates"),
-            F.min("event_date").alias("first_date"),
-            F.max("event_date").alias("last_date"),
+
+    def tally(rows: DataFrame) -> DataFrame:
+        versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        return (
+            versions.select("id", "copies", event_date())
+            .groupBy("id")
+            .agg(
+                F.sum("copies").alias("row_count"),
+                F.count("*").alias("distinct_rows"),
+                F.count_distinct("event_date").alias("distinct_dates"),
+                F.min("event_date").alias("first_date"),
+                F.max("event_date").alias("last_date"),
+            )
         )
-        .where(F.col("row_count") > 1)
-    )
+
+    # The tally's three groupings are safe for any id; for gathered ids they share one shuffle.
+    tallies = HotKeys.of(sessions, "id").per_key(sessions, gathered=tally, crowded=tally)
+    return tallies.where(F.col("row_count") > 1)
 
 
 def faults_by_day(raw: DataFrame) -> DataFrame:

@@ -32,6 +32,8 @@ _DEFAULTS = {
 
 _SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.shuffle.partitions": "8",
+    # Small tables are still written as one file per date, which goes faster on all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # A local disk lists a few thousand day folders faster than a listing job can start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.ui.showConsoleProgress": "false",
@@ -73,20 +75,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a SQL setting for the length of a block."""
-    previous = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, previous)
-
-
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs together, and return their results in order."""
     with ThreadPoolExecutor(_MOST_PARALLEL_JOBS) as pool:

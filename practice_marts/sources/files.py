@@ -22,6 +22,11 @@ class Files:
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
 
+    def exists(self, location: str) -> bool:
+        """Whether there is a file or folder at ``location``."""
+        system, path = self._locate(location)
+        return system.exists(path)
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of the entries of ``folder``; none if it doesn't exist."""
         system, path = self._locate(folder)
@@ -31,18 +36,11 @@ class Files:
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def usage(self, folder: str) -> Usage:
-        """Measure the data files below ``folder``, leaving out markers and checksums."""
+        """Measure the files below ``folder``, not counting a write job's success marker."""
         system, path = self._locate(folder)
-        entries = system.listStatus(path)
-        files = size = 0
-        for entry in (entries[index] for index in range(len(entries))):
-            name = entry.getPath().getName()
-            if entry.isDirectory():
-                below = self.usage(f"{folder}/{name}")
-                files, size = files + below.files, size + below.size
-            elif not name.startswith(("_", ".")):
-                files, size = files + 1, size + entry.getLen()
-        return Usage(files, size)
+        summary = system.getContentSummary(path)
+        markers = int(self.exists(f"{folder}/_SUCCESS"))
+        return Usage(summary.getFileCount() - markers, summary.getLength())
 
     def read_text(self, file: str) -> str:
         """The content of a small text file."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -40,9 +41,19 @@ class ManifestFolder:
         self._files = Files(spark)
         self._path = f"{table_path}/versions"
 
-    def versions(self) -> list[int]:
-        """The version numbers in ascending order; none if the table doesn't exist."""
-        return [int(name) for name in self._files.names(self._path) if name.isdigit()]
+    def exists(self, version: int = 0) -> bool:
+        """Whether the table has reached ``version``."""
+        return self._files.exists(f"{self._folder(version)}/{_FILE_NAME}")
+
+    def newest(self) -> Manifest:
+        """The newest manifest. Numbers have no gaps, so a search replaces listing them all."""
+        beyond = 1
+        while self.exists(beyond):
+            beyond *= 2
+        first_missing = bisect_left(
+            range(beyond), True, lo=beyond // 2 + 1, key=lambda version: not self.exists(version)
+        )
+        return self.read(first_missing - 1)
 
     def read(self, version: int) -> Manifest:
         """The manifest of an existing version."""

@@ -1,20 +1,18 @@
-"""Taking in messages and raw rows continuously, each once, and watching the feed.
-
-Copies are recognised through Spark's state store. It holds one short key per row on the
-executors' disks, so a batch costs in proportion to its own size and not to the table's.
-"""
+"""Taking in messages and raw rows continuously, each once, and watching the feed."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from practice_marts.ingest.pushes import parse_messages, route_messages
+from practice_marts.functions.times import falls_on
+from practice_marts.ingest.pushes import load_messages
 from practice_marts.models import CLEANSED, cleanse
 from practice_marts.monitoring.volume import feed_by_hour
+from practice_marts.operators.joins import null_safe_join
+from practice_marts.operators.spans import touched_days
 from practice_marts.schemas import LONG, TIME, layout
-from practice_marts.session import session_setting
 from practice_marts.sources.table import Load
 from practice_marts.sources.warehouse import TableSpec, Warehouse
 from practice_marts.streaming.runner import StreamOptions, start_batches
@@ -31,47 +29,34 @@ FEED_MONITOR = TableSpec(
     ),
 )
 
-_STATE_ON_DISK = (
-    "spark.sql.streaming.stateStore.providerClass",
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-)
-
 
 def ingest_pushes(
     messages: DataFrame, warehouse: Warehouse, options: StreamOptions
 ) -> StreamingQuery:
     """Append each message once to the raw table, or to the quarantine if it is unreadable."""
-
-    def store(parsed: DataFrame, load: Load) -> None:
-        for spec, rows in route_messages(parsed):
-            warehouse.table(spec).append(rows, [load])
-
-    first_deliveries = messages.dropDuplicates(["message_id"])
-    with session_setting(messages.sparkSession, *_STATE_ON_DISK):
-        return start_batches(parse_messages(first_deliveries), options, store)
+    return start_batches(messages, options, lambda batch, _: load_messages(warehouse, batch))
 
 
 def cleanse_once(raw: DataFrame, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
-    """Append cleansed rows, leaving out exact copies of rows seen at any time before."""
+    """Append cleansed rows, leaving out exact copies of rows stored at any time before."""
 
     def store(sessions: DataFrame, load: Load) -> None:
-        warehouse.table(CLEANSED.table).append(sessions, [load])
+        table = warehouse.table(CLEANSED.table)
+        # A copy started on the same date as its original, and was saved on the same date.
+        saved_alike = falls_on("updated_at", touched_days(sessions, "updated_at"))
+        originals = table.read(touched_days(sessions, "recitation_timestamp")).where(
+            saved_alike | F.col("updated_at").isNull()
+        )
+        new = null_safe_join(sessions.distinct(), originals, sessions.columns, "left_anti")
+        table.append(new, [load])
 
-    sessions = cleanse(raw).withColumn("digest", _row_digest()).dropDuplicates(["digest"])
-    with session_setting(raw.sparkSession, *_STATE_ON_DISK):
-        return start_batches(sessions.drop("digest"), options, store)
+    return start_batches(cleanse(raw), options, store)
 
 
 def monitor_feed(raw: DataFrame, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
-    """Keep the table of volume and faults current. Its state is one row per hour."""
+    """Keep the table of volume and faults current. Spark's state holds one row per hour."""
 
     def store(hours: DataFrame, load: Load) -> None:
-        warehouse.table(FEED_MONITOR).overwrite(hours.hint("rebalance"), [load])
+        warehouse.table(FEED_MONITOR).overwrite(hours.repartition(1), [load])
 
     return start_batches(feed_by_hour(raw), options, store, output_mode="complete")
-
-
-def _row_digest() -> Column:
-    """SHA-256 of a whole row, so that long notes don't swell the state."""
-    text = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd G HH:mm:ss.SSSSSS"})
-    return F.unhex(F.sha2(text, 256))

@@ -1,8 +1,4 @@
-"""Keeping the marts current from a stream of raw rows.
-
-The stored tables are the state: each micro-batch is merged like a delivery, into the dates it
-touches. No second copy of a mart has to live in a state store.
-"""
+"""Keeping the marts current from a stream of raw rows, by merging each batch as a delivery."""
 
 from __future__ import annotations
 

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from practice_marts.session import cached, session_setting
 from practice_marts.sources.table import Load
 
 
@@ -38,12 +37,7 @@ def start_batches(
     query_id: Future[str] = Future()
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        # Spark turns adaptive execution off for streams, but the writes rely on it for balance.
-        with (
-            cached(batch) as rows,
-            session_setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"),
-        ):
-            apply(rows, Load(f"stream {query_id.result()}", number))
+        apply(batch, Load(f"stream {query_id.result()}", number))
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     query = (

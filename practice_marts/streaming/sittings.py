@@ -10,8 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from practice_marts.models import cleanse
 from practice_marts.operators.joins import broadcast_if_small
-from practice_marts.operators.spans import merge_spans
-from practice_marts.plans.deliveries import touched_days
+from practice_marts.operators.spans import merge_spans, touched_days
 from practice_marts.schemas import LONG, TEXT, TIME, layout
 from practice_marts.sources.table import Load
 from practice_marts.sources.warehouse import TableSpec, Warehouse
