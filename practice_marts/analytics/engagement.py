@@ -63,3 +63,30 @@ def weekly_retention(daily: DataFrame) -> DataFrame:
     return active.select(
         "cohort_week", "week_offset", members.alias("cohort_users"), "active_users"
     ).withColumn("retention", F.col("active_users") / F.col("cohort_users"))
+
+
+def weekly_turnover(daily: DataFrame) -> DataFrame:
+    """Each week's users as new, retained from the week before, or returned after a pause.
+
+    ``absent_next_week`` tells how many of them the following week lacks, so far.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("week_start")
+    days_since, days_until = F.col("days_since"), F.col("days_until")
+    return (
+        daily.select("user_id", period_start("event_date", "week").alias("week_start"))
+        .dropna()
+        .distinct()
+        .select(
+            "week_start",
+            F.date_diff("week_start", F.lag("week_start").over(in_order)).alias("days_since"),
+            F.date_diff(F.lead("week_start").over(in_order), "week_start").alias("days_until"),
+        )
+        .groupBy("week_start")
+        .agg(
+            F.count("*").alias("active_users"),
+            F.count_if(days_since.isNull()).alias("new_users"),
+            F.count_if(days_since == 7).alias("retained_users"),
+            F.count_if(days_since > 7).alias("returned_users"),
+            F.count_if(~days_until.eqNullSafe(7)).alias("absent_next_week"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from practice_marts.functions.times import each_period
@@ -12,13 +12,19 @@ _QUANTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
 
 
 def totals_by_period(daily: DataFrame) -> DataFrame:
-    """Sessions, users and totals per mantra for each day, week and month."""
+    """Sessions, users and totals per mantra for each day, week and month.
+
+    A user is counted on their first date in a period, which makes every figure a plain sum.
+    """
+    in_order = Window.partitionBy("user_id", "mantra_name").orderBy("event_date")
+    was_counted = (F.col("previous_date") >= F.col("period_start")).eqNullSafe(True)
     return (
-        daily.select("*", each_period("event_date", ("day", "week", "month")))
+        daily.withColumn("previous_date", F.lag("event_date").over(in_order))
+        .select("*", each_period("event_date", ("day", "week", "month")))
         .groupBy("period", "period_start", "mantra_name")
         .agg(
             F.sum("recitation_count").alias("sessions"),
-            F.count_distinct("user_id").alias("users"),
+            F.count_if(F.col("user_id").isNotNull() & ~was_counted).alias("users"),
             F.sum("total_count").alias("total_count"),
             F.sum("total_duration_minutes").alias("total_duration_minutes"),
             F.try_divide(F.sum("total_duration_minutes"), F.sum("timed_recitations")).alias(

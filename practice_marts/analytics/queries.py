@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from practice_marts.analytics.clients import weekly_version_usage
-from practice_marts.analytics.engagement import active_user_counts, weekly_retention
+from practice_marts.analytics.engagement import (
+    active_user_counts,
+    weekly_retention,
+    weekly_turnover,
+)
 from practice_marts.analytics.mantras import duration_quantiles, leaderboard, totals_by_period
 from practice_marts.analytics.progress import overview, streaks, time_practised, totals_to_date
 from practice_marts.analytics.sketches import USER_SKETCHES, build_user_sketches, estimate_users
@@ -34,6 +38,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_retention(logged_days(spark, data_dir))
 
 
+def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each week's users into new, retained and returned ones, and count those who pause."""
+    return weekly_turnover(logged_days(spark, data_dir))
+
+
 def top_users_per_mantra(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten users with the most repetitions of each mantra."""
     return leaderboard(logged_days(spark, data_dir), places=10)

@@ -1,0 +1,230 @@
+"""What each command does. A function's docstring is its command's help text."""
+
+from __future__ import annotations
+
+from argparse import Namespace
+
+from pyspark.sql import SparkSession
+
+from practice_marts.ingest import pulls, pushes
+from practice_marts.ingest.recovery import lost_sessions
+from practice_marts.ingest.text_import import import_text
+from practice_marts.intervals import DateInterval
+from practice_marts.models import DAILY, cleanse, roll_up_days
+from practice_marts.models.cleansed import Bounds
+from practice_marts.monitoring.freshness import check_freshness
+from practice_marts.plans import backfill as backfills
+from practice_marts.plans import nightly as runs
+from practice_marts.plans.build import Source, build_summary, read_source
+from practice_marts.quality.reconciliation import rebuild_effects
+from practice_marts.quality.validation import (
+    CheckReport,
+    FailedChecksError,
+    audit_tables,
+    validate_tables,
+)
+from practice_marts.registry import ready_made_queries
+from practice_marts.schemas import MESSAGES, SESSIONS
+from practice_marts.sources import compaction
+from practice_marts.sources.catalog import CatalogWarehouse, Target
+from practice_marts.sources.retention import obsolete_folders
+from practice_marts.sources.scan import narrow
+from practice_marts.sources.table import Load, Table
+from practice_marts.sources.warehouse import RAW, Warehouse
+from practice_marts.streaming.intake import cleanse_once, ingest_pushes, monitor_feed
+from practice_marts.streaming.marts import follow_edits, maintain_daily, maintain_marts
+from practice_marts.streaming.runner import StreamOptions, watch_folder
+from practice_marts.streaming.sittings import maintain_sittings
+
+# Each streaming job, and the layout of the files that it reads.
+STREAMS = {
+    "pushes": (ingest_pushes, MESSAGES),
+    "cleansed": (cleanse_once, SESSIONS),
+    "daily": (maintain_daily, SESSIONS),
+    "marts": (maintain_marts, SESSIONS),
+    "edits": (follow_edits, SESSIONS),
+    "sittings": (maintain_sittings, SESSIONS),
+    "monitor": (monitor_feed, SESSIONS),
+}
+
+
+def nightly(spark: SparkSession, given: Namespace) -> None:
+    """Check freshness, build the models, then audit and validate the tables."""
+    source, target = _source(spark, given), _target(spark, given)
+    runs.run_nightly(source, target, _days(given), given.run_time, _options(given))
+
+
+def transform(spark: SparkSession, given: Namespace) -> None:
+    """Check freshness, build the models and audit them."""
+    source, target = _source(spark, given), _target(spark, given)
+    runs.run_transformations(source, target, _days(given), given.run_time, _options(given))
+
+
+def preview(spark: SparkSession, given: Namespace) -> None:
+    """Show, latest date first, how a run would change the daily table, and write nothing."""
+    days = _days(given)
+    planned = roll_up_days(cleanse(read_source(_source(spark, given), days), days), given.run_time)
+    effects = rebuild_effects(_target(spark, given).read(DAILY.table, days), planned)
+    effects.orderBy("event_date", ascending=False).show(given.rows)
+
+
+def catch_up(spark: SparkSession, given: Namespace) -> None:
+    """The nightly run for the dates on which a raw table changed since the last catch-up."""
+    warehouse, options = _warehouse(spark, given), runs.RunOptions(enforce=given.enforce)
+    runs.catch_up(warehouse.open(given.table), warehouse, given.run_time, options)
+
+
+def backfill(spark: SparkSession, given: Namespace) -> None:
+    """Build a long interval month by month; run it again under the same name to resume."""
+    target, days = _target(spark, given), DateInterval(given.start, given.end)
+    backfills.backfill(_source(spark, given), target, given.name, days, given.run_time)
+    build_summary(target, given.run_time)
+
+
+def freshness(spark: SparkSession, given: Namespace) -> None:
+    """Tell whether the application is still writing."""
+    (result,) = check_freshness(read_source(_source(spark, given)), given.run_time)
+    print(result)
+    if given.enforce and result.status != "fresh":
+        raise FailedChecksError(f"the raw table is {result.status}")
+
+
+def audit(spark: SparkSession, given: Namespace) -> None:
+    """Run the models' audits and grain checks on the stored tables."""
+    _conclude(audit_tables(_target(spark, given), given.run_time, with_grain=True), given)
+
+
+def validate(spark: SparkSession, given: Namespace) -> None:
+    """Validate the stored tables without rebuilding them."""
+    _conclude(validate_tables(_target(spark, given), given.run_time), given)
+
+
+def load_delivery(spark: SparkSession, given: Namespace) -> None:
+    """Append Parquet files of sessions to the raw table, unless that folder was loaded before."""
+    delivery = spark.read.parquet(given.folder)
+    _warehouse(spark, given).table(RAW).append(delivery, [Load(f"delivery {given.folder}")])
+
+
+def load_pulls(spark: SparkSession, given: Namespace) -> None:
+    """Load the nightly pulls that are new, from one folder of JSON lines per date."""
+    pulls.load_pulls(_warehouse(spark, given), pulls.find_pulls(spark, given.folder))
+
+
+def load_pushes(spark: SparkSession, given: Namespace) -> None:
+    """Load the pushed messages that are new, from Parquet files."""
+    pushes.load_messages(_warehouse(spark, given), spark.read.parquet(given.folder))
+
+
+def load_text(spark: SparkSession, given: Namespace) -> None:
+    """Type and load Parquet files of sessions whose columns are all text."""
+    text_rows = spark.read.parquet(given.folder)
+    import_text(_warehouse(spark, given), text_rows, given.folder, given.strict)
+
+
+def recover(spark: SparkSession, given: Namespace) -> None:
+    """Append to the raw table the sessions and edits that only the loaded pulls have."""
+    warehouse = _warehouse(spark, given)
+    raw = warehouse.table(RAW)
+    raw.append(lost_sessions(warehouse.read(pulls.PULLED), raw.read()))
+
+
+def stream(spark: SparkSession, given: Namespace) -> None:
+    """Run a streaming job over the Parquet files that appear in a folder."""
+    job, schema = STREAMS[given.job]
+    rows = watch_folder(spark, given.folder, schema, given.batch_bytes)
+    options = StreamOptions(given.progress, given.interval)
+    job(rows, _warehouse(spark, given), options).awaitTermination()
+
+
+def show(spark: SparkSession, given: Namespace) -> None:
+    """Show rows of a table as it is, or as it was."""
+    table = _table(spark, given)
+    if given.as_of is not None:
+        table = table.as_of(given.as_of)
+    if given.snapshot is not None:
+        table = table.at_snapshot(given.snapshot)
+    narrow(table.read(), given.where).show(given.rows)
+
+
+def history(spark: SparkSession, given: Namespace) -> None:
+    """List the versions of a table."""
+    for commit in _table(spark, given).history():
+        print(
+            f"version {commit.version}, snapshot {commit.snapshot_id} at {commit.committed_at}: "
+            f"{commit.operation}, {commit.rows_written} rows"
+        )
+
+
+def restore(spark: SparkSession, given: Namespace) -> None:
+    """Make an earlier version of a table the present one."""
+    _table(spark, given).restore(given.version)
+
+
+def compact(spark: SparkSession, given: Namespace) -> None:
+    """Merge a table's small files."""
+    compaction.compact(_table(spark, given), given.target_bytes)
+
+
+def obsolete(spark: SparkSession, given: Namespace) -> None:
+    """List the folders that a table doesn't need for reads as of a time or later."""
+    for folder in obsolete_folders(_table(spark, given), given.keep_since):
+        print(folder)
+
+
+def sql(spark: SparkSession, given: Namespace) -> None:
+    """Show the first rows of a Spark SQL query over tables named like marts_daily."""
+    _warehouse(spark, given).register_views()
+    spark.sql(given.statement).show(given.rows, truncate=False)
+
+
+def query(spark: SparkSession, given: Namespace) -> None:
+    """Run a ready-made query on a data folder; show its first rows or save all of them."""
+    result = ready_made_queries()[given.name](spark, given.data_dir)
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show(given.rows)
+
+
+def _warehouse(spark: SparkSession, given: Namespace) -> Warehouse:
+    return Warehouse(spark, given.warehouse, given.file_format)
+
+
+def _table(spark: SparkSession, given: Namespace) -> Table:
+    return _warehouse(spark, given).open(given.table)
+
+
+def _target(spark: SparkSession, given: Namespace) -> Target:
+    if given.catalog:
+        return CatalogWarehouse(spark, given.catalog, given.table_format, dict(given.property))
+    return _warehouse(spark, given)
+
+
+def _source(spark: SparkSession, given: Namespace) -> Source:
+    if given.catalog_table:
+        return spark.table(given.catalog_table)
+    if Table.exists(spark, given.source):
+        return Table.open(spark, given.source)
+    return spark.read.parquet(given.source)
+
+
+def _days(given: Namespace) -> DateInterval | None:
+    if given.all_dates:
+        return None
+    if given.dates:
+        return DateInterval(*given.dates)
+    return DateInterval.before(given.run_time.date(), given.lookback + 1)
+
+
+def _options(given: Namespace) -> runs.RunOptions:
+    return runs.RunOptions(
+        enforce=given.enforce,
+        check_whole_tables=not given.check_dates_only,
+        bounds=Bounds.LITERAL if given.literal_bounds else Bounds.WHOLE_DAYS,
+    )
+
+
+def _conclude(report: CheckReport, given: Namespace) -> None:
+    report.frame.drop("table_columns").show(len(report.results), truncate=False)
+    if given.enforce:
+        report.enforce()

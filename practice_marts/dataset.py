@@ -35,6 +35,11 @@ def raw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "practice_batch")
 
 
+def raw_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table as it is once the delivery has been appended."""
+    return raw_log(spark, data_dir).unionByName(raw_delivery(spark, data_dir))
+
+
 def logged_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed rows of the log, over all dates."""
     return cleanse(raw_log(spark, data_dir))

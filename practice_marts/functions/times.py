@@ -6,7 +6,7 @@ times that fall into a daylight-saving gap, so jobs use these expressions instea
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,9 +54,9 @@ def hours_between(start: Column, end: Column) -> Column:
     return seconds_between(start, end).cast("double") / 3600
 
 
-def time_slot(time: Column, seconds: int) -> Column:
+def time_slot(time: Column, length: timedelta) -> Column:
     """Number the consecutive slots of the given length, and tell which one holds ``time``."""
-    return F.floor((time - time_literal(_FIRST_MOMENT)).cast("long") / seconds)
+    return F.call_function("div", time - time_literal(_FIRST_MOMENT), F.lit(length))
 
 
 def hour_start(time: Column | str) -> Column:

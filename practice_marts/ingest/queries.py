@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from practice_marts.dataset import raw_log
 from practice_marts.ingest.pushes import load_messages, message_outcomes
+from practice_marts.ingest.recovery import lost_sessions
 from practice_marts.ingest.text_import import import_text, imported_rows
 from practice_marts.sources.scan import read_input
 from practice_marts.sources.warehouse import Warehouse
@@ -22,3 +24,8 @@ def cast_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     import_text(warehouse, read_input(spark, data_dir, "practice_text"), "practice_text")
     return imported_rows(warehouse)
+
+
+def recover_lost_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a delivery of the sessions and edits that the pulls saw but the log never got."""
+    return lost_sessions(read_input(spark, data_dir, "api_extracts"), raw_log(spark, data_dir))

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from practice_marts.functions.aggregates import clipped, shrunk_mean
 from practice_marts.learning.scores import Scores
-from practice_marts.operators.skew import HotKeys, salted_join
-from practice_marts.session import materialize
+from practice_marts.operators.lookups import Lookup, enrich
+from practice_marts.operators.quantiles import binned_quantiles
 
 SHORTEST_MINUTES = 1
 LONGEST_MINUTES = 24 * 60
 
 _MINUTES_WITHOUT_DATA = 10.0
-_MEDIAN_ACCURACY = 1000
 
 
 def has_plausible_duration() -> Column:
@@ -33,35 +32,33 @@ class DurationModel:
     """
 
     median_minutes: float
-    mantras: DataFrame
-    users: DataFrame
+    mantras: Lookup
+    users: Lookup
 
     @classmethod
     def fit(cls, sessions: DataFrame) -> DurationModel:
         """Learn from the sessions that have a positive count and a plausible duration."""
         known = sessions.where(has_plausible_duration() & (F.col("count") > 0))
         pace = F.log(F.col("duration_minutes") / F.col("count"))
-        (median,) = known.agg(_median(F.col("duration_minutes"))).first()
-        mantras = materialize(
-            known.groupBy("mantra_name").agg(_median(pace).alias("mantra_pace")), "mantra-paces"
+        lengths = known.groupBy("duration_minutes").agg(F.count("*").alias("sessions"))
+        (median,) = lengths.agg(F.percentile("duration_minutes", 0.5, F.col("sessions"))).first()
+        paces = binned_quantiles(known, ["mantra_name"], [0.5], step=0.01, pace=pace)
+        mantras = Lookup.store(
+            paces.select("mantra_name", F.get("pace_quantiles", 0).alias("mantra_pace")),
+            "mantra_name",
         )
-        deviation = clipped(pace - F.col("mantra_pace"), -1.0, 1.0)
-        users = materialize(
-            salted_join(known, mantras, "mantra_name")
-            .groupBy("user_id")
-            .agg(shrunk_mean(deviation, prior_rows=2).alias("user_factor")),
-            "user-factors",
+        factor = shrunk_mean(clipped(pace - F.col("mantra_pace"), -1.0, 1.0), prior_rows=2)
+        users = Lookup.store(
+            mantras.join(known).groupBy("user_id").agg(factor.alias("user_factor")), "user_id"
         )
         return cls(float(median or _MINUTES_WITHOUT_DATA), mantras, users)
 
     def predict(self, sessions: DataFrame) -> DataFrame:
         """Add ``predicted_minutes``, which is never null and always plausible."""
-        with_mantra = salted_join(sessions, self.mantras, "mantra_name", how="left")
-        with_user = HotKeys.of(sessions, "user_id").join(with_mantra, self.users, "left")
         pace = F.exp(F.col("mantra_pace") + F.coalesce("user_factor", F.lit(0.0)))
         minutes = F.coalesce(F.col("count") * pace, F.lit(self.median_minutes))
-        predicted = clipped(minutes, SHORTEST_MINUTES, LONGEST_MINUTES)
-        return with_user.select(*sessions.columns, predicted.alias("predicted_minutes"))
+        predicted = clipped(minutes, SHORTEST_MINUTES, LONGEST_MINUTES).alias("predicted_minutes")
+        return enrich(sessions, self.mantras, self.users).select(*sessions.columns, predicted)
 
     def score(self, predictions: DataFrame) -> Scores:
         """The mean error in minutes where the truth is known, beside that of the median."""
@@ -76,7 +73,3 @@ class DurationModel:
             .first()
             .asDict()
         )
-
-
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY)

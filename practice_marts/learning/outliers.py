@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from practice_marts.functions.aggregates import clipped, shrunk_mean
 from practice_marts.learning.durations import LONGEST_MINUTES
-from practice_marts.operators.skew import HotKeys, salted_join
-from practice_marts.session import materialize
+from practice_marts.operators.lookups import Lookup, enrich
+from practice_marts.operators.quantiles import binned_quantiles
 
 # More than one repetition a second for a whole day.
 MOST_REPETITIONS = 100_000
@@ -30,18 +30,16 @@ class Norms:
     clipped means keep the outliers from shaping the norms that they are measured against.
     """
 
-    mantras: DataFrame
-    users: DataFrame
+    mantras: Lookup
+    users: Lookup
 
     @classmethod
     def fit(cls, sessions: DataFrame) -> Norms:
         """Learn from cleansed sessions. A mantra with only a few of them gets no norm."""
-        mantras = materialize(
-            sessions.groupBy("mantra_name").agg(
-                *(column for name in _SMALLEST_SPREAD for column in _centre_and_spread(name))
-            ),
-            "mantra-norms",
-        )
+        measures = {name: _measure(name) for name in _SMALLEST_SPREAD}
+        quartiles = binned_quantiles(sessions, ["mantra_name"], [0.25, 0.5, 0.75], 0.02, **measures)
+        norms = (column for name in measures for column in _centre_and_spread(name))
+        mantras = Lookup.store(quartiles.select("mantra_name", *norms), "mantra_name")
 
         def offset(name: str) -> Column:
             reach = 2 * F.col(f"{name}_spread")
@@ -49,16 +47,15 @@ class Norms:
             return shrunk_mean(deviation, prior_rows=5).alias(f"{name}_offset")
 
         hour_shares = (
-            (F.count_if(_part_of_day() == part) + 1) / (F.count("*") + _PARTS_OF_DAY)
+            (F.count_if(F.col("part_of_day") == part) + 1) / (F.count("*") + _PARTS_OF_DAY)
             for part in range(_PARTS_OF_DAY)
         )
-        users = materialize(
-            salted_join(sessions, mantras, "mantra_name", how="left")
+        users = (
+            enrich(sessions.withColumn("part_of_day", _part_of_day()), mantras)
             .groupBy("user_id")
-            .agg(*map(offset, _SMALLEST_SPREAD), F.array(*hour_shares).alias("hour_shares")),
-            "user-norms",
+            .agg(*map(offset, measures), F.array(*hour_shares).alias("hour_shares"))
         )
-        return cls(mantras, users)
+        return cls(mantras, Lookup.store(users, "user_id"))
 
     def judge(self, sessions: DataFrame, threshold: float = 5.0) -> DataFrame:
         """Add what was to be expected of each session, its scores, and whether it is ``flagged``.
@@ -67,8 +64,6 @@ class Norms:
         ``threshold``. People do practise at odd hours, so a rare hour flags nothing by itself,
         but it lowers the threshold by a quarter.
         """
-        with_mantra = salted_join(sessions, self.mantras, "mantra_name", how="left")
-        with_norms = HotKeys.of(sessions, "user_id").join(with_mantra, self.users, "left")
 
         def expected(name: str) -> Column:
             return F.col(f"{name}_centre") + F.coalesce(f"{name}_offset", F.lit(0.0))
@@ -77,7 +72,7 @@ class Norms:
             deviation = _measure(name) - expected(name)
             return (deviation / F.col(f"{name}_spread")).alias(f"{name}_score")
 
-        scored = with_norms.select(
+        scored = enrich(sessions, self.mantras, self.users).select(
             *sessions.columns,
             F.exp(expected("count")).alias("usual_count"),
             F.exp(_measure("count") + expected("pace")).alias("usual_minutes"),
@@ -115,11 +110,10 @@ def _measure(name: str) -> Column:
 
 
 def _centre_and_spread(name: str) -> list[Column]:
-    measure = _measure(name)
-    quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], 1000)
+    quartiles = F.col(f"{name}_quantiles")
     # For normal values the quartiles lie 1.349 standard deviations apart.
     spread = F.greatest((quartiles[2] - quartiles[0]) / 1.349, F.lit(_SMALLEST_SPREAD[name]))
-    centre = F.when(F.count(measure) >= _FEWEST_SESSIONS, quartiles[1])
+    centre = F.when(F.col(f"{name}_values") >= _FEWEST_SESSIONS, quartiles[1])
     return [centre.alias(f"{name}_centre"), spread.alias(f"{name}_spread")]
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from practice_marts.functions.aggregates import commonest
 from practice_marts.learning.scores import Scores
+from practice_marts.operators.lookups import Lookup, enrich
 from practice_marts.operators.ranking import number_distinct, top_per_key
-from practice_marts.operators.skew import salted_join
 from practice_marts.session import materialize
 
 # A name that fewer people use may be private, and is suggested to nobody.
@@ -17,76 +19,86 @@ FEWEST_USERS = 5
 _PAIR = ["user_id", "mantra_name"]
 
 
+@dataclass(frozen=True)
 class Recommender:
     """Suggests what people with the same favourite practise, and after that what all do.
 
     Each practised name casts one vote, on the chart of its user's favourite. The work thus grows
     with the history and not with the pairs of names within a user's.
+
+    ``names`` are those that may be suggested. ``users`` holds each user's favourite among them
+    and how many of them they have ``tried``.
     """
 
-    def __init__(self, history: DataFrame) -> None:
+    practised: DataFrame
+    names: Lookup
+    users: Lookup
+    charts: Lookup
+
+    @classmethod
+    def fit(cls, history: DataFrame) -> Recommender:
+        """Learn from cleansed sessions."""
         practised = materialize(
             history.dropna(subset=_PAIR).groupBy(*_PAIR).agg(F.count("*").alias("sessions")),
             "practised",
         )
-        self._names = (
-            practised.groupBy("mantra_name")
-            .agg(F.count("*").alias("users"))
-            .where(F.col("users") >= FEWEST_USERS)
-        )
-        self._known = materialize(salted_join(practised, self._names, "mantra_name"), "known")
-        favourites = self._known.groupBy("user_id").agg(
-            commonest("mantra_name", "sessions").alias("favourite"), F.count("*").alias("tried")
+        followings = practised.groupBy("mantra_name").agg(F.count("*").alias("users"))
+        names = Lookup.store(followings.where(F.col("users") >= FEWEST_USERS), "mantra_name")
+        tastes = (
+            enrich(practised, names)
+            .withColumn("name", F.when(F.col("users").isNotNull(), F.col("mantra_name")))
+            .groupBy("user_id")
+            .agg(commonest("name", "sessions").alias("favourite"), F.count("name").alias("tried"))
         )
-        self._users = materialize(
-            practised.select("user_id").distinct().join(favourites, "user_id", "left"), "users"
-        ).fillna(0, ["tried"])
+        users = Lookup.store(tastes, "user_id")
+        charts = _charts(enrich(practised, names, users, how="inner"), names.rows)
+        return cls(practised, names, users, Lookup.store(charts, "chart", "position"))
 
     def suggest(self, count: int) -> DataFrame:
         """The best ``count`` untried names for every user of the history, or all there are."""
         # However many names a user has tried, this many places of a chart hold enough others.
         places = F.sequence(F.lit(1), F.col("tried") + count)
-        wanted = self._users.select(
+        wanted = self.users.rows.select(
             "user_id", "tried", F.explode(F.array(_own_chart(), _overall_chart())).alias("chart")
         ).withColumn("position", F.explode(places))
         untried = (
-            salted_join(wanted, self._charts(), "chart", "position")
+            self.charts.join(wanted)
             .groupBy(*_PAIR)
-            .agg(F.min(F.struct("chart.is_overall", "position")).alias("rank"))
-            .join(self._known, _PAIR, "left_anti")
+            .agg(
+                F.min(F.when(~F.col("chart.is_overall"), F.col("position"))).alias("own_position"),
+                F.min("position").alias("position"),
+            )
+            .join(self.practised, _PAIR, "left_anti")
         )
-        best = top_per_key(untried, "user_id", ["rank"], count)
+        best = top_per_key(untried, "user_id", [F.asc_nulls_last("own_position"), "position"], count)
         return best.select("user_id", "place", "mantra_name")
 
     def score(self, suggestions: DataFrame, later: DataFrame) -> Scores:
         """Of the users who take up a suggestible name ``later``, the share who were offered one."""
-        pairs = later.select(*_PAIR).dropna().distinct().join(self._known, _PAIR, "left_anti")
-        taken_up = salted_join(materialize(pairs, "taken-up"), self._names, "mantra_name")
+        suggestible = self.names.join(later.select(*_PAIR).dropna()).select(*_PAIR).distinct()
         return (
-            taken_up.join(suggestions, _PAIR, "left")
+            suggestible.join(self.practised, _PAIR, "left_anti")
+            .join(suggestions, _PAIR, "left")
             .groupBy("user_id")
             .agg((F.count("place") > 0).alias("hit"))
-            .join(self._users, "user_id", "left_semi")
+            .join(self.users.rows, "user_id", "left_semi")
             .agg(F.count("*").alias("users"), F.avg(F.col("hit").cast("int")).alias("hit_rate"))
             .first()
             .asDict()
         )
 
-    def _charts(self) -> DataFrame:
-        """The names of every chart with their ``position``, most votes first."""
-        by_favourite = (
-            salted_join(self._known, self._users, "user_id")
-            .groupBy(_own_chart().alias("chart"), "mantra_name", "users")
-            .agg(F.count("*").alias("votes"))
-        )
-        overall = self._names.withColumns({"chart": _overall_chart(), "votes": F.col("users")})
-        entries = by_favourite.unionByName(overall).select(
-            "chart", F.array(-F.col("votes"), -F.col("users")).alias("standing"), "mantra_name"
-        )
-        ranked = number_distinct(
-            materialize(entries, "charts"), "chart", ["standing", "mantra_name"]
-        )
-        return ranked.select("chart", "position", "mantra_name")
+
+def _charts(votes: DataFrame, names: DataFrame) -> DataFrame:
+    """The names of every chart with their ``position``, most votes first."""
+    by_favourite = votes.groupBy(_own_chart().alias("chart"), "mantra_name", "users").agg(
+        F.count("*").alias("votes")
+    )
+    overall = names.withColumns({"chart": _overall_chart(), "votes": F.col("users")})
+    entries = by_favourite.unionByName(overall).select(
+        "chart", F.array(-F.col("votes"), -F.col("users")).alias("standing"), "mantra_name"
+    )
+    ranked = number_distinct(materialize(entries, "charts"), "chart", ["standing", "mantra_name"])
+    return ranked.select("chart", "position", "mantra_name")
 
 
 def _own_chart() -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from practice_marts.operators.components import components_by_shared_key
+from practice_marts.operators.lookups import Lookup
 from practice_marts.operators.skew import with_group_totals
 from practice_marts.session import materialize
 
@@ -23,7 +24,15 @@ def session_clusters(sessions: DataFrame) -> DataFrame:
         .select(F.col("id").alias("node"), *_SAME_SESSION)
         .dropna()
     )
-    components = materialize(components_by_shared_key(members, *_SAME_SESSION), "clusters")
+    candidates = materialize(_without_loners(members).distinct(), "candidates")
+    components = materialize(components_by_shared_key(candidates, *_SAME_SESSION), "clusters")
     return with_group_totals(
         components, "component", cluster_id=F.min("node"), cluster_size=F.count("*")
     ).select(F.col("node").alias("id"), "cluster_id", "cluster_size")
+
+
+def _without_loners(members: DataFrame) -> DataFrame:
+    """Most rows match no other, and counting hashes is the cheapest way to prove that."""
+    hashed = members.withColumn("_hash", F.xxhash64(*_SAME_SESSION))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    return Lookup.store(repeated, "_hash").join(hashed).drop("_hash")

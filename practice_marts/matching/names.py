@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 from practice_marts.functions.aggregates import commonest
 from practice_marts.functions.text import compose, lower_case, squeeze_white_space
 from practice_marts.operators.components import components_by_shared_key
+from practice_marts.operators.lookups import Lookup, enrich
 from practice_marts.operators.skew import with_group_totals
 from practice_marts.schemas import BINARY
 from practice_marts.session import materialize
@@ -30,6 +31,18 @@ def preferred_spellings(raw: DataFrame) -> DataFrame:
     ).select("mantra_name", "normal_name", "preferred_name", "row_count", "group_rows")
 
 
+def with_preferred_names(sessions: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Give each session the ``preferred_name`` that ``spellings`` list for its mantra, if any."""
+    changes = spellings.select("mantra_name", "preferred_name").where(
+        F.col("preferred_name") != F.col("mantra_name")
+    )
+    return (
+        enrich(sessions, Lookup.store(changes, "mantra_name"))
+        .withColumn("mantra_name", F.coalesce("preferred_name", "mantra_name"))
+        .select(*sessions.columns)
+    )
+
+
 def typo_clusters(raw: DataFrame) -> DataFrame:
     """Cluster lower-cased names through chains of single edits, around the most used one.
 

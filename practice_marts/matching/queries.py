@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from practice_marts.dataset import logged_sessions, raw_log
+from practice_marts.dataset import QUARTER_RUN, logged_sessions, raw_log
 from practice_marts.matching.double_submits import session_clusters
-from practice_marts.matching.names import preferred_spellings, typo_clusters
+from practice_marts.matching.names import preferred_spellings, typo_clusters, with_preferred_names
+from practice_marts.models import SUMMARY, roll_up_days, summarize
 
 
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +15,13 @@ def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return preferred_spellings(raw_log(spark, data_dir))
 
 
+def summary_by_preferred_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the lifetime summary with all variants of a name counted as one mantra."""
+    spellings = preferred_spellings(raw_log(spark, data_dir))
+    sessions = with_preferred_names(logged_sessions(spark, data_dir), spellings)
+    return summarize(roll_up_days(sessions, QUARTER_RUN), QUARTER_RUN).drop(*SUMMARY.table.internal)
+
+
 def name_typo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group mistyped mantra names around their most used spelling."""
     return typo_clusters(raw_log(spark, data_dir))

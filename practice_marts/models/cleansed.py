@@ -28,6 +28,8 @@ EXTRACT_RENAMES = {
     "repetitions": "count",
     "event_timestamp": "recitation_timestamp",
 }
+# The pulls give durations in seconds, and no rule for the leftover seconds has been agreed.
+NOT_IN_EXTRACTS = ("duration_minutes", "notes")
 
 
 class Bounds(Enum):

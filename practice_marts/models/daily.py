@@ -67,11 +67,23 @@ def session_totals() -> list[Column]:
     ]
 
 
-def combine_days(stored: DataFrame, additions: DataFrame, processed_at: datetime) -> DataFrame:
-    """Combine two roll-ups into the roll-up of all their sessions."""
+def add_sessions(daily: DataFrame, sessions: DataFrame, processed_at: datetime) -> DataFrame:
+    """The roll-up of the sessions behind ``daily`` together with further cleansed ``sessions``."""
+    additions = sessions.select(
+        "user_id",
+        "mantra_name",
+        event_date(),
+        F.lit(1).alias("recitation_count"),
+        F.col("count").alias("total_count"),
+        F.col("duration_minutes").alias("total_duration_minutes"),
+        F.col("duration_minutes").isNotNull().cast("int").alias("timed_recitations"),
+        F.col("recitation_timestamp").alias("first_recitation_timestamp"),
+        F.col("recitation_timestamp").alias("last_recitation_timestamp"),
+    )
     sums = ("recitation_count", "total_count", "total_duration_minutes", "timed_recitations")
     totals = (
-        stored.unionByName(additions)
+        daily.select(*additions.columns)
+        .unionByName(additions)
         .groupBy(*DAILY.grain)
         .agg(
             *(F.sum(name).alias(name) for name in sums),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from practice_marts.dataset import QUARTER, QUARTER_RUN, logged_days, logged_sessions, raw_log
 from practice_marts.models import CLEANSED, DAILY, SUMMARY, cleanse, summarize
-from practice_marts.models.cleansed import EXTRACT_RENAMES, compare_bounds
+from practice_marts.models.cleansed import EXTRACT_RENAMES, NOT_IN_EXTRACTS, compare_bounds
 from practice_marts.plans.build import build_cleansed, build_daily
 from practice_marts.quality.validation import audit_tables
 from practice_marts.sources.scan import read_input
@@ -27,13 +27,9 @@ def cleanse_literal_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleanse_extract_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleanse the nightly pulls, which name their columns differently.
-
-    They have no notes, and their durations in seconds are not converted, as no rule for the
-    leftover seconds has been agreed.
-    """
+    """Cleanse the nightly pulls, which name their columns differently and lack two of them."""
     extracts = read_input(spark, data_dir, "api_extracts")
-    return cleanse(extracts, renames=EXTRACT_RENAMES, optional=("duration_minutes", "notes"))
+    return cleanse(extracts, renames=EXTRACT_RENAMES, optional=NOT_IN_EXTRACTS)
 
 
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

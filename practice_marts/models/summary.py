@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from practice_marts.functions.times import time_literal
-from practice_marts.models.daily import DAILY
 from practice_marts.models.declaration import Model
-from practice_marts.operators.joins import null_safe_join
 from practice_marts.schemas import DATE, DOUBLE, LONG, TEXT, TIME, layout
 from practice_marts.sources.warehouse import TableSpec
 
@@ -77,41 +75,47 @@ def summarize(daily: DataFrame, processed_at: datetime) -> DataFrame:
 
 
 def extend_summary(
-    summary: DataFrame, earlier_daily: DataFrame, additions: DataFrame, processed_at: datetime
+    summary: DataFrame, days_before: DataFrame, days_after: DataFrame, processed_at: datetime
 ) -> DataFrame:
-    """Add the roll-up of new sessions to a stored summary; other pairs keep their rows.
+    """Bring a stored summary up to date after sessions were added to some dates of the daily mart.
 
-    ``earlier_daily`` is the daily mart behind ``summary``. It tells which days are counted
-    already, and need only cover the dates of ``additions``.
+    ``days_before`` and ``days_after`` are that mart's rows for those dates. The former are taken
+    out of the totals and the latter put in. Pairs without new sessions keep their rows.
     """
-    is_timed = F.col("total_duration_minutes").isNotNull()
-    counted = earlier_daily.select(*DAILY.grain, is_timed.alias("was_timed"))
-    is_new_day = F.col("was_timed").isNull().cast("long")
-    changes = null_safe_join(additions, counted, DAILY.grain, "left").select(
-        *SUMMARY.grain,
-        is_new_day.alias("days_active"),
-        is_new_day.alias("total_sessions"),
-        F.col("recitation_count").alias("total_recitations"),
-        "total_count",
-        "total_duration_minutes",
-        (is_timed & ~F.col("was_timed").eqNullSafe(True)).cast("long").alias("timed_days"),
-        F.col("event_date").alias("first_activity_date"),
-        F.col("event_date").alias("last_activity_date"),
-        time_literal(processed_at).alias("changed_at"),
-    )
     totals = (
-        summary.unionByName(changes, allowMissingColumns=True)
+        summary.unionByName(_contributions(days_before, -1), allowMissingColumns=True)
+        .unionByName(_contributions(days_after, 1), allowMissingColumns=True)
         .groupBy(*SUMMARY.grain)
         .agg(
             *(F.sum(name).alias(name) for name in _ADDITIVE),
             F.min("first_activity_date").alias("first_activity_date"),
             F.max("last_activity_date").alias("last_activity_date"),
-            F.coalesce(F.max("changed_at"), F.max("processed_at")).alias("processed_at"),
+            F.when(F.sum("new_sessions") > 0, time_literal(processed_at))
+            .otherwise(F.max("processed_at"))
+            .alias("processed_at"),
         )
     )
     return _finish(totals)
 
 
+def _contributions(daily: DataFrame, sign: int) -> DataFrame:
+    amounts = {
+        "days_active": F.lit(1),
+        "total_sessions": F.lit(1),
+        "total_recitations": F.col("recitation_count"),
+        "total_count": F.col("total_count"),
+        "total_duration_minutes": F.col("total_duration_minutes"),
+        "timed_days": F.col("total_duration_minutes").isNotNull().cast("int"),
+        "new_sessions": F.col("recitation_count"),
+    }
+    return daily.select(
+        *SUMMARY.grain,
+        *((sign * amount).alias(name) for name, amount in amounts.items()),
+        F.col("event_date").alias("first_activity_date"),
+        F.col("event_date").alias("last_activity_date"),
+    )
+
+
 def _finish(totals: DataFrame) -> DataFrame:
     return totals.withColumns(
         {

@@ -1,11 +1,12 @@
-"""Changes in the shape of the messages that the application pushes."""
+"""Changes in what the application sends: the shape of its messages, and its values."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from practice_marts.functions.payloads import all_fields, json_type
+from practice_marts.functions.times import period_start
 from practice_marts.schemas import SESSIONS
 
 
@@ -30,3 +31,50 @@ def field_drift(messages: DataFrame) -> DataFrame:
         )
         .withColumn("declared", F.col("field_name").isin(SESSIONS.names))
     )
+
+
+def weekly_value_drift(raw: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Compare the counts, durations and start hours written in each week with the week before.
+
+    This finds what no check of single rows can, such as a release that sends seconds as minutes.
+    ``moved_share`` is the share of rows that would have to change bins for the two weeks to be
+    alike. A week has ``drifted`` if that is ``tolerance`` more than chance can explain.
+    """
+    bins = {
+        "count": _magnitude(F.col("count")),
+        "duration_minutes": _magnitude(F.col("duration_minutes")),
+        "start_hour": F.hour("recitation_timestamp"),
+    }
+    week = ("measure", "week_start")
+    histograms = (
+        raw.where(F.col("created_at").isNotNull())
+        .withColumns({"week_start": period_start("created_at", "week"), **bins})
+        .unpivot("week_start", list(bins), "measure", "bin")
+        .groupBy(*week, "bin")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy(*week)))
+    )
+    as_previous = histograms.withColumnRenamed("rows", "previous_rows").withColumns(
+        {"week_start": F.date_add("week_start", 7), "share": -F.col("share")}
+    )
+    by_chance = F.sqrt(F.col("bins") / F.least("row_count", "previous_rows"))
+    return (
+        histograms.unionByName(as_previous, allowMissingColumns=True)
+        .groupBy(*week, "bin")
+        .agg(*(F.sum(name).alias(name) for name in ("rows", "previous_rows", "share")))
+        .groupBy(*week)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("previous_rows").alias("previous_rows"),
+            F.round(F.sum(F.abs("share")) / 2, 9).alias("moved_share"),
+            F.count("*").alias("bins"),
+        )
+        .dropna()
+        .withColumn("drifted", F.col("moved_share") > tolerance + by_chance)
+        .drop("bins")
+    )
+
+
+def _magnitude(number: Column) -> Column:
+    """A bin for each power of two, and one each for zero, negative numbers and null."""
+    return F.when(number > 0, F.length(F.bin(number))).otherwise(F.signum(number).cast("int"))

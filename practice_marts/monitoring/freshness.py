@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from practice_marts.functions.text import lower_case
 from practice_marts.functions.times import hours_between, time_literal
-from practice_marts.operators.joins import broadcast_if_small
-from practice_marts.operators.spans import gaps_between
+from practice_marts.operators.lookups import broadcast_if_small
+from practice_marts.operators.spans import longest_gaps
 from practice_marts.schemas import DOUBLE, LONG, TEXT, TIME, layout
 
 log = logging.getLogger(__name__)
@@ -101,10 +101,8 @@ def freshness_at_run_starts(raw: DataFrame, runs: DataFrame) -> DataFrame:
 def longest_silences(raw: DataFrame, count: int) -> DataFrame:
     """The ``count`` longest times between one write and the next, ranked from 1."""
     start, end = F.col("gap_start"), F.col("gap_end")
-    order = [(end - start).desc(), start]
-    longest = gaps_between(raw, "created_at").orderBy(*order).limit(count)
-    return longest.select(
-        F.row_number().over(Window.orderBy(*order)).alias("gap_rank"),
+    return longest_gaps(raw, "created_at", count).select(
+        F.row_number().over(Window.orderBy((end - start).desc(), start)).alias("gap_rank"),
         start,
         end,
         hours_between(start, end).alias("gap_hours"),

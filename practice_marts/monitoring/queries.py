@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from practice_marts.dataset import QUARTER_RUN, logged_sessions, raw_log
 from practice_marts.monitoring import freshness
-from practice_marts.monitoring.drift import field_drift
+from practice_marts.monitoring.drift import field_drift, weekly_value_drift
 from practice_marts.monitoring.schedule import (
     lookback_needed,
     missed_by_last_build,
@@ -66,5 +66,10 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_drift(read_input(spark, data_dir, "push_messages"))
 
 
+def value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the weeks in which counts, durations or start hours are distributed differently."""
+    return weekly_value_drift(raw_log(spark, data_dir))
+
+
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "scheduled_runs")

@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from practice_marts.functions.times import calendar_day, time_slot
-from practice_marts.operators.joins import union_all
+from practice_marts.operators.sets import union_all
+from practice_marts.session import materialize
+
+_MINUTE = timedelta(minutes=1)
+_DAY = timedelta(days=1)
 
 
 def touched_days(rows: DataFrame, time: str) -> set[date | None]:
@@ -35,9 +39,7 @@ def merge_spans(
         )
         return merged.drop("_group")
 
-    slots = merge_by_group(
-        spans.withColumn("_group", time_slot(F.col(start), int(slot.total_seconds())))
-    )
+    slots = merge_by_group(spans.withColumn("_group", time_slot(F.col(start), slot)))
     in_order = Window.partitionBy(key).orderBy(start)
     reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = slots.withColumn("_opens", F.col(start) > reach + F.lit(gap))
@@ -50,26 +52,48 @@ def label_stretches(dates: DataFrame, keys: Sequence[str], day: str) -> DataFram
     return dates.withColumn("stretch", F.date_sub(day, position))
 
 
-def gaps_between(rows: DataFrame, time: str) -> DataFrame:
-    """Each distinct value of ``time`` and the next one, as ``gap_start`` and ``gap_end``.
+def gaps_between(
+    rows: DataFrame, time: str, at_least: timedelta = timedelta.resolution
+) -> DataFrame:
+    """Neighbouring distinct values of ``time``, as ``gap_start`` and ``gap_end``.
 
-    Neighbours are found within minutes, then among the minutes of a day, then among days, so
-    no task sorts more than the distinct times of one minute or one row per date.
+    Gaps shorter than ``at_least`` may be left out: slots of that length are reduced to their
+    first and last time before the shuffle. Neighbours are then found within minutes, among the
+    minutes of a day, and among days, so no task sorts more than one of these levels holds.
     """
-    spans = (
-        rows.select(time)
-        .dropna()
-        .distinct()
-        .select(F.col(time).alias("earliest"), F.col(time).alias("latest"))
-    )
-    levels = ([time_slot(F.col("earliest"), 60)], [F.to_date("earliest")], [])
-    gaps = []
-    for level in levels:
-        spans = spans.select("earliest", "latest", *(slot.alias("_slot") for slot in level))
-        slot = ["_slot"] if level else []
-        previous = F.lag("latest").over(Window.partitionBy(*slot).orderBy("earliest"))
-        gaps.append(spans.select(previous.alias("gap_start"), F.col("earliest").alias("gap_end")))
-        spans = spans.groupBy(*slot).agg(
+
+    def slotted(spans: DataFrame, length: timedelta) -> DataFrame:
+        return spans.withColumn("_slot", time_slot(F.col("earliest"), length))
+
+    def merged(spans: DataFrame) -> DataFrame:
+        return spans.groupBy("_slot").agg(
             F.min("earliest").alias("earliest"), F.max("latest").alias("latest")
         )
-    return union_all(gaps).dropna()
+
+    def neighbours(spans: DataFrame, *within: str) -> DataFrame:
+        previous = F.lag("latest").over(Window.partitionBy(*within).orderBy("earliest"))
+        return spans.select(previous.alias("gap_start"), F.col("earliest").alias("gap_end"))
+
+    moments = rows.select(F.col(time).alias("earliest"), F.col(time).alias("latest")).dropna()
+    by_minute = slotted(merged(slotted(moments, at_least)), _MINUTE)
+    by_day = slotted(merged(by_minute), _DAY)
+    gaps = [neighbours(by_minute, "_slot"), neighbours(by_day, "_slot"), neighbours(merged(by_day))]
+    return union_all(gaps).where(F.col("gap_start").isNotNull())
+
+
+def longest_gaps(rows: DataFrame, time: str, count: int) -> DataFrame:
+    """Exactly the ``count`` longest gaps between values of ``time``; the earlier on ties.
+
+    A first pass shuffles one row per minute and finds the gaps between those. If the longest of
+    them leave room for gaps within a minute, they tell a second pass how closely to look.
+    """
+    length = F.col("gap_end") - F.col("gap_start")
+
+    def longest(at_least: timedelta) -> DataFrame:
+        return gaps_between(rows, time, at_least).orderBy(length.desc(), "gap_start").limit(count)
+
+    coarse = materialize(longest(_MINUTE), "gaps")
+    found, shortest = coarse.agg(F.count("*"), F.min(length)).first()
+    if found < count:
+        return longest(timedelta.resolution)
+    return longest(shortest) if found and shortest < _MINUTE else coarse

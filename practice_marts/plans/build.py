@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from practice_marts.intervals import Days
 from practice_marts.models import CLEANSED, DAILY, SUMMARY, cleanse, roll_up_days, summarize
 from practice_marts.models.cleansed import Bounds
+from practice_marts.sources.catalog import Target
 from practice_marts.sources.table import Load, Table
-from practice_marts.sources.warehouse import Warehouse
 
 # Raw sessions: any DataFrame, or a stored table, of which only the needed days are read.
 Source = DataFrame | Table
@@ -23,29 +23,37 @@ def read_source(source: Source, days: Days = None) -> DataFrame:
     return source
 
 
-def is_by_event_date(raw: Table) -> bool:
-    """Whether a raw table is divided by the same dates as the models' tables."""
-    return raw.manifest.time_column == CLEANSED.table.time_column
+def is_by_event_date(source: Source) -> bool:
+    """Whether ``source`` is a table that is divided by the same dates as the models' tables."""
+    return isinstance(source, Table) and source.manifest.time_column == CLEANSED.table.time_column
 
 
 def build_cleansed(
-    warehouse: Warehouse, source: Source, days: Days, bounds: Bounds = Bounds.WHOLE_DAYS
+    warehouse: Target, source: Source, days: Days, bounds: Bounds = Bounds.WHOLE_DAYS
 ) -> int:
-    """Replace ``days`` of the cleansed table, and return the number of rows written."""
+    """Replace ``days`` of the cleansed table, and return the number of rows written.
+
+    From a source that is stored by event date this takes no shuffle.
+    """
     sessions = cleanse(read_source(source, days), days, bounds)
-    return warehouse.table(CLEANSED.table).replace_days(sessions, days)
+    cleansed = warehouse.table(CLEANSED.table)
+    return cleansed.replace_days(sessions, days, arranged=is_by_event_date(source))
 
 
-def build_daily(warehouse: Warehouse, sessions: DataFrame, days: Days, run_time: datetime) -> int:
+def build_daily(warehouse: Target, sessions: DataFrame, days: Days, run_time: datetime) -> int:
     """Replace ``days`` of the daily table by the roll-up of cleansed ``sessions``."""
-    return warehouse.table(DAILY.table).replace_days(roll_up_days(sessions, run_time, days), days)
+    rolled_up = roll_up_days(sessions, run_time, days)
+    is_one_day = days is not None and len(days) == 1
+    return warehouse.table(DAILY.table).replace_days(rolled_up, days, arranged=is_one_day)
 
 
-def build_summary(warehouse: Warehouse, run_time: datetime) -> int:
+def build_summary(warehouse: Target, run_time: datetime) -> int:
     """Replace the whole summary from the stored daily table."""
-    daily = warehouse.table(DAILY.table)
-    summary = summarize(daily.read(), run_time)
-    return warehouse.table(SUMMARY.table).overwrite(summary, [summary_basis(daily)])
+    daily, summary = warehouse.table(DAILY.table), warehouse.table(SUMMARY.table)
+    totals = summarize(daily.read(), run_time)
+    if isinstance(daily, Table):
+        return summary.overwrite(totals, [summary_basis(daily)])
+    return summary.overwrite(totals)
 
 
 def summary_basis(daily: Table) -> Load:
@@ -54,7 +62,7 @@ def summary_basis(daily: Table) -> Load:
 
 
 def build_days(
-    warehouse: Warehouse,
+    warehouse: Target,
     source: Source,
     days: Days,
     run_time: datetime,
@@ -67,7 +75,7 @@ def build_days(
 
 
 def build_models(
-    warehouse: Warehouse,
+    warehouse: Target,
     source: Source,
     days: Days,
     run_time: datetime,

@@ -1,32 +1,49 @@
-"""Adding a delivery of new and late sessions to the marts, without reading old raw rows."""
+"""Bringing the marts up to date after a delivery of new and late sessions."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from practice_marts.models import DAILY, SUMMARY, roll_up_days
-from practice_marts.models.daily import combine_days
+from practice_marts.models import DAILY, SUMMARY, cleanse
+from practice_marts.models.daily import add_sessions
 from practice_marts.models.summary import extend_summary
 from practice_marts.operators.spans import touched_days
-from practice_marts.plans.build import build_summary, summary_basis
+from practice_marts.plans.build import (
+    Source,
+    build_daily,
+    build_summary,
+    read_source,
+    summary_basis,
+)
 from practice_marts.sources.table import Load, Table
 from practice_marts.sources.warehouse import Warehouse
 
 
+def restate_days(
+    warehouse: Warehouse, source: Source, delivery: DataFrame, run_time: datetime
+) -> set[date | None]:
+    """Rebuild the dates of the daily table on which ``delivery`` has sessions, and return them.
+
+    They are rebuilt whole from ``source``, which must include the delivery.
+    """
+    days = touched_days(cleanse(delivery), "recitation_timestamp")
+    build_daily(warehouse, cleanse(read_source(source, days)), days, run_time)
+    return days
+
+
 def merge_into_daily(
     warehouse: Warehouse, sessions: DataFrame, load: Load, run_time: datetime
 ) -> Table:
     """Add cleansed ``sessions`` to the daily table, unless it holds ``load`` already.
 
-    Only the dates that the sessions touch are read and rewritten.
+    No raw rows are read, and of the daily table only the dates that the sessions touch.
     """
     daily = warehouse.table(DAILY.table)
     if not daily.holds(load):
         days = touched_days(sessions, "recitation_timestamp")
-        combined = combine_days(daily.read(days), roll_up_days(sessions, run_time), run_time)
-        daily.replace_days(combined, days, [load])
+        daily.replace_days(add_sessions(daily.read(days), sessions, run_time), days, [load])
     return daily
 
 
@@ -46,7 +63,6 @@ def merge_into_marts(
     if before.holds(load) or not summary.holds(summary_basis(before)):
         build_summary(warehouse, run_time)
         return
-    earlier_days = before.read(daily.days_differing_from(before))
-    additions = roll_up_days(sessions, run_time)
-    extended = extend_summary(summary.read(), earlier_days, additions, run_time)
+    days = daily.days_differing_from(before)
+    extended = extend_summary(summary.read(), before.read(days), daily.read(days), run_time)
     summary.overwrite(extended, [summary_basis(daily)])

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from practice_marts.models import Model
-from practice_marts.operators.joins import broadcast_if_small
+from practice_marts.operators.lookups import broadcast_if_small
 from practice_marts.operators.ranking import number_distinct
 from practice_marts.operators.spans import touched_days
-from practice_marts.plans.build import build_daily
 from practice_marts.schemas import BOOLEAN, INT, SESSIONS, TEXT, TIME, VERSION_ORDER, extend, layout
-from practice_marts.sources.table import Staged, Table
 from practice_marts.sources.warehouse import TableSpec, Warehouse
 
 CURRENT = Model(
@@ -25,6 +21,7 @@ CURRENT = Model(
     ),
     grain=("id",),
     not_null=("id",),
+    unique=("id",),
 )
 
 HISTORY = TableSpec(
@@ -42,10 +39,17 @@ HISTORY = TableSpec(
 def upsert_sessions(warehouse: Warehouse, delivery: DataFrame, name: str) -> None:
     """Merge the delivery ``name`` into the table of current versions, in one commit.
 
-    Only a strictly later version replaces a stored one, so merging again changes nothing.
+    Only a strictly later version replaces a stored one, so merging again changes nothing. Just
+    the dates to which, or from which, the delivery can move a session are rewritten.
     """
     current = warehouse.table(CURRENT.table)
-    current.publish(*_stage_merge(current, delivery, name))
+    offered = delivery.where(F.col("id").isNotNull()).select(*SESSIONS.names)
+    places = offered.select("id", "recitation_timestamp")
+    if current.manifest.folders:
+        ids = broadcast_if_small(offered.select("id").distinct())
+        places = current.read().join(ids, "id", "left_semi").select(*places.columns).union(places)
+    days = touched_days(places, "recitation_timestamp")
+    current.replace_days(_merged(current.read(days), offered, name), days)
 
 
 def merge_outcomes(warehouse: Warehouse, name: str) -> DataFrame:
@@ -54,18 +58,6 @@ def merge_outcomes(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read(CURRENT.table).select(*SESSIONS.names, outcome.alias("outcome"))
 
 
-def apply_edits(warehouse: Warehouse, sessions: DataFrame, name: str, run_time: datetime) -> None:
-    """Merge cleansed ``sessions``, and make the daily table count only current versions.
-
-    The daily table is committed first. If the job stops after that, the versions it displaces
-    are still stored, so the next attempt finds and rebuilds the same dates.
-    """
-    current = warehouse.table(CURRENT.table)
-    staged, days = _stage_merge(current, sessions, name)
-    build_daily(warehouse, current.read_folders(staged.folders), days, run_time)
-    current.publish(staged, days)
-
-
 def version_history(raw: DataFrame) -> DataFrame:
     """Every distinct version of each session, numbered, with the time until which it held."""
     versions = number_distinct(raw.where(F.col("id").isNotNull()), "id", VERSION_ORDER)
@@ -78,26 +70,14 @@ def version_history(raw: DataFrame) -> DataFrame:
     ).select(*HISTORY.schema.names)
 
 
-def _stage_merge(
-    current: Table, delivery: DataFrame, name: str
-) -> tuple[Staged, set[date | None]]:
-    """Stage the new content of the dates to which, or from which, the delivery can move rows."""
-    offered = delivery.where(F.col("id").isNotNull()).select(*SESSIONS.names)
-    places = offered.select("id", "recitation_timestamp")
-    if current.manifest.folders:
-        ids = broadcast_if_small(offered.select("id").distinct())
-        places = current.read().join(ids, "id", "left_semi").select(*places.columns).union(places)
-    days = touched_days(places, "recitation_timestamp")
-
-    candidates = (
-        current.read(days)
-        .withColumn("is_stored", F.lit(True))
-        .unionByName(offered.withColumn("is_stored", F.lit(False)), allowMissingColumns=True)
+def _merged(stored: DataFrame, offered: DataFrame, name: str) -> DataFrame:
+    candidates = stored.withColumn("is_stored", F.lit(True)).unionByName(
+        offered.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
     )
     # Between equal versions the stored one wins.
     latest = F.max(F.struct(*VERSION_ORDER, "is_stored", "last_change", "changed_by"))
     change = F.when(F.col("was_known"), "updated").otherwise("inserted")
-    merged = (
+    return (
         candidates.groupBy("id")
         .agg(latest.alias("latest"), F.bool_or("is_stored").alias("was_known"))
         .select("id", "was_known", "latest.*")
@@ -107,4 +87,3 @@ def _stage_merge(
             F.coalesce("changed_by", F.lit(name)).alias("changed_by"),
         )
     )
-    return current.stage(merged), days

@@ -4,17 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from practice_marts.intervals import DateInterval, Days
-from practice_marts.models import CLEANSED, DAILY, MODELS, SUMMARY, Model
+from practice_marts.models import MODELS
 from practice_marts.models.cleansed import Bounds
 from practice_marts.monitoring.freshness import Freshness, check_freshness
-from practice_marts.operators.joins import union_all
 from practice_marts.plans.build import Source, build_models, is_by_event_date, read_source
 from practice_marts.quality.validation import (
     CheckReport,
@@ -25,6 +21,7 @@ from practice_marts.quality.validation import (
 )
 from practice_marts.schemas import BOOLEAN, LONG, TEXT, TIME, layout
 from practice_marts.session import small_frame
+from practice_marts.sources.catalog import Target
 from practice_marts.sources.table import Load, Table
 from practice_marts.sources.warehouse import TableSpec, Warehouse
 
@@ -78,7 +75,7 @@ class RunReport:
 
 def run_transformations(
     source: Source,
-    target: Warehouse,
+    target: Target,
     days: Days,
     run_time: datetime,
     options: RunOptions = RunOptions(),
@@ -92,7 +89,7 @@ def run_transformations(
 
 def run_nightly(
     source: Source,
-    target: Warehouse,
+    target: Target,
     days: Days,
     run_time: datetime,
     options: RunOptions = RunOptions(),
@@ -112,58 +109,32 @@ def catch_up(
     built = target.table(RUNS).manifest.loads.get(raw.path)
     can_compare = built is not None and is_by_event_date(raw)
     days = raw.days_differing_from(raw.at_version(built)) if can_compare else None
-    progress = [Load(raw.path, raw.version)]
-    return _run(raw, target, days, run_time, options, [declared_audits, validations], progress)
-
-
-def table_totals(warehouse: Warehouse) -> DataFrame:
-    """What each stored table holds. After a sound run only ``row_count`` differs among them."""
-
-    def totals(model: Model, sessions, count, minutes, first_date, last_date) -> DataFrame:
-        return warehouse.read(model.table).agg(
-            F.lit(model.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.coalesce(F.sum(sessions), F.lit(0)).alias("sessions"),
-            F.sum(count).alias("total_count"),
-            F.sum(minutes).alias("total_duration_minutes"),
-            F.min(first_date).alias("first_date"),
-            F.max(last_date).alias("last_date"),
-        )
-
-    day = F.to_date("recitation_timestamp")
-    sums = ("total_count", "total_duration_minutes")
-    return union_all(
-        [
-            totals(CLEANSED, F.lit(1), "count", "duration_minutes", day, day),
-            totals(DAILY, "recitation_count", *sums, "event_date", "event_date"),
-            totals(
-                SUMMARY, "total_recitations", *sums, "first_activity_date", "last_activity_date"
-            ),
-        ]
-    )
+    report = run_nightly(raw, target, days, run_time, replace(options, enforce=False))
+    if not report.skip_reason:
+        target.table(RUNS).record(Load(raw.path, raw.version))
+    if options.enforce:
+        report.checks.enforce()
+    return report
 
 
 def _run(
     source: Source,
-    target: Warehouse,
+    target: Target,
     days: Days,
     run_time: datetime,
     options: RunOptions,
     suites: Sequence[Suite],
-    progress: Sequence[Load] = (),
 ) -> RunReport:
     (freshness,) = check_freshness(read_source(source), run_time)
     if freshness.status == "empty":
-        skip_reason, written, progress = "the raw table is empty", {}, ()
+        skip_reason, written = "the raw table is empty", {}
         log.warning("skipping the build: %s", skip_reason)
     else:
         skip_reason, written = None, build_models(target, source, days, run_time, options.bounds)
     checked_days = None if options.check_whole_tables else days
     checks = check_tables(target, run_time, MODELS, suites, checked_days)
     report = RunReport(freshness, skip_reason, written, checks)
-
-    runs = target.table(RUNS)
-    runs.add(runs.stage(small_frame(target.spark, [_record(report, days)], RUNS.schema)), progress)
+    target.table(RUNS).append(small_frame(target.spark, [_record(report, days)], RUNS.schema))
     if options.enforce:
         checks.enforce()
     return report

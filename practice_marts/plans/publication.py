@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from practice_marts.functions.times import calendar_day
 from practice_marts.models import DAILY
 from practice_marts.session import small_frame
-from practice_marts.sources.table import day_of_folder
+from practice_marts.sources.days import day_of_folder
 from practice_marts.sources.warehouse import Warehouse
 
 HELD_DAYS = replace(DAILY.table, name="quarantine.daily")

@@ -16,19 +16,19 @@ from practice_marts.dataset import (
     QUARTER_RUN,
     logged_days,
     logged_sessions,
+    raw_after_delivery,
     raw_delivery,
     raw_log,
 )
 from practice_marts.functions.times import time_literal
 from practice_marts.intervals import DateInterval
-from practice_marts.models import CLEANSED, DAILY, SUMMARY, cleanse, roll_up_days, summarize
+from practice_marts.models import CLEANSED, DAILY, SUMMARY, cleanse
 from practice_marts.models.cleansed import event_date
-from practice_marts.operators.joins import union_all
-from practice_marts.operators.spans import touched_days
+from practice_marts.operators.sets import union_all
 from practice_marts.plans import nightly, snapshots
 from practice_marts.plans.backfill import BackfillStopped, backfill
 from practice_marts.plans.build import build_daily, build_models, build_summary
-from practice_marts.plans.deliveries import merge_into_marts
+from practice_marts.plans.deliveries import merge_into_marts, restate_days
 from practice_marts.plans.edits import (
     CURRENT,
     HISTORY,
@@ -38,6 +38,7 @@ from practice_marts.plans.edits import (
 )
 from practice_marts.plans.publication import publish_passing_days
 from practice_marts.plans.run_history import DAILY_AS_SCHEDULED, daily_as_scheduled
+from practice_marts.quality.reconciliation import table_totals
 from practice_marts.quality.validation import audit_tables
 from practice_marts.sources.scan import read_input
 from practice_marts.sources.table import Load, Snapshot, SnapshotNotFoundError
@@ -66,7 +67,7 @@ def run_transformations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the three tables for the quarter, and report what each holds."""
     warehouse = Warehouse.scratch(spark)
     nightly.run_transformations(raw_log(spark, data_dir), warehouse, QUARTER, QUARTER_RUN)
-    return nightly.table_totals(warehouse)
+    return table_totals(warehouse)
 
 
 def incremental_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,12 +107,10 @@ def resume_stopped_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild exactly the dates of the daily table on which the delivery has sessions."""
     warehouse = Warehouse.scratch(spark)
-    sessions = logged_sessions(spark, data_dir)
-    build_daily(warehouse, sessions, None, QUARTER_RUN)
+    build_daily(warehouse, logged_sessions(spark, data_dir), None, QUARTER_RUN)
 
-    delivered = cleanse(raw_delivery(spark, data_dir))
-    days = touched_days(delivered, "recitation_timestamp")
-    build_daily(warehouse, sessions.unionByName(delivered), days, DELIVERY_RUN)
+    raw, delivery = raw_after_delivery(spark, data_dir), raw_delivery(spark, data_dir)
+    restate_days(warehouse, raw, delivery, DELIVERY_RUN)
     return warehouse.read(DAILY.table)
 
 
@@ -138,8 +137,7 @@ def upsert_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every session in the log and the delivery, with its validity."""
     history = Warehouse.scratch(spark).table(HISTORY)
-    raw = raw_log(spark, data_dir).unionByName(raw_delivery(spark, data_dir))
-    history.overwrite(version_history(raw))
+    history.overwrite(version_history(raw_after_delivery(spark, data_dir)))
     return history.read()
 
 
@@ -173,11 +171,7 @@ def snapshot_as_of_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the summary at each commit, then read every snapshot back by its id."""
     summary = Warehouse.scratch(spark).table(SUMMARY.table)
     commits = _commits(spark, data_dir)
-
-    def summary_at(sessions: DataFrame, moment: datetime) -> DataFrame:
-        return summarize(roll_up_days(sessions, moment), moment)
-
-    snapshots.publish_rebuilds(summary, logged_sessions(spark, data_dir), commits, summary_at)
+    snapshots.publish_summaries(summary, logged_sessions(spark, data_dir), commits)
     versions = [summary.at_snapshot(commit.snapshot_id) for commit in commits] or [summary]
     return union_all(map(snapshots.labelled_rows, versions)).select(
         "snapshot_id",
@@ -192,8 +186,7 @@ def snapshot_as_of_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily table at each commit, then list what each snapshot changed."""
     daily = Warehouse.scratch(spark).table(DAILY.table)
-    sessions = logged_sessions(spark, data_dir)
-    snapshots.publish_rebuilds(daily, sessions, _commits(spark, data_dir), roll_up_days)
+    snapshots.publish_days(daily, logged_sessions(spark, data_dir), _commits(spark, data_dir))
     return snapshots.daily_changes(daily)
 
 

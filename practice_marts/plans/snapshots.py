@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from practice_marts.functions.times import time_literal
-from practice_marts.models import DAILY
+from practice_marts.functions.times import calendar_day, time_literal
+from practice_marts.models import DAILY, roll_up_days, summarize
 from practice_marts.models.cleansed import event_date
-from practice_marts.operators.joins import union_all
+from practice_marts.operators.sets import union_all
 from practice_marts.quality.reconciliation import differing_days
 from practice_marts.session import side_by_side
+from practice_marts.sources.manifest import Manifest
 from practice_marts.sources.table import Snapshot, Staged, Table
 
 
@@ -37,16 +39,36 @@ def publish_arrivals(table: Table, sessions: DataFrame, snapshots: Sequence[Snap
         table.add(staged, snapshot=snapshot)
 
 
-def publish_rebuilds(
-    table: Table,
-    sessions: DataFrame,
-    snapshots: Sequence[Snapshot],
-    model: Callable[[DataFrame, datetime], DataFrame],
-) -> None:
-    """Publish snapshots of what ``model`` makes of the sessions written up to each."""
-    states = [model(sessions.where(_written_by(each)), each.committed_at) for each in snapshots]
-    for snapshot, staged in zip(snapshots, _stage_all(table, states), strict=True):
-        table.publish(staged, days=None, snapshot=snapshot)
+def publish_days(daily: Table, sessions: DataFrame, snapshots: Sequence[Snapshot]) -> None:
+    """Publish snapshots, given in commit order, of the roll-up of the sessions written up to each.
+
+    Each rebuilds only the dates for which sessions arrived since the one before.
+    """
+    seen_by = (F.when(_written_by(each), each.snapshot_id) for each in snapshots)
+    first_seen_by = F.coalesce(*seen_by, F.lit(None))
+    arrivals = sessions.select(first_seen_by, calendar_day("recitation_timestamp"))
+    days = defaultdict(set)
+    for snapshot_id, day in arrivals.distinct().collect():
+        days[snapshot_id].add(day)
+
+    states = [
+        roll_up_days(sessions.where(_written_by(each)), each.committed_at, days[each.snapshot_id])
+        for each in snapshots
+    ]
+    for snapshot, staged in zip(snapshots, _stage_all(daily, states), strict=True):
+        daily.publish(staged, days[snapshot.snapshot_id], snapshot=snapshot)
+
+
+def publish_summaries(summary: Table, sessions: DataFrame, snapshots: Sequence[Snapshot]) -> None:
+    """Publish snapshots of the summary of the sessions written up to each."""
+
+    def state_at(snapshot: Snapshot) -> DataFrame:
+        daily = roll_up_days(sessions.where(_written_by(snapshot)), snapshot.committed_at)
+        return summarize(daily, snapshot.committed_at)
+
+    states = [state_at(snapshot) for snapshot in snapshots]
+    for snapshot, staged in zip(snapshots, _stage_all(summary, states), strict=True):
+        summary.publish(staged, days=None, snapshot=snapshot)
 
 
 def labelled_rows(version: Table) -> DataFrame:
@@ -54,19 +76,40 @@ def labelled_rows(version: Table) -> DataFrame:
     return version.read().select(_label(version), "*")
 
 
-def totals_by_version(raw: Table) -> DataFrame:
-    """Rows, ids and repetitions per event date in every version, to spot a load that went wrong."""
+def totals_by_version(raw: Table, versions: Sequence[int] | None = None) -> DataFrame:
+    """Rows, ids and repetitions per event date in each version, to spot a load that went wrong.
 
-    def rows_of(version: int) -> DataFrame:
-        return raw.at_version(version).read().withColumn("version", F.lit(version))
+    Folders that several of the ``versions`` share are read and shuffled only once.
+    """
+    versions = versions or range(raw.version + 1)
+    content = {version: set(raw.at_version(version).manifest.folders) for version in versions}
+    shared_by = defaultdict(list, {(): []})
+    for folder in sorted(set().union(*content.values())):
+        shared_by[tuple(each for each in versions if folder in content[each])].append(folder)
+    rows = union_all(
+        raw.read_folders(folders).withColumn("part", F.lit(part))
+        for part, folders in enumerate(shared_by.values())
+    )
+
+    def tally(version: int) -> Column:
+        parts = [part for part, holders in enumerate(shared_by) if version in holders]
+        is_held = F.col("part").isin(parts)
+        return F.struct(
+            F.lit(version).alias("version"),
+            F.count_if(is_held).alias("rows"),
+            F.sum(F.when(is_held, F.col("count"))).alias("repetitions"),
+        )
 
     return (
-        union_all(map(rows_of, range(raw.version + 1)))
-        .groupBy("version", event_date())
+        rows.groupBy(event_date(), "id")
+        .agg(F.array(*map(tally, versions)).alias("tallies"))
+        .select("event_date", "id", F.inline("tallies"))
+        .where(F.col("rows") > 0)
+        .groupBy("version", "event_date")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("distinct_ids"),
-            F.sum("count").alias("total_count"),
+            F.sum("rows").alias("row_count"),
+            F.count("id").alias("distinct_ids"),
+            F.sum("repetitions").alias("total_count"),
         )
     )
 
@@ -106,5 +149,5 @@ def _label(version: Table) -> Column:
     return F.lit(version.manifest.snapshot_id).cast("long").alias("snapshot_id")
 
 
-def _commit_position(snapshot) -> tuple[datetime, int]:
+def _commit_position(snapshot: Snapshot | Manifest) -> tuple[datetime, int]:
     return snapshot.committed_at, snapshot.snapshot_id

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from practice_marts.operators.joins import union_all
+from practice_marts.session import side_by_side
 
 WHOLE_TABLE = "*"
 
@@ -33,6 +34,12 @@ class Check:
     if_absent: int | None = None
     stage: str = "validation"
 
+    def passes(self, observed: int | None) -> bool:
+        """Whether the measured count is acceptable."""
+        if observed is None:
+            return False
+        return observed >= self.at_least and (self.at_most is None or observed <= self.at_most)
+
 
 def row_count(at_least: int = 0) -> Check:
     """The table has at least so many rows."""
@@ -64,33 +71,22 @@ def has_grain(columns: Sequence[str]) -> Check:
     return Check("grain", WHOLE_TABLE, "occurrences > 1", keys=tuple(columns))
 
 
-def run_checks(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
-    """One row per check: ``stage``, ``check_name``, ``column_name``, ``observed``, ``passed``.
+def measure(rows: DataFrame, checks: Sequence[Check]) -> dict[Check, int | None]:
+    """What each check observes in ``rows``.
 
     All checks of single rows share one pass, and checks of the same keys share one shuffle.
     """
     by_keys = defaultdict(list)
     for check in checks:
         if {check.column, *check.keys} <= {WHOLE_TABLE, *rows.columns}:
-            by_keys[check.keys].append(_result(check, F.count_if(F.expr(check.condition))))
-        else:
-            by_keys[()].append(_result(check, F.lit(check.if_absent).cast("long")))
+            by_keys[check.keys].append(check)
 
-    def measure(keys: tuple[str, ...], results: list[Column]) -> DataFrame:
+    def count(keys: tuple[str, ...]) -> dict[Check, int]:
         counted = rows.groupBy(*keys).agg(F.count("*").alias("occurrences")) if keys else rows
-        return counted.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-    return union_all(measure(keys, results) for keys, results in by_keys.items())
-
-
-def _result(check: Check, observed: Column) -> Column:
-    passed = observed.isNotNull() & (observed >= check.at_least)
-    if check.at_most is not None:
-        passed &= observed <= check.at_most
-    return F.struct(
-        F.lit(check.stage).alias("stage"),
-        F.lit(check.name).alias("check_name"),
-        F.lit(check.column).alias("column_name"),
-        observed.alias("observed"),
-        passed.alias("passed"),
-    )
+        counts = counted.selectExpr(*(f"count_if({check.condition})" for check in by_keys[keys]))
+        return dict(zip(by_keys[keys], counts.first(), strict=True))
+
+    observed = {check: check.if_absent for check in checks}
+    for counts in side_by_side(rows.sparkSession, (partial(count, keys) for keys in by_keys)):
+        observed |= counts
+    return observed

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from practice_marts.operators.joins import union_all
+from practice_marts.operators.sets import union_all
 from practice_marts.schemas import TEXT
 
 _SKETCH_MERGE_GROUPS = 256

@@ -5,13 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from practice_marts.dataset import QUARTER_RUN, logged_days, logged_sessions, raw_delivery, raw_log
-from practice_marts.models import cleanse
+from practice_marts.dataset import (
+    DELIVERY_RUN,
+    QUARTER_RUN,
+    logged_days,
+    logged_sessions,
+    raw_after_delivery,
+    raw_log,
+)
+from practice_marts.models import cleanse, roll_up_days
 from practice_marts.plans.build import build_days, build_models
 from practice_marts.quality.faults import faults_by_day, repeated_ids, sampled_fault_rates
 from practice_marts.quality.profile import heavy_keys, profile_columns
 from practice_marts.quality.quarantine import QUARANTINED, quarantine_faulty
-from practice_marts.quality.reconciliation import compare_pulls_with_log, daily_drift
+from practice_marts.quality.reconciliation import (
+    compare_pulls_with_log,
+    daily_drift,
+    rebuild_effects,
+)
 from practice_marts.quality.validation import audit_tables, validate_tables
 from practice_marts.sources.scan import read_input
 from practice_marts.sources.warehouse import Warehouse
@@ -29,7 +40,7 @@ def model_audits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three tables, and run the audits and grain checks that their models declare."""
     warehouse = Warehouse.scratch(spark)
     build_models(warehouse, raw_log(spark, data_dir), None, QUARTER_RUN)
-    return audit_tables(warehouse, QUARTER_RUN).frame.select(
+    return audit_tables(warehouse, QUARTER_RUN, with_grain=True).frame.select(
         "table_name",
         F.col("check_name").alias("audit"),
         "column_name",
@@ -57,8 +68,13 @@ def quarantine_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the daily groups of the log that repeats, edits or late rows have made wrong."""
-    everything = raw_log(spark, data_dir).unionByName(raw_delivery(spark, data_dir))
-    return daily_drift(logged_days(spark, data_dir), cleanse(everything))
+    return daily_drift(logged_days(spark, data_dir), cleanse(raw_after_delivery(spark, data_dir)))
+
+
+def preview_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per date how a rebuild after the delivery would change the log's daily roll-up."""
+    planned = roll_up_days(cleanse(raw_after_delivery(spark, data_dir)), DELIVERY_RUN)
+    return rebuild_effects(logged_days(spark, data_dir), planned)
 
 
 def reconcile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

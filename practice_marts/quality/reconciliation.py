@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from practice_marts.models import DAILY
+from practice_marts.models import CLEANSED, DAILY, SUMMARY, Model
 from practice_marts.models.cleansed import event_date
 from practice_marts.operators.ranking import greatest_per_key
+from practice_marts.operators.sets import union_all
 from practice_marts.schemas import VERSION_ORDER
+from practice_marts.sources.catalog import Target
 
 
 def differing_days(**sides: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def differing_days(**sides: DataFrame) -> DataFrame:
             F.col("total_count").alias(f"{name}_count"),
         )
 
-    def agree(figure: str):
+    def agree(figure: str) -> Column:
         return F.col(f"{left}_{figure}").eqNullSafe(F.col(f"{right}_{figure}"))
 
     figures = [f"{name}_{figure}" for figure in ("sessions", "count") for name in sides]
@@ -64,6 +66,27 @@ def daily_drift(stored_daily: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def rebuild_effects(stored_daily: DataFrame, planned_daily: DataFrame) -> DataFrame:
+    """For each date that would change, what replacing the stored rows by the planned ones does."""
+    is_added, is_removed = F.col("stored_sessions").isNull(), F.col("planned_sessions").isNull()
+
+    def change(figure: str) -> Column:
+        stored, planned = F.zeroifnull(f"stored_{figure}"), F.zeroifnull(f"planned_{figure}")
+        return F.sum(planned - stored).alias(f"{figure}_change")
+
+    return (
+        differing_days(stored=stored_daily, planned=planned_daily)
+        .groupBy("event_date")
+        .agg(
+            F.count_if(is_added).alias("added_groups"),
+            F.count_if(~is_added & ~is_removed).alias("changed_groups"),
+            F.count_if(is_removed).alias("removed_groups"),
+            change("sessions"),
+            change("count"),
+        )
+    )
+
+
 def compare_pulls_with_log(extracts: DataFrame, raw: DataFrame) -> DataFrame:
     """For each pulled session, whether the pushed log has it and which side is newer."""
     pulled = extracts.select("recitation_id", "updated_at", F.lit(True).alias("pulled"))
@@ -117,3 +140,45 @@ def rows_through_layers(raw: DataFrame, cleansed: DataFrame, daily: DataFrame) -
             "balanced", (F.col("cleansed_rows") == usable) & (F.col("daily_sessions") == usable)
         )
     )
+
+
+def table_totals(warehouse: Target) -> DataFrame:
+    """What each model's table holds. After a sound run only ``row_count`` differs among them."""
+    day = F.to_date("recitation_timestamp")
+
+    def totals(model: Model, **columns: Column) -> DataFrame:
+        return (
+            warehouse.read(model.table)
+            .withColumns(columns)
+            .agg(
+                F.lit(model.name).alias("table_name"),
+                F.count("*").alias("row_count"),
+                F.coalesce(F.sum("sessions"), F.lit(0)).alias("sessions"),
+                F.sum("total_count").alias("total_count"),
+                F.sum("total_duration_minutes").alias("total_duration_minutes"),
+                F.min("first_date").alias("first_date"),
+                F.max("last_date").alias("last_date"),
+            )
+        )
+
+    cleansed = totals(
+        CLEANSED,
+        sessions=F.lit(1),
+        total_count=F.col("count"),
+        total_duration_minutes=F.col("duration_minutes"),
+        first_date=day,
+        last_date=day,
+    )
+    daily = totals(
+        DAILY,
+        sessions=F.col("recitation_count"),
+        first_date=F.col("event_date"),
+        last_date=F.col("event_date"),
+    )
+    summary = totals(
+        SUMMARY,
+        sessions=F.col("total_recitations"),
+        first_date=F.col("first_activity_date"),
+        last_date=F.col("last_activity_date"),
+    )
+    return union_all([cleansed, daily, summary])

@@ -6,19 +6,19 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from practice_marts.functions.times import time_literal
 from practice_marts.intervals import Days
 from practice_marts.models import CLEANSED, DAILY, MODELS, Model
-from practice_marts.operators.joins import union_all
 from practice_marts.quality import checks
 from practice_marts.quality.checks import Check
 from practice_marts.schemas import BOOLEAN, LONG, TEXT, TIME, layout
-from practice_marts.session import small_frame
-from practice_marts.sources.warehouse import TableSpec, Warehouse
+from practice_marts.session import side_by_side, small_frame
+from practice_marts.sources.catalog import Target
+from practice_marts.sources.warehouse import TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +51,7 @@ _VALIDATIONS = {
     ),
 }
 
+# Tells which checks to run on a model's table.
 Suite = Callable[[Model], Sequence[Check]]
 
 
@@ -58,21 +59,34 @@ class FailedChecksError(RuntimeError):
     """Checks failed in a run that enforces them."""
 
 
+@dataclass(frozen=True)
+class CheckResult:
+    """A row of the table of check results."""
+
+    checked_at: datetime
+    stage: str
+    table_name: str
+    table_columns: str
+    check_name: str
+    column_name: str
+    observed: int | None
+    passed: bool
+
+    def __str__(self) -> str:
+        return f"{self.table_name}: {self.check_name}({self.column_name}) observed {self.observed}"
+
+
 @dataclass(frozen=True)
 class CheckReport:
     """The results of one checking pass, as a DataFrame and as its few rows."""
 
     frame: DataFrame
-    results: tuple[Row, ...]
+    results: tuple[CheckResult, ...]
 
     @property
     def failures(self) -> list[str]:
         """A line for each failed check."""
-        return [
-            f"{row.table_name}: {row.check_name}({row.column_name}) observed {row.observed}"
-            for row in self.results
-            if not row.passed
-        ]
+        return [str(result) for result in self.results if not result.passed]
 
     @property
     def passed(self) -> bool:
@@ -86,31 +100,43 @@ class CheckReport:
 
 
 def declared_audits(model: Model) -> list[Check]:
-    """The audits and the grain that a model declares."""
+    """The audits that a model declares, which run whenever it is built."""
     audits = [
         *(checks.no_nulls(column, name="not_null") for column in model.not_null),
         *map(checks.no_repeats, model.unique),
-        checks.has_grain(model.grain),
     ]
     return [replace(audit, stage="audit") for audit in audits]
 
 
+def declared_grain(model: Model) -> list[Check]:
+    """That a model's grain identifies its rows.
+
+    This shuffles the whole table, and builds leave it out: the marts have their grain by
+    construction, and that of the cleansed table follows from its audit of unique ids.
+    """
+    return [replace(checks.has_grain(model.grain), stage="audit")]
+
+
 def validations(model: Model) -> Sequence[Check]:
     """What the readers of a model's table rely on."""
     return _VALIDATIONS.get(model.name, ())
 
 
 def audit_tables(
-    warehouse: Warehouse, checked_at: datetime, models: Iterable[Model] = MODELS, days: Days = None
+    warehouse: Target,
+    checked_at: datetime,
+    models: Iterable[Model] = MODELS,
+    days: Days = None,
+    *,
+    with_grain: bool = False,
 ) -> CheckReport:
     """Run each model's own audits on its stored table."""
-    return check_tables(warehouse, checked_at, models, [declared_audits], days)
+    suites = [declared_audits, declared_grain] if with_grain else [declared_audits]
+    return check_tables(warehouse, checked_at, models, suites, days)
 
 
-def validate_tables(
-    warehouse: Warehouse, checked_at: datetime, enforce: bool = False
-) -> CheckReport:
-    """Validate the stored cleansed table and then the daily table, without rebuilding them."""
+def validate_tables(warehouse: Target, checked_at: datetime, enforce: bool = False) -> CheckReport:
+    """Validate the stored cleansed table and the daily table, without rebuilding them."""
     report = check_tables(warehouse, checked_at, (CLEANSED, DAILY), [validations])
     if enforce:
         report.enforce()
@@ -118,7 +144,7 @@ def validate_tables(
 
 
 def check_tables(
-    warehouse: Warehouse,
+    warehouse: Target,
     checked_at: datetime,
     models: Iterable[Model],
     suites: Sequence[Suite],
@@ -130,19 +156,26 @@ def check_tables(
     that also occurs on another date.
     """
 
-    def check(model: Model) -> DataFrame:
+    def check_table(model: Model) -> list[CheckResult]:
         rows = warehouse.read(model.table, days if model.table.time_column else None)
-        measured = checks.run_checks(rows, (each for suite in suites for each in suite(model)))
-        return measured.withColumns(
-            {
-                "checked_at": time_literal(checked_at),
-                "table_name": F.lit(model.name),
-                "table_columns": F.lit(", ".join(rows.columns)),
-            }
-        )
-
-    results = tuple(union_all(map(check, models)).collect())
-    frame = small_frame(warehouse.spark, (row.asDict() for row in results), CHECK_RESULTS.schema)
+        wanted = [check for suite in suites for check in suite(model)]
+        return [
+            CheckResult(
+                checked_at=checked_at,
+                stage=check.stage,
+                table_name=model.name,
+                table_columns=", ".join(rows.columns),
+                check_name=check.name,
+                column_name=check.column,
+                observed=observed,
+                passed=check.passes(observed),
+            )
+            for check, observed in checks.measure(rows, wanted).items()
+        ]
+
+    by_table = side_by_side(warehouse.spark, (partial(check_table, model) for model in models))
+    results = tuple(chain.from_iterable(by_table))
+    frame = small_frame(warehouse.spark, map(vars, results), CHECK_RESULTS.schema)
     warehouse.table(CHECK_RESULTS).append(frame.coalesce(1))
     report = CheckReport(frame, results)
     for failure in report.failures:

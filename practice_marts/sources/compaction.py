@@ -5,18 +5,22 @@ from __future__ import annotations
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
 from practice_marts.functions.times import calendar_day
+from practice_marts.session import side_by_side
+from practice_marts.sources.days import day_of_folder
 from practice_marts.sources.files import Files, Usage
-from practice_marts.sources.table import Table, day_of_folder
+from practice_marts.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 128 * 2**20
+_USUAL_TARGET_BYTES = 128 * 2**20
+_SMALLEST_TARGET_BYTES = 2 * 2**20
 
 
 class CompactionReport(NamedTuple):
@@ -27,17 +31,22 @@ class CompactionReport(NamedTuple):
     rows_rewritten: int
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> CompactionReport:
+def compact(table: Table, target_bytes: int | None = None) -> CompactionReport:
     """Rewrite small files into files of about ``target_bytes``, without changing any row.
 
-    Folders of large files stay as they are. The new files replace the old in one commit, and
-    rows appended in the meantime are kept.
+    The default is 128 MiB, or less if the table would then have fewer files than the cluster
+    has cores. Folders of large files stay as they are. The new files replace the old in one
+    commit, and rows appended in the meantime are kept.
     """
-    files = Files(table.spark)
-    usage = {folder: files.usage(table.locate(folder)) for folder in table.manifest.folders}
+    usage = _usage(table, table.manifest.folders)
     before = sum(each.files for each in usage.values())
+    if target_bytes is None:
+        size = sum(each.size for each in usage.values())
+        per_core = size // table.spark.sparkContext.defaultParallelism
+        target_bytes = min(max(per_core, _SMALLEST_TARGET_BYTES), _USUAL_TARGET_BYTES)
     chosen = _worth_merging(usage, target_bytes)
     if not chosen:
+        log.info("%s has %d files, and none to merge", table.path, before)
         return CompactionReport(before, before, 0)
 
     rows = table.read_folders(chosen)
@@ -52,12 +61,18 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> CompactionRe
     table.rewrite(chosen, staged)
 
     merged = sum(usage[folder].files for folder in chosen)
-    written = sum(files.usage(table.locate(folder)).files for folder in staged.folders)
+    written = sum(each.files for each in _usage(table, staged.folders).values())
     report = CompactionReport(before, before - merged + written, staged.rows)
     log.info("compacted %s from %d to %d files", table.path, before, report.files_after)
     return report
 
 
+def _usage(table: Table, folders: Collection[str]) -> dict[str, Usage]:
+    files = Files(table.spark)
+    listings = (partial(files.usage, table.locate(folder)) for folder in folders)
+    return dict(zip(folders, side_by_side(table.spark, listings), strict=True))
+
+
 def _worth_merging(usage: Mapping[str, Usage], target_bytes: int) -> list[str]:
     """Folders whose files average under half the target, on dates with several such files."""
     small_by_day = defaultdict(list)

@@ -51,6 +51,13 @@ class Files:
         finally:
             stream.close()
 
+    def move_into(self, location: str, folder: str) -> None:
+        """Move ``location`` into ``folder``, which is made if it doesn't exist."""
+        system, path = self._locate(location)
+        target = self._path_type(folder)
+        if not (system.mkdirs(target) and system.rename(path, target.suffix(f"/{path.getName()}"))):
+            raise OSError(f"can't move {location} into {folder}")
+
     def write_once(self, folder: str, name: str, text: str) -> bool:
         """Make ``folder`` with one file in it, unless another writer gets there first.
 

@@ -10,7 +10,7 @@ from practice_marts.functions.times import falls_on
 from practice_marts.ingest.pushes import load_messages
 from practice_marts.models import CLEANSED, cleanse
 from practice_marts.monitoring.volume import feed_by_hour
-from practice_marts.operators.joins import null_safe_join
+from practice_marts.operators.sets import distinct_except
 from practice_marts.operators.spans import touched_days
 from practice_marts.schemas import LONG, TIME, layout
 from practice_marts.sources.table import Load
@@ -47,8 +47,7 @@ def cleanse_once(raw: DataFrame, warehouse: Warehouse, options: StreamOptions) -
         originals = table.read(touched_days(sessions, "recitation_timestamp")).where(
             saved_alike | F.col("updated_at").isNull()
         )
-        new = null_safe_join(sessions.distinct(), originals, sessions.columns, "left_anti")
-        table.append(new, [load])
+        table.append(distinct_except(sessions, originals), [load])
 
     return start_batches(cleanse(raw), options, store)
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from practice_marts.intervals import utc_now
 from practice_marts.models import cleanse
 from practice_marts.plans.deliveries import merge_into_daily, merge_into_marts
-from practice_marts.plans.edits import apply_edits
+from practice_marts.plans.net_totals import apply_edits
 from practice_marts.sources.table import Load
 from practice_marts.sources.warehouse import Warehouse
 from practice_marts.streaming.runner import StreamOptions, start_batches
@@ -33,12 +35,8 @@ def maintain_marts(raw: DataFrame, warehouse: Warehouse, options: StreamOptions)
 
 
 def follow_edits(raw: DataFrame, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
-    """Keep each session's current version, and a daily table that counts only those."""
-
-    def merge(sessions: DataFrame, load: Load) -> None:
-        apply_edits(warehouse, sessions, f"{load.source} batch {load.sequence}", utc_now())
-
-    return start_batches(cleanse(raw), options, merge)
+    """Keep each session's current version, and daily totals that count only those."""
+    return start_batches(cleanse(raw), options, partial(apply_edits, warehouse))
 
 
 def _counted_columns(raw: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from practice_marts.dataset import QUARTER, raw_delivery, raw_log
 from practice_marts.ingest.pushes import PUSHED
 from practice_marts.models import CLEANSED, DAILY, SUMMARY
+from practice_marts.plans.net_totals import NET_DAILY
 from practice_marts.sources.scan import read_input
 from practice_marts.sources.warehouse import Warehouse
 from practice_marts.streaming.intake import FEED_MONITOR, cleanse_once, ingest_pushes, monitor_feed
@@ -49,8 +50,7 @@ def stream_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log and the delivery into daily totals in which an edit replaces its session."""
     deliveries = [*_log_by_month(spark, data_dir), raw_delivery(spark, data_dir)]
-    daily = _replayed(spark, follow_edits, deliveries).read(DAILY.table)
-    return daily.select(*DAILY.grain, "recitation_count", "total_count", "total_duration_minutes")
+    return _replayed(spark, follow_edits, deliveries).read(NET_DAILY)
 
 
 def stream_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from practice_marts.functions.times import time_literal
-from practice_marts.session import scratch_folder
+from practice_marts.session import scratch_folder, side_by_side
+from practice_marts.sources.files import Files
 from practice_marts.sources.warehouse import Warehouse
-from practice_marts.streaming.runner import StreamOptions
+from practice_marts.streaming.runner import StreamOptions, watch_folder
 
 StreamingJob = Callable[[DataFrame, Warehouse, StreamOptions], StreamingQuery]
 
@@ -32,7 +34,8 @@ def replay(job: StreamingJob, warehouse: Warehouse, deliveries: Sequence[DataFra
     spark = warehouse.spark
     folder = scratch_folder(spark, "replay")
     landing, options = f"{folder}/landing", StreamOptions(f"{folder}/progress")
-    for delivery in deliveries:
-        delivery.write.mode("append").parquet(landing)
-        stream = spark.readStream.schema(delivery.schema).parquet(landing)
-        job(stream, warehouse, options).awaitTermination()
+    waiting = {f"{folder}/waiting-{number}": rows for number, rows in enumerate(deliveries)}
+    side_by_side(spark, (partial(rows.write.parquet, path) for path, rows in waiting.items()))
+    for path, rows in waiting.items():
+        Files(spark).move_into(path, landing)
+        job(watch_folder(spark, landing, rows.schema), warehouse, options).awaitTermination()

@@ -6,8 +6,9 @@ from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from practice_marts.sources.table import Load
 
@@ -23,6 +24,14 @@ class StreamOptions:
     interval: str | None = None
 
 
+def watch_folder(
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None
+) -> DataFrame:
+    """The stream of Parquet files that appear below ``folder``, ``batch_bytes`` at a time."""
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.load(folder, "parquet", schema, recursiveFileLookup=True, **limit)
+
+
 def start_batches(
     stream: DataFrame,
     options: StreamOptions,

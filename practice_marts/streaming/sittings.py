@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from practice_marts.functions.times import each_date, falls_on
+from practice_marts.intervals import Days
 from practice_marts.models import cleanse
-from practice_marts.operators.joins import broadcast_if_small
 from practice_marts.operators.spans import merge_spans, touched_days
 from practice_marts.schemas import LONG, TEXT, TIME, layout
 from practice_marts.sources.table import Load
@@ -48,10 +49,9 @@ def _merge(warehouse: Warehouse, new: DataFrame, load: Load) -> None:
     table = warehouse.table(SITTINGS)
     if table.holds(load):
         return
-    starts = new.select("first_start")
+    days = touched_days(new, "first_start")
     if table.manifest.folders:
-        starts = starts.union(_within_reach(table.read(), new).select("first_start"))
-    days = touched_days(starts, "first_start")
+        days |= touched_days(_reaching_into(table.read(), days), "first_start")
     merged = merge_spans(
         table.read(days).unionByName(new),
         "user_id",
@@ -63,12 +63,13 @@ def _merge(warehouse: Warehouse, new: DataFrame, load: Load) -> None:
     table.replace_days(merged, days, [load])
 
 
-def _within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored sittings that come within a pause of a date on which their user has new rows."""
+def _reaching_into(stored: DataFrame, days: Days) -> DataFrame:
+    """The starts of the stored sittings that come within a pause of one of ``days``."""
     pause = F.lit(LONGEST_PAUSE)
-    new_days = new.select(F.col("user_id").alias("owner"), F.to_date("first_start").alias("day"))
-    is_near = F.col("day").between(
-        F.to_date(F.col("first_start") - pause), F.to_date(F.col("last_start") + pause)
-    )
-    matches = (F.col("user_id") == F.col("owner")) & is_near
-    return stored.join(broadcast_if_small(new_days.distinct()), matches, "left_semi")
+    reaches = stored.select(
+        F.to_date("first_start").alias("first_start"),
+        F.to_date(F.col("first_start") - pause).alias("first_day"),
+        F.to_date(F.col("last_start") + pause).alias("last_day"),
+    ).distinct()
+    reached = reaches.withColumn("day", each_date(F.col("first_day"), F.col("last_day")))
+    return reached.where(falls_on("day", days))

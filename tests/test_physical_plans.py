@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from practice_marts.catalog import ready_made_queries
 from practice_marts.dataset import QUARTER, QUARTER_RUN, raw_log
 from practice_marts.models import cleanse, roll_up_days, summarize
+from practice_marts.registry import ready_made_queries
 from practice_marts.session import materialize
 
 # The reports that are one lazy plan, and the most shuffles that each may take.

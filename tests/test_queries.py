@@ -2,7 +2,7 @@
 
 import pytest
 
-from practice_marts.catalog import equivalent_sql, ready_made_queries
+from practice_marts.registry import equivalent_sql, ready_made_queries
 from tests.support import assert_matches_sql
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if equivalent_sql(query)}

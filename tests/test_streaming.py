@@ -4,10 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from practice_marts.catalog import equivalent_sql
 from practice_marts.ingest.pushes import PUSHED
 from practice_marts.models import CLEANSED, DAILY, SUMMARY
-from practice_marts.operators.joins import union_all
+from practice_marts.operators.sets import union_all
+from practice_marts.registry import equivalent_sql
 from practice_marts.schemas import SESSIONS
 from practice_marts.sources.scan import read_input
 from practice_marts.streaming import queries
