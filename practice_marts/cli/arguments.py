@@ -33,6 +33,7 @@ def build_parser() -> ArgumentParser:
         commands.history: (_warehouse, _table),
         commands.restore: (_warehouse, _table, _version),
         commands.compact: (_warehouse, _table, _file_size),
+        commands.erase: (_warehouse, _folder),
         commands.obsolete: (_warehouse, _table, _keep_since),
         commands.sql: (_warehouse, _statement, _rows),
         commands.query: (_query, _rows),

@@ -16,6 +16,7 @@ from practice_marts.monitoring.freshness import check_freshness
 from practice_marts.plans import backfill as backfills
 from practice_marts.plans import nightly as runs
 from practice_marts.plans.build import Source, build_summary, read_source
+from practice_marts.plans.erasure import erase_users
 from practice_marts.quality.reconciliation import rebuild_effects
 from practice_marts.quality.validation import (
     CheckReport,
@@ -165,6 +166,11 @@ def compact(spark: SparkSession, given: Namespace) -> None:
     compaction.compact(_table(spark, given), given.target_bytes)
 
 
+def erase(spark: SparkSession, given: Namespace) -> None:
+    """Take out of all tables the accounts that Parquet files list under user_id."""
+    erase_users(_warehouse(spark, given), spark.read.parquet(given.folder))
+
+
 def obsolete(spark: SparkSession, given: Namespace) -> None:
     """List the folders that a table doesn't need for reads as of a time or later."""
     for folder in obsolete_folders(_table(spark, given), given.keep_since):

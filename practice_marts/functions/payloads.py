@@ -1,4 +1,8 @@
-"""Strict parsing of JSON objects whose values keep the type they were sent with."""
+"""Strict parsing of JSON objects whose values keep the type they were sent with.
+
+Spark reads ``7`` and ``"7"`` as the same text. So strings get a tag as their first character
+before they are parsed, and the functions here take and return such tagged values.
+"""
 
 from __future__ import annotations
 
@@ -6,50 +10,45 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from practice_marts.functions.casts import read_iso_time
+from practice_marts.functions.casts import read_integer, read_iso_time
 from practice_marts.schemas import INT, TEXT, TIME, layout
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_payload"
 
-# The JSON type behind each name that Spark gives a variant value; all others are numbers.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
+# A whole JSON string. If it is a field's value, the colon before it is copied in as its tag.
+_STRING_TAG = ":"
+_STRING = r'(?:(:)[ \t\r\n]*+)?"((?:[^"\\]++|\\.)*+"?)'
+_TAGGED_STRING = '$1"$1$2'
 
 
 def declared_fields(payload: Column, schema: T.StructType) -> Column:
-    """The fields of ``schema`` as a struct of variants; null unless ``payload`` is one object."""
-    names = [*schema.names, _END_MARK]
-    return _parse_object(payload, layout(**dict.fromkeys(names, T.VariantType())))
+    """The fields of ``schema`` in a struct; null unless ``payload`` is exactly one object."""
+    return _parse_object(payload, layout(**dict.fromkeys([*schema.names, _END_MARK], TEXT)))
 
 
 def all_fields(payload: Column) -> Column:
-    """Every top-level field in a map of variants; null unless ``payload`` is one object."""
-    return _parse_object(payload, T.MapType(TEXT, T.VariantType()))
+    """Every top-level field in a map; null unless ``payload`` is exactly one object."""
+    return _parse_object(payload, T.MapType(TEXT, TEXT))
 
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
-    name = F.substring_index(F.schema_of_variant(value), "<", 1)
-    known = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    return F.coalesce(F.try_element_at(known, name), F.lit("number"))
-
-
-def is_given(value: Column) -> Column:
-    """Whether a field is present and holds something other than JSON's null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_STRING_TAG), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
 
 
 def typed_value(value: Column, kind: T.DataType) -> Column:
-    """``value`` as an integer, time or text; null if it was not sent as one."""
+    """``value`` as an integer or time, or null if it was not sent as one. Any value can be text."""
     if kind == INT:
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(INT))
-    text = value.try_cast(TEXT)
+        return read_integer(value)
+    text = F.when(value.startswith(_STRING_TAG), F.substr(value, F.lit(2))).otherwise(value)
     return read_iso_time(text) if kind == TIME else text
 
 
@@ -57,13 +56,13 @@ def _parse_object(payload: Column, kind: T.DataType) -> Column:
     # Spark stops reading at the end of the first value, so it would accept trailing text. The
     # payload is therefore read as the first element of an array, and must be followed at once
     # by a mark. The mark is a hash of the payload, which the payload can't contain.
-    mark = F.xxhash64(payload)
-    framed = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARK}":'), mark, F.lit("}]"))
+    mark = F.xxhash64(payload).cast(TEXT)
+    tagged = F.regexp_replace(payload, _STRING, _TAGGED_STRING)
+    framed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_MARK}":'), mark, F.lit("}]"))
     parsed = F.from_json(framed, T.ArrayType(kind), _STRICT_JSON)
 
     def sole_object(elements: Column) -> Column:
-        marked = F.get(elements, 1)[_END_MARK].try_cast("long") == mark
-        return F.when(marked, F.get(elements, 0))
+        return F.when(F.get(elements, 1)[_END_MARK] == mark, F.get(elements, 0))
 
     # Passing the array through a lambda has it parsed once, however often it is mentioned.
     return F.transform(F.array(parsed), sole_object)[0]

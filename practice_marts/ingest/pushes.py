@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from practice_marts.functions.payloads import declared_fields, is_given, typed_value
+from practice_marts.functions.payloads import declared_fields, typed_value
 from practice_marts.operators.spans import touched_days
 from practice_marts.schemas import LONG, MESSAGES, SESSIONS, TEXT, TIME, extend, layout
 from practice_marts.session import cached, side_by_side
@@ -31,7 +31,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     fields = F.col("_fields")
     values = {field.name: typed_value(fields[field.name], field.dataType) for field in SESSIONS}
     unreadable = [
-        is_given(fields[field.name]) & F.col(field.name).isNull()
+        fields[field.name].isNotNull() & F.col(field.name).isNull()
         for field in SESSIONS
         if field.dataType != TEXT
     ]

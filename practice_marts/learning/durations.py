@@ -54,9 +54,9 @@ class DurationModel:
         return cls(float(median or _MINUTES_WITHOUT_DATA), mantras, users)
 
     def predict(self, sessions: DataFrame) -> DataFrame:
-        """Add ``predicted_minutes``, which is never null and always plausible."""
+        """Add ``predicted_minutes``: whole like the logged ones, plausible, and never null."""
         pace = F.exp(F.col("mantra_pace") + F.coalesce("user_factor", F.lit(0.0)))
-        minutes = F.coalesce(F.col("count") * pace, F.lit(self.median_minutes))
+        minutes = F.rint(F.coalesce(F.col("count") * pace, F.lit(self.median_minutes)))
         predicted = clipped(minutes, SHORTEST_MINUTES, LONGEST_MINUTES).alias("predicted_minutes")
         return enrich(sessions, self.mantras, self.users).select(*sessions.columns, predicted)
 

@@ -44,7 +44,7 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_mantras(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest five untried mantras to each user who practised before the held-out weeks."""
     sessions = logged_sessions(spark, data_dir)
-    recommender = Recommender(sessions.where(_before_hold_out()))
+    recommender = Recommender.fit(sessions.where(_before_hold_out()))
     suggestions = materialize(recommender.suggest(5), "suggestions")
     later = sessions.where(falls_on("recitation_timestamp", HOLD_OUT))
     report_scores(Warehouse.scratch(spark), "suggestion", recommender.score(suggestions, later))

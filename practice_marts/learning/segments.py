@@ -32,7 +32,10 @@ def segment_by_habit(sessions: DataFrame, segments: int = 5, seed: int = 0) -> D
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*_standardised(users))))
-    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment")
+    # The default solver fails if there are fewer distinct points than segments.
+    k_means = KMeans(
+        k=segments, seed=seed, maxIter=100, tol=1e-2, solver="row", predictionCol="segment"
+    )
     with cached(points.select("features")) as features:
         model = k_means.fit(features)
     return model.transform(points).drop("features")

@@ -45,26 +45,8 @@ def roll_up_days(sessions: DataFrame, processed_at: datetime, days: Days = None)
 
     Null users and mantras form groups of their own. Sums and means skip nulls.
     """
-    totals = (
-        sessions.where(falls_on("recitation_timestamp", days))
-        .groupBy("user_id", "mantra_name", event_date())
-        .agg(
-            *session_totals(),
-            F.count("duration_minutes").alias("timed_recitations"),
-            F.min("recitation_timestamp").alias("first_recitation_timestamp"),
-            F.max("recitation_timestamp").alias("last_recitation_timestamp"),
-        )
-    )
-    return _finish(totals, processed_at)
-
-
-def session_totals() -> list[Column]:
-    """The number of sessions in a group, and the sums of their counts and durations."""
-    return [
-        F.count("*").alias("recitation_count"),
-        F.sum("count").alias("total_count"),
-        F.sum("duration_minutes").alias("total_duration_minutes"),
-    ]
+    totals = day_totals(sessions.where(falls_on("recitation_timestamp", days)))
+    return DAILY.stamp(totals, processed_at)
 
 
 def add_sessions(daily: DataFrame, sessions: DataFrame, processed_at: datetime) -> DataFrame:
@@ -80,24 +62,41 @@ def add_sessions(daily: DataFrame, sessions: DataFrame, processed_at: datetime)
         F.col("recitation_timestamp").alias("first_recitation_timestamp"),
         F.col("recitation_timestamp").alias("last_recitation_timestamp"),
     )
+    totals = merge_day_totals(daily.select(*additions.columns).unionByName(additions))
+    return DAILY.stamp(totals, processed_at)
+
+
+def session_totals() -> list[Column]:
+    """The number of sessions in a group, and the sums of their counts and durations."""
+    return [
+        F.count("*").alias("recitation_count"),
+        F.sum("count").alias("total_count"),
+        F.sum("duration_minutes").alias("total_duration_minutes"),
+    ]
+
+
+def day_totals(sessions: DataFrame, *by: str) -> DataFrame:
+    """The mart's figures for cleansed sessions, apart for each value of the columns ``by``."""
+    totals = sessions.groupBy(*by, "user_id", "mantra_name", event_date()).agg(
+        *session_totals(),
+        F.count("duration_minutes").alias("timed_recitations"),
+        F.min("recitation_timestamp").alias("first_recitation_timestamp"),
+        F.max("recitation_timestamp").alias("last_recitation_timestamp"),
+    )
+    return _with_mean(totals)
+
+
+def merge_day_totals(partial_totals: DataFrame, *by: str) -> DataFrame:
+    """Make one row of the day totals that agree in the grain and in the columns ``by``."""
     sums = ("recitation_count", "total_count", "total_duration_minutes", "timed_recitations")
-    totals = (
-        daily.select(*additions.columns)
-        .unionByName(additions)
-        .groupBy(*DAILY.grain)
-        .agg(
-            *(F.sum(name).alias(name) for name in sums),
-            F.min("first_recitation_timestamp").alias("first_recitation_timestamp"),
-            F.max("last_recitation_timestamp").alias("last_recitation_timestamp"),
-        )
+    totals = partial_totals.groupBy(*by, *DAILY.grain).agg(
+        *(F.sum(name).alias(name) for name in sums),
+        F.min("first_recitation_timestamp").alias("first_recitation_timestamp"),
+        F.max("last_recitation_timestamp").alias("last_recitation_timestamp"),
     )
-    return _finish(totals, processed_at)
+    return _with_mean(totals)
 
 
-def _finish(totals: DataFrame, processed_at: datetime) -> DataFrame:
-    return totals.withColumns(
-        {
-            "avg_duration_minutes": F.try_divide("total_duration_minutes", "timed_recitations"),
-            "processed_at": time_literal(processed_at),
-        }
-    ).select(*DAILY.table.schema.names)
+def _with_mean(totals: DataFrame) -> DataFrame:
+    mean = F.try_divide("total_duration_minutes", "timed_recitations")
+    return totals.withColumn("avg_duration_minutes", mean)

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
+from pyspark.sql import DataFrame
+
+from practice_marts.functions.times import time_literal
 from practice_marts.sources.warehouse import TableSpec
 
 
@@ -19,3 +23,8 @@ class Model:
     grain: tuple[str, ...]
     not_null: tuple[str, ...]
     unique: tuple[str, ...] = ()
+
+    def stamp(self, figures: DataFrame, processed_at: datetime) -> DataFrame:
+        """Make rows of the model's table from its ``figures`` and the time of the run."""
+        stamped = figures.withColumn("processed_at", time_literal(processed_at))
+        return stamped.select(*self.table.schema.names)

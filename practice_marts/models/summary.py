@@ -55,11 +55,16 @@ def summarize(daily: DataFrame, processed_at: datetime) -> DataFrame:
     ``avg_session_duration`` is the mean of daily totals. ``total_recitations`` counts the
     logged sessions.
     """
+    return SUMMARY.stamp(lifetime_totals(daily), processed_at)
+
+
+def lifetime_totals(daily: DataFrame, *by: str) -> DataFrame:
+    """The mart's figures for daily rows, apart for each value of the columns ``by``."""
     # A pair has one row per date, each in another file. Combining before the shuffle would gain
     # nothing and no pair can be crowded, so one shuffle serves the distinct count as well.
     totals = (
         daily.repartition(*SUMMARY.grain)
-        .groupBy(*SUMMARY.grain)
+        .groupBy(*by, *SUMMARY.grain)
         .agg(
             F.count_distinct("event_date").alias("days_active"),
             F.count("*").alias("total_sessions"),
@@ -71,7 +76,7 @@ def summarize(daily: DataFrame, processed_at: datetime) -> DataFrame:
             F.max("event_date").alias("last_activity_date"),
         )
     )
-    return _finish(totals.withColumn("processed_at", time_literal(processed_at)))
+    return _with_mean_and_span(totals)
 
 
 def extend_summary(
@@ -95,7 +100,7 @@ def extend_summary(
             .alias("processed_at"),
         )
     )
-    return _finish(totals)
+    return _with_mean_and_span(totals).select(*SUMMARY.table.schema.names)
 
 
 def _contributions(daily: DataFrame, sign: int) -> DataFrame:
@@ -116,10 +121,10 @@ def _contributions(daily: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _finish(totals: DataFrame) -> DataFrame:
+def _with_mean_and_span(totals: DataFrame) -> DataFrame:
     return totals.withColumns(
         {
             "avg_session_duration": F.try_divide("total_duration_minutes", "timed_days"),
             "days_span": F.date_diff("last_activity_date", "first_activity_date").cast("long") + 1,
         }
-    ).select(*SUMMARY.table.schema.names)
+    )

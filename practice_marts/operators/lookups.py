@@ -38,7 +38,7 @@ class Lookup:
         return cls(stored, list(keys), size.get["bytes"] <= _broadcast_limit(rows))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """The inner or left join of ``rows`` with this table."""
+        """The inner, left, semi or anti join of ``rows`` with this table."""
         return enrich(rows, self, how=how)
 
 

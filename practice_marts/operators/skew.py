@@ -54,7 +54,7 @@ class HotKeys:
         return cls(list(keys), small_frame(spark, found, crowded.schema) if found else None)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner or left join of ``rows`` with a ``lookup`` that has few rows per key.
+        """Inner, left, semi or anti join of ``rows`` with a ``lookup`` that has few rows per key.
 
         The rows of a hot key are salted, and only that key's lookup rows are copied. Adaptive
         execution can't split a join by itself when one side is an aggregate over the join key.

@@ -12,7 +12,8 @@ from practice_marts.intervals import DateInterval
 from practice_marts.plans.build import Source, build_days
 from practice_marts.schemas import DATE, TEXT, TIME, layout
 from practice_marts.session import small_frame
-from practice_marts.sources.warehouse import TableSpec, Warehouse
+from practice_marts.sources.catalog import Target
+from practice_marts.sources.warehouse import TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +26,7 @@ class BackfillStopped(RuntimeError):
     """Raised by an inspection that doesn't let a written month count as finished."""
 
 
-def unfinished_months(warehouse: Warehouse, name: str, days: DateInterval) -> list[DateInterval]:
+def unfinished_months(warehouse: Target, name: str, days: DateInterval) -> list[DateInterval]:
     """The months of ``days`` that the backfill ``name`` has not recorded as finished."""
     recorded = warehouse.read(PROGRESS).where(F.col("backfill") == name).collect()
     finished = {DateInterval(row.start, row.end) for row in recorded}
@@ -34,7 +35,7 @@ def unfinished_months(warehouse: Warehouse, name: str, days: DateInterval) -> li
 
 def backfill(
     source: Source,
-    target: Warehouse,
+    target: Target,
     name: str,
     days: DateInterval,
     run_time: datetime,

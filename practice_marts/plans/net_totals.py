@@ -53,7 +53,7 @@ def apply_edits(warehouse: Warehouse, sessions: DataFrame, load: Load) -> None:
     versions, totals = warehouse.table(VERSIONS), warehouse.table(NET_DAILY)
     if versions.holds(load):
         return
-    accepted = versions.stage(_newer_versions(versions, sessions))
+    accepted = versions.staging.write(_newer_versions(versions, sessions))
     if not totals.holds(load):
         changes = _changes(versions.read_folders(accepted.folders))
         days = touched_days(changes, "event_date")

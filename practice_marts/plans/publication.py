@@ -23,7 +23,7 @@ def publish_passing_days(warehouse: Warehouse, daily_rows: DataFrame) -> DataFra
     date, with the rows that readers now find for it.
     """
     daily = warehouse.table(DAILY.table)
-    staged = daily.stage(daily_rows)
+    staged = daily.staging.write(daily_rows)
     day = calendar_day("event_date").alias("event_date")
     fails = F.greatest(*(F.col(name).isNull() for name in DAILY.not_null))
     audit = (

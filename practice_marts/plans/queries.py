@@ -36,10 +36,12 @@ from practice_marts.plans.edits import (
     upsert_sessions,
     version_history,
 )
+from practice_marts.plans.erasure import ERASURE, dormant_users, erase_users
 from practice_marts.plans.publication import publish_passing_days
 from practice_marts.plans.run_history import DAILY_AS_SCHEDULED, daily_as_scheduled
 from practice_marts.quality.reconciliation import table_totals
 from practice_marts.quality.validation import audit_tables
+from practice_marts.session import small_frame
 from practice_marts.sources.scan import read_input
 from practice_marts.sources.table import Load, Snapshot, SnapshotNotFoundError
 from practice_marts.sources.warehouse import RAW, Warehouse
@@ -146,6 +148,17 @@ def publish_audited_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_passing_days(Warehouse.scratch(spark), logged_days(spark, data_dir))
 
 
+def erase_dormant_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase from all layers the accounts that were silent for the quarter's last 60 days."""
+    warehouse = Warehouse.scratch(spark)
+    raw = warehouse.table(RAW)
+    raw.append(raw_log(spark, data_dir))
+    build_models(warehouse, raw, None, QUARTER_RUN)
+
+    dormant = dormant_users(raw.read(), since=QUARTER_RUN.date() - timedelta(days=60))
+    return small_frame(spark, map(vars, erase_users(warehouse, dormant)), ERASURE)
+
+
 def snapshot_as_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cleansed table at each commit, then total it per date as of four times."""
     cleansed = Warehouse.scratch(spark).table(CLEANSED.table)

@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from practice_marts.functions.times import calendar_day, time_literal
-from practice_marts.models import DAILY, roll_up_days, summarize
+from practice_marts.models import DAILY, SUMMARY
 from practice_marts.models.cleansed import event_date
+from practice_marts.models.daily import day_totals, merge_day_totals
+from practice_marts.models.summary import lifetime_totals
+from practice_marts.operators.lookups import Lookup
 from practice_marts.operators.sets import union_all
 from practice_marts.quality.reconciliation import differing_days
-from practice_marts.session import side_by_side
+from practice_marts.schemas import INT, TIME
 from practice_marts.sources.manifest import Manifest
-from practice_marts.sources.table import Snapshot, Staged, Table
+from practice_marts.sources.staging import Staged
+from practice_marts.sources.table import Snapshot, Table
+
+# The column that tells which snapshot a row is for, by its place in commit order.
+_PLACE = "snapshot"
 
 
 def commit_order(commits: DataFrame) -> list[Snapshot]:
@@ -31,11 +37,7 @@ def publish_arrivals(table: Table, sessions: DataFrame, snapshots: Sequence[Snap
 
     Each adds only what arrived since the one before, so no row is stored twice.
     """
-    arrivals, published = [], F.lit(False)
-    for snapshot in snapshots:
-        arrivals.append(sessions.where(_written_by(snapshot) & ~published))
-        published = _written_by(snapshot)
-    for snapshot, staged in zip(snapshots, _stage_all(table, arrivals), strict=True):
+    for snapshot, staged in _stage(table, _arrivals(sessions, snapshots), snapshots):
         table.add(staged, snapshot=snapshot)
 
 
@@ -44,30 +46,32 @@ def publish_days(daily: Table, sessions: DataFrame, snapshots: Sequence[Snapshot
 
     Each rebuilds only the dates for which sessions arrived since the one before.
     """
-    seen_by = (F.when(_written_by(each), each.snapshot_id) for each in snapshots)
-    first_seen_by = F.coalesce(*seen_by, F.lit(None))
-    arrivals = sessions.select(first_seen_by, calendar_day("recitation_timestamp"))
-    days = defaultdict(set)
-    for snapshot_id, day in arrivals.distinct().collect():
-        days[snapshot_id].add(day)
-
-    states = [
-        roll_up_days(sessions.where(_written_by(each)), each.committed_at, days[each.snapshot_id])
-        for each in snapshots
-    ]
-    for snapshot, staged in zip(snapshots, _stage_all(daily, states), strict=True):
-        daily.publish(staged, days[snapshot.snapshot_id], snapshot=snapshot)
+    # Inside a struct, the null that stands for absurd dates matches itself.
+    day = F.struct(calendar_day("recitation_timestamp"))
+    arrivals = _arrivals(sessions, snapshots).withColumn("day", day)
+    rebuilds = Lookup.store(arrivals.select("day", _PLACE).distinct(), "day")
+    seen = rebuilds.join(arrivals.withColumnRenamed(_PLACE, "arrived_with")).where(
+        F.col("arrived_with") <= F.col(_PLACE)
+    )
+    states = day_totals(seen, _PLACE).withColumn("processed_at", _commit_time(snapshots))
+    for snapshot, staged in _stage(daily, states, snapshots):
+        daily.publish(staged, staged.days, snapshot=snapshot)
 
 
 def publish_summaries(summary: Table, sessions: DataFrame, snapshots: Sequence[Snapshot]) -> None:
-    """Publish snapshots of the summary of the sessions written up to each."""
+    """Publish snapshots, given in commit order, of the summary of the sessions written up to each.
 
-    def state_at(snapshot: Snapshot) -> DataFrame:
-        daily = roll_up_days(sessions.where(_written_by(snapshot)), snapshot.committed_at)
-        return summarize(daily, snapshot.committed_at)
-
-    states = [state_at(snapshot) for snapshot in snapshots]
-    for snapshot, staged in zip(snapshots, _stage_all(summary, states), strict=True):
+    Day totals are repeated for later snapshots only after their last shuffle.
+    """
+    later_places = F.explode(F.sequence(_PLACE, F.lit(len(snapshots) - 1)))
+    seen = (
+        day_totals(_arrivals(sessions, snapshots), _PLACE)
+        .repartition(*SUMMARY.grain)
+        .withColumn(_PLACE, later_places)
+    )
+    totals = lifetime_totals(merge_day_totals(seen, _PLACE), _PLACE)
+    states = totals.withColumn("processed_at", _commit_time(snapshots))
+    for snapshot, staged in _stage(summary, states, snapshots):
         summary.publish(staged, days=None, snapshot=snapshot)
 
 
@@ -137,12 +141,26 @@ def _changes(old: Table, new: Table) -> DataFrame:
     return differences.select(_label(new), *DAILY.grain, change_type.alias("change_type"), *figures)
 
 
-def _stage_all(table: Table, states: Sequence[DataFrame]) -> list[Staged]:
-    return side_by_side(table.spark, (partial(table.stage, rows) for rows in states))
+def _arrivals(sessions: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
+    """The sessions that some snapshot holds, each with the place of the first that does."""
+    holders = (
+        F.when(F.col("created_at") <= time_literal(snapshot.committed_at), place)
+        for place, snapshot in enumerate(snapshots)
+    )
+    first_holder = F.coalesce(*holders, F.lit(None).cast(INT))
+    return sessions.withColumn(_PLACE, first_holder).dropna(subset=_PLACE)
+
+
+def _commit_time(snapshots: Sequence[Snapshot]) -> Column:
+    times = F.array(*(time_literal(snapshot.committed_at) for snapshot in snapshots))
+    return F.get(times, _PLACE).cast(TIME)
 
 
-def _written_by(snapshot: Snapshot) -> Column:
-    return F.col("created_at") <= time_literal(snapshot.committed_at)
+def _stage(
+    table: Table, rows: DataFrame, snapshots: Sequence[Snapshot]
+) -> Iterator[tuple[Snapshot, Staged]]:
+    """Write the rows of all snapshots in a single job."""
+    return zip(snapshots, table.staging.write_parts(rows, _PLACE, len(snapshots)), strict=True)
 
 
 def _label(version: Table) -> Column:

@@ -24,13 +24,19 @@ _MOST_PARALLEL_JOBS = 8
 _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2000 partitions Spark reports average block sizes, which would hide a crowded date.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.ansi.enabled": "true",
-    "spark.ui.enabled": "false",
+    # Micro-batches and passes of a loop repeat their plans, which then need no new compilation.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 _SINGLE_MACHINE_DEFAULTS = {
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "8",
     # Small tables are still written as one file per date, which goes faster on all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",

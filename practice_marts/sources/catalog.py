@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from practice_marts.functions.times import falls_on
@@ -45,8 +45,9 @@ class CatalogTable:
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` and return their number."""
-        self._fitted(rows).writeTo(self.name).append()
-        return rows.count()
+        written = Observation()
+        self._fitted(rows).observe(written, F.count("*").alias("rows")).write.insertInto(self.name)
+        return written.get["rows"]
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole content by ``rows`` and return their number."""

@@ -57,7 +57,7 @@ def compact(table: Table, target_bytes: int | None = None) -> CompactionReport:
         rows = rows.repartitionByRange(tasks, day, F.xxhash64("_metadata.file_path"))
     else:
         rows = rows.coalesce(tasks)
-    staged = table.stage(rows, arranged=True)
+    staged = table.staging.write(rows, arranged=True)
     table.rewrite(chosen, staged)
 
     merged = sum(usage[folder].files for folder in chosen)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +9,8 @@ from pyspark.sql import functions as F
 
 from practice_marts.dataset import logged_sessions, raw_delivery, raw_log
 from practice_marts.models import CLEANSED
-from practice_marts.session import scratch_folder
-from practice_marts.sources.compaction import compact
 from practice_marts.sources.scan import read_input
-from practice_marts.sources.warehouse import RAW, Warehouse
-
-# The raw table kept in order of arrival, which takes rows in without a shuffle.
-_UNDIVIDED_RAW = replace(RAW, time_column=None)
+from practice_marts.sources.warehouse import RAW, UNDIVIDED_RAW, Warehouse
 
 
 def scan_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +25,7 @@ def scan_row_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log, append the delivery without touching stored files, and read both back."""
-    raw = Warehouse.scratch(spark).table(_UNDIVIDED_RAW)
+    raw = Warehouse.scratch(spark).table(UNDIVIDED_RAW)
     raw.append(raw_log(spark, data_dir))
     raw.append(raw_delivery(spark, data_dir))
     return raw.read()
@@ -50,14 +44,3 @@ def read_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     cleansed = Warehouse.scratch(spark).table(CLEANSED.table)
     cleansed.overwrite(logged_sessions(spark, data_dir))
     return cleansed.read_between(datetime(2024, 2, 26, 18), datetime(2024, 3, 4, 6))
-
-
-def compact_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the log in separate files per day of writing, merge them, and read the table back."""
-    pushes = scratch_folder(spark, "pushes")
-    by_push_day = raw_log(spark, data_dir).withColumn("push_day", F.to_date("created_at"))
-    by_push_day.hint("rebalance", "push_day").write.parquet(pushes, partitionBy="push_day")
-    raw = Warehouse.scratch(spark).table(_UNDIVIDED_RAW)
-    raw.attach(pushes)
-    compact(raw)
-    return raw.read()

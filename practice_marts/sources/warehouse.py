@@ -29,6 +29,8 @@ class TableSpec:
 
 
 RAW = TableSpec("raw.sessions", SESSIONS, "recitation_timestamp")
+# The raw table in order of arrival: appends take no shuffle, but a read of some dates scans all.
+UNDIVIDED_RAW = TableSpec(RAW.name, SESSIONS)
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from practice_marts.dataset import QUARTER, raw_delivery, raw_log
 from practice_marts.ingest.pushes import PUSHED
@@ -17,7 +18,7 @@ from practice_marts.sources.scan import read_input
 from practice_marts.sources.warehouse import Warehouse
 from practice_marts.streaming.intake import FEED_MONITOR, cleanse_once, ingest_pushes, monitor_feed
 from practice_marts.streaming.marts import follow_edits, maintain_daily, maintain_marts
-from practice_marts.streaming.replay import StreamingJob, replay, split_by_arrival
+from practice_marts.streaming.replay import DELIVERY, StreamingJob, number_by_arrival, replay
 from practice_marts.streaming.sittings import SITTINGS, maintain_sittings
 
 _MONTH_BORDERS = [datetime.combine(month.start, time.min) for month in QUARTER.months()[1:]]
@@ -26,7 +27,7 @@ _MONTH_BORDERS = [datetime.combine(month.start, time.min) for month in QUARTER.m
 def stream_ingest_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pushed messages into the raw table, each exactly once."""
     messages = read_input(spark, data_dir, "push_messages")
-    months = split_by_arrival(messages, "received_at", _MONTH_BORDERS)
+    months = number_by_arrival(messages, "received_at", _MONTH_BORDERS)
     return _replayed(spark, ingest_pushes, months).read(PUSHED)
 
 
@@ -49,7 +50,8 @@ def stream_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log and the delivery into daily totals in which an edit replaces its session."""
-    deliveries = [*_log_by_month(spark, data_dir), raw_delivery(spark, data_dir)]
+    last = raw_delivery(spark, data_dir).withColumn(DELIVERY, F.lit(len(QUARTER.months())))
+    deliveries = _log_by_month(spark, data_dir).unionByName(last)
     return _replayed(spark, follow_edits, deliveries).read(NET_DAILY)
 
 
@@ -63,11 +65,11 @@ def stream_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, maintain_sittings, _log_by_month(spark, data_dir)).read(SITTINGS)
 
 
-def _log_by_month(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return split_by_arrival(raw_log(spark, data_dir), "created_at", _MONTH_BORDERS)
+def _log_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return number_by_arrival(raw_log(spark, data_dir), "created_at", _MONTH_BORDERS)
 
 
-def _replayed(spark: SparkSession, job: StreamingJob, deliveries: list[DataFrame]) -> Warehouse:
+def _replayed(spark: SparkSession, job: StreamingJob, deliveries: DataFrame) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     replay(job, warehouse, deliveries)
     return warehouse

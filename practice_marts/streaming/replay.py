@@ -4,38 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from practice_marts.functions.times import time_literal
-from practice_marts.session import scratch_folder, side_by_side
+from practice_marts.session import scratch_folder
 from practice_marts.sources.files import Files
 from practice_marts.sources.warehouse import Warehouse
 from practice_marts.streaming.runner import StreamOptions, watch_folder
 
 StreamingJob = Callable[[DataFrame, Warehouse, StreamOptions], StreamingQuery]
 
+# The column that numbers the deliveries in which rows are replayed.
+DELIVERY = "delivery"
 
-def split_by_arrival(rows: DataFrame, arrival: str, cuts: Sequence[datetime]) -> list[DataFrame]:
-    """Divide ``rows`` at ascending arrival times. Rows without one come last."""
-    parts, earlier = [], F.lit(False)
-    for cut in cuts:
-        before_cut = F.col(arrival) < time_literal(cut)
-        parts.append(rows.where(before_cut & ~earlier))
-        earlier = before_cut
-    return [*parts, rows.where(~earlier | F.col(arrival).isNull())]
-
-
-def replay(job: StreamingJob, warehouse: Warehouse, deliveries: Sequence[DataFrame]) -> None:
-    """Land one delivery after another, and each time resume ``job`` until it has caught up."""
-    spark = warehouse.spark
-    folder = scratch_folder(spark, "replay")
-    landing, options = f"{folder}/landing", StreamOptions(f"{folder}/progress")
-    waiting = {f"{folder}/waiting-{number}": rows for number, rows in enumerate(deliveries)}
-    side_by_side(spark, (partial(rows.write.parquet, path) for path, rows in waiting.items()))
-    for path, rows in waiting.items():
-        Files(spark).move_into(path, landing)
-        job(watch_folder(spark, landing, rows.schema), warehouse, options).awaitTermination()
+
+def number_by_arrival(rows: DataFrame, arrival: str, cuts: Sequence[datetime]) -> DataFrame:
+    """Add a ``delivery`` from 0 that changes at each cut. Rows without a time come last."""
+    before_cuts = (
+        F.when(F.col(arrival) < time_literal(cut), number)
+        for number, cut in enumerate(sorted(cuts))
+    )
+    return rows.withColumn(DELIVERY, F.coalesce(*before_cuts, F.lit(len(cuts))))
+
+
+def replay(job: StreamingJob, warehouse: Warehouse, rows: DataFrame) -> None:
+    """Land one ``delivery`` of ``rows`` after another, resuming ``job`` for each."""
+    spark, schema = warehouse.spark, rows.drop(DELIVERY).schema
+    files, folder = Files(spark), scratch_folder(spark, "replay")
+    waiting, landing = f"{folder}/waiting", f"{folder}/landing"
+    options = StreamOptions(f"{folder}/progress")
+
+    rows.write.parquet(waiting, partitionBy=DELIVERY)
+    deliveries = (name for name in files.names(waiting) if name.startswith(DELIVERY))
+    for name in sorted(deliveries, key=lambda name: int(name.removeprefix(f"{DELIVERY}="))):
+        files.move_into(f"{waiting}/{name}", landing)
+        job(watch_folder(spark, landing, schema), warehouse, options).awaitTermination()

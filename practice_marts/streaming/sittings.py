@@ -4,25 +4,34 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from practice_marts.functions.times import each_date, falls_on
-from practice_marts.intervals import Days
 from practice_marts.models import cleanse
 from practice_marts.operators.spans import merge_spans, touched_days
-from practice_marts.schemas import LONG, TEXT, TIME, layout
+from practice_marts.schemas import DATE, LONG, TEXT, TIME, layout
 from practice_marts.sources.table import Load
 from practice_marts.sources.warehouse import TableSpec, Warehouse
 from practice_marts.streaming.runner import StreamOptions, start_batches
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
+# A sitting is filed under the date on which it begins. The few that reach beyond the next date,
+# such as those of shared accounts, are filed under none. So a batch finds all that it can join
+# on the dates around its own and among the undated, without searching the table.
 SITTINGS = TableSpec(
     "marts.sittings",
-    layout(user_id=TEXT, first_start=TIME, last_start=TIME, sessions=LONG, total_count=LONG),
-    "first_start",
+    layout(
+        user_id=TEXT,
+        first_start=TIME,
+        last_start=TIME,
+        sessions=LONG,
+        total_count=LONG,
+        filed_under=DATE,
+    ),
+    time_column="filed_under",
+    internal=("filed_under",),
 )
 
 
@@ -45,31 +54,23 @@ def maintain_sittings(
 
 
 def _merge(warehouse: Warehouse, new: DataFrame, load: Load) -> None:
-    """Rewrite the dates on which a new sitting begins, or a stored one that it may join."""
     table = warehouse.table(SITTINGS)
     if table.holds(load):
         return
-    days = touched_days(new, "first_start")
-    if table.manifest.folders:
-        days |= touched_days(_reaching_into(table.read(), days), "first_start")
+    day = F.to_date("first_start")
+    nearby = F.explode(F.array(F.date_sub(day, 1), day, _last_date_in_reach())).alias("day")
+    days = touched_days(new.select(nearby), "day") | {None}
     merged = merge_spans(
-        table.read(days).unionByName(new),
+        table.read(days).select(*new.columns).unionByName(new),
         "user_id",
         "first_start",
         "last_start",
         gap=LONGEST_PAUSE,
         slot=LONGEST_PAUSE,
     )
-    table.replace_days(merged, days, [load])
+    filed_under = F.when(_last_date_in_reach() <= F.date_add(day, 1), day)
+    table.replace_days(merged.withColumn("filed_under", filed_under), days, [load])
 
 
-def _reaching_into(stored: DataFrame, days: Days) -> DataFrame:
-    """The starts of the stored sittings that come within a pause of one of ``days``."""
-    pause = F.lit(LONGEST_PAUSE)
-    reaches = stored.select(
-        F.to_date("first_start").alias("first_start"),
-        F.to_date(F.col("first_start") - pause).alias("first_day"),
-        F.to_date(F.col("last_start") + pause).alias("last_day"),
-    ).distinct()
-    reached = reaches.withColumn("day", each_date(F.col("first_day"), F.col("last_day")))
-    return reached.where(falls_on("day", days))
+def _last_date_in_reach() -> Column:
+    return F.to_date(F.col("last_start") + F.lit(LONGEST_PAUSE))

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from practice_marts.operators.lookups import BROADCAST_SETTING
 from practice_marts.operators.skew import HOT_KEY_SETTING
 from practice_marts.session import build_session
 from practice_marts.sources.warehouse import Warehouse
@@ -13,12 +14,16 @@ from tests.support import settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving exposes any result that depends on the session's zone. Each
     # task gets a second attempt, so that tests can make the first one fail.
     session = build_session(
         "local[*,2]",
-        {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.driver.memory": "4g"},
+        {
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.driver.memory": "4g",
+        },
     )
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -54,8 +59,16 @@ def as_if_large(spark):
         spark,
         {
             HOT_KEY_SETTING: "3",
+            BROADCAST_SETTING: "0",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         },
     ):
         yield
+
+
+@pytest.fixture(params=["small", "large"])
+def either_plan(request):
+    """Run a test once with the plans for small tables, and once with those for large ones."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

@@ -1,12 +1,10 @@
 """Merging small files."""
 
-from dataclasses import replace
-
 import pytest
 
 from practice_marts.sources.compaction import compact
 from practice_marts.sources.table import ConcurrentWriteError
-from practice_marts.sources.warehouse import RAW
+from practice_marts.sources.warehouse import RAW, UNDIVIDED_RAW
 from tests.support import Stopped, data_files, day, frame, one_per_day, rows_of, stop_at_commit
 
 
@@ -29,7 +27,7 @@ def test_only_days_with_several_small_files_are_rewritten(fragmented):
 
 
 def test_the_target_size_decides_the_number_of_files(spark, warehouse):
-    table = warehouse.table(replace(RAW, time_column=None))
+    table = warehouse.table(UNDIVIDED_RAW)
     for number in range(1, 9):
         table.append(frame(spark, one_per_day(number)))
     size = sum(file.stat().st_size for file in data_files(table))

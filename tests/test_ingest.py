@@ -1,6 +1,9 @@
 """Loading pulls, pushed messages and text. All broken input here is made up for the tests."""
 
 import json
+from collections import Counter
+from contextlib import suppress
+from random import Random
 
 import pytest
 
@@ -27,6 +30,8 @@ REASONS = {
     '{"count": 7e0}': "bad_value",
     '{"count": 2147483648}': "bad_value",
     '{"count": 123456789012345678901234567890123456789012}': "bad_value",
+    '{"count": 1e400}': "bad_value",
+    '{"count": {"part": 1, "part": 2}}': "bad_value",
     '{"duration_minutes": [7]}': "bad_value",
     '{"created_at": 1704067200}': "bad_value",
     '{"created_at": ""}': "bad_value",
@@ -66,7 +71,7 @@ def test_payloads_are_judged_strictly(spark):
 
 
 def test_text_is_unescaped_and_otherwise_unchanged(spark):
-    notes = ["", " null ", "null", 'a "quote"\n\\', "\U0001f64f", "007"]
+    notes = ["", " null ", "null", 'a "quote"\n\\', "\U0001f64f", "007", ': "x": ', '"' * 50_000]
     payloads = [json.dumps({"notes": note}) for note in notes]
     assert values(parse_messages(messages(spark, payloads)), "notes") == sorted(notes)
 
@@ -87,6 +92,24 @@ def test_a_name_repeated_in_a_payload_counts_once(spark):
     assert sorted(map(tuple, drift.collect())) == [("a", "number", 2), ("b", "object", 1)]
 
 
+def test_damaged_payloads_are_read_exactly_as_python_reads_them(spark):
+    random, payloads = Random(5), []
+    for _ in range(3000):
+        text = list('{"a": "x\\": \\"y\\\\", "b" : -1.5, "c": [true, ":"], "d": {"e": "7"}, "f": null}')
+        for _ in range(random.randrange(3)):
+            text[random.randrange(len(text))] = random.choice(["", *'"\\:,{}[] \n7'])
+        payloads.append("".join(text))
+
+    json_types = {str: "string", list: "array", dict: "object", bool: "boolean", type(None): "null"}
+    expected = Counter()
+    for payload in payloads:
+        with suppress(json.JSONDecodeError):
+            fields = json.loads(payload).items()
+            expected.update((name, json_types.get(type(value), "number")) for name, value in fields)
+    drift = field_drift(messages(spark, payloads)).collect()
+    assert {(row.field_name, row.json_type): row.messages for row in drift} == expected
+
+
 def land_pull(landing, date, *lines):
     folder = landing / date
     folder.mkdir(parents=True)

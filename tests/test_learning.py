@@ -158,7 +158,7 @@ def test_the_hit_rate_counts_only_users_who_take_up_a_suggestible_name(spark):
     history += [session(user_id=user, mantra_name="dusk") for user in "abcde"]
     history += [session(user_id=user, mantra_name="private") for user in "xyz"]
     later = [("x", "dawn"), ("y", "dusk"), ("z", "unheard of"), ("a", "dawn"), ("new", "dawn")]
-    recommender = Recommender(frame(spark, history))
+    recommender = Recommender.fit(frame(spark, history))
     taken_up = frame(spark, [session(user_id=user, mantra_name=name) for user, name in later])
     assert recommender.score(recommender.suggest(1), taken_up) == {"users": 2, "hit_rate": 0.5}
 

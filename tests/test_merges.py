@@ -5,7 +5,8 @@ import pytest
 from practice_marts.models import DAILY, SUMMARY, roll_up_days, summarize
 from practice_marts.plans.build import build_models
 from practice_marts.plans.deliveries import merge_into_daily, merge_into_marts
-from practice_marts.plans.edits import CURRENT, apply_edits, merge_outcomes, upsert_sessions
+from practice_marts.plans.edits import CURRENT, merge_outcomes, upsert_sessions
+from practice_marts.plans.net_totals import NET_DAILY, VERSIONS, apply_edits, current_versions
 from practice_marts.sources.table import Load
 from tests.support import (
     FIRST_RUN,
@@ -106,12 +107,19 @@ def test_only_a_later_version_replaces_a_stored_one(spark, warehouse, monkeypatc
     assert warehouse.read(CURRENT.table, quiet_day).inputFiles() == quiet_files
 
 
-@pytest.mark.parametrize("model", [DAILY, CURRENT], ids=lambda model: model.name)
-def test_an_edit_moves_a_session_even_if_the_job_is_stopped(spark, warehouse, monkeypatch, model):
-    apply_edits(warehouse, frame(spark, [session("a")]), "first", FIRST_RUN)
+@pytest.mark.parametrize("table", [NET_DAILY.name, VERSIONS.name])
+def test_an_edit_moves_a_session_even_if_the_job_is_stopped(spark, warehouse, monkeypatch, table):
+    apply_edits(warehouse, frame(spark, [session("a")]), Load("first"))
     edit = frame(spark, [session("a", "2024-01-03 06:00", count=3, updated_at=LATER)])
-    with stop_at_commit(monkeypatch, model.table.name, after=True), pytest.raises(Stopped):
-        apply_edits(warehouse, edit, "second", SECOND_RUN)
-    apply_edits(warehouse, edit, "second", SECOND_RUN)
-    totals = lookup(warehouse.read(DAILY.table), "event_date", "total_count")
-    assert totals == {day("2024-01-03"): 3}
+    with stop_at_commit(monkeypatch, table, after=True), pytest.raises(Stopped):
+        apply_edits(warehouse, edit, Load("second"))
+    apply_edits(warehouse, edit, Load("second"))
+    assert lookup(warehouse.read(NET_DAILY), "event_date", "total_count") == {day("2024-01-03"): 3}
+    assert rows_of(current_versions(warehouse)) == rows_of(edit)
+
+
+def test_a_total_is_null_again_once_its_only_value_is_taken_back(spark, warehouse):
+    apply_edits(warehouse, frame(spark, [session("a"), session("b", count=None)]), Load("first"))
+    edit = frame(spark, [session("a", count=None, updated_at=LATER)])
+    apply_edits(warehouse, edit, Load("second"))
+    assert lookup(warehouse.read(NET_DAILY), "recitation_count", "total_count") == {2: None}

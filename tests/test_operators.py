@@ -5,26 +5,22 @@ from datetime import timedelta
 from itertools import pairwise
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from practice_marts.operators.components import connected_components
-from practice_marts.operators.joins import null_safe_join
+from practice_marts.operators.quantiles import binned_quantiles
 from practice_marts.operators.ranking import all_but_greatest, greatest_per_key, number_distinct
+from practice_marts.operators.sets import distinct_except
 from practice_marts.operators.skew import HotKeys, salted_join
-from practice_marts.operators.spans import gaps_between, merge_spans
+from practice_marts.operators.spans import gaps_between, longest_gaps, merge_spans
 from practice_marts.schemas import INT, TIME, layout
 from tests.support import at, frame, rows_of
 
 ENTRIES = layout(key=INT, major=INT, minor=INT)
 
 
-@pytest.fixture(params=["small", "large"])
-def either_plan(request):
-    if request.param == "large":
-        request.getfixturevalue("as_if_large")
-
-
 def tuples_frame(spark, tuples, schema):
     return frame(spark, (dict(zip(schema.names, each, strict=True)) for each in tuples), schema)
 
@@ -85,13 +81,6 @@ def test_ordinary_tables_have_no_hot_keys(spark):
     assert HotKeys.of(tuples_frame(spark, lopsided_entries(), ENTRIES), "key").found is None
 
 
-def test_null_keys_match_each_other_when_asked(spark):
-    left = tuples_frame(spark, [(None, 1), (1, 2)], layout(key=INT, left=INT))
-    right = tuples_frame(spark, [(None, 3), (2, 4)], layout(key=INT, right=INT))
-    joined = null_safe_join(left, right, ["key"], "left")
-    assert set(rows_of(joined)) == {(None, 1, 3), (1, 2, None)}
-
-
 @pytest.mark.usefixtures("either_plan")
 def test_components_of_a_chain_a_star_a_ring_and_a_pair(spark):
     chain, star, ring, pair = range(80), range(100, 160), range(200, 207), range(300, 302)
@@ -134,3 +123,29 @@ def test_gaps_are_found_within_and_across_minutes_and_days(spark):
         times.append(times[-1] + timedelta(seconds=random.choice([0, 1e-6, 0.7, 45, 4000, 90000])))
     rows = frame(spark, [{"time": time} for time in [*times, None]], layout(time=TIME))
     assert rows_of(gaps_between(rows, "time")) == Counter(pairwise(sorted(set(times))))
+
+
+@pytest.mark.parametrize("seconds", [[0, 0.1, 0.3], [0, 5, 5, 20, 50], [1, 70, 5000]])
+def test_the_longest_gaps_are_exact_however_dense_the_times(spark, seconds):
+    random, times = Random(4), [at("2024-01-01 23:59")]
+    for _ in range(200):
+        times.append(times[-1] + timedelta(seconds=random.choice(seconds)))
+    by_length = sorted(pairwise(sorted(set(times))), key=lambda gap: (gap[0] - gap[1], gap[0]))
+    rows = frame(spark, [{"time": time} for time in times], layout(time=TIME))
+    assert rows_of(longest_gaps(rows, "time", 10)) == Counter(by_length[:10])
+
+
+def test_binned_quantiles_of_whole_numbers_are_exact(spark):
+    entries = lopsided_entries()
+    rows = tuples_frame(spark, entries, ENTRIES)
+    found = binned_quantiles(rows, ["key"], [0.25, 0.5], step=1, minor=F.col("minor")).collect()
+    assert {row.key: row.minor_quantiles for row in found} == {
+        group[0][0]: list(np.quantile([entry[2] for entry in group], [0.25, 0.5]))
+        for group in by_key_in_order(entries)
+    }
+
+
+def test_a_difference_drops_copies_and_matches_nulls(spark):
+    entries = lopsided_entries()
+    rows, others = (tuples_frame(spark, each, ENTRIES) for each in (entries, entries[:50]))
+    assert rows_of(distinct_except(rows, others)) == Counter(set(entries) - set(entries[:50]))

@@ -19,8 +19,10 @@ from tests.support import FIRST_RUN, at, day, frame, lookup, one_per_day, rows_o
 
 
 def measured(rows, *wanted):
-    results = checks.run_checks(rows, wanted).collect()
-    return {(row.check_name, row.column_name): (row.observed, row.passed) for row in results}
+    return {
+        (check.name, check.column): (observed, check.passes(observed))
+        for check, observed in checks.measure(rows, wanted).items()
+    }
 
 
 def test_repeats_count_values_and_not_their_rows_or_nulls(spark):

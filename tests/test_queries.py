@@ -7,13 +7,20 @@ from tests.support import assert_matches_sql
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if equivalent_sql(query)}
 
-SPLITTING_HOT_KEYS = (
+# The queries that take another plan when a key is hot or a side is too large to broadcast.
+PLANNED_BY_SIZE = (
     "duplicate_ids",
     "duplicate_session_clusters",
+    "erase_dormant_users",
+    "freshness_history",
     "name_typo_clusters",
     "name_variants",
     "quarantine_failed_rows",
     "session_version_history",
+    "snapshot_changes",
+    "stream_apply_edits",
+    "summary_by_preferred_name",
+    "upsert_latest_versions",
 )
 
 
@@ -33,6 +40,6 @@ def test_on_border_cases(spark, awkward_dir, name):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", SPLITTING_HOT_KEYS)
-def test_splitting_hot_keys_changes_no_result(spark, awkward_dir, name):
+@pytest.mark.parametrize("name", PLANNED_BY_SIZE)
+def test_the_plans_for_large_tables_give_the_same_result(spark, awkward_dir, name):
     check(spark, name, awkward_dir)

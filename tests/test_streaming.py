@@ -7,23 +7,36 @@ from pyspark.sql import functions as F
 from practice_marts.ingest.pushes import PUSHED
 from practice_marts.models import CLEANSED, DAILY, SUMMARY
 from practice_marts.operators.sets import union_all
+from practice_marts.plans.net_totals import NET_DAILY
 from practice_marts.registry import equivalent_sql
 from practice_marts.schemas import SESSIONS
 from practice_marts.sources.scan import read_input
 from practice_marts.streaming import queries
 from practice_marts.streaming.intake import FEED_MONITOR, cleanse_once, ingest_pushes, monitor_feed
 from practice_marts.streaming.marts import follow_edits, maintain_daily, maintain_marts
-from practice_marts.streaming.replay import replay
+from practice_marts.streaming.replay import DELIVERY, replay
 from practice_marts.streaming.runner import StreamOptions, start_batches
 from practice_marts.streaming.sittings import SITTINGS, maintain_sittings
-from tests.support import assert_matches_sql, at, frame, rows_of, session, stop_at_commit, values
+from tests.support import (
+    assert_matches_sql,
+    at,
+    day,
+    frame,
+    lookup,
+    rows_of,
+    session,
+    stop_at_commit,
+    values,
+)
 
 LOG = ["practice_log"]
-NOT_IN_EDITED_TOTALS = (
-    "avg_duration_minutes",
-    "first_recitation_timestamp",
-    "last_recitation_timestamp",
-)
+
+
+def deliveries(spark, *records):
+    return union_all(
+        frame(spark, each).withColumn(DELIVERY, F.lit(number))
+        for number, each in enumerate(records)
+    )
 
 
 @pytest.mark.parametrize(
@@ -35,13 +48,7 @@ NOT_IN_EDITED_TOTALS = (
         (maintain_daily, LOG, DAILY.table, DAILY.table, queries.stream_daily_rollup),
         (maintain_marts, LOG, DAILY.table, SUMMARY.table, queries.stream_user_summary),
         (maintain_sittings, LOG, SITTINGS, SITTINGS, queries.stream_sittings),
-        (
-            follow_edits,
-            [*LOG, "practice_batch"],
-            DAILY.table,
-            DAILY.table,
-            queries.stream_apply_edits,
-        ),
+        (follow_edits, [*LOG, "practice_batch"], NET_DAILY, NET_DAILY, queries.stream_apply_edits),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -63,8 +70,6 @@ def test_shuffled_arrival_with_a_stop_between_write_and_saved_progress(
 
     assert [progress.batchId for progress in resumed.recentProgress] == [0, 1, 2]
     stored = warehouse.read(result).drop("processed_at")
-    if job is follow_edits:
-        stored = stored.drop(*NOT_IN_EDITED_TOTALS)
     assert_matches_sql(stored, equivalent_sql(query), awkward_dir)
 
 
@@ -76,16 +81,29 @@ def test_a_late_session_joins_sittings_that_began_days_apart(spark, warehouse):
         for minute in (15, 45)
     ]
     next_morning, bridge = session(start="2024-01-04 00:45"), session(start="2024-01-04 00:15")
-    deliveries = [frame(spark, [*vigil, next_morning]), frame(spark, [bridge])]
-    replay(maintain_sittings, warehouse, deliveries)
+    replay(maintain_sittings, warehouse, deliveries(spark, [*vigil, next_morning], [bridge]))
     assert list(rows_of(warehouse.read(SITTINGS))) == [
         ("ann", at("2024-01-01 00:15"), at("2024-01-04 00:45"), 146, 1460)
     ]
 
 
+def test_sittings_grow_across_midnight_both_ways_and_other_dates_stay(spark, warehouse):
+    stored = ["2024-01-01 23:50", "2024-01-10 12:00", "2024-01-20 00:10"]
+    late = ["2024-01-02 00:20", "2024-01-19 23:40"]
+    arrivals = ([session(start=start) for start in starts] for starts in (stored, late))
+    replay(maintain_sittings, warehouse, deliveries(spark, *arrivals))
+    assert lookup(warehouse.read(SITTINGS), "first_start", "sessions") == {
+        at("2024-01-01 23:50"): 2,
+        at("2024-01-10 12:00"): 1,
+        at("2024-01-19 23:40"): 2,
+    }
+    table = warehouse.table(SITTINGS)
+    assert day("2024-01-10") not in table.days_differing_from(table.at_version(1))
+
+
 def test_a_new_stream_is_not_mistaken_for_an_earlier_one(spark, warehouse):
     for _ in range(2):
-        replay(maintain_daily, warehouse, [frame(spark, [session()])])
+        replay(maintain_daily, warehouse, deliveries(spark, [session()]))
     assert values(warehouse.read(DAILY.table), "recitation_count") == [2]
 
 

@@ -16,7 +16,7 @@ from practice_marts.sources.table import (
     SnapshotNotFoundError,
     TableNotFoundError,
 )
-from practice_marts.sources.warehouse import RAW
+from practice_marts.sources.warehouse import RAW, UNDIVIDED_RAW
 from tests.support import at, data_files, day, frame, lookup, one_per_day, rows_of, session, values
 
 SECOND_TO_FOURTH = DateInterval(day("2024-01-02"), day("2024-01-04"))
@@ -120,16 +120,27 @@ def test_a_task_that_dies_while_writing_neither_loses_nor_doubles_rows(spark, wa
             raise OSError("executor lost")
 
     rows = frame(spark, one_per_day(1, 2, 3, 4, 5)).mapInArrow(die_once, SESSIONS)
-    undivided = warehouse.table(replace(RAW, time_column=None))
+    undivided = warehouse.table(UNDIVIDED_RAW)
     assert undivided.append(rows) == 5
     assert ids(undivided) == ["s1", "s2", "s3", "s4", "s5"]
 
 
 def test_staged_rows_are_invisible(spark, warehouse, table):
-    table.stage(frame(spark, one_per_day(6)))
+    table.staging.write(frame(spark, one_per_day(6)))
     assert warehouse.read(RAW).count() == 5
 
 
+@pytest.mark.parametrize("spec", [RAW, UNDIVIDED_RAW], ids=["by date", "undivided"])
+def test_one_job_stages_several_commits(spark, warehouse, spec):
+    stored = warehouse.table(spec)
+    rows = frame(spark, one_per_day(1, 1, 2)).withColumn("push", F.expr("if(id = 's1', 0, 2)"))
+    parts = stored.staging.write_parts(rows, "push", 3)
+    assert [part.rows for part in parts] == [2, 0, 1]
+    for part in parts:
+        stored.add(part)
+    assert [len(ids(stored.at_version(version))) for version in (1, 2, 3)] == [2, 2, 3]
+
+
 def test_a_range_of_times_opens_only_its_own_days(table):
     rows = table.read_between(at("2024-01-02 06:00"), at("2024-01-04 00:00"))
     assert values(rows, "id") == ["s2", "s3"]
