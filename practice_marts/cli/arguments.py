@@ -6,6 +6,7 @@ from argparse import ArgumentParser
 from datetime import date, datetime
 
 from practice_marts.cli import commands
+from practice_marts.cli.reports import reports_at
 from practice_marts.intervals import utc_now
 from practice_marts.registry import ready_made_queries
 from practice_marts.sources.catalog import CatalogWarehouse
@@ -18,15 +19,20 @@ def build_parser() -> ArgumentParser:
         commands.nightly: (_target, _source, _dates, _run_options, _enforce),
         commands.transform: (_target, _source, _dates, _run_options, _enforce),
         commands.preview: (_target, _source, _dates, _rows),
+        commands.publish: (_warehouse, _source, _dates, _rows),
         commands.catch_up: (_warehouse, _table, _enforce),
         commands.backfill: (_target, _source, _backfill),
+        commands.merge: (_warehouse, _folder),
+        commands.upsert: (_warehouse, _folder),
         commands.freshness: (_source, _run_time, _enforce),
         commands.audit: (_target, _enforce),
         commands.validate: (_target, _enforce),
+        commands.quarantine: (_warehouse, _source),
         commands.load_delivery: (_warehouse, _folder),
         commands.load_pulls: (_warehouse, _folder),
         commands.load_pushes: (_warehouse, _folder),
         commands.load_text: (_warehouse, _folder, _strict),
+        commands.gather: (_warehouse,),
         commands.recover: (_warehouse,),
         commands.stream: (_warehouse, _stream, _folder),
         commands.show: (_warehouse, _table, _selection, _rows),
@@ -36,7 +42,8 @@ def build_parser() -> ArgumentParser:
         commands.erase: (_warehouse, _folder),
         commands.obsolete: (_warehouse, _table, _keep_since),
         commands.sql: (_warehouse, _statement, _rows),
-        commands.query: (_query, _rows),
+        commands.report: (_warehouse, _report, _output, _rows),
+        commands.query: (_query, _output, _rows),
     }
     parser = ArgumentParser(prog="practice-marts", description="Daily marts of practice sessions.")
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
@@ -91,6 +98,9 @@ def _source(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="raw sessions: Parquet files, or a warehouse table's path")
     source.add_argument("--catalog-table", help="raw sessions: a table in a Spark catalog")
+    parser.add_argument(
+        "--pull-layout", action="store_true", help="the source has the nightly pulls' columns"
+    )
 
 
 def _dates(parser: ArgumentParser) -> None:
@@ -161,9 +171,17 @@ def _statement(parser: ArgumentParser) -> None:
     parser.add_argument("statement")
 
 
+def _report(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=reports_at(utc_now()), metavar="NAME", help="%(choices)s")
+
+
 def _query(parser: ArgumentParser) -> None:
-    parser.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
+    names = sorted(ready_made_queries())
+    parser.add_argument("name", choices=names, metavar="NAME", help="%(choices)s")
     parser.add_argument("data_dir", help="folder with practice_log.parquet and the other inputs")
+
+
+def _output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="new folder for the result, as Parquet")
 
 

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from practice_marts.cli.reports import reports_at
 from practice_marts.ingest import pulls, pushes
+from practice_marts.ingest.feeds import gather_feeds
 from practice_marts.ingest.recovery import lost_sessions
 from practice_marts.ingest.text_import import import_text
 from practice_marts.intervals import DateInterval
 from practice_marts.models import DAILY, cleanse, roll_up_days
-from practice_marts.models.cleansed import Bounds
+from practice_marts.models.cleansed import Bounds, as_sessions
 from practice_marts.monitoring.freshness import check_freshness
 from practice_marts.plans import backfill as backfills
 from practice_marts.plans import nightly as runs
 from practice_marts.plans.build import Source, build_summary, read_source
+from practice_marts.plans.deliveries import merge_into_marts
+from practice_marts.plans.edits import CURRENT, upsert_sessions
 from practice_marts.plans.erasure import erase_users
+from practice_marts.plans.publication import publish_passing_days
+from practice_marts.quality.quarantine import quarantine_faulty
 from practice_marts.quality.reconciliation import rebuild_effects
 from practice_marts.quality.validation import (
     CheckReport,
@@ -63,12 +69,17 @@ def transform(spark: SparkSession, given: Namespace) -> None:
 
 def preview(spark: SparkSession, given: Namespace) -> None:
     """Show, latest date first, how a run would change the daily table, and write nothing."""
-    days = _days(given)
-    planned = roll_up_days(cleanse(read_source(_source(spark, given), days), days), given.run_time)
-    effects = rebuild_effects(_target(spark, given).read(DAILY.table, days), planned)
+    stored = _target(spark, given).read(DAILY.table, _days(given))
+    effects = rebuild_effects(stored, _planned_days(spark, given))
     effects.orderBy("event_date", ascending=False).show(given.rows)
 
 
+def publish(spark: SparkSession, given: Namespace) -> None:
+    """Build dates of the daily table, but hold back those that fail its audit."""
+    verdicts = publish_passing_days(_warehouse(spark, given), _planned_days(spark, given))
+    verdicts.orderBy("published", "event_date").show(given.rows)
+
+
 def catch_up(spark: SparkSession, given: Namespace) -> None:
     """The nightly run for the dates on which a raw table changed since the last catch-up."""
     warehouse, options = _warehouse(spark, given), runs.RunOptions(enforce=given.enforce)
@@ -82,6 +93,19 @@ def backfill(spark: SparkSession, given: Namespace) -> None:
     build_summary(target, given.run_time)
 
 
+def merge(spark: SparkSession, given: Namespace) -> None:
+    """Add Parquet files of sessions straight to the marts, unless that folder was merged before."""
+    sessions = cleanse(spark.read.parquet(given.folder))
+    merge_into_marts(_warehouse(spark, given), sessions, _delivery(given), given.run_time)
+
+
+def upsert(spark: SparkSession, given: Namespace) -> None:
+    """Merge Parquet files of sessions into the table of each session's current version."""
+    warehouse = _warehouse(spark, given)
+    upsert_sessions(warehouse, spark.read.parquet(given.folder), given.folder)
+    audit_tables(warehouse, given.run_time, [CURRENT]).enforce()
+
+
 def freshness(spark: SparkSession, given: Namespace) -> None:
     """Tell whether the application is still writing."""
     (result,) = check_freshness(read_source(_source(spark, given)), given.run_time)
@@ -100,10 +124,14 @@ def validate(spark: SparkSession, given: Namespace) -> None:
     _conclude(validate_tables(_target(spark, given), given.run_time), given)
 
 
+def quarantine(spark: SparkSession, given: Namespace) -> None:
+    """Split raw sessions into a table that passes the cleansed audits, and a quarantine."""
+    quarantine_faulty(_warehouse(spark, given), read_source(_source(spark, given)), given.run_time)
+
+
 def load_delivery(spark: SparkSession, given: Namespace) -> None:
     """Append Parquet files of sessions to the raw table, unless that folder was loaded before."""
-    delivery = spark.read.parquet(given.folder)
-    _warehouse(spark, given).table(RAW).append(delivery, [Load(f"delivery {given.folder}")])
+    _warehouse(spark, given).table(RAW).append(spark.read.parquet(given.folder), [_delivery(given)])
 
 
 def load_pulls(spark: SparkSession, given: Namespace) -> None:
@@ -122,6 +150,11 @@ def load_text(spark: SparkSession, given: Namespace) -> None:
     import_text(_warehouse(spark, given), text_rows, given.folder, given.strict)
 
 
+def gather(spark: SparkSession, given: Namespace) -> None:
+    """Append to the raw table the pushes and imports that were loaded since the last time."""
+    gather_feeds(_warehouse(spark, given))
+
+
 def recover(spark: SparkSession, given: Namespace) -> None:
     """Append to the raw table the sessions and edits that only the loaded pulls have."""
     warehouse = _warehouse(spark, given)
@@ -183,13 +216,15 @@ def sql(spark: SparkSession, given: Namespace) -> None:
     spark.sql(given.statement).show(given.rows, truncate=False)
 
 
+def report(spark: SparkSession, given: Namespace) -> None:
+    """Compute a report from the stored tables; show its first rows or save all of them."""
+    table, compute = reports_at(given.run_time)[given.name]
+    _show_or_save(compute(_warehouse(spark, given).open(table.name).read()), given)
+
+
 def query(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made query on a data folder; show its first rows or save all of them."""
-    result = ready_made_queries()[given.name](spark, given.data_dir)
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        result.show(given.rows)
+    _show_or_save(ready_made_queries()[given.name](spark, given.data_dir), given)
 
 
 def _warehouse(spark: SparkSession, given: Namespace) -> Warehouse:
@@ -208,10 +243,21 @@ def _target(spark: SparkSession, given: Namespace) -> Target:
 
 def _source(spark: SparkSession, given: Namespace) -> Source:
     if given.catalog_table:
-        return spark.table(given.catalog_table)
-    if Table.exists(spark, given.source):
-        return Table.open(spark, given.source)
-    return spark.read.parquet(given.source)
+        source = spark.table(given.catalog_table)
+    elif Table.exists(spark, given.source):
+        source = Table.open(spark, given.source)
+    else:
+        source = spark.read.parquet(given.source)
+    return as_sessions(read_source(source)) if given.pull_layout else source
+
+
+def _delivery(given: Namespace) -> Load:
+    return Load(f"delivery {given.folder}")
+
+
+def _planned_days(spark: SparkSession, given: Namespace) -> DataFrame:
+    days = _days(given)
+    return roll_up_days(cleanse(read_source(_source(spark, given), days), days), given.run_time)
 
 
 def _days(given: Namespace) -> DateInterval | None:
@@ -230,7 +276,14 @@ def _options(given: Namespace) -> runs.RunOptions:
     )
 
 
-def _conclude(report: CheckReport, given: Namespace) -> None:
-    report.frame.drop("table_columns").show(len(report.results), truncate=False)
+def _conclude(checks: CheckReport, given: Namespace) -> None:
+    checks.frame.drop("table_columns").show(len(checks.results), truncate=False)
     if given.enforce:
-        report.enforce()
+        checks.enforce()
+
+
+def _show_or_save(result: DataFrame, given: Namespace) -> None:
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show(given.rows)

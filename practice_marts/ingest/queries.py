@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from practice_marts.dataset import raw_log
+from practice_marts.ingest.feeds import gather_feeds
 from practice_marts.ingest.pushes import load_messages, message_outcomes
 from practice_marts.ingest.recovery import lost_sessions
 from practice_marts.ingest.text_import import import_text, imported_rows
 from practice_marts.sources.scan import read_input
-from practice_marts.sources.warehouse import Warehouse
+from practice_marts.sources.warehouse import RAW, Warehouse
 
 
 def ingest_pushed_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,16 @@ def cast_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return imported_rows(warehouse)
 
 
+def gather_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the pushes and then the import, each time passing what is new on to the raw table."""
+    warehouse = Warehouse.scratch(spark)
+    load_messages(warehouse, read_input(spark, data_dir, "push_messages"))
+    gather_feeds(warehouse)
+    import_text(warehouse, read_input(spark, data_dir, "practice_text"), "practice_text")
+    gather_feeds(warehouse)
+    return warehouse.read(RAW)
+
+
 def recover_lost_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a delivery of the sessions and edits that the pulls saw but the log never got."""
     return lost_sessions(read_input(spark, data_dir, "api_extracts"), raw_log(spark, data_dir))

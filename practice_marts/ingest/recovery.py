@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from practice_marts.models.cleansed import EXTRACT_RENAMES, NOT_IN_EXTRACTS
+from practice_marts.models.cleansed import as_sessions
 from practice_marts.operators.ranking import greatest_per_key
-from practice_marts.schemas import SESSIONS, VERSION_ORDER, align
+from practice_marts.schemas import VERSION_ORDER
 
 
 def lost_sessions(extracts: DataFrame, raw: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def lost_sessions(extracts: DataFrame, raw: DataFrame) -> DataFrame:
 
     The rows have the layout of ``raw``. Once they are appended to it, none is found again.
     """
-    pulled = align(extracts, SESSIONS, EXTRACT_RENAMES, NOT_IN_EXTRACTS).dropna(subset="id")
+    pulled = as_sessions(extracts).dropna(subset="id")
     # Inside a struct null compares as the lowest time, and as equal to null.
     last_saved = F.struct(F.max("updated_at").alias("updated_at"))
     logged = raw.groupBy("id").agg(last_saved.alias("logged"))

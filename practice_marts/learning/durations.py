@@ -73,3 +73,9 @@ class DurationModel:
             .first()
             .asDict()
         )
+
+
+def estimate_missing_durations(sessions: DataFrame) -> DataFrame:
+    """The sessions that have a count but no plausible duration, with ``predicted_minutes``."""
+    lacking = sessions.where(~has_plausible_duration() & (F.col("count") > 0))
+    return DurationModel.fit(sessions).predict(lacking)

@@ -72,6 +72,11 @@ def forecast_sessions(sessions: DataFrame, horizon: DateInterval) -> DataFrame:
     )
 
 
+def sessions_to_come(sessions: DataFrame, horizon: DateInterval) -> DataFrame:
+    """``forecast_sessions`` for a ``horizon`` that can't be judged yet."""
+    return forecast_sessions(sessions, horizon).drop("actual_sessions", "last_week_sessions")
+
+
 def score_forecast(forecast: DataFrame) -> Scores:
     """The summed absolute error, beside that of repeating the last week before the horizon."""
     actual = F.col("actual_sessions")

@@ -39,6 +39,11 @@ def predict_lapses(sessions: DataFrame, cutoff: date) -> DataFrame:
     return cases.where(is_asked).select("user_id", "lapsed", probability.alias("lapse_probability"))
 
 
+def lapse_risks(sessions: DataFrame, cutoff: date) -> DataFrame:
+    """``predict_lapses`` for a ``cutoff`` whose outcome is not known yet."""
+    return predict_lapses(sessions, cutoff).drop("lapsed")
+
+
 def score_lapses(predictions: DataFrame) -> Scores:
     """The area under the ROC curve, and the squared error beside that of the plain lapse rate."""
     labelled = predictions.withColumn("label", F.col("lapsed").cast("double"))

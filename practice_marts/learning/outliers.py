@@ -85,6 +85,11 @@ class Norms:
         )
 
 
+def unusual_sessions(sessions: DataFrame) -> DataFrame:
+    """Learn the norms from ``sessions``, and list those of them that are flagged."""
+    return Norms.fit(sessions).judge(sessions).where("flagged").drop("flagged")
+
+
 def _reasons(threshold: float) -> Column:
     count, minutes = F.col("count"), F.col("duration_minutes")
     is_rare_hour = F.col("hour_share") < _RARE_HOUR_SHARE

@@ -70,7 +70,8 @@ class Recommender:
             )
             .join(self.practised, _PAIR, "left_anti")
         )
-        best = top_per_key(untried, "user_id", [F.asc_nulls_last("own_position"), "position"], count)
+        own_chart_first = [F.asc_nulls_last("own_position"), "position"]
+        best = top_per_key(untried, "user_id", own_chart_first, count)
         return best.select("user_id", "place", "mantra_name")
 
     def score(self, suggestions: DataFrame, later: DataFrame) -> Scores:
@@ -88,6 +89,11 @@ class Recommender:
         )
 
 
+def suggest_mantras(sessions: DataFrame, count: int) -> DataFrame:
+    """Learn from all ``sessions``, and suggest ``count`` untried names to each of their users."""
+    return Recommender.fit(sessions).suggest(count)
+
+
 def _charts(votes: DataFrame, names: DataFrame) -> DataFrame:
     """The names of every chart with their ``position``, most votes first."""
     by_favourite = votes.groupBy(_own_chart().alias("chart"), "mantra_name", "users").agg(

@@ -61,6 +61,11 @@ def cleanse(
     return align(raw, SESSIONS, renames, optional).where(F.col("id").isNotNull() & in_range)
 
 
+def as_sessions(extracts: DataFrame) -> DataFrame:
+    """Rows of the nightly pulls in the layout of the session log."""
+    return align(extracts, SESSIONS, EXTRACT_RENAMES, NOT_IN_EXTRACTS)
+
+
 def event_date() -> Column:
     """The date on which a session started, which is the date it counts for."""
     return F.to_date("recitation_timestamp").alias("event_date")

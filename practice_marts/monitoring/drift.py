@@ -54,14 +54,18 @@ def weekly_value_drift(raw: DataFrame, tolerance: float = 0.05) -> DataFrame:
         .agg(F.count("*").alias("rows"))
         .withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy(*week)))
     )
-    as_previous = histograms.withColumnRenamed("rows", "previous_rows").withColumns(
-        {"week_start": F.date_add("week_start", 7), "share": -F.col("share")}
-    )
+    # Each histogram counts in its own week, and against the week after.
+    shift = F.col("shift")
     by_chance = F.sqrt(F.col("bins") / F.least("row_count", "previous_rows"))
     return (
-        histograms.unionByName(as_previous, allowMissingColumns=True)
+        histograms.withColumn("shift", F.explode(F.lit([0, 7])))
+        .withColumn("week_start", F.date_add("week_start", shift))
         .groupBy(*week, "bin")
-        .agg(*(F.sum(name).alias(name) for name in ("rows", "previous_rows", "share")))
+        .agg(
+            F.sum(F.when(shift == 0, F.col("rows"))).alias("rows"),
+            F.sum(F.when(shift > 0, F.col("rows"))).alias("previous_rows"),
+            F.sum(F.when(shift == 0, F.col("share")).otherwise(-F.col("share"))).alias("share"),
+        )
         .groupBy(*week)
         .agg(
             F.sum("rows").alias("row_count"),

@@ -106,7 +106,7 @@ def catch_up(
     No late row is missed, however old. The run reads one version of ``raw`` throughout, so what
     is appended meanwhile waits whole for the next run.
     """
-    built = target.table(RUNS).manifest.loads.get(raw.path)
+    built = target.table(RUNS).last_load(raw.path)
     can_compare = built is not None and is_by_event_date(raw)
     days = raw.days_differing_from(raw.at_version(built)) if can_compare else None
     report = run_nightly(raw, target, days, run_time, replace(options, enforce=False))

@@ -33,11 +33,11 @@ def publish_passing_days(warehouse: Warehouse, daily_rows: DataFrame) -> DataFra
         .withColumn("published", F.col("failing_rows") == 0)
     )
     verdicts = [row.asDict() for row in audit.collect()]
-    passing = {verdict["event_date"] for verdict in verdicts if verdict["published"]}
+    passing = {each["event_date"]: each["staged_rows"] for each in verdicts if each["published"]}
 
     held = [folder for folder in staged.folders if day_of_folder(folder) not in passing]
-    warehouse.table(HELD_DAYS).replace_days(daily.read_folders(held), staged.days)
-    daily.publish(staged, passing)
+    warehouse.table(HELD_DAYS).replace_days(daily.read_folders(held), staged.days, arranged=True)
+    daily.publish(replace(staged, rows=sum(passing.values())), set(passing))
 
     visible = daily.read(staged.days).groupBy(day).agg(F.count("*").alias("visible_rows"))
     return (

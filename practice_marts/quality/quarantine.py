@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from practice_marts.models import CLEANSED
 from practice_marts.operators.ranking import all_but_greatest, greatest_per_key
 from practice_marts.quality.validation import audit_tables
-from practice_marts.schemas import SESSIONS, TEXT, VERSION_ORDER, extend
+from practice_marts.schemas import SESSIONS, TEXT, VERSION_ORDER, align, extend
 from practice_marts.session import side_by_side
 from practice_marts.sources.warehouse import TableSpec, Warehouse
 
@@ -38,7 +38,7 @@ def split_faulty(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def quarantine_faulty(warehouse: Warehouse, raw: DataFrame, run_time: datetime) -> None:
     """Store the accepted rows and the quarantine; fail unless the former pass their audits."""
-    accepted, quarantined = split_faulty(raw)
+    accepted, quarantined = split_faulty(align(raw, SESSIONS))
     side_by_side(
         warehouse.spark,
         [

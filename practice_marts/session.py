@@ -21,20 +21,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _MOST_PARALLEL_JOBS = 8
 
+# Casts must fail on bad values, and writes rely on adaptive execution to split crowded dates.
 _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Beyond 2000 partitions Spark reports average block sizes, which would hide a crowded date.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.ansi.enabled": "true",
-    # Micro-batches and passes of a loop repeat their plans, which then need no new compilation.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site costs several JVM calls for every column expression.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# On a cluster, tuning is left to its own configuration.
 _SINGLE_MACHINE_DEFAULTS = {
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "8",
@@ -42,6 +36,11 @@ _SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # A local disk lists a few thousand day folders faster than a listing job can start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Micro-batches and passes of a loop repeat their plans, which then need no new compilation.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site costs several JVM calls for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 

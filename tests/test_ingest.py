@@ -7,6 +7,8 @@ from random import Random
 
 import pytest
 
+from practice_marts.ingest import queries
+from practice_marts.ingest.feeds import gather_feeds
 from practice_marts.ingest.pulls import PULLED, find_pulls, load_pulls
 from practice_marts.ingest.pushes import PUSHED, REJECTED, load_messages, parse_messages
 from practice_marts.ingest.text_import import (
@@ -17,8 +19,20 @@ from practice_marts.ingest.text_import import (
     import_text,
 )
 from practice_marts.monitoring.drift import field_drift
+from practice_marts.registry import equivalent_sql
 from practice_marts.schemas import MESSAGES, SESSIONS_AS_TEXT
-from tests.support import Stopped, at, day, frame, lookup, stop_at_commit, values
+from practice_marts.sources.compaction import compact
+from practice_marts.sources.warehouse import RAW
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    at,
+    day,
+    frame,
+    lookup,
+    stop_at_commit,
+    values,
+)
 
 REASONS = {
     "{}": None,
@@ -172,3 +186,25 @@ def test_an_import_quarantines_the_original_text_or_fails_if_strict(spark, wareh
         import_text(warehouse, text, "legacy")
     assert values(warehouse.read(IMPORTED), "count") == [7]
     assert values(warehouse.read(UNREADABLE), "count") == [" n/a"]
+
+
+def test_the_gathered_rows_are_the_sound_ones_of_both_feeds(spark, awkward_dir):
+    pushed, imported = map(equivalent_sql, [queries.ingest_pushed_json, queries.cast_text_columns])
+    statement = f"""
+        SELECT * EXCLUDE (message_id, status) FROM ({pushed}) WHERE status = 'loaded'
+        UNION ALL
+        SELECT * EXCLUDE (bad_columns) FROM ({imported}) WHERE bad_columns = ''
+    """
+    assert_matches_sql(queries.gather_raw_feeds(spark, awkward_dir), statement, awkward_dir)
+
+
+def test_a_feed_is_gathered_once_despite_a_stop_and_a_compaction(spark, warehouse, monkeypatch):
+    load_messages(warehouse, messages(spark, ['{"id": "a"}']))
+    assert gather_feeds(warehouse) == {PUSHED.name: 1}
+    load_messages(warehouse, messages(spark, ['{"id": "b"}'], first_id=1))
+    assert compact(warehouse.table(PUSHED)).rows_rewritten == 2
+    with stop_at_commit(monkeypatch, RAW.name), pytest.raises(Stopped):
+        gather_feeds(warehouse)
+    assert gather_feeds(warehouse) == {PUSHED.name: 1}
+    assert gather_feeds(warehouse) == {}
+    assert values(warehouse.read(RAW), "id") == ["a", "b"]

@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state gives exactly that SQL's result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from practice_marts.registry import equivalent_sql, ready_made_queries
@@ -29,14 +31,23 @@ def check(spark, name, data_dir):
     assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def comparisons(request, spark):
+    """The selected queries' running checks. Small tables leave most cores idle otherwise."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = dict.fromkeys(
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    )
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, spark, name, data_dir) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_border_cases(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_on_sample_data_and_border_cases(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.usefixtures("as_if_large")

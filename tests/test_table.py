@@ -78,8 +78,9 @@ def test_a_load_is_appended_once(spark, warehouse, table):
     rows, stale = frame(spark, one_per_day(6)), warehouse.table(RAW)
     assert table.append(rows, [Load("feed", 3)]) == 1
     assert warehouse.table(RAW).append(rows, [Load("feed", 2)]) == 0
-    with pytest.raises(ConcurrentWriteError):
-        stale.append(rows, [Load("feed", 3)])
+    for sequence in (3, 4):
+        with pytest.raises(ConcurrentWriteError):
+            stale.append(rows, [Load("feed", sequence)])
     assert warehouse.read(RAW).count() == 6
 
 
