@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from practice_marts.functions.times import period_start
@@ -32,7 +32,7 @@ def active_user_counts(daily: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"), F.count_if("is_first").alias("newcomers"))
     )
 
-    def within(days: int, column: str):
+    def within(days: int, column: str) -> Column:
         return F.sum(F.when(F.col("age") < days, F.col(column)))
 
     return (

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from practice_marts.functions.aggregates import commonest
@@ -65,11 +65,11 @@ def overview(sessions: DataFrame, report_date: date) -> DataFrame:
         F.col("user_id").isNotNull() & (F.col("event_date") <= today)
     )
     # One pass tallies each user by mantra and by date. Rows of the first kind have no date.
-    tallies = dated.groupingSets(
-        [_PAIR, ("user_id", "event_date")], *_PAIR, "event_date"
-    ).agg(F.count("*").alias("sessions"), F.sum("count").alias("total_count"))
+    tallies = dated.groupingSets([_PAIR, ("user_id", "event_date")], *_PAIR, "event_date").agg(
+        F.count("*").alias("sessions"), F.sum("count").alias("total_count")
+    )
 
-    def over_dates(column: str):
+    def over_dates(column: str) -> Column:
         return F.sum(F.when(F.col("event_date").isNotNull(), F.col(column))).alias(column)
 
     return (

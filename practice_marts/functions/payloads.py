@@ -13,8 +13,13 @@ from pyspark.sql import types as T
 from practice_marts.functions.casts import read_integer, read_iso_time
 from practice_marts.schemas import INT, TEXT, TIME, layout
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_payload"
+# Spark skips some errors and returns the rest, but then it also fills the column "unreadable".
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
 # A whole JSON string. If it is a field's value, the colon before it is copied in as its tag.
 _STRING_TAG = ":"
@@ -58,11 +63,12 @@ def _parse_object(payload: Column, kind: T.DataType) -> Column:
     # by a mark. The mark is a hash of the payload, which the payload can't contain.
     mark = F.xxhash64(payload).cast(TEXT)
     tagged = F.regexp_replace(payload, _STRING, _TAGGED_STRING)
-    framed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_MARK}":'), mark, F.lit("}]"))
-    parsed = F.from_json(framed, T.ArrayType(kind), _STRICT_JSON)
+    framed = F.concat(F.lit('{"values":['), tagged, F.lit(f',{{"{_END_MARK}":'), mark, F.lit("}]}"))
+    parsed = F.from_json(framed, layout(values=T.ArrayType(kind), unreadable=TEXT), _STRICT_JSON)
 
-    def sole_object(elements: Column) -> Column:
-        return F.when(F.get(elements, 1)[_END_MARK] == mark, F.get(elements, 0))
+    def sole_object(frame: Column) -> Column:
+        is_marked = F.get(frame["values"], 1)[_END_MARK] == mark
+        return F.when(frame["unreadable"].isNull() & is_marked, F.get(frame["values"], 0))
 
-    # Passing the array through a lambda has it parsed once, however often it is mentioned.
+    # Passing the result through a lambda has it parsed once, however often it is mentioned.
     return F.transform(F.array(parsed), sole_object)[0]

@@ -41,7 +41,10 @@ def falls_on(time: Column | str, days: Days) -> Column:
     if isinstance(days, DateInterval):
         return day.between(date_literal(days.start), date_literal(days.end))
     listed = day.isin([date_literal(each) for each in days if each is not None])
-    return day.isNotNull() & (listed | calendar_day(time).isNull()) if None in days else listed
+    if None not in days:
+        return listed
+    # Times outside the calendar are stored with the undated rows.
+    return day.isNotNull() & (listed | calendar_day(time).isNull())
 
 
 def seconds_between(start: Column, end: Column) -> Column:

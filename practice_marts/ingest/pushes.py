@@ -19,7 +19,7 @@ PUSHED = TableSpec(
     StructType([*layout(message_id=LONG, received_at=TIME), *SESSIONS]),
     "received_at",
 )
-REJECTED = TableSpec("quarantine.messages", extend(MESSAGES, reason=TEXT))
+REJECTED = TableSpec("quarantine.messages", extend(MESSAGES, reason=TEXT), "received_at")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -56,15 +56,14 @@ def route_messages(parsed: DataFrame) -> list[tuple[TableSpec, DataFrame]]:
 def load_messages(warehouse: Warehouse, messages: DataFrame) -> tuple[int, int]:
     """Store the messages not stored yet; return how many were accepted and how many rejected.
 
-    A redelivery repeats the first time of receipt, so only those days of the raw table are
-    searched for it. Run one load at a time.
+    A redelivery repeats the first time of receipt, so only those dates are searched for it.
+    Run one load at a time.
     """
     days = touched_days(messages, "received_at")
 
     def append_new(spec: TableSpec, rows: DataFrame) -> int:
         table = warehouse.table(spec)
-        stored = table.read(days if spec.time_column else None)
-        return table.append(rows.join(stored, "message_id", "left_anti"))
+        return table.append(rows.join(table.read(days), "message_id", "left_anti"))
 
     with cached(parse_messages(messages.distinct())) as parsed:
         appends = (partial(append_new, *route) for route in route_messages(parsed))

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from practice_marts.functions.times import date_literal, falls_on
@@ -21,6 +21,8 @@ RECENT_DAYS = 28
 _HALF_LIFE_DAYS = 10
 _FEWEST_DAYS_FOR_RHYTHM = 14
 _STEEPEST_DAILY_GROWTH = 0.03
+# A day with so many times the usual total is taken for a flood of faulty rows.
+_FLOOD_FACTOR = 3
 
 
 def forecast_sessions(sessions: DataFrame, horizon: DateInterval) -> DataFrame:
@@ -41,19 +43,19 @@ def forecast_sessions(sessions: DataFrame, horizon: DateInterval) -> DataFrame:
     totals = counts.where(falls_on("event_date", history)).groupBy("event_date").sum("sessions")
     daily_totals = dict(totals.collect())
     expected_totals = F.lit(_extrapolate(daily_totals, horizon))
-    weighted_total = sum(
-        total * _weight((day - horizon.start).days) for day, total in daily_totals.items()
-    )
+    weights = _weights(daily_totals, history)
+    weighted_total = sum(total * weights[day] for day, total in daily_totals.items())
 
     offset, count = F.date_diff("event_date", date_literal(horizon.start)), F.col("sessions")
+    weight = F.get(F.lit(list(weights.values())), offset + HISTORY_DAYS)
 
-    def counts_on(offsets: range):
+    def counts_on(offsets: range) -> Column:
         return F.array(*(F.sum(F.when(offset == each, count).otherwise(0)) for each in offsets))
 
     mantras = (
         counts.groupBy("mantra_name")
         .agg(
-            F.sum(F.when(offset < 0, count * _weight(offset))).alias("weighted"),
+            F.sum(F.when(offset < 0, count * weight)).alias("weighted"),
             F.bool_or(offset.between(-RECENT_DAYS, -1)).alias("is_recent"),
             counts_on(range(-7, 0)).alias("last_week"),
             counts_on(range(len(horizon))).alias("actual"),
@@ -88,9 +90,12 @@ def score_forecast(forecast: DataFrame) -> Scores:
     return scores.first().asDict()
 
 
-def _weight(offset):
-    """The weight of a day at a negative ``offset`` from the horizon, as a number or a column."""
-    return 2.0 ** (offset / _HALF_LIFE_DAYS)
+def _weights(daily_totals: Mapping[date, int], history: DateInterval) -> dict[date, float]:
+    """How much each day of ``history`` counts: recent days the most, and floods not at all."""
+    recent = [daily_totals[day] for day in sorted(daily_totals)[-RECENT_DAYS:]]
+    limit = _FLOOD_FACTOR * np.median(recent or [0])
+    by_age = {day: 0.5 ** ((history.end - day).days / _HALF_LIFE_DAYS) for day in history}
+    return by_age | {day: 0.0 for day, total in daily_totals.items() if total > limit}
 
 
 def _extrapolate(daily_totals: Mapping[date, int], horizon: DateInterval) -> list[float]:

@@ -49,11 +49,12 @@ def typo_clusters(raw: DataFrame) -> DataFrame:
     No two names are ever compared. Names are one edit apart exactly if they have the same text
     before and after some place, so it is enough to group them by those surroundings.
     """
+    # Once stored, the numbers are the same for every reader.
     spellings = materialize(
         _name_counts(raw)
         .groupBy(lower_case(F.trim("mantra_name")).alias("spelling"))
         .agg(F.sum("row_count").alias("row_count"))
-        .withColumn("node", F.sha2("spelling", 256)),
+        .withColumn("node", F.monotonically_increasing_id()),
         "spellings",
     ).where(F.col("spelling") != "")
     members = materialize(

@@ -61,16 +61,15 @@ def _stored_links(links: DataFrame) -> DataFrame:
 def _choose_targets(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     """For each ``node`` the ``target`` that it merges into, which can be itself."""
 
-    def ranked(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("node"))
+    def rank(node: Column | str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
 
-    nearby = links.groupBy("node").agg(
-        F.min(F.least(ranked("node"), ranked("neighbour"))).alias("first")
-    )
+    leader = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
+    nearby = links.groupBy("node").agg(F.min_by(leader, rank(leader)).alias("first"))
     return (
         hubs.join(links, nearby)
         .groupBy(F.col("neighbour").alias("node"))
-        .agg(F.min("first")["node"].alias("target"))
+        .agg(F.min_by("first", rank("first")).alias("target"))
     )
 
 

@@ -1,9 +1,12 @@
-"""Publishing the states that the tables had at past commit times, and comparing them."""
+"""Publishing the states that the tables had at past commit times, and comparing them.
+
+Publishing again, after a stop or with later snapshots, adds only those that are missing.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -158,9 +161,12 @@ def _commit_time(snapshots: Sequence[Snapshot]) -> Column:
 
 def _stage(
     table: Table, rows: DataFrame, snapshots: Sequence[Snapshot]
-) -> Iterator[tuple[Snapshot, Staged]]:
-    """Write the rows of all snapshots in a single job."""
-    return zip(snapshots, table.staging.write_parts(rows, _PLACE, len(snapshots)), strict=True)
+) -> list[tuple[Snapshot, Staged]]:
+    """Write, in a single job, the rows of all snapshots that the table doesn't have yet."""
+    published = set(map(_commit_position, table.history()))
+    due = [place for place, each in enumerate(snapshots) if _commit_position(each) not in published]
+    parts = table.staging.write_parts(rows.where(F.col(_PLACE).isin(due)), _PLACE, len(snapshots))
+    return [(snapshots[place], parts[place]) for place in due]
 
 
 def _label(version: Table) -> Column:

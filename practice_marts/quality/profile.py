@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -27,7 +27,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def _profile(rows: DataFrame, field: StructField) -> DataFrame:
     value, frequency = F.col("value"), F.col("frequency")
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, frequency)), F.lit(0))
 
     is_text = field.dataType == TEXT

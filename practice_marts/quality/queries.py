@@ -23,7 +23,7 @@ from practice_marts.quality.reconciliation import (
     daily_drift,
     rebuild_effects,
 )
-from practice_marts.quality.validation import audit_tables, validate_tables
+from practice_marts.quality.validation import CHECK_RESULTS, audit_tables, validate_tables
 from practice_marts.sources.scan import read_input
 from practice_marts.sources.warehouse import Warehouse
 
@@ -32,15 +32,17 @@ def validate_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleansed and daily tables, validate both in full, and report every check."""
     warehouse = Warehouse.scratch(spark)
     build_days(warehouse, raw_log(spark, data_dir), None, QUARTER_RUN)
-    report = validate_tables(warehouse, QUARTER_RUN)
-    return report.frame.select("table_name", "check_name", "column_name", "observed", "passed")
+    validate_tables(warehouse, QUARTER_RUN)
+    report = warehouse.read(CHECK_RESULTS)
+    return report.select("table_name", "check_name", "column_name", "observed", "passed")
 
 
 def model_audits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three tables, and run the audits and grain checks that their models declare."""
     warehouse = Warehouse.scratch(spark)
     build_models(warehouse, raw_log(spark, data_dir), None, QUARTER_RUN)
-    return audit_tables(warehouse, QUARTER_RUN, with_grain=True).frame.select(
+    audit_tables(warehouse, QUARTER_RUN, with_grain=True)
+    return warehouse.read(CHECK_RESULTS).select(
         "table_name",
         F.col("check_name").alias("audit"),
         "column_name",

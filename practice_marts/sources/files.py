@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -79,6 +80,6 @@ class Files:
             system.delete(self._path_type(f"{place}/{draft_name}"), True)
         return False
 
-    def _locate(self, location: str):
+    def _locate(self, location: str) -> tuple[JavaObject, JavaObject]:
         path = self._path_type(location)
         return path.getFileSystem(self._settings), path

@@ -69,6 +69,8 @@ REASONS = {
     '{"count": 07}': "malformed",
     '{"count": NaN}': "malformed",
     '{"notes": "raw\ttab"}': "malformed",
+    '{"notes": "never closed\n}': "malformed",
+    '{"notes": "never closed\\q, "count": 7}': "malformed",
 }
 
 
@@ -107,9 +109,10 @@ def test_a_name_repeated_in_a_payload_counts_once(spark):
 
 
 def test_damaged_payloads_are_read_exactly_as_python_reads_them(spark):
+    sound = '{"a": "x\\": \\"y\\\\", "b" : -1.5, "c": [true, ":"], "d": {"e": "7"}, "f": null}'
     random, payloads = Random(5), []
     for _ in range(3000):
-        text = list('{"a": "x\\": \\"y\\\\", "b" : -1.5, "c": [true, ":"], "d": {"e": "7"}, "f": null}')
+        text = list(sound)
         for _ in range(random.randrange(3)):
             text[random.randrange(len(text))] = random.choice(["", *'"\\:,{}[] \n7'])
         payloads.append("".join(text))

@@ -59,7 +59,8 @@ def test_later_sessions_do_not_influence_lapse_predictions(spark, data_root):
 
 
 def test_durations_are_predicted_well(spark, large_dir):
-    result, sessions = queries.impute_duration(spark, large_dir).toPandas(), read_sessions(large_dir)
+    result = queries.impute_duration(spark, large_dir).toPandas()
+    sessions = read_sessions(large_dir)
     counted = sessions[sessions["count"] > 0]
     training = counted[counted.duration_minutes.between(1, 1440) & (counted.day < 0)]
     assert len(result) == len(counted) - len(training)
@@ -189,6 +190,13 @@ def test_a_steady_weekly_rhythm_is_continued_whatever_comes_later(spark):
     assert rows_of(blind.drop("actual_sessions")) == rows_of(informed.drop("actual_sessions"))
 
 
+def test_a_flood_on_one_day_does_not_bend_the_forecast(spark):
+    steady = [session(start=str(date)) for date in pd.date_range("2024-02-01", HOLD_OUT.end)] * 10
+    flood = [session(start="2024-03-15 06:00", mantra_name="stuck button")] * 500
+    forecast = forecast_sessions(frame(spark, steady + flood), HOLD_OUT)
+    assert score_forecast(forecast)["absolute_error"] == 0
+
+
 def test_planted_faults_are_flagged_and_few_other_sessions(spark, data_root):
     sessions = logged_sessions(spark, str(data_root / "sf0.01"))
     norms, later = Norms.fit(sessions.where(BEFORE_CUTOFF)), sessions.where(f"NOT {BEFORE_CUTOFF}")

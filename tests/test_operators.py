@@ -66,7 +66,8 @@ def test_numbering_runs_on_across_slices(spark):
 def test_a_salted_join_equals_the_plain_one(spark, how):
     rows = tuples_frame(spark, lopsided_entries() + [(None, 1, 1)] * 50, ENTRIES)
     names = spark.range(0, 40, 2).select(F.col("id").cast("int").alias("key"), "id")
-    assert rows_of(salted_join(rows, names, "key", how=how)) == rows_of(rows.join(names, "key", how))
+    plain = rows.join(names, "key", how)
+    assert rows_of(salted_join(rows, names, "key", how=how)) == rows_of(plain)
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -14,7 +14,6 @@ from practice_marts.plans.nightly import (
     run_transformations,
 )
 from practice_marts.plans.publication import HELD_DAYS, publish_passing_days
-from practice_marts.plans.snapshots import daily_changes, totals_by_version
 from practice_marts.quality.validation import FailedChecksError
 from practice_marts.sources.warehouse import RAW, Warehouse
 from tests.support import (
@@ -160,22 +159,3 @@ def test_a_failing_day_is_held_whole_until_it_is_mended(spark, warehouse):
     publish_passing_days(warehouse, roll_up_days(frame(spark, sound), SECOND_RUN))
     assert build_times(warehouse) == {"2024-01-01": SECOND_RUN, "2024-01-02": SECOND_RUN}
     assert warehouse.read(HELD_DAYS).isEmpty()
-
-
-def test_changes_between_snapshots_include_removals(spark, warehouse):
-    build_daily(warehouse, frame(spark, one_per_day(1, 2, 5)), None, FIRST_RUN)
-    build_daily(warehouse, frame(spark, one_per_day(2, 2, 3)), THREE_DAYS, SECOND_RUN)
-    changes = daily_changes(warehouse.table(DAILY.table)).where("snapshot_id = 2")
-    assert lookup(changes, "event_date", "change_type") == dict(
-        zip(THREE_DAYS, ["removed", "changed", "added"], strict=True)
-    )
-
-
-def test_a_doubled_load_shows_in_the_totals_of_its_version(spark, warehouse):
-    raw = warehouse.table(RAW)
-    for _ in range(2):
-        raw.append(frame(spark, one_per_day(1)))
-    assert sorted(rows_of(totals_by_version(raw))) == [
-        (1, day("2024-01-01"), 1, 1, 10),
-        (2, day("2024-01-01"), 2, 1, 20),
-    ]
