@@ -35,6 +35,7 @@ def build_parser() -> ArgumentParser:
         commands.gather: (_warehouse,),
         commands.recover: (_warehouse,),
         commands.stream: (_warehouse, _stream, _folder),
+        commands.settle: (_warehouse,),
         commands.show: (_warehouse, _table, _selection, _rows),
         commands.history: (_warehouse, _table),
         commands.restore: (_warehouse, _table, _version),

@@ -22,6 +22,7 @@ from practice_marts.plans.deliveries import merge_into_marts
 from practice_marts.plans.edits import CURRENT, upsert_sessions
 from practice_marts.plans.erasure import erase_users
 from practice_marts.plans.publication import publish_passing_days
+from practice_marts.plans.stragglers import settle_stragglers
 from practice_marts.quality.quarantine import quarantine_faulty
 from practice_marts.quality.reconciliation import rebuild_effects
 from practice_marts.quality.validation import (
@@ -38,20 +39,20 @@ from practice_marts.sources.retention import obsolete_folders
 from practice_marts.sources.scan import narrow
 from practice_marts.sources.table import Load, Table
 from practice_marts.sources.warehouse import RAW, Warehouse
-from practice_marts.streaming.intake import cleanse_once, ingest_pushes, monitor_feed
-from practice_marts.streaming.marts import follow_edits, maintain_daily, maintain_marts
+from practice_marts.streaming import intake, marts
 from practice_marts.streaming.runner import StreamOptions, watch_folder
 from practice_marts.streaming.sittings import maintain_sittings
 
 # Each streaming job, and the layout of the files that it reads.
 STREAMS = {
-    "pushes": (ingest_pushes, MESSAGES),
-    "cleansed": (cleanse_once, SESSIONS),
-    "daily": (maintain_daily, SESSIONS),
-    "marts": (maintain_marts, SESSIONS),
-    "edits": (follow_edits, SESSIONS),
+    "pushes": (intake.ingest_pushes, MESSAGES),
+    "cleansed": (intake.cleanse_once, SESSIONS),
+    "daily": (marts.maintain_daily, SESSIONS),
+    "marts": (marts.maintain_marts, SESSIONS),
+    "busy-days": (marts.maintain_busy_days, SESSIONS),
+    "edits": (marts.follow_edits, SESSIONS),
     "sittings": (maintain_sittings, SESSIONS),
-    "monitor": (monitor_feed, SESSIONS),
+    "monitor": (intake.monitor_feed, SESSIONS),
 }
 
 
@@ -170,6 +171,13 @@ def stream(spark: SparkSession, given: Namespace) -> None:
     job(rows, _warehouse(spark, given), options).awaitTermination()
 
 
+def settle(spark: SparkSession, given: Namespace) -> None:
+    """Bring both marts up to date with what a stopped stream of busy days has set aside."""
+    warehouse = _warehouse(spark, given)
+    settle_stragglers(warehouse, given.run_time)
+    build_summary(warehouse, given.run_time)
+
+
 def show(spark: SparkSession, given: Namespace) -> None:
     """Show rows of a table as it is, or as it was."""
     table = _table(spark, given)

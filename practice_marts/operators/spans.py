@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from practice_marts.functions.times import calendar_day, time_slot
@@ -16,9 +16,14 @@ _MINUTE = timedelta(minutes=1)
 _DAY = timedelta(days=1)
 
 
+def rows_per_day(rows: DataFrame, time: Column | str) -> dict[date | None, int]:
+    """How often ``time`` falls on each date. The calendar bounds the size of the result."""
+    return dict(rows.groupBy(calendar_day(time)).count().collect())
+
+
 def touched_days(rows: DataFrame, time: str) -> set[date | None]:
-    """The dates on which the column ``time`` falls. The calendar bounds their number."""
-    return {day for (day,) in rows.select(calendar_day(time)).distinct().collect()}
+    """The dates on which the column ``time`` falls."""
+    return set(rows_per_day(rows, time))
 
 
 def merge_spans(

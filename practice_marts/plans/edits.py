@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from practice_marts.intervals import Days
 from practice_marts.models import Model
 from practice_marts.operators.lookups import broadcast_if_small
 from practice_marts.operators.ranking import number_distinct
@@ -44,11 +45,7 @@ def upsert_sessions(warehouse: Warehouse, delivery: DataFrame, name: str) -> Non
     """
     current = warehouse.table(CURRENT.table)
     offered = delivery.where(F.col("id").isNotNull()).select(*SESSIONS.names)
-    places = offered.select("id", "recitation_timestamp")
-    if current.manifest.folders:
-        ids = broadcast_if_small(offered.select("id").distinct())
-        places = current.read().join(ids, "id", "left_semi").select(*places.columns).union(places)
-    days = touched_days(places, "recitation_timestamp")
+    days = None if current.is_empty else _affected_days(current.read(), offered)
     current.replace_days(_merged(current.read(days), offered, name), days)
 
 
@@ -70,6 +67,12 @@ def version_history(raw: DataFrame) -> DataFrame:
     ).select(*HISTORY.schema.names)
 
 
+def _affected_days(stored: DataFrame, offered: DataFrame) -> Days:
+    offered_ids = broadcast_if_small(offered.select("id").distinct())
+    replaceable = stored.join(offered_ids, "id", "left_semi").select(*offered.columns)
+    return touched_days(replaceable.unionByName(offered), "recitation_timestamp")
+
+
 def _merged(stored: DataFrame, offered: DataFrame, name: str) -> DataFrame:
     candidates = stored.withColumn("is_stored", F.lit(True)).unionByName(
         offered.withColumn("is_stored", F.lit(False)), allowMissingColumns=True

@@ -10,8 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from practice_marts.functions.times import calendar_day, date_literal
+from practice_marts.functions.times import date_literal
 from practice_marts.operators.lookups import Lookup
+from practice_marts.operators.spans import rows_per_day
 from practice_marts.schemas import DATE, LONG, TEXT, layout
 from practice_marts.session import side_by_side
 from practice_marts.sources.table import Table
@@ -63,8 +64,8 @@ def erase_users(warehouse: Warehouse, users: DataFrame) -> list[Erasure]:
 
 def _erase_from(name: str, table: Table, erased: Lookup) -> Erasure:
     time_column = table.manifest.time_column
-    day = calendar_day(time_column) if time_column else F.lit(None).cast(DATE)
-    rows_by_day = dict(erased.join(table.read(), "left_semi").groupBy(day).count().collect())
+    found = erased.join(table.read(), "left_semi")
+    rows_by_day = rows_per_day(found, time_column or F.lit(None).cast(DATE))
     days = set(rows_by_day) if time_column else None
     if rows_by_day:
         kept = erased.join(table.read(days), "left_anti")

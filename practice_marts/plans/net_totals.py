@@ -8,21 +8,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from practice_marts.models import DAILY
 from practice_marts.operators.lookups import narrow_to_keys
 from practice_marts.operators.ranking import greatest_per_key
 from practice_marts.operators.spans import touched_days
-from practice_marts.schemas import DATE, LONG, SESSIONS, TEXT, VERSION_ORDER, extend, layout
+from practice_marts.schemas import (
+    DATE,
+    LONG,
+    SESSION_FACTS,
+    SESSIONS,
+    TEXT,
+    VERSION_ORDER,
+    extend,
+    layout,
+)
 from practice_marts.sources.table import Load, Table
 from practice_marts.sources.warehouse import TableSpec, Warehouse
 
-_FACTS = ("user_id", "mantra_name", "recitation_timestamp", "count", "duration_minutes")
-
 VERSIONS = TableSpec(
     "cleansed.accepted_versions",
-    extend(SESSIONS, displaced=StructType([SESSIONS[name] for name in _FACTS])),
+    extend(SESSIONS, displaced=SESSION_FACTS),
     internal=("displaced",),
 )
 
@@ -69,17 +75,17 @@ def current_versions(warehouse: Warehouse) -> DataFrame:
 def _newer_versions(versions: Table, sessions: DataFrame) -> DataFrame:
     version = F.struct(*VERSION_ORDER)
     stored = versions.read()
-    if versions.manifest.folders:
+    if not versions.is_empty:
         stored = narrow_to_keys(stored, sessions, "id")
     old, new = F.col("old"), F.col("new")
-    displaced = F.when(old.isNotNull(), F.struct(*(old[name].alias(name) for name in _FACTS)))
+    old_facts = F.struct(*(old[name].alias(name) for name in SESSION_FACTS.names))
     return (
         stored.select("id", version.alias("old"))
         .unionByName(sessions.select("id", version.alias("new")), allowMissingColumns=True)
         .groupBy("id")
         .agg(F.max(old).alias("old"), F.max(new).alias("new"))
         .where(old.isNull() | (new > old))
-        .select("id", "new.*", displaced.alias("displaced"))
+        .select("id", "new.*", F.when(old.isNotNull(), old_facts).alias("displaced"))
     )
 
 
@@ -89,7 +95,7 @@ def _changes(accepted: DataFrame) -> DataFrame:
     def signed(sign: int, facts: Column) -> Column:
         return F.struct(F.lit(sign).cast(LONG).alias("sign"), facts.alias("facts"))
 
-    both = F.array(signed(1, F.struct(*_FACTS)), signed(-1, F.col("displaced")))
+    both = F.array(signed(1, F.struct(*SESSION_FACTS.names)), signed(-1, F.col("displaced")))
     sign, count, minutes = F.col("sign"), F.col("facts.count"), F.col("facts.duration_minutes")
     return (
         accepted.select(F.inline(both))

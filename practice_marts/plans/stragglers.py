@@ -1,0 +1,42 @@
+"""Sparing frequent merges the cost of a few late sessions.
+
+A merge rewrites every date that it touches, and even a small batch has stragglers on dozens of
+old dates. Here a batch is merged only on its busy dates. The rest waits in a table of its own,
+and is settled for many batches at once.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from practice_marts.functions.times import falls_on
+from practice_marts.models import DAILY
+from practice_marts.operators.spans import rows_per_day
+from practice_marts.plans.deliveries import merge_into_daily
+from practice_marts.schemas import SESSION_FACTS
+from practice_marts.sources.table import Load
+from practice_marts.sources.warehouse import TableSpec, Warehouse
+
+STRAGGLERS = TableSpec("cleansed.stragglers", SESSION_FACTS)
+
+
+def merge_busy_days(
+    warehouse: Warehouse, sessions: DataFrame, load: Load, run_time: datetime, share: float = 0.1
+) -> None:
+    """Merge the dates that hold ``share`` of the cleansed ``sessions``; set the others aside."""
+    rows = rows_per_day(sessions, "recitation_timestamp")
+    fewest = share * sum(rows.values())
+    is_busy = falls_on("recitation_timestamp", {day for day in rows if rows[day] >= fewest})
+    waiting = sessions.where(~is_busy).select(*SESSION_FACTS.names).hint("rebalance")
+    warehouse.table(STRAGGLERS).append(waiting, [load])
+    merge_into_daily(warehouse, sessions.where(is_busy), load, run_time)
+
+
+def settle_stragglers(warehouse: Warehouse, run_time: datetime) -> None:
+    """Merge into the daily table what was set aside since the last settlement, exactly once."""
+    waiting = warehouse.table(STRAGGLERS)
+    settled = warehouse.table(DAILY.table).last_load(STRAGGLERS.name) or 0
+    load = Load(STRAGGLERS.name, waiting.version)
+    merge_into_daily(warehouse, waiting.read_appended_since(settled), load, run_time)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from practice_marts.models.cleansed import event_date
@@ -26,8 +26,12 @@ def repeated_ids(sessions: DataFrame) -> DataFrame:
             )
         )
 
-    # The tally's three groupings are safe for any id; for gathered ids they share one shuffle.
-    tallies = HotKeys.of(sessions, "id").per_key(sessions, gathered=tally, crowded=tally)
+    def tally_repeated(gathered: DataFrame) -> DataFrame:
+        # Most ids occur once, and one sort drops them for less than the tally's three groupings.
+        repeats = F.count("*").over(Window.partitionBy("id")) > 1
+        return tally(gathered.withColumn("repeats", repeats).where("repeats").drop("repeats"))
+
+    tallies = HotKeys.of(sessions, "id").per_key(sessions, gathered=tally_repeated, crowded=tally)
     return tallies.where(F.col("row_count") > 1)
 
 

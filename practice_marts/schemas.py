@@ -45,6 +45,14 @@ SESSIONS = layout(
     updated_at=TIME,
 )
 
+# The columns of a session that the marts are computed from.
+SESSION_FACTS = T.StructType(
+    [
+        SESSIONS[name]
+        for name in ("user_id", "mantra_name", "recitation_timestamp", "count", "duration_minutes")
+    ]
+)
+
 # Which of two rows with the same id is the later version. Every column takes part, so that
 # the choice never depends on the order in which rows arrive.
 VERSION_ORDER = (

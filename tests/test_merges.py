@@ -3,10 +3,11 @@
 import pytest
 
 from practice_marts.models import DAILY, SUMMARY, roll_up_days, summarize
-from practice_marts.plans.build import build_models
+from practice_marts.plans.build import build_models, build_summary
 from practice_marts.plans.deliveries import merge_into_daily, merge_into_marts
 from practice_marts.plans.edits import CURRENT, merge_outcomes, upsert_sessions
 from practice_marts.plans.net_totals import NET_DAILY, VERSIONS, apply_edits, current_versions
+from practice_marts.plans.stragglers import STRAGGLERS, merge_busy_days, settle_stragglers
 from practice_marts.sources.table import Load
 from tests.support import (
     FIRST_RUN,
@@ -77,6 +78,21 @@ def test_a_summary_that_lags_by_two_deliveries_is_made_whole(spark, marts, repea
     assert_marts_are_those_of(marts, STORED + DELIVERED)
 
 
+@pytest.mark.parametrize("table", [STRAGGLERS.name, DAILY.table.name])
+def test_stragglers_wait_and_then_count_once_despite_a_stop(spark, marts, monkeypatch, table):
+    batch = [session("busy", "2024-01-20 06:00")] * 30 + DELIVERED
+    with stop_at_commit(monkeypatch, table, after=True), pytest.raises(Stopped):
+        merge_busy_days(marts, frame(spark, batch), Load("stream"), SECOND_RUN)
+    merge_busy_days(marts, frame(spark, batch), Load("stream"), SECOND_RUN)
+    daily = marts.table(DAILY.table)
+    assert daily.days_differing_from(daily.at_version(1)) == {day("2024-01-20")}
+
+    for _ in range(2):
+        settle_stragglers(marts, SECOND_RUN)
+    build_summary(marts, SECOND_RUN)
+    assert_marts_are_those_of(marts, STORED + batch)
+
+
 def test_only_a_later_version_replaces_a_stored_one(spark, warehouse, monkeypatch):
     quiet_day = {day("2024-01-20")}
     stored = [*map(session, ["edited", "copied", "outdated"]), session("quiet", "2024-01-20 06:00")]
