@@ -8,6 +8,7 @@ from datetime import date, datetime
 from practice_marts.cli import commands
 from practice_marts.cli.reports import reports_at
 from practice_marts.intervals import utc_now
+from practice_marts.monitoring.freshness import STALE_AFTER_HOURS
 from practice_marts.registry import ready_made_queries
 from practice_marts.sources.catalog import CatalogWarehouse
 from practice_marts.sources.table import FILE_FORMATS
@@ -24,7 +25,7 @@ def build_parser() -> ArgumentParser:
         commands.backfill: (_target, _source, _backfill),
         commands.merge: (_warehouse, _folder),
         commands.upsert: (_warehouse, _folder),
-        commands.freshness: (_source, _run_time, _enforce),
+        commands.freshness: (_source, _run_time, _stale_after, _enforce),
         commands.audit: (_target, _enforce),
         commands.validate: (_target, _enforce),
         commands.quarantine: (_warehouse, _source),
@@ -120,6 +121,10 @@ def _run_options(parser: ArgumentParser) -> None:
     )
 
 
+def _stale_after(parser: ArgumentParser) -> None:
+    parser.add_argument("--stale-after", type=float, default=STALE_AFTER_HOURS, metavar="HOURS")
+
+
 def _enforce(parser: ArgumentParser) -> None:
     parser.add_argument("--enforce", action="store_true", help="exit with 1 if a check fails")
 

@@ -109,7 +109,8 @@ def upsert(spark: SparkSession, given: Namespace) -> None:
 
 def freshness(spark: SparkSession, given: Namespace) -> None:
     """Tell whether the application is still writing."""
-    (result,) = check_freshness(read_source(_source(spark, given)), given.run_time)
+    raw = read_source(_source(spark, given))
+    (result,) = check_freshness(raw, given.run_time, stale_after_hours=given.stale_after)
     print(result)
     if given.enforce and result.status != "fresh":
         raise FailedChecksError(f"the raw table is {result.status}")

@@ -45,15 +45,18 @@ class Freshness:
 def freshness_at(
     raw: DataFrame, *check_times: datetime, stale_after_hours: float = STALE_AFTER_HOURS
 ) -> DataFrame:
-    """Judge the whole table by its newest ``created_at``, with one row per check time."""
+    """Rate the whole table by its newest ``created_at``, with one row per check time."""
     as_of = F.explode(F.array(*map(time_literal, check_times))).alias("as_of")
     totals = raw.agg(*_totals()).select("*", as_of)
-    return _judge(totals, F.col("as_of"), stale_after_hours).select(*FRESHNESS.names)
+    return _with_status(totals, F.col("as_of"), stale_after_hours).select(*FRESHNESS.names)
 
 
-def check_freshness(raw: DataFrame, *check_times: datetime) -> list[Freshness]:
+def check_freshness(
+    raw: DataFrame, *check_times: datetime, stale_after_hours: float = STALE_AFTER_HOURS
+) -> list[Freshness]:
     """Measure freshness now and log it, as a warning unless the table is fresh."""
-    results = [Freshness(*row) for row in freshness_at(raw, *check_times).collect()]
+    measured = freshness_at(raw, *check_times, stale_after_hours=stale_after_hours)
+    results = [Freshness(*row) for row in measured.collect()]
     for result in results:
         level = logging.INFO if result.status == "fresh" else logging.WARNING
         log.log(level, "the raw table is %s", result)
@@ -66,7 +69,7 @@ def freshness_per_client(extracts: DataFrame, as_of: datetime) -> DataFrame:
     totals = extracts.groupBy(device, "app_version").agg(
         *_totals(), F.count_distinct("user_id").alias("users")
     )
-    return _judge(totals, time_literal(as_of)).select(
+    return _with_status(totals, time_literal(as_of)).select(
         "device_type",
         "app_version",
         "status",
@@ -93,7 +96,7 @@ def freshness_at_run_starts(raw: DataFrame, runs: DataFrame) -> DataFrame:
         )
         .where(F.col("run_id").isNotNull())
     )
-    return _judge(seen, F.col("started_at")).select(
+    return _with_status(seen, F.col("started_at")).select(
         "run_id", "started_at", "status", "record_count", "latest_record_time", "hours_since_last"
     )
 
@@ -136,7 +139,7 @@ def _totals() -> list[Column]:
     return [F.count("*").alias("record_count"), F.max("created_at").alias("latest_record_time")]
 
 
-def _judge(
+def _with_status(
     totals: DataFrame, as_of: Column, stale_after_hours: float = STALE_AFTER_HOURS
 ) -> DataFrame:
     hours = hours_between(F.col("latest_record_time"), as_of)

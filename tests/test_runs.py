@@ -62,6 +62,16 @@ def test_building_days_singly_or_again_equals_building_them_at_once(spark, wareh
     assert contents(piecemeal) == contents(warehouse)
 
 
+def test_tables_of_orc_files_hold_the_same_rows(spark, warehouse, tmp_path):
+    in_orc = Warehouse(spark, str(tmp_path / "orc"), "orc")
+    sessions = [*one_per_day(1, 3, 4), session("x", "2024-01-03 23:59:59.999999")]
+    for each in (warehouse, in_orc):
+        raw = each.table(RAW)
+        raw.append(frame(spark, sessions))
+        assert build_models(each, raw, THREE_DAYS, FIRST_RUN)["cleansed"] == 3
+    assert contents(in_orc) == contents(warehouse)
+
+
 def test_a_day_removed_from_the_source_leaves_all_three_tables(spark, warehouse):
     build_models(warehouse, frame(spark, one_per_day(1, 2, 5)), None, FIRST_RUN)
     build_models(warehouse, frame(spark, one_per_day(1)), THREE_DAYS, SECOND_RUN)
