@@ -63,4 +63,5 @@ def reports_at(run_time: datetime) -> dict[str, Report]:
         "forecast": Report(sessions, partial(forecast.sessions_to_come, horizon=two_weeks)),
         "missing-durations": Report(sessions, durations.estimate_missing_durations),
         "unusual-sessions": Report(sessions, outliers.unusual_sessions),
+        "distortion": Report(sessions, outliers.distortion_by_mantra),
     }

@@ -20,11 +20,13 @@ _FEWEST_SESSIONS = 10
 _RARE_HOUR_SHARE = 0.02
 # A mantra whose sessions are nearly all alike must not make every small change an outlier.
 _SMALLEST_SPREAD = {"count": 0.6, "pace": 0.3}
+# Where no pace can be scored, a session may last so many times as long as its user's usual one.
+_MOST_USUAL_LENGTHS = 25
 
 
 @dataclass(frozen=True)
 class Norms:
-    """What is usual: a centre and a spread per mantra, and each user's offsets and hours.
+    """What is usual: a centre and a spread per mantra, and each user's own habits.
 
     Counts and paces (minutes per repetition) are taken as logarithms. Medians, quartiles and
     clipped means keep the outliers from shaping the norms that they are measured against.
@@ -53,7 +55,11 @@ class Norms:
         users = (
             enrich(sessions.withColumn("part_of_day", _part_of_day()), mantras)
             .groupBy("user_id")
-            .agg(*map(offset, measures), F.array(*hour_shares).alias("hour_shares"))
+            .agg(
+                *map(offset, measures),
+                F.array(*hour_shares).alias("hour_shares"),
+                F.exp(F.avg(F.log("duration_minutes"))).alias("user_minutes"),
+            )
         )
         return cls(mantras, Lookup.store(users, "user_id"))
 
@@ -72,10 +78,11 @@ class Norms:
             deviation = _measure(name) - expected(name)
             return (deviation / F.col(f"{name}_spread")).alias(f"{name}_score")
 
+        minutes_at_usual_pace = F.exp(_measure("count") + expected("pace"))
         scored = enrich(sessions, self.mantras, self.users).select(
             *sessions.columns,
             F.exp(expected("count")).alias("usual_count"),
-            F.exp(_measure("count") + expected("pace")).alias("usual_minutes"),
+            F.coalesce(minutes_at_usual_pace, "user_minutes").alias("usual_minutes"),
             score("count"),
             score("pace"),
             F.get("hour_shares", _part_of_day()).alias("hour_share"),
@@ -90,6 +97,27 @@ def unusual_sessions(sessions: DataFrame) -> DataFrame:
     return Norms.fit(sessions).judge(sessions).where("flagged").drop("flagged")
 
 
+def distortion_by_mantra(sessions: DataFrame) -> DataFrame:
+    """Each mantra's figures as the marts count them, and ``screened`` of flagged sessions."""
+
+    def screened(name: str) -> Column:
+        return F.when(~F.col("flagged"), F.col(name))
+
+    return (
+        Norms.fit(sessions)
+        .judge(sessions)
+        .groupBy("mantra_name")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if("flagged").alias("flagged_sessions"),
+            F.sum("count").alias("total_count"),
+            F.sum(screened("count")).alias("screened_total_count"),
+            F.avg("duration_minutes").alias("avg_duration_minutes"),
+            F.avg(screened("duration_minutes")).alias("screened_avg_duration_minutes"),
+        )
+    )
+
+
 def _reasons(threshold: float) -> Column:
     count, minutes = F.col("count"), F.col("duration_minutes")
     is_rare_hour = F.col("hour_share") < _RARE_HOUR_SHARE
@@ -97,11 +125,13 @@ def _reasons(threshold: float) -> Column:
     odd_count = F.abs("count_score") > limit
     # Durations are whole minutes, so the pace of a very short session says little.
     odd_pace = (F.abs("pace_score") > limit) & (F.abs(minutes - F.col("usual_minutes")) > 2)
+    overlong = minutes > _MOST_USUAL_LENGTHS * F.col("usual_minutes")
     findings = {
         "impossible_count": ~count.between(1, MOST_REPETITIONS),
         "impossible_duration": ~minutes.between(0, LONGEST_MINUTES),
         "unusual_count": odd_count,
         "unusual_pace": odd_pace,
+        "unusual_duration": F.col("pace_score").isNull() & overlong,
         "unusual_hour": is_rare_hour & (odd_count | odd_pace),
     }
     return F.concat_ws(",", *(F.when(found, name) for name, found in findings.items()))

@@ -10,7 +10,7 @@ from practice_marts.functions.times import date_literal, falls_on
 from practice_marts.learning.durations import DurationModel, has_plausible_duration
 from practice_marts.learning.forecast import forecast_sessions, score_forecast
 from practice_marts.learning.lapse import predict_lapses, score_lapses
-from practice_marts.learning.outliers import Norms
+from practice_marts.learning.outliers import Norms, distortion_by_mantra
 from practice_marts.learning.scores import report_scores
 from practice_marts.learning.segments import segment_by_habit
 from practice_marts.learning.suggestions import Recommender
@@ -64,6 +64,11 @@ def flag_unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Norms.fit(sessions).judge(sessions)
 
 
+def outlier_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the flagged sessions move each mantra's total count and mean duration."""
+    return distortion_by_mantra(logged_sessions(spark, data_dir))
+
+
 def _session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged_sessions(spark, data_dir).drop("notes", "created_at", "updated_at")
 

@@ -12,7 +12,7 @@ from practice_marts.learning import queries
 from practice_marts.learning.durations import DurationModel
 from practice_marts.learning.forecast import forecast_sessions, score_forecast
 from practice_marts.learning.lapse import predict_lapses, score_lapses
-from practice_marts.learning.outliers import Norms
+from practice_marts.learning.outliers import Norms, distortion_by_mantra
 from practice_marts.learning.scores import MODEL_SCORES, report_scores
 from practice_marts.learning.segments import segment_by_habit
 from practice_marts.learning.suggestions import Recommender
@@ -220,6 +220,8 @@ def test_what_is_unusual_depends_on_the_users_own_hours(spark):
         session("owl at night", **slow, user_id="owl"),
         session("nonsense", user_id=None, mantra_name=None, count=-1, duration_minutes=9999),
         session("blank", count=None, duration_minutes=None),
+        session("uncounted", count=None, duration_minutes=720),
+        session("rare name", mantra_name="dusk", duration_minutes=120),
     ]
     judged = Norms.fit(frame(spark, usual)).judge(frame(spark, asked))
     assert lookup(judged, "id", "reasons") == {
@@ -227,6 +229,20 @@ def test_what_is_unusual_depends_on_the_users_own_hours(spark):
         "owl at night": "",
         "nonsense": "impossible_count,impossible_duration",
         "blank": "",
+        "uncounted": "unusual_duration",
+        "rare name": "",
+    }
+
+
+def test_screening_takes_flagged_sessions_out_of_a_mantras_figures(spark):
+    odd = [
+        session(count=2**31 - 1),
+        session(duration_minutes=1105),
+        session(mantra_name=None, count=-1, duration_minutes=None),
+    ]
+    assert set(rows_of(distortion_by_mantra(frame(spark, [session()] * 20 + odd)))) == {
+        ("dawn", 22, 2, 2**31 + 209, 200, 55, 5),
+        (None, 1, 1, -1, None, None, None),
     }
 
 
@@ -238,6 +254,7 @@ def test_what_is_unusual_depends_on_the_users_own_hours(spark):
         (queries.segment_users, "segment BETWEEN 0 AND 4"),
         (queries.forecast_daily_sessions, "forecast_sessions BETWEEN 0 AND 1000"),
         (queries.flag_unusual_sessions, "flagged OR count IS NULL OR count BETWEEN 1 AND 108"),
+        (queries.outlier_distortion, "flagged_sessions BETWEEN 0 AND sessions"),
     ],
 )
 def test_every_border_case_gets_a_prediction_in_range(spark, awkward_dir, query, condition):
