@@ -21,8 +21,11 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
+            # Tests create and drop namespaces, so they must never reach a configured metastore.
+            "spark.sql.catalogImplementation": "in-memory",
+            "spark.sql.catalog.spark_catalog": "builtin",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -37,7 +37,7 @@ def catalog(spark, monkeypatch):
     monkeypatch.setattr(data_frame, "writeTo", lambda rows, name: RewritingWriter(rows, name))
     yield CatalogWarehouse(spark, "spark_catalog", "parquet", {"team": "data"})
     for layer in ("raw", "cleansed", "marts", "reports"):
-        spark.sql(f"DROP NAMESPACE IF EXISTS {layer} CASCADE")
+        spark.sql(f"DROP NAMESPACE IF EXISTS spark_catalog.{layer} CASCADE")
 
 
 def test_layers_and_tables_are_created_with_their_properties(spark, catalog):

@@ -16,8 +16,19 @@ from practice_marts.sources.table import (
     SnapshotNotFoundError,
     TableNotFoundError,
 )
-from practice_marts.sources.warehouse import RAW, UNDIVIDED_RAW
-from tests.support import at, data_files, day, frame, lookup, one_per_day, rows_of, session, values
+from practice_marts.sources.warehouse import RAW, UNDIVIDED_RAW, TableSpec
+from tests.support import (
+    at,
+    data_files,
+    day,
+    frame,
+    lookup,
+    one_per_day,
+    rows_of,
+    session,
+    settings,
+    values,
+)
 
 SECOND_TO_FOURTH = DateInterval(day("2024-01-02"), day("2024-01-04"))
 
@@ -126,6 +137,17 @@ def test_a_task_that_dies_while_writing_neither_loses_nor_doubles_rows(spark, wa
     assert ids(undivided) == ["s1", "s2", "s3", "s4", "s5"]
 
 
+def test_a_crowded_date_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, warehouse):
+    rows = spark.range(40_000, numPartitions=8).selectExpr(
+        "id", "make_date(2024, 1, if(id % 1000 = 0, 2, 1)) AS day"
+    )
+    stored = warehouse.table(TableSpec("raw.numbers", rows.schema, "day"))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
+        stored.append(rows)
+    assert len(stored.read({day("2024-01-01")}).inputFiles()) >= 4
+    assert len(stored.read({day("2024-01-02")}).inputFiles()) == 1
+
+
 def test_staged_rows_are_invisible(spark, warehouse, table):
     table.staging.write(frame(spark, one_per_day(6)))
     assert warehouse.read(RAW).count() == 5
