@@ -5,7 +5,7 @@ from __future__ import annotations
 from argparse import ArgumentParser
 from datetime import date, datetime
 
-from practice_marts.cli import commands
+from practice_marts.cli import building, checking, loading, reading, upkeep
 from practice_marts.cli.reports import reports_at
 from practice_marts.intervals import utc_now
 from practice_marts.monitoring.freshness import STALE_AFTER_HOURS
@@ -15,37 +15,40 @@ from practice_marts.sources.table import FILE_FORMATS
 
 
 def build_parser() -> ArgumentParser:
-    """A parser whose result holds the function to call in ``command``."""
+    """A parser whose result holds the function to call in ``command``.
+
+    A function's name and docstring are its command's name and help text.
+    """
     arguments_by_command = {
-        commands.nightly: (_target, _source, _dates, _run_options, _enforce),
-        commands.transform: (_target, _source, _dates, _run_options, _enforce),
-        commands.preview: (_target, _source, _dates, _rows),
-        commands.publish: (_warehouse, _source, _dates, _rows),
-        commands.catch_up: (_warehouse, _table, _enforce),
-        commands.backfill: (_target, _source, _backfill),
-        commands.merge: (_warehouse, _folder),
-        commands.upsert: (_warehouse, _folder),
-        commands.freshness: (_source, _run_time, _stale_after, _enforce),
-        commands.audit: (_target, _enforce),
-        commands.validate: (_target, _enforce),
-        commands.quarantine: (_warehouse, _source),
-        commands.load_delivery: (_warehouse, _folder),
-        commands.load_pulls: (_warehouse, _folder),
-        commands.load_pushes: (_warehouse, _folder),
-        commands.load_text: (_warehouse, _folder, _strict),
-        commands.gather: (_warehouse,),
-        commands.recover: (_warehouse,),
-        commands.stream: (_warehouse, _stream, _folder),
-        commands.settle: (_warehouse,),
-        commands.show: (_warehouse, _table, _selection, _rows),
-        commands.history: (_warehouse, _table),
-        commands.restore: (_warehouse, _table, _version),
-        commands.compact: (_warehouse, _table, _file_size),
-        commands.erase: (_warehouse, _folder),
-        commands.obsolete: (_warehouse, _table, _keep_since),
-        commands.sql: (_warehouse, _statement, _rows),
-        commands.report: (_warehouse, _report, _output, _rows),
-        commands.query: (_query, _output, _rows),
+        loading.load_delivery: (_warehouse, _folder),
+        loading.load_pulls: (_warehouse, _folder),
+        loading.load_pushes: (_warehouse, _folder),
+        loading.load_text: (_warehouse, _folder, _strict),
+        loading.gather: (_warehouse,),
+        loading.recover: (_warehouse,),
+        building.nightly: (_target, _source, _dates, _run_options, _enforce),
+        building.transform: (_target, _source, _dates, _run_options, _enforce),
+        building.preview: (_target, _source, _dates, _rows),
+        building.publish: (_warehouse, _source, _dates, _rows),
+        building.catch_up: (_warehouse, _table, _enforce),
+        building.backfill: (_target, _source, _backfill),
+        building.merge: (_warehouse, _folder),
+        building.upsert: (_warehouse, _folder),
+        building.stream: (_warehouse, _stream, _folder),
+        building.settle: (_warehouse,),
+        checking.freshness: (_source, _run_time, _stale_after, _enforce),
+        checking.audit: (_target, _enforce),
+        checking.validate: (_target, _enforce),
+        checking.quarantine: (_warehouse, _source),
+        reading.show: (_warehouse, _table, _selection, _rows),
+        reading.history: (_warehouse, _table),
+        reading.sql: (_warehouse, _statement, _rows),
+        reading.report: (_warehouse, _report, _output, _rows),
+        reading.query: (_query, _output, _rows),
+        upkeep.restore: (_warehouse, _table, _version),
+        upkeep.compact: (_warehouse, _table, _file_size),
+        upkeep.erase: (_warehouse, _folder),
+        upkeep.obsolete: (_warehouse, _table, _keep_since),
     }
     parser = ArgumentParser(prog="practice-marts", description="Daily marts of practice sessions.")
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
@@ -144,7 +147,7 @@ def _strict(parser: ArgumentParser) -> None:
 
 
 def _stream(parser: ArgumentParser) -> None:
-    parser.add_argument("job", choices=commands.STREAMS)
+    parser.add_argument("job", choices=building.STREAMS)
     parser.add_argument("--progress", required=True, help="shared folder for the saved progress")
     parser.add_argument("--interval", help="such as '5 minutes'; default: catch up, then stop")
     parser.add_argument("--batch-bytes", type=int, help="default: all new files in one batch")

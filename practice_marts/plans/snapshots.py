@@ -31,8 +31,8 @@ _PLACE = "snapshot"
 
 def commit_order(commits: DataFrame) -> list[Snapshot]:
     """The snapshots that a small control table asks for, by commit time and then id."""
-    ordered = commits.select(*Snapshot._fields).collect()
-    return sorted(map(Snapshot._make, ordered), key=_commit_position)
+    wanted = commits.select(*Snapshot._fields).collect()
+    return sorted(map(Snapshot._make, wanted), key=_commit_position)
 
 
 def publish_arrivals(table: Table, sessions: DataFrame, snapshots: Sequence[Snapshot]) -> None:

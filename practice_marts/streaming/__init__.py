@@ -2,5 +2,5 @@
 
 Sessions arrive weeks late and some carry dates years ahead, so no watermark could be right, and
 a state store would grow into a second copy of each table. The stored tables serve as the state
-instead: a micro-batch reads and writes only the dates it touches, and no row is ever too late.
+instead: a micro-batch is merged into the dates that it touches, and no row is ever too late.
 """

@@ -1,6 +1,7 @@
 """Publishing snapshots, and comparing versions."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from practice_marts.intervals import DateInterval
 from practice_marts.models import CLEANSED, DAILY, SUMMARY, roll_up_days, summarize
@@ -52,6 +53,13 @@ def test_publishing_again_adds_only_the_missing_snapshots(spark, warehouse, publ
         assert rows_of(table.at_snapshot(snapshot.snapshot_id).read()) == rows_of(expected)
 
 
+def test_a_session_from_an_absurd_year_is_published_too(spark, warehouse):
+    far_ahead = F.expr("make_timestamp_ntz(56000, 1, 1, 0, 0, 0)")
+    sessions = frame(spark, [session()]).withColumn("recitation_timestamp", far_ahead)
+    publish_days(warehouse.table(DAILY.table), sessions, [Snapshot(1, FIRST_RUN)])
+    assert warehouse.read(DAILY.table).count() == 1
+
+
 def test_changes_between_snapshots_include_removals(spark, warehouse):
     build_daily(warehouse, frame(spark, one_per_day(1, 2, 5)), None, FIRST_RUN)
     build_daily(warehouse, frame(spark, one_per_day(2, 2, 3)), THREE_DAYS, SECOND_RUN)
