@@ -3,28 +3,37 @@
 from __future__ import annotations
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-import practice_marts
-
 # Takes a session and a data folder.
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = (
+    "analytics",
+    "ingest",
+    "learning",
+    "matching",
+    "models",
+    "monitoring",
+    "plans",
+    "quality",
+    "sources",
+    "streaming",
+)
+
 
 def ready_made_queries() -> dict[str, Query]:
-    """The public functions of every package's ``queries`` module, by name."""
-    modules = pkgutil.walk_packages(practice_marts.__path__, f"{practice_marts.__name__}.")
+    """The public functions of the ``queries`` modules that work on practice sessions, by name."""
+    modules = (import_module(f"{__package__}.{package}.queries") for package in _PACKAGES)
     return {
         name: function
         for module in modules
-        if module.name.endswith(".queries")
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-        if function.__module__ == module.name and not name.startswith("_")
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
