@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from practice_marts.functions.casts import read_integer, read_iso_time
 from practice_marts.schemas import INT, TEXT, TIME, layout
 
-_END_MARK = "_end_of_payload"
+_MARK = "_edge_of_payload"
 # Spark skips some errors and returns the rest, but then it also fills the column "unreadable".
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -29,7 +29,7 @@ _TAGGED_STRING = '$1"$1$2'
 
 def declared_fields(payload: Column, schema: T.StructType) -> Column:
     """The fields of ``schema`` in a struct; null unless ``payload`` is exactly one object."""
-    return _parse_object(payload, layout(**dict.fromkeys([*schema.names, _END_MARK], TEXT)))
+    return _parse_object(payload, layout(**dict.fromkeys([*schema.names, _MARK], TEXT)))
 
 
 def all_fields(payload: Column) -> Column:
@@ -59,16 +59,20 @@ def typed_value(value: Column, kind: T.DataType) -> Column:
 
 def _parse_object(payload: Column, kind: T.DataType) -> Column:
     # Spark stops reading at the end of the first value, so it would accept trailing text. The
-    # payload is therefore read as the first element of an array, and must be followed at once
-    # by a mark. The mark is a hash of the payload, which the payload can't contain.
+    # payload is therefore read as the middle element of an array of three, between two marks. The
+    # mark is a hash of the payload, which the payload can't contain, so a payload that closes the
+    # array and opens another leaves neither with both marks.
     mark = F.xxhash64(payload).cast(TEXT)
+    edge = F.concat(F.lit(f'{{"{_MARK}":'), mark, F.lit("}"))
     tagged = F.regexp_replace(payload, _STRING, _TAGGED_STRING)
-    framed = F.concat(F.lit('{"values":['), tagged, F.lit(f',{{"{_END_MARK}":'), mark, F.lit("}]}"))
+    framed = F.concat(F.lit('{"values":['), edge, F.lit(","), tagged, F.lit(","), edge, F.lit("]}"))
     parsed = F.from_json(framed, layout(values=T.ArrayType(kind), unreadable=TEXT), _STRICT_JSON)
 
     def sole_object(frame: Column) -> Column:
-        is_marked = F.get(frame["values"], 1)[_END_MARK] == mark
-        return F.when(frame["unreadable"].isNull() & is_marked, F.get(frame["values"], 0))
+        values = frame["values"]
+        before, value, after = (F.get(values, place) for place in range(3))
+        is_framed = (F.size(values) == 3) & (before[_MARK] == mark) & (after[_MARK] == mark)
+        return F.when(frame["unreadable"].isNull() & is_framed, value)
 
     # Passing the result through a lambda has it parsed once, however often it is mentioned.
     return F.transform(F.array(parsed), sole_object)[0]
