@@ -3,59 +3,103 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from practice_marts.functions.times import date_literal, falls_on
+from practice_marts.functions.times import date_literal
 from practice_marts.intervals import DateInterval
 from practice_marts.learning.scores import Scores
 from practice_marts.models.cleansed import event_date
-from practice_marts.session import materialize
+from practice_marts.schemas import DOUBLE, INT, layout
+from practice_marts.session import materialize, small_frame
 
-HISTORY_DAYS = 56
 RECENT_DAYS = 28
 
 _HALF_LIFE_DAYS = 10
-_FEWEST_DAYS_FOR_RHYTHM = 14
-_STEEPEST_DAILY_GROWTH = 0.03
-# A day with so many times the usual total is taken for a flood of faulty rows.
-_FLOOD_FACTOR = 3
+# What is expected, in logarithms, before any day is seen: the size of the daily growth, of a
+# weekday's effect and of a day's error.
+_USUAL_GROWTH = 0.01
+_USUAL_WEEKDAY_EFFECT = 0.2
+_USUAL_ERROR = 0.1
+# Each day ahead keeps this much of the growth of the day before.
+_GROWTH_KEPT = 0.9
+_REFITS = 30
+
+
+@dataclass(frozen=True)
+class _Trend:
+    """The logarithm of a day's total as a level, a daily growth and an effect per weekday.
+
+    Days are given as offsets from the start of the horizon. ``weights`` tells how much each counts.
+    """
+
+    coefficients: np.ndarray
+    weights: Mapping[int, float]
+
+    @classmethod
+    def fit(cls, daily_totals: Mapping[int, int]) -> _Trend:
+        """One ridge regression over all days, however few or many, refitted with soft weights.
+
+        A day counts less the older it is and the further it lies from the fit. So a single outage
+        or flood bends nothing, while a surge that lasts is followed.
+        """
+        offsets = np.array(sorted(daily_totals), int)
+        levels = np.log([daily_totals[offset] for offset in offsets])
+        design = np.column_stack([np.ones(len(offsets)), offsets, np.eye(7)[offsets % 7]])
+        firmness = np.diag([1e-6, _USUAL_GROWTH**-2, *[_USUAL_WEEKDAY_EFFECT**-2] * 7])
+        weights = by_age = 0.5 ** (-(offsets + 1) / _HALF_LIFE_DAYS)
+        error = 1.0
+        for _ in range(_REFITS):
+            weighted = design.T * weights
+            fitted = np.linalg.solve(weighted @ design + error**2 * firmness, weighted @ levels)
+            misses = np.abs(levels - design @ fitted)
+            error = (weights @ misses + _USUAL_ERROR) / (weights.sum() + 1)
+            weights = by_age / (1 + (misses / (3 * error)) ** 2)
+        return cls(fitted, dict(zip(offsets.tolist(), weights.tolist(), strict=True)))
+
+    def expected_totals(self, days: int) -> list[float]:
+        level, growth, *weekdays = self.coefficients
+        ahead = np.arange(days)
+        grown = growth * (1 - _GROWTH_KEPT**ahead) / (1 - _GROWTH_KEPT)
+        return np.exp(level + grown + np.take(weekdays, ahead % 7)).tolist()
 
 
 def forecast_sessions(sessions: DataFrame, horizon: DateInterval) -> DataFrame:
     """Forecast every recently practised mantra for each date of ``horizon``.
 
     All mantras share the growth and the weekly rhythm of total activity, and each has its own
-    share of that, in which recent days weigh most. Only days before the horizon are learned
-    from. ``actual_sessions`` and ``last_week_sessions`` are there to judge the forecast by.
+    share of that, in which recent days weigh most. All days before the horizon are learned from,
+    and no others. ``actual_sessions`` and ``last_week_sessions`` are there to judge it by.
     """
-    history = DateInterval.before(horizon.start, HISTORY_DAYS)
+    offset, count = F.col("offset"), F.col("sessions")
     counts = materialize(
-        sessions.where(falls_on("recitation_timestamp", DateInterval(history.start, horizon.end)))
-        .where(F.col("mantra_name").isNotNull())
-        .groupBy("mantra_name", event_date())
+        sessions.withColumn("offset", F.date_diff(event_date(), date_literal(horizon.start)))
+        .where(F.col("mantra_name").isNotNull() & (offset < len(horizon)))
+        .groupBy("mantra_name", offset)
         .agg(F.count("*").alias("sessions")),
         "daily-sessions",
     )
-    totals = counts.where(falls_on("event_date", history)).groupBy("event_date").sum("sessions")
-    daily_totals = dict(totals.collect())
-    expected_totals = F.lit(_extrapolate(daily_totals, horizon))
-    weights = _weights(daily_totals, history)
-    weighted_total = sum(total * weights[day] for day, total in daily_totals.items())
-
-    offset, count = F.date_diff("event_date", date_literal(horizon.start)), F.col("sessions")
-    weight = F.get(F.lit(list(weights.values())), offset + HISTORY_DAYS)
+    daily_totals = dict(counts.where(offset < 0).groupBy(offset).sum("sessions").collect())
+    trend = _Trend.fit(daily_totals)
+    expected_totals = F.lit(trend.expected_totals(len(horizon)))
+    weighted_total = sum(daily_totals[day] * weight for day, weight in trend.weights.items())
+    weights = small_frame(
+        sessions.sparkSession,
+        ({"offset": day, "weight": weight} for day, weight in trend.weights.items()),
+        layout(offset=INT, weight=DOUBLE),
+    )
 
     def counts_on(offsets: range) -> Column:
         return F.array(*(F.sum(F.when(offset == each, count).otherwise(0)) for each in offsets))
 
     mantras = (
-        counts.groupBy("mantra_name")
+        counts.join(weights, "offset", "left")
+        .groupBy("mantra_name")
         .agg(
-            F.sum(F.when(offset < 0, count * weight)).alias("weighted"),
+            F.sum(count * F.col("weight")).alias("weighted"),
             F.bool_or(offset.between(-RECENT_DAYS, -1)).alias("is_recent"),
             counts_on(range(-7, 0)).alias("last_week"),
             counts_on(range(len(horizon))).alias("actual"),

@@ -19,20 +19,22 @@ from practice_marts.session import cached, materialize
 
 RECENT_DAYS = 28
 
-_TRAINING_WEEKS = 4
 _ACTIVITY_WINDOWS = (3, 7, 14, RECENT_DAYS)
-_FEWEST_PER_OUTCOME = 5
+# A visit weighs this much less with each day, which also defuses dates from wrong clocks.
+_DAILY_FADE = 0.98
 
 
-def predict_lapses(sessions: DataFrame, cutoff: date) -> DataFrame:
+def predict_lapses(sessions: DataFrame, cutoff: date, training_weeks: int = 4) -> DataFrame:
     """For each user active in the four weeks before ``cutoff``, the chance of a lapse from then.
 
-    A logistic regression learns from the same question asked at earlier cutoffs, whose answers
-    were all known by ``cutoff``. ``lapsed`` shows what the sessions from ``cutoff`` on say, and
-    plays no part in the prediction.
+    A logistic regression learns from the same question asked at the last ``training_weeks`` weekly
+    cutoffs whose answers were known by ``cutoff``. That bounds its labelled rows to so many per
+    user; each row describes the user's whole past. Only if those rows lack an outcome does
+    everyone get their plain lapse rate. ``lapsed`` shows what the sessions from ``cutoff`` on say,
+    and plays no part in the prediction.
     """
     last_answered = cutoff - timedelta(days=LAPSED_AFTER_DAYS)
-    earlier = [last_answered - timedelta(weeks=week) for week in range(_TRAINING_WEEKS)]
+    earlier = [last_answered - timedelta(weeks=week) for week in range(training_weeks)]
     cases = materialize(_cases(sessions, [cutoff, *earlier]), "lapse-cases")
     is_asked = F.col("cutoff") == date_literal(cutoff)
     probability = _fit(cases.where(~is_asked))
@@ -70,8 +72,9 @@ def _cases(sessions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
         .groupBy("user_id", "cutoff")
         .agg(
             F.min(past).alias("last_seen"),
-            F.max(F.when(past <= 2 * RECENT_DAYS, past)).alias("first_seen"),
-            F.count_if(past <= 2 * RECENT_DAYS).alias("visits"),
+            F.max(past).alias("first_seen"),
+            F.count(past).alias("visits"),
+            F.sum(F.pow(_DAILY_FADE, past)).alias("faded_visits"),
             *(F.count_if(past <= days).alias(f"visits_{days}d") for days in _ACTIVITY_WINDOWS),
             (F.count_if(days_ago.between(1 - LAPSED_AFTER_DAYS, 0)) == 0).alias("lapsed"),
         )
@@ -81,14 +84,16 @@ def _cases(sessions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
 
 def _features() -> dict[str, Column]:
     silent_days = F.col("last_seen") - 1
-    habit = F.col("visits") / (F.col("first_seen") - F.col("last_seen") + 3)
+    first, last = F.pow(_DAILY_FADE, F.col("first_seen") + 3), F.pow(_DAILY_FADE, "last_seen")
+    habit = F.col("faded_visits") * (1 - _DAILY_FADE) / (last - first)
     return {
         "silence": F.log1p(silent_days),
         "long_silence": silent_days / RECENT_DAYS,
         "habit": F.log(habit),
         # The same silence says more about someone who used to come every day.
         "visits_missed": F.log1p(silent_days * habit),
-        "tenure": F.log("first_seen"),
+        "tenure": F.log(1 - first),
+        "experience": F.log("visits"),
         **{f"activity_{days}d": F.log1p(f"visits_{days}d") for days in _ACTIVITY_WINDOWS},
     }
 
@@ -96,7 +101,7 @@ def _features() -> dict[str, Column]:
 def _fit(cases: DataFrame) -> Column:
     """The learned probability as an expression over a case's columns."""
     lapses, total = cases.agg(F.count_if("lapsed"), F.count("*")).first()
-    if min(lapses, total - lapses) < _FEWEST_PER_OUTCOME:
+    if lapses in (0, total):
         return F.lit((lapses + 1) / (total + 2))
     features = _features()
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(

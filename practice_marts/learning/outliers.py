@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from practice_marts.functions.aggregates import clipped, shrunk_mean
+from practice_marts.functions.aggregates import clipped
 from practice_marts.learning.durations import LONGEST_MINUTES
 from practice_marts.operators.lookups import Lookup, enrich
 from practice_marts.operators.quantiles import binned_quantiles
@@ -16,38 +17,43 @@ from practice_marts.operators.quantiles import binned_quantiles
 MOST_REPETITIONS = 100_000
 
 _PARTS_OF_DAY = 8
-_FEWEST_SESSIONS = 10
+# With so many sessions, a mantra's or a user's own figures count as much as the wider norm.
+_PRIOR_SESSIONS = 5
 _RARE_HOUR_SHARE = 0.02
 # A mantra whose sessions are nearly all alike must not make every small change an outlier.
 _SMALLEST_SPREAD = {"count": 0.6, "pace": 0.3}
+# A user's habits say less about a mantra of which nothing is known.
+_SMALLEST_UNKNOWN_SPREAD = 0.9
 # Where no pace can be scored, a session may last so many times as long as its user's usual one.
 _MOST_USUAL_LENGTHS = 25
 
 
 @dataclass(frozen=True)
 class Norms:
-    """What is usual: a centre and a spread per mantra, and each user's own habits.
+    """What is usual: a centre and a spread overall, per mantra and per user, and a user's hours.
 
     Counts and paces (minutes per repetition) are taken as logarithms. Medians, quartiles and
     clipped means keep the outliers from shaping the norms that they are measured against.
+
+    The fewer sessions a mantra has, the more a session is judged by its user's norm instead, and
+    the fewer the user has, the closer that is to the overall one. A null name has none.
     """
 
+    overall: Mapping[str, float | None]
     mantras: Lookup
     users: Lookup
 
     @classmethod
     def fit(cls, sessions: DataFrame) -> Norms:
-        """Learn from cleansed sessions. A mantra with only a few of them gets no norm."""
+        """Learn from all cleansed ``sessions``."""
         measures = {name: _measure(name) for name in _SMALLEST_SPREAD}
-        quartiles = binned_quantiles(sessions, ["mantra_name"], [0.25, 0.5, 0.75], 0.02, **measures)
-        norms = (column for name in measures for column in _centre_and_spread(name))
-        mantras = Lookup.store(quartiles.select("mantra_name", *norms), "mantra_name")
 
-        def offset(name: str) -> Column:
-            reach = 2 * F.col(f"{name}_spread")
-            deviation = clipped(_measure(name) - F.col(f"{name}_centre"), -reach, reach)
-            return shrunk_mean(deviation, prior_rows=5).alias(f"{name}_offset")
+        def norms(*keys: str) -> DataFrame:
+            quartiles = binned_quantiles(sessions, keys, [0.25, 0.5, 0.75], 0.02, **measures)
+            return quartiles.select(*keys, *(each for name in measures for each in _norm(name)))
 
+        overall = norms().first().asDict()
+        mantras = Lookup.store(norms("mantra_name"), "mantra_name")
         hour_shares = (
             (F.count_if(F.col("part_of_day") == part) + 1) / (F.count("*") + _PARTS_OF_DAY)
             for part in range(_PARTS_OF_DAY)
@@ -56,12 +62,13 @@ class Norms:
             enrich(sessions.withColumn("part_of_day", _part_of_day()), mantras)
             .groupBy("user_id")
             .agg(
-                *map(offset, measures),
+                *map(_offset, measures),
                 F.array(*hour_shares).alias("hour_shares"),
                 F.exp(F.avg(F.log("duration_minutes"))).alias("user_minutes"),
             )
         )
-        return cls(mantras, Lookup.store(users, "user_id"))
+        personal = norms("user_id").withColumnsRenamed({name: f"user_{name}" for name in overall})
+        return cls(overall, mantras, Lookup.store(users.join(personal, "user_id"), "user_id"))
 
     def judge(self, sessions: DataFrame, threshold: float = 5.0) -> DataFrame:
         """Add what was to be expected of each session, its scores, and whether it is ``flagged``.
@@ -71,12 +78,18 @@ class Norms:
         but it lowers the threshold by a quarter.
         """
 
+        def personal(name: str, figure: str) -> Column:
+            overall = F.lit(self.overall[f"{name}_{figure}"]).cast("double")
+            return _blended(F.col(f"user_{name}_{figure}"), f"user_{name}_trust", overall)
+
         def expected(name: str) -> Column:
-            return F.col(f"{name}_centre") + F.coalesce(f"{name}_offset", F.lit(0.0))
+            by_mantra = F.col(f"{name}_centre") + F.zeroifnull(f"{name}_offset")
+            return _blended(by_mantra, f"{name}_trust", personal(name, "centre"))
 
         def score(name: str) -> Column:
-            deviation = _measure(name) - expected(name)
-            return (deviation / F.col(f"{name}_spread")).alias(f"{name}_score")
+            by_user = F.greatest(personal(name, "spread"), F.lit(_SMALLEST_UNKNOWN_SPREAD))
+            spread = _blended(F.col(f"{name}_spread"), f"{name}_trust", by_user)
+            return ((_measure(name) - expected(name)) / spread).alias(f"{name}_score")
 
         minutes_at_usual_pace = F.exp(_measure("count") + expected("pace"))
         scored = enrich(sessions, self.mantras, self.users).select(
@@ -144,12 +157,27 @@ def _measure(name: str) -> Column:
     return count if name == "count" else F.log(minutes) - count
 
 
-def _centre_and_spread(name: str) -> list[Column]:
-    quartiles = F.col(f"{name}_quantiles")
+def _norm(name: str) -> Iterator[Column]:
+    """A group's centre and spread, and how far its number of sessions lets them be trusted."""
+    quartiles, values = F.col(f"{name}_quantiles"), F.col(f"{name}_values")
     # For normal values the quartiles lie 1.349 standard deviations apart.
     spread = F.greatest((quartiles[2] - quartiles[0]) / 1.349, F.lit(_SMALLEST_SPREAD[name]))
-    centre = F.when(F.col(f"{name}_values") >= _FEWEST_SESSIONS, quartiles[1])
-    return [centre.alias(f"{name}_centre"), spread.alias(f"{name}_spread")]
+    yield quartiles[1].alias(f"{name}_centre")
+    yield spread.alias(f"{name}_spread")
+    yield (values / (values + _PRIOR_SESSIONS)).alias(f"{name}_trust")
+
+
+def _offset(name: str) -> Column:
+    """How far a user's sessions lie from their mantras' centres, as far as those are trusted."""
+    reach, trust = 2 * F.col(f"{name}_spread"), F.col(f"{name}_trust")
+    deviation = clipped(_measure(name) - F.col(f"{name}_centre"), -reach, reach)
+    seen = F.sum(F.when(deviation.isNotNull(), trust))
+    return (F.sum(trust * deviation) / (seen + _PRIOR_SESSIONS)).alias(f"{name}_offset")
+
+
+def _blended(own: Column, trust: str, wider: Column) -> Column:
+    """``own`` as far as it is trusted, and for the rest, or if it is null, ``wider``."""
+    return wider + F.zeroifnull(F.col(trust) * (own - wider))
 
 
 def _part_of_day() -> Column:

@@ -197,6 +197,41 @@ def test_a_flood_on_one_day_does_not_bend_the_forecast(spark):
     assert score_forecast(forecast)["absolute_error"] == 0
 
 
+def test_a_surge_that_lasts_is_followed(spark):
+    dates = pd.date_range("2024-01-01", HOLD_OUT.end)
+    sessions = [session(start=str(date)) for date in [*dates, *list(dates[-26:]) * 4]] * 10
+    forecast = values(forecast_sessions(frame(spark, sessions), HOLD_OUT), "forecast_sessions")
+    assert all(30 <= each <= 70 for each in forecast)
+
+
+def test_the_forecast_learns_from_one_day_and_from_days_long_ago(spark):
+    recent = [session(start="2024-03-17 06:00")] * 10_000
+    long_ago = [session(start="2024-01-10 06:00", mantra_name="dusk")] * 10_000
+    alone, with_past = (
+        values(forecast_sessions(frame(spark, rows), HOLD_OUT), "forecast_sessions")
+        for rows in (recent, recent + long_ago)
+    )
+    assert alone == [10_000] * 14 and 9_800 < max(with_past) < 10_000
+
+
+def test_visits_long_ago_count_for_the_user_who_is_scored(spark, data_root):
+    twins = [session(start="2024-03-12 06:00", user_id=user) for user in ("new", "veteran")]
+    twins += [session(start=f"2023-12-{day} 06:00", user_id="veteran") for day in range(10, 30)]
+    sessions = logged_sessions(spark, str(data_root / "sf0.01")).union(frame(spark, twins))
+    chances = lookup(predict_lapses(sessions, HOLD_OUT.start), "user_id", "lapse_probability")
+    assert chances["new"] != pytest.approx(chances["veteran"])
+
+
+@pytest.mark.parametrize("mantra", ["rare", None])
+def test_a_session_of_an_unknown_mantra_is_judged_by_its_users_norm(spark, mantra):
+    usual = [session(count=108)] * 40 + [session(user_id="keen", count=5000, mantra_name="x")] * 40
+    odd = {"mantra_name": mantra, "duration_minutes": None}
+    rows = [session("odd", count=99_999, **odd), session("keen", user_id="keen", count=9999, **odd)]
+    sessions = frame(spark, usual + rows)
+    flagged = Norms.fit(sessions).judge(sessions).where("flagged")
+    assert lookup(flagged, "id", "reasons") == {"odd": "unusual_count"}
+
+
 def test_planted_faults_are_flagged_and_few_other_sessions(spark, data_root):
     sessions = logged_sessions(spark, str(data_root / "sf0.01"))
     norms, later = Norms.fit(sessions.where(BEFORE_CUTOFF)), sessions.where(f"NOT {BEFORE_CUTOFF}")
