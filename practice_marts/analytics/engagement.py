@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from practice_marts.functions.times import period_start
+from practice_marts.functions.times import date_literal, period_start
 
 _WINDOW_DAYS = (1, 7, 28)
 
@@ -65,11 +67,13 @@ def weekly_retention(daily: DataFrame) -> DataFrame:
     ).withColumn("retention", F.col("active_users") / F.col("cohort_users"))
 
 
-def weekly_turnover(daily: DataFrame) -> DataFrame:
+def weekly_turnover(daily: DataFrame, report_date: date) -> DataFrame:
     """Each week's users as new, retained from the week before, or returned after a pause.
 
-    ``absent_next_week`` tells how many of them the following week lacks, so far.
+    ``absent_next_week`` tells how many of them the following week lacks. It is null unless that
+    week has ended by ``report_date``, the last date observed.
     """
+    is_known = F.date_diff(date_literal(report_date), "week_start") >= 13
     in_order = Window.partitionBy("user_id").orderBy("week_start")
     days_since, days_until = F.col("days_since"), F.col("days_until")
     return (
@@ -87,6 +91,6 @@ def weekly_turnover(daily: DataFrame) -> DataFrame:
             F.count_if(days_since.isNull()).alias("new_users"),
             F.count_if(days_since == 7).alias("retained_users"),
             F.count_if(days_since > 7).alias("returned_users"),
-            F.count_if(~days_until.eqNullSafe(7)).alias("absent_next_week"),
+            F.when(is_known, F.count_if(~days_until.eqNullSafe(7))).alias("absent_next_week"),
         )
     )

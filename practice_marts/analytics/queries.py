@@ -40,7 +40,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each week's users into new, retained and returned ones, and count those who pause."""
-    return weekly_turnover(logged_days(spark, data_dir))
+    return weekly_turnover(logged_days(spark, data_dir), QUARTER.end)
 
 
 def top_users_per_mantra(spark: SparkSession, data_dir: str) -> DataFrame:

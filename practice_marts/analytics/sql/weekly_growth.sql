@@ -16,6 +16,7 @@ SELECT week_start,
        count(*) FILTER (is_first) AS new_users,
        count(*) FILTER (came_before) AS retained_users,
        count(*) FILTER (NOT is_first AND NOT came_before) AS returned_users,
-       count(*) FILTER (NOT comes_after) AS absent_next_week
+       CASE WHEN week_start + 13 <= DATE '2024-03-31'
+            THEN count(*) FILTER (NOT comes_after) END AS absent_next_week
 FROM judged
 GROUP BY week_start

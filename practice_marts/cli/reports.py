@@ -54,7 +54,7 @@ def reports_at(run_time: datetime) -> dict[str, Report]:
         "leaderboard": Report(daily, partial(mantras.leaderboard, places=10)),
         "active-users": Report(daily, engagement.active_user_counts),
         "retention": Report(daily, engagement.weekly_retention),
-        "growth": Report(daily, engagement.weekly_turnover),
+        "growth": Report(daily, partial(engagement.weekly_turnover, report_date=yesterday)),
         "streaks": Report(daily, partial(progress.streaks, report_date=yesterday)),
         "running-totals": Report(daily, progress.totals_to_date),
         "lapses": Report(sessions, partial(lapse.lapse_risks, cutoff=today)),
