@@ -8,18 +8,19 @@ from collections.abc import Sequence
 from practice_marts.cli.arguments import build_parser
 from practice_marts.quality.validation import FailedChecksError
 from practice_marts.session import build_session
+from practice_marts.sources.table import TableNotFoundError
 
 log = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if enforced checks failed, else 0."""
+    """Run one command. Returns 1 if enforced checks failed or a table is absent, else 0."""
     given = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("practice_marts").setLevel(logging.INFO)
     try:
         given.command(build_session(given.master), given)
-    except FailedChecksError as error:
+    except (FailedChecksError, TableNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -35,7 +35,9 @@ def build_parser() -> ArgumentParser:
         building.merge: (_warehouse, _folder),
         building.upsert: (_warehouse, _folder),
         building.stream: (_warehouse, _stream, _folder),
-        building.settle: (_warehouse,),
+        building.plan: (_warehouse, _environment),
+        building.apply: (_warehouse, _environment, _source, _enforce),
+        building.promote: (_warehouse, _environment),
         checking.freshness: (_source, _run_time, _stale_after, _enforce),
         checking.audit: (_target, _enforce),
         checking.validate: (_target, _enforce),
@@ -45,10 +47,11 @@ def build_parser() -> ArgumentParser:
         reading.sql: (_warehouse, _statement, _rows),
         reading.report: (_warehouse, _report, _output, _rows),
         reading.query: (_query, _output, _rows),
+        upkeep.tag: (_warehouse, _table, _snapshot_id),
         upkeep.restore: (_warehouse, _table, _version),
         upkeep.compact: (_warehouse, _table, _file_size),
         upkeep.erase: (_warehouse, _folder),
-        upkeep.obsolete: (_warehouse, _table, _keep_since),
+        upkeep.expire: (_warehouse, _table, _horizon),
     }
     parser = ArgumentParser(prog="practice-marts", description="Daily marts of practice sessions.")
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
@@ -64,7 +67,7 @@ def build_parser() -> ArgumentParser:
 
 def _warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder that holds the tables")
-    _file_format(parser)
+    _folder_options(parser)
     _run_time(parser)
 
 
@@ -72,7 +75,7 @@ def _target(parser: ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--warehouse", help="folder that holds the tables")
     place.add_argument("--catalog", help="Spark catalog that holds the tables")
-    _file_format(parser)
+    _folder_options(parser)
     parser.add_argument(
         "--table-format", default=CatalogWarehouse.table_format, help="of new tables in a catalog"
     )
@@ -87,7 +90,10 @@ def _target(parser: ArgumentParser) -> None:
     _run_time(parser)
 
 
-def _file_format(parser: ArgumentParser) -> None:
+def _folder_options(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--listed", action="store_true", help="keep the folder's tables listed in Spark's catalog"
+    )
     parser.add_argument(
         "--file-format", choices=FILE_FORMATS, default="parquet", help="of new tables in a folder"
     )
@@ -162,6 +168,7 @@ def _selection(parser: ArgumentParser) -> None:
     version = parser.add_mutually_exclusive_group()
     version.add_argument("--as-of", type=datetime.fromisoformat, help="a time in UTC")
     version.add_argument("--snapshot", type=int, help="a snapshot id")
+    version.add_argument("--version", type=int, help="a version number")
 
 
 def _version(parser: ArgumentParser) -> None:
@@ -172,8 +179,16 @@ def _file_size(parser: ArgumentParser) -> None:
     parser.add_argument("--target-bytes", type=int, help="default: up to 128 MiB")
 
 
-def _keep_since(parser: ArgumentParser) -> None:
-    parser.add_argument("keep_since", type=datetime.fromisoformat, help="a time in UTC")
+def _snapshot_id(parser: ArgumentParser) -> None:
+    parser.add_argument("snapshot_id", type=int)
+
+
+def _environment(parser: ArgumentParser) -> None:
+    parser.add_argument("environment", help="production, or any other name")
+
+
+def _horizon(parser: ArgumentParser) -> None:
+    parser.add_argument("horizon", type=datetime.fromisoformat, help="a time in UTC")
 
 
 def _statement(parser: ArgumentParser) -> None:

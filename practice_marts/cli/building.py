@@ -15,11 +15,12 @@ from practice_marts.plans import nightly as runs
 from practice_marts.plans.build import build_summary, read_source
 from practice_marts.plans.deliveries import merge_into_marts
 from practice_marts.plans.edits import CURRENT, upsert_sessions
+from practice_marts.plans.environments import DEFINITIONS, Environment
 from practice_marts.plans.publication import publish_passing_days
-from practice_marts.plans.stragglers import settle_stragglers
 from practice_marts.quality.reconciliation import rebuild_effects
 from practice_marts.quality.validation import audit_tables
 from practice_marts.schemas import MESSAGES, SESSIONS
+from practice_marts.sources.catalog import read_if_built
 from practice_marts.streaming import intake, marts
 from practice_marts.streaming.runner import StreamOptions, watch_folder
 from practice_marts.streaming.sittings import maintain_sittings
@@ -30,7 +31,6 @@ STREAMS = {
     "cleansed": (intake.cleanse_once, SESSIONS),
     "daily": (marts.maintain_daily, SESSIONS),
     "marts": (marts.maintain_marts, SESSIONS),
-    "busy-days": (marts.maintain_busy_days, SESSIONS),
     "edits": (marts.follow_edits, SESSIONS),
     "sittings": (maintain_sittings, SESSIONS),
     "monitor": (intake.monitor_feed, SESSIONS),
@@ -51,7 +51,7 @@ def transform(spark: SparkSession, given: Namespace) -> None:
 
 def preview(spark: SparkSession, given: Namespace) -> None:
     """Show, latest date first, how a run would change the daily table, and write nothing."""
-    stored = target_of(spark, given).read(DAILY.table, _days(given))
+    stored = read_if_built(target_of(spark, given), DAILY.table, _days(given))
     effects = rebuild_effects(stored, _planned_days(spark, given))
     effects.orderBy("event_date", ascending=False).show(given.rows)
 
@@ -96,11 +96,24 @@ def stream(spark: SparkSession, given: Namespace) -> None:
     job(rows, warehouse_of(spark, given), options).awaitTermination()
 
 
-def settle(spark: SparkSession, given: Namespace) -> None:
-    """Bring both marts up to date with what a stopped stream of busy days has set aside."""
-    warehouse = warehouse_of(spark, given)
-    settle_stragglers(warehouse, given.run_time)
-    build_summary(warehouse, given.run_time)
+def plan(spark: SparkSession, given: Namespace) -> None:
+    """Tell which models differ from those that an environment was built with; write nothing."""
+    found = Environment(warehouse_of(spark, given), given.environment).plan(DEFINITIONS)
+    print(f"changed: {', '.join(found.changed) or 'none'}")
+    print(f"dependent: {', '.join(found.dependent) or 'none'}")
+
+
+def apply(spark: SparkSession, given: Namespace) -> None:
+    """Rebuild the changed models and their dependants in an environment, and audit them."""
+    environment = Environment(warehouse_of(spark, given), given.environment)
+    audits = environment.apply(DEFINITIONS, source_of(spark, given), given.run_time)
+    if given.enforce:
+        audits.enforce()
+
+
+def promote(spark: SparkSession, given: Namespace) -> None:
+    """Make an environment's tables those of production, without computing them again."""
+    Environment(warehouse_of(spark, given), given.environment).promote()
 
 
 def _planned_days(spark: SparkSession, given: Namespace) -> DataFrame:

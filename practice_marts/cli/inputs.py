@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 from practice_marts.models.cleansed import as_sessions
 from practice_marts.plans.build import Source, read_source
 from practice_marts.sources.catalog import CatalogWarehouse, Target
+from practice_marts.sources.listing import ListedWarehouse
 from practice_marts.sources.table import Load, Table
 from practice_marts.sources.warehouse import Warehouse
 
 
 def warehouse_of(spark: SparkSession, given: Namespace) -> Warehouse:
     """The folder of tables that a command works on."""
-    return Warehouse(spark, given.warehouse, given.file_format)
+    kind = ListedWarehouse if given.listed else Warehouse
+    return kind(spark, given.warehouse, given.file_format)
 
 
 def table_of(spark: SparkSession, given: Namespace) -> Table:

@@ -19,15 +19,20 @@ def show(spark: SparkSession, given: Namespace) -> None:
         table = table.as_of(given.as_of)
     if given.snapshot is not None:
         table = table.at_snapshot(given.snapshot)
+    if given.version is not None:
+        table = table.at_version(given.version)
     narrow(table.read(), given.where).show(given.rows)
 
 
 def history(spark: SparkSession, given: Namespace) -> None:
     """List the versions of a table."""
-    for commit in table_of(spark, given).history():
+    table = table_of(spark, given)
+    for commit in table.history():
+        snapshot = "" if commit.snapshot_id is None else f", snapshot {commit.snapshot_id}"
+        expired = " (expired)" if commit.version < table.manifest.oldest_version else ""
         print(
-            f"version {commit.version}, snapshot {commit.snapshot_id} at {commit.committed_at}: "
-            f"{commit.operation}, {commit.rows_written} rows"
+            f"version {commit.version}{snapshot} at {commit.committed_at}: "
+            f"{commit.operation}, {commit.rows_written} rows{expired}"
         )
 
 

@@ -7,9 +7,13 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from practice_marts.cli.inputs import table_of, warehouse_of
-from practice_marts.plans.erasure import erase_users
-from practice_marts.sources import compaction
-from practice_marts.sources.retention import obsolete_folders
+from practice_marts.plans.erasure import due_accounts, erase_users
+from practice_marts.sources import compaction, retention
+
+
+def tag(spark: SparkSession, given: Namespace) -> None:
+    """Give the present content of a table a snapshot id."""
+    table_of(spark, given).tag(given.snapshot_id)
 
 
 def restore(spark: SparkSession, given: Namespace) -> None:
@@ -18,16 +22,21 @@ def restore(spark: SparkSession, given: Namespace) -> None:
 
 
 def compact(spark: SparkSession, given: Namespace) -> None:
-    """Merge a table's small files."""
+    """Merge a table's small files, and fold in what merges and streams have added."""
     compaction.compact(table_of(spark, given), given.target_bytes)
 
 
 def erase(spark: SparkSession, given: Namespace) -> None:
-    """Take out of all tables the accounts that Parquet files list under user_id."""
-    erase_users(warehouse_of(spark, given), spark.read.parquet(given.folder))
-
-
-def obsolete(spark: SparkSession, given: Namespace) -> None:
-    """List the folders that a table doesn't need for reads as of a time or later."""
-    for folder in obsolete_folders(table_of(spark, given), given.keep_since):
+    """Erase the user_id of Parquet files, once any requested_at is due; list folders to remove."""
+    users = spark.read.parquet(given.folder)
+    if "requested_at" in users.columns:
+        users = due_accounts(users, given.run_time)
+    for erasure in erase_users(warehouse_of(spark, given), users):
+        for folder in erasure.folders_left:
+            print(folder)
+
+
+def expire(spark: SparkSession, given: Namespace) -> None:
+    """Let the versions expire that were outdated at a time, and list the folders to remove."""
+    for folder in retention.expire(table_of(spark, given), given.horizon).folders_left:
         print(folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from practice_marts.ingest.numbering import last_number, read_after
 from practice_marts.ingest.pushes import PUSHED
 from practice_marts.ingest.text_import import IMPORTED
 from practice_marts.schemas import SESSIONS
@@ -15,12 +16,14 @@ FEEDS = (PUSHED, IMPORTED)
 def gather_feeds(warehouse: Warehouse) -> dict[str, int]:
     """Append to the raw table what each feed has loaded since the last time, exactly once.
 
-    Only the feeds' new files are read. Returns the number of rows by the name of their feed.
+    Rows that a feed has lost in the meantime, by an erasure or a restore, are not gathered. To undo
+    a load that was gathered already, restore the raw table as well. Returns the number of rows by
+    the name of their feed.
     """
     raw, gathered = warehouse.table(RAW), {}
     for spec in FEEDS:
         feed, taken = warehouse.table(spec), raw.last_load(spec.name) or 0
-        if feed.version > taken:
-            rows = feed.read_appended_since(taken).select(*SESSIONS.names)
-            gathered[spec.name] = raw.append(rows, [Load(spec.name, feed.version)])
+        if last_number(feed) > taken:
+            rows = read_after(feed, taken).select(*SESSIONS.names)
+            gathered[spec.name] = raw.append(rows, [Load(spec.name, last_number(feed))])
     return gathered

@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from practice_marts.functions.payloads import declared_fields, typed_value
+from practice_marts.ingest.numbering import append_numbered, feed_table
 from practice_marts.operators.spans import touched_days
 from practice_marts.schemas import LONG, MESSAGES, SESSIONS, TEXT, TIME, extend, layout
 from practice_marts.session import cached, side_by_side
 from practice_marts.sources.warehouse import TableSpec, Warehouse
 
-PUSHED = TableSpec(
-    "raw.pushed_sessions",
-    StructType([*layout(message_id=LONG, received_at=TIME), *SESSIONS]),
-    "received_at",
-)
+_ACCEPTED = StructType([*layout(message_id=LONG, received_at=TIME), *SESSIONS])
+
+PUSHED = feed_table("raw.pushed_sessions", _ACCEPTED, "received_at")
 REJECTED = TableSpec("quarantine.messages", extend(MESSAGES, reason=TEXT), "received_at")
 
 
@@ -48,7 +47,7 @@ def route_messages(parsed: DataFrame) -> list[tuple[TableSpec, DataFrame]]:
     """Pair the raw table and the quarantine with the parsed messages that belong in each."""
     is_accepted = F.col("reason").isNull()
     return [
-        (PUSHED, parsed.where(is_accepted).select(*PUSHED.schema.names)),
+        (PUSHED, parsed.where(is_accepted).select(*_ACCEPTED.names)),
         (REJECTED, parsed.where(~is_accepted).select(*REJECTED.schema.names)),
     ]
 
@@ -63,9 +62,12 @@ def load_messages(warehouse: Warehouse, messages: DataFrame) -> tuple[int, int]:
 
     def append_new(spec: TableSpec, rows: DataFrame) -> int:
         table = warehouse.table(spec)
-        return table.append(rows.join(table.read(days), "message_id", "left_anti"))
+        new = rows.join(table.read(days), "message_id", "left_anti")
+        return append_numbered(table, new) if spec is PUSHED else table.append(new)
 
-    with cached(parse_messages(messages.distinct())) as parsed:
+    # Only a rejected message needs its payload any further.
+    payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    with cached(parse_messages(messages).withColumn("payload", payload).distinct()) as parsed:
         appends = (partial(append_new, *route) for route in route_messages(parsed))
         accepted, rejected = side_by_side(warehouse.spark, appends)
     return accepted, rejected

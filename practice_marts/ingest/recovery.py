@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from practice_marts.models.cleansed import as_sessions
+from practice_marts.models.cleansed import NOT_IN_EXTRACTS, as_sessions
+from practice_marts.operators.lookups import KeyFilter
 from practice_marts.operators.ranking import greatest_per_key
 from practice_marts.schemas import VERSION_ORDER
 
@@ -13,15 +14,23 @@ from practice_marts.schemas import VERSION_ORDER
 def lost_sessions(extracts: DataFrame, raw: DataFrame) -> DataFrame:
     """The latest pulled version of each session that ``raw`` lacks or has only as saved earlier.
 
-    The rows have the layout of ``raw``. Once they are appended to it, none is found again.
+    The rows have the layout of ``raw``. Once they are appended to it, none is found again. The
+    pulls lack the duration in minutes and the notes, so an edit keeps those of the version that it
+    displaces.
     """
     pulled = as_sessions(extracts).dropna(subset="id")
+    logged = (
+        KeyFilter.of(pulled, "id")
+        .passing(raw)
+        .groupBy("id")
+        .agg(F.max(F.struct(*VERSION_ORDER)).alias("logged"))
+    )
     # Inside a struct null compares as the lowest time, and as equal to null.
-    last_saved = F.struct(F.max("updated_at").alias("updated_at"))
-    logged = raw.groupBy("id").agg(last_saved.alias("logged"))
+    is_newer = F.struct("updated_at") > F.struct("logged.updated_at")
     return (
         greatest_per_key(pulled, "id", VERSION_ORDER)
         .join(logged, "id", "left")
-        .where(F.col("logged").isNull() | (F.struct("updated_at") > F.col("logged")))
+        .where(F.col("logged").isNull() | is_newer)
+        .withColumns({name: F.col("logged")[name] for name in NOT_IN_EXTRACTS})
         .drop("logged")
     )

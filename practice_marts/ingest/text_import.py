@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from practice_marts.functions.casts import read_date_or_time, read_integer
+from practice_marts.ingest.numbering import append_numbered, feed_table
 from practice_marts.schemas import INT, SESSIONS, SESSIONS_AS_TEXT, TEXT, TIME, extend
 from practice_marts.session import side_by_side
 from practice_marts.sources.table import Load
 from practice_marts.sources.warehouse import TableSpec, Warehouse
 
-IMPORTED = TableSpec("raw.imported_sessions", SESSIONS, "recitation_timestamp")
+IMPORTED = feed_table("raw.imported_sessions", SESSIONS, "recitation_timestamp")
 UNREADABLE = TableSpec("quarantine.imported_text", extend(SESSIONS_AS_TEXT, bad_columns=TEXT))
 
 _READERS = {INT: read_integer, TIME: read_date_or_time}
@@ -49,7 +50,7 @@ def import_text(
     side_by_side(
         warehouse.spark,
         [
-            lambda: warehouse.table(IMPORTED).append(sound, loads),
+            lambda: append_numbered(warehouse.table(IMPORTED), sound, loads),
             lambda: warehouse.table(UNREADABLE).append(bad, loads),
         ],
     )

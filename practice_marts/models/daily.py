@@ -12,8 +12,25 @@ from practice_marts.intervals import Days
 from practice_marts.models.cleansed import event_date
 from practice_marts.models.declaration import Model
 from practice_marts.schemas import DATE, DOUBLE, LONG, TEXT, TIME, layout
+from practice_marts.sources.folds import Fold
 from practice_marts.sources.warehouse import TableSpec
 
+_GRAIN = ("user_id", "mantra_name", "event_date")
+
+
+def merge_day_totals(partial_totals: DataFrame, *by: str) -> DataFrame:
+    """Make one row of the day totals that agree in the grain and in the columns ``by``."""
+    sums = ("recitation_count", "total_count", "total_duration_minutes", "timed_recitations")
+    stamps = {"processed_at"} & set(partial_totals.columns)
+    totals = partial_totals.groupBy(*by, *_GRAIN).agg(
+        *(F.sum(name).alias(name) for name in sums),
+        F.min("first_recitation_timestamp").alias("first_recitation_timestamp"),
+        F.max("last_recitation_timestamp").alias("last_recitation_timestamp"),
+        *(F.max(name).alias(name) for name in stamps),
+    )
+    return _with_mean(totals)
+
+
 DAILY = Model(
     name="daily",
     table=TableSpec(
@@ -34,9 +51,10 @@ DAILY = Model(
         time_column="event_date",
         # The mean's denominator, which lets new sessions be added without reading the old ones.
         internal=("timed_recitations",),
+        fold=Fold.by(merge_day_totals, *_GRAIN),
     ),
-    grain=("user_id", "mantra_name", "event_date"),
-    not_null=("user_id", "mantra_name", "event_date"),
+    grain=_GRAIN,
+    not_null=_GRAIN,
 )
 
 
@@ -49,23 +67,6 @@ def roll_up_days(sessions: DataFrame, processed_at: datetime, days: Days = None)
     return DAILY.stamp(totals, processed_at)
 
 
-def add_sessions(daily: DataFrame, sessions: DataFrame, processed_at: datetime) -> DataFrame:
-    """The roll-up of the sessions behind ``daily`` together with further cleansed ``sessions``."""
-    additions = sessions.select(
-        "user_id",
-        "mantra_name",
-        event_date(),
-        F.lit(1).alias("recitation_count"),
-        F.col("count").alias("total_count"),
-        F.col("duration_minutes").alias("total_duration_minutes"),
-        F.col("duration_minutes").isNotNull().cast("int").alias("timed_recitations"),
-        F.col("recitation_timestamp").alias("first_recitation_timestamp"),
-        F.col("recitation_timestamp").alias("last_recitation_timestamp"),
-    )
-    totals = merge_day_totals(daily.select(*additions.columns).unionByName(additions))
-    return DAILY.stamp(totals, processed_at)
-
-
 def session_totals() -> list[Column]:
     """The number of sessions in a group, and the sums of their counts and durations."""
     return [
@@ -86,17 +87,6 @@ def day_totals(sessions: DataFrame, *by: str) -> DataFrame:
     return _with_mean(totals)
 
 
-def merge_day_totals(partial_totals: DataFrame, *by: str) -> DataFrame:
-    """Make one row of the day totals that agree in the grain and in the columns ``by``."""
-    sums = ("recitation_count", "total_count", "total_duration_minutes", "timed_recitations")
-    totals = partial_totals.groupBy(*by, *DAILY.grain).agg(
-        *(F.sum(name).alias(name) for name in sums),
-        F.min("first_recitation_timestamp").alias("first_recitation_timestamp"),
-        F.max("last_recitation_timestamp").alias("last_recitation_timestamp"),
-    )
-    return _with_mean(totals)
-
-
 def _with_mean(totals: DataFrame) -> DataFrame:
     mean = F.try_divide("total_duration_minutes", "timed_recitations")
     return totals.withColumn("avg_duration_minutes", mean)

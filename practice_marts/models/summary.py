@@ -7,11 +7,34 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from practice_marts.functions.times import time_literal
 from practice_marts.models.declaration import Model
+from practice_marts.operators.lookups import KeyFilter
 from practice_marts.schemas import DATE, DOUBLE, LONG, TEXT, TIME, layout
+from practice_marts.sources.folds import Fold
 from practice_marts.sources.warehouse import TableSpec
 
+_GRAIN = ("user_id", "mantra_name")
+_ADDITIVE = (
+    "days_active",
+    "total_sessions",
+    "total_recitations",
+    "total_count",
+    "total_duration_minutes",
+    "timed_days",
+)
+
+
+def merge_lifetime_totals(partial_totals: DataFrame) -> DataFrame:
+    """Make one row of a pair's stored totals and the additions to them."""
+    totals = partial_totals.groupBy(*_GRAIN).agg(
+        *(F.sum(name).alias(name) for name in _ADDITIVE),
+        F.min("first_activity_date").alias("first_activity_date"),
+        F.max("last_activity_date").alias("last_activity_date"),
+        F.max("processed_at").alias("processed_at"),
+    )
+    return _with_mean_and_span(totals)
+
+
 SUMMARY = Model(
     name="summary",
     table=TableSpec(
@@ -33,18 +56,10 @@ SUMMARY = Model(
         ),
         # The mean's denominator, which lets new days be added without reading the old ones.
         internal=("timed_days",),
+        fold=Fold.by(merge_lifetime_totals, *_GRAIN),
     ),
-    grain=("user_id", "mantra_name"),
-    not_null=("user_id", "mantra_name"),
-)
-
-_ADDITIVE = (
-    "days_active",
-    "total_sessions",
-    "total_recitations",
-    "total_count",
-    "total_duration_minutes",
-    "timed_days",
+    grain=_GRAIN,
+    not_null=_GRAIN,
 )
 
 
@@ -79,46 +94,35 @@ def lifetime_totals(daily: DataFrame, *by: str) -> DataFrame:
     return _with_mean_and_span(totals)
 
 
-def extend_summary(
-    summary: DataFrame, days_before: DataFrame, days_after: DataFrame, processed_at: datetime
-) -> DataFrame:
-    """Bring a stored summary up to date after sessions were added to some dates of the daily mart.
+def summary_additions(earlier: DataFrame, added: DataFrame, processed_at: datetime) -> DataFrame:
+    """What the summary gains when day totals are ``added`` to the ``earlier`` ones of their dates.
 
-    ``days_before`` and ``days_after`` are that mart's rows for those dates. The former are taken
-    out of the totals and the latter put in. Pairs without new sessions keep their rows.
+    There is a row for each pair of ``added`` and for no other. A day that a pair had already does
+    not count again. Of ``earlier``, only the rows that may be such a day are shuffled.
     """
+    day, is_timed = (*_GRAIN, "event_date"), F.col("total_duration_minutes").isNotNull()
+    known = KeyFilter.of(added, *day).passing(earlier).select(*day, is_timed.alias("was_timed"))
+    sums = ("recitation_count", "total_count", "total_duration_minutes")
+    new_days = F.count_if(F.col("was_timed").isNull())
     totals = (
-        summary.unionByName(_contributions(days_before, -1), allowMissingColumns=True)
-        .unionByName(_contributions(days_after, 1), allowMissingColumns=True)
-        .groupBy(*SUMMARY.grain)
+        added.unionByName(known, allowMissingColumns=True)
+        .repartition(*_GRAIN)
+        .groupBy(*day)
+        .agg(*(F.sum(name).alias(name) for name in sums), F.max("was_timed").alias("was_timed"))
+        .where(F.col("recitation_count").isNotNull())
+        .groupBy(*_GRAIN)
         .agg(
-            *(F.sum(name).alias(name) for name in _ADDITIVE),
-            F.min("first_activity_date").alias("first_activity_date"),
-            F.max("last_activity_date").alias("last_activity_date"),
-            F.when(F.sum("new_sessions") > 0, time_literal(processed_at))
-            .otherwise(F.max("processed_at"))
-            .alias("processed_at"),
+            new_days.alias("days_active"),
+            new_days.alias("total_sessions"),
+            F.sum("recitation_count").alias("total_recitations"),
+            F.sum("total_count").alias("total_count"),
+            F.sum("total_duration_minutes").alias("total_duration_minutes"),
+            F.count_if(is_timed & ~F.col("was_timed").eqNullSafe(True)).alias("timed_days"),
+            F.min("event_date").alias("first_activity_date"),
+            F.max("event_date").alias("last_activity_date"),
         )
     )
-    return _with_mean_and_span(totals).select(*SUMMARY.table.schema.names)
-
-
-def _contributions(daily: DataFrame, sign: int) -> DataFrame:
-    amounts = {
-        "days_active": F.lit(1),
-        "total_sessions": F.lit(1),
-        "total_recitations": F.col("recitation_count"),
-        "total_count": F.col("total_count"),
-        "total_duration_minutes": F.col("total_duration_minutes"),
-        "timed_days": F.col("total_duration_minutes").isNotNull().cast("int"),
-        "new_sessions": F.col("recitation_count"),
-    }
-    return daily.select(
-        *SUMMARY.grain,
-        *((sign * amount).alias(name) for name, amount in amounts.items()),
-        F.col("event_date").alias("first_activity_date"),
-        F.col("event_date").alias("last_activity_date"),
-    )
+    return SUMMARY.stamp(_with_mean_and_span(totals), processed_at)
 
 
 def _with_mean_and_span(totals: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from practice_marts.functions.times import each_date
 from practice_marts.models.cleansed import event_date
+from practice_marts.operators.lookups import Lookup
 from practice_marts.operators.spans import label_stretches
 
 NIGHTLY_RUN_AT = timedelta(hours=3)
@@ -20,7 +21,6 @@ def with_last_run(sessions: DataFrame, runs: DataFrame) -> DataFrame:
     ``seen`` tells whether the session had been written when that run started.
     """
     last = F.max(F.struct(F.col("started_at").alias("last_built_at"), "run_id"))
-    # One narrow row per calendar date, however many runs there are, so it can be broadcast.
     last_runs = (
         runs.withColumn("event_date", each_date(F.col("start_ds"), F.col("end_ds")))
         .groupBy("event_date")
@@ -28,8 +28,8 @@ def with_last_run(sessions: DataFrame, runs: DataFrame) -> DataFrame:
         .select("event_date", "last.*")
     )
     return (
-        sessions.select("*", event_date())
-        .join(F.broadcast(last_runs), "event_date", "left")
+        Lookup.of(last_runs, "event_date")
+        .join(sessions.select("*", event_date()), "left")
         .withColumn("seen", (F.col("created_at") <= F.col("last_built_at")).eqNullSafe(True))
     )
 

@@ -1,8 +1,9 @@
-"""Joins in which a side is broadcast only after it has been measured and found small."""
+"""Joins in which a side is broadcast only if it was measured and found small, or is bounded."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # What a hash table spends on a row, and on a value besides its content.
 _ROW_BYTES = 16
 _VALUE_BYTES = 8
+_BITS_PER_KEY = 3
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,12 @@ class Lookup:
     keys: list[str]
     is_small: bool
 
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: str) -> Lookup:
+        """Measure ``rows``, which are stored already or cheap to compute, in a job of its own."""
+        size = rows.agg(_total_bytes(rows)).first()["bytes"]
+        return cls(rows, list(keys), size <= _broadcast_limit(rows))
+
     @classmethod
     def store(cls, rows: DataFrame, *keys: str) -> Lookup:
         """Compute ``rows`` into shared storage, and measure them on the way."""
@@ -55,23 +63,56 @@ def enrich(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure ``rows`` in a job of its own, and mark them for broadcast if they are small."""
-    return F.broadcast(rows) if _is_small(rows) else rows
+    return F.broadcast(rows) if Lookup.of(rows).is_small else rows
+
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """An anti join that moves none of ``rows``, or only a few if ``unwanted`` is large."""
+    lookup = Lookup.of(unwanted.select(key), key)
+    if lookup.is_small:
+        return lookup.join(rows, "left_anti")
+    suspects = KeyFilter.of(unwanted, key)
+    return suspects.failing(rows).unionByName(lookup.join(suspects.passing(rows), "left_anti"))
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Spare a later shuffle those ``rows`` whose ``key`` does not occur in ``wanted``.
 
-    All rows with a wanted key are kept, but others may be too: only hashes are compared, and
-    nothing is dropped if even those are too many to broadcast.
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter of some keys, which spares a later shuffle the rows that have none of them.
+
+    It is a table of 64-bit words, of which there are never more than may be broadcast. All rows
+    with a wanted key pass, null included. Of the others, with the default limit, about one in ten
+    thousand pass for two million keys, and one in twenty for twenty million.
     """
-    hashes = wanted.select(F.xxhash64(key).alias("_wanted"))
-    if not _is_small(hashes):
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
+    words: DataFrame
+    keys: tuple[str, ...]
 
-def _is_small(rows: DataFrame) -> bool:
-    return rows.agg(_total_bytes(rows)).first()["bytes"] <= _broadcast_limit(rows)
+    @classmethod
+    def of(cls, wanted: DataFrame, *keys: str) -> KeyFilter:
+        word, bits = _word_and_bits(wanted, keys)
+        return cls(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")), keys)
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that may have a wanted key."""
+        return self._match(rows, "left_semi")
+
+    def failing(self, rows: DataFrame) -> DataFrame:
+        """All other ``rows``, which surely have none."""
+        return self._match(rows, "left_anti")
+
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+        word, bits = _word_and_bits(self.words, self.keys)
+        is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        return rows.join(F.broadcast(self.words), is_set, how)
+
+
+def _word_and_bits(rows: DataFrame, keys: tuple[str, ...]) -> tuple[Column, Column]:
+    words = max(1, _broadcast_limit(rows) // (_ROW_BYTES + 2 * _VALUE_BYTES))
+    one = F.lit(1).cast("long")
+    # A shift takes only the last six bits of its distance.
+    distances = (F.shiftright(F.hash(*keys), 6 * number) for number in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, distance) for distance in distances)
+    return F.pmod(F.xxhash64(*keys), F.lit(words)), reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

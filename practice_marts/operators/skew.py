@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from practice_marts.session import small_frame
 
@@ -66,8 +67,7 @@ class HotKeys:
         def salted(side: DataFrame, salt: Column) -> DataFrame:
             return self._match(side, "left").withColumn("_salt", salt).drop(*self.found.columns)
 
-        # Unlike a random number, a row's partition is the same when its task is retried.
-        spread = salted(rows, F.spark_partition_id() % tasks)
+        spread = salted(rows, F.pmod(_draw(rows), tasks))
         copied = salted(lookup, F.explode(F.sequence(F.lit(0), tasks - 1)))
         return spread.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
@@ -102,3 +102,14 @@ def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
 def _fingerprint(keys: Iterable[str]) -> Column:
     """Eight bytes for a key of any width, null included. A collision only salts a small key."""
     return F.xxhash64(*keys)
+
+
+def _draw(rows: DataFrame) -> Column:
+    """A number for each row that, unlike a random one, is the same when its task is retried.
+
+    The values spread a key that lies in one partition, and the partition spreads exact copies.
+    Fractions and lists are left out, since they can depend on the order in which rows arrived.
+    """
+    exact = T.IntegralType | T.StringType | T.BinaryType | T.DateType | T.TimestampNTZType
+    values = (f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, exact))
+    return F.xxhash64(F.spark_partition_id(), *values)

@@ -12,7 +12,7 @@ from practice_marts.intervals import DateInterval
 from practice_marts.plans.build import Source, build_days
 from practice_marts.schemas import DATE, TEXT, TIME, layout
 from practice_marts.session import small_frame
-from practice_marts.sources.catalog import Target
+from practice_marts.sources.catalog import Target, read_if_built
 from practice_marts.sources.warehouse import TableSpec
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ class BackfillStopped(RuntimeError):
 
 def unfinished_months(warehouse: Target, name: str, days: DateInterval) -> list[DateInterval]:
     """The months of ``days`` that the backfill ``name`` has not recorded as finished."""
-    recorded = warehouse.read(PROGRESS).where(F.col("backfill") == name).collect()
+    recorded = read_if_built(warehouse, PROGRESS).where(F.col("backfill") == name).collect()
     finished = {DateInterval(row.start, row.end) for row in recorded}
     return [month for month in days.months() if month not in finished]
 

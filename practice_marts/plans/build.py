@@ -58,7 +58,7 @@ def build_summary(warehouse: Target, run_time: datetime) -> int:
 
 def summary_basis(daily: Table) -> Load:
     """The record by which the summary remembers which version of the daily table it sums up."""
-    return Load(DAILY.table.name, daily.version)
+    return Load(DAILY.table.name, daily.content_version)
 
 
 def build_days(

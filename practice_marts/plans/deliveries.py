@@ -6,9 +6,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from practice_marts.models import DAILY, SUMMARY, cleanse
-from practice_marts.models.daily import add_sessions
-from practice_marts.models.summary import extend_summary
+from practice_marts.models import DAILY, SUMMARY, cleanse, roll_up_days
+from practice_marts.models.summary import summary_additions
 from practice_marts.operators.spans import touched_days
 from practice_marts.plans.build import (
     Source,
@@ -38,12 +37,10 @@ def merge_into_daily(
 ) -> Table:
     """Add cleansed ``sessions`` to the daily table, unless it holds ``load`` already.
 
-    No raw rows are read, and of the daily table only the dates that the sessions touch.
+    Nothing stored is read or rewritten: the sessions' own totals are appended to their dates.
     """
     daily = warehouse.table(DAILY.table)
-    if not daily.holds(load):
-        days = touched_days(sessions, "recitation_timestamp")
-        daily.replace_days(add_sessions(daily.read(days), sessions, run_time), days, [load])
+    daily.append(roll_up_days(sessions, run_time), [load])
     return daily
 
 
@@ -53,16 +50,19 @@ def merge_into_marts(
     """Add cleansed ``sessions`` to the daily table and the summary, exactly once.
 
     A merge that stopped between the two tables is completed by running it again. If the summary
-    lags by more than this delivery, it is rebuilt whole instead.
+    lags by more than one delivery, it is rebuilt whole instead.
     """
     daily = merge_into_daily(warehouse, sessions, load, run_time)
-    summary = warehouse.table(SUMMARY.table)
-    if summary.holds(summary_basis(daily)):
+    summary, basis = warehouse.table(SUMMARY.table), summary_basis(daily)
+    if summary.holds(basis):
         return
-    before = daily.at_version(daily.version - 1)
-    if before.holds(load) or not summary.holds(summary_basis(before)):
+    before = daily.at_version(max(daily.content_version - 1, daily.manifest.oldest_version))
+    has_only_grown = set(before.manifest.folders) < set(daily.manifest.folders)
+    if not (has_only_grown and summary.holds(summary_basis(before))):
         build_summary(warehouse, run_time)
         return
-    days = daily.days_differing_from(before)
-    extended = extend_summary(summary.read(), before.read(days), daily.read(days), run_time)
-    summary.overwrite(extended, [summary_basis(daily)])
+    days = daily.days_changed_since(before.version)
+    earlier = before.folders_on(days)
+    added = sorted(set(daily.folders_on(days)) - set(earlier))
+    gains = summary_additions(daily.read_folders(earlier), daily.read_folders(added), run_time)
+    summary.append(gains, [basis])

@@ -5,20 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from practice_marts.intervals import Days
 from practice_marts.models import Model
-from practice_marts.operators.lookups import broadcast_if_small
 from practice_marts.operators.ranking import number_distinct
-from practice_marts.operators.spans import touched_days
+from practice_marts.plans.versions import newer_versions, version_table
 from practice_marts.schemas import BOOLEAN, INT, SESSIONS, TEXT, TIME, VERSION_ORDER, extend, layout
 from practice_marts.sources.warehouse import TableSpec, Warehouse
 
 CURRENT = Model(
     name="current",
-    table=TableSpec(
-        "cleansed.current_sessions",
-        extend(SESSIONS, last_change=TEXT, changed_by=TEXT),
-        "recitation_timestamp",
+    table=version_table(
+        "cleansed.current_sessions", extend(SESSIONS, last_change=TEXT, changed_by=TEXT)
     ),
     grain=("id",),
     not_null=("id",),
@@ -37,16 +33,16 @@ HISTORY = TableSpec(
 )
 
 
-def upsert_sessions(warehouse: Warehouse, delivery: DataFrame, name: str) -> None:
+def upsert_sessions(warehouse: Warehouse, delivery: DataFrame, name: str) -> int:
     """Merge the delivery ``name`` into the table of current versions, in one commit.
 
-    Only a strictly later version replaces a stored one, so merging again changes nothing. Just
-    the dates to which, or from which, the delivery can move a session are rewritten.
+    Only a strictly later version replaces a stored one, so merging again changes nothing. Just the
+    sessions that are inserted or updated are written; their number is returned.
     """
     current = warehouse.table(CURRENT.table)
-    offered = delivery.where(F.col("id").isNotNull()).select(*SESSIONS.names)
-    days = None if current.is_empty else _affected_days(current.read(), offered)
-    current.replace_days(_merged(current.read(days), offered, name), days)
+    change = F.when(F.col("displaced").isNull(), "inserted").otherwise("updated")
+    stamps = change.alias("last_change"), F.lit(name).alias("changed_by")
+    return current.append(newer_versions(current, delivery).select(*SESSIONS.names, *stamps))
 
 
 def merge_outcomes(warehouse: Warehouse, name: str) -> DataFrame:
@@ -65,28 +61,3 @@ def version_history(raw: DataFrame) -> DataFrame:
             "is_current": F.col("following").isNull(),
         }
     ).select(*HISTORY.schema.names)
-
-
-def _affected_days(stored: DataFrame, offered: DataFrame) -> Days:
-    offered_ids = broadcast_if_small(offered.select("id").distinct())
-    replaceable = stored.join(offered_ids, "id", "left_semi").select(*offered.columns)
-    return touched_days(replaceable.unionByName(offered), "recitation_timestamp")
-
-
-def _merged(stored: DataFrame, offered: DataFrame, name: str) -> DataFrame:
-    candidates = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        offered.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
-    )
-    # Between equal versions the stored one wins.
-    latest = F.max(F.struct(*VERSION_ORDER, "is_stored", "last_change", "changed_by"))
-    change = F.when(F.col("was_known"), "updated").otherwise("inserted")
-    return (
-        candidates.groupBy("id")
-        .agg(latest.alias("latest"), F.bool_or("is_stored").alias("was_known"))
-        .select("id", "was_known", "latest.*")
-        .select(
-            *SESSIONS.names,
-            F.coalesce("last_change", change).alias("last_change"),
-            F.coalesce("changed_by", F.lit(name)).alias("changed_by"),
-        )
-    )

@@ -4,32 +4,49 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from practice_marts.functions.times import date_literal
+from practice_marts.functions.times import date_literal, time_literal
 from practice_marts.operators.lookups import Lookup
+from practice_marts.operators.sets import distinct_except
 from practice_marts.operators.spans import rows_per_day
 from practice_marts.schemas import DATE, LONG, TEXT, layout
 from practice_marts.session import side_by_side
-from practice_marts.sources.table import Table
-from practice_marts.sources.warehouse import Warehouse
+from practice_marts.sources.retention import purge
+from practice_marts.sources.table import Load, Table
+from practice_marts.sources.warehouse import ERASED_ACCOUNTS, Warehouse, account_digest
 
 log = logging.getLogger(__name__)
 
 ERASURE = layout(table_name=TEXT, rows_erased=LONG, dates_rewritten=LONG)
 
 
+class IncompleteErasureError(RuntimeError):
+    """A table still has rows of an erased account. Run the erasure again."""
+
+
 @dataclass(frozen=True)
 class Erasure:
-    """What was taken out of one table. ``dates_rewritten`` is None if it isn't divided by date."""
+    """What was taken out of one table. ``dates_rewritten`` is None if it isn't divided by date.
+
+    ``folders_left`` were written by earlier runs and can't be read through the table any more. The
+    erasure is complete only once the storage's administrator has removed them.
+    """
 
     table_name: str
     rows_erased: int
     dates_rewritten: int | None
+    folders_left: tuple[str, ...] = ()
+
+
+def due_accounts(requests: DataFrame, run_time: datetime) -> DataFrame:
+    """The accounts that have asked, at or before ``run_time``, to be erased."""
+    due = requests.where(F.col("requested_at") <= time_literal(run_time))
+    return due.select("user_id").dropna().distinct()
 
 
 def dormant_users(raw: DataFrame, since: date) -> DataFrame:
@@ -43,33 +60,55 @@ def dormant_users(raw: DataFrame, since: date) -> DataFrame:
     )
 
 
+def erase_on_request(
+    warehouse: Warehouse, requests: DataFrame, run_time: datetime
+) -> list[Erasure]:
+    """Erase the accounts that are due. ``requests`` may include those of earlier runs."""
+    return erase_users(warehouse, due_accounts(requests, run_time))
+
+
 def erase_users(warehouse: Warehouse, users: DataFrame) -> list[Erasure]:
-    """Take the rows of ``users`` out of every table that has a column ``user_id``.
+    """Take ``users`` out of every table that has a column ``user_id``, for good.
 
-    Only the dates that hold such rows are rewritten, and a stopped erasure can be run again.
-    Earlier versions keep the rows until their obsolete folders are removed. Unparsed payloads in
+    They are recorded first, and from then on every write turns their rows away. Then the dates that
+    hold such rows are rewritten, the tables are checked, and their whole history is purged. A
+    stopped erasure can be run again, but no other job may write during one. Unparsed payloads in
     the quarantine are not searched.
     """
-    erased = Lookup.store(users.select("user_id").distinct(), "user_id")
+    accounts = warehouse.table(ERASED_ACCOUNTS)
+    digests = users.select(account_digest()).dropna()
+    new = accounts.staging.write(distinct_except(digests, accounts.read()))
+    if new.rows:
+        accounts.add(new)
+    erased = Lookup.of(accounts.read(), "account_digest")
+    done = Load(ERASED_ACCOUNTS.name, accounts.content_version)
+
     tables = {name: warehouse.open(name) for name in warehouse.table_names()}
-    return side_by_side(
-        warehouse.spark,
-        (
-            partial(_erase_from, name, table, erased)
-            for name, table in tables.items()
-            if "user_id" in table.manifest.schema.names
-        ),
-    )
+    personal = (name for name, table in tables.items() if "user_id" in table.manifest.schema.names)
+    jobs = (partial(_erase_from, warehouse, name, erased, done) for name in personal)
+    return side_by_side(warehouse.spark, jobs)
 
 
-def _erase_from(name: str, table: Table, erased: Lookup) -> Erasure:
-    time_column = table.manifest.time_column
-    found = erased.join(table.read(), "left_semi")
-    rows_by_day = rows_per_day(found, time_column or F.lit(None).cast(DATE))
-    days = set(rows_by_day) if time_column else None
+def _erase_from(warehouse: Warehouse, name: str, erased: Lookup, done: Load) -> Erasure:
+    table = warehouse.open(name)
+    rows_by_day = _rows_of(table, erased)
+    days = set(rows_by_day) if table.manifest.time_column else None
     if rows_by_day:
-        kept = erased.join(table.read(days), "left_anti")
-        table.replace_days(kept, days, arranged=erased.is_small)
-    erasure = Erasure(name, sum(rows_by_day.values()), None if days is None else len(days))
+        # Writing the rows again is all it takes, since the warehouse turns the accounts away.
+        table.replace_days(table.read(days), days, arranged=not table.unsettled_days)
+        if _rows_of(warehouse.open(name), erased):
+            raise IncompleteErasureError(f"{name} still has rows of erased accounts")
+
+    left = ()
+    if rows_by_day or (done.sequence and not table.holds(done)):
+        left = purge(table).folders_left
+        if not left:
+            table.record(done)
+    erasure = Erasure(name, sum(rows_by_day.values()), None if days is None else len(days), left)
     log.info("erased %d rows from %s", erasure.rows_erased, name)
     return erasure
+
+
+def _rows_of(table: Table, erased: Lookup) -> dict[date | None, int]:
+    found = erased.join(table.read().select("*", account_digest()), "left_semi")
+    return rows_per_day(found, table.manifest.time_column or F.lit(None).cast(DATE))

@@ -1,7 +1,7 @@
 """Daily totals in which a session counts once, in its latest version.
 
-Versions are only ever appended, each with the facts of the one it displaces. The totals take the
-old facts back and add the new, so a batch never rewrites or re-aggregates earlier sessions.
+A newer version takes back the facts of the one that it displaces, and adds its own. Versions and
+these differences are only ever appended, so a batch rewrites no earlier sessions or totals.
 """
 
 from __future__ import annotations
@@ -10,27 +10,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from practice_marts.models import DAILY
-from practice_marts.operators.lookups import narrow_to_keys
-from practice_marts.operators.ranking import greatest_per_key
-from practice_marts.operators.spans import touched_days
-from practice_marts.schemas import (
-    DATE,
-    LONG,
-    SESSION_FACTS,
-    SESSIONS,
-    TEXT,
-    VERSION_ORDER,
-    extend,
-    layout,
-)
-from practice_marts.sources.table import Load, Table
+from practice_marts.plans.versions import newer_versions, version_table
+from practice_marts.schemas import DATE, LONG, SESSION_FACTS, SESSIONS, TEXT, layout
+from practice_marts.session import cached
+from practice_marts.sources.folds import Fold
+from practice_marts.sources.table import Load
 from practice_marts.sources.warehouse import TableSpec, Warehouse
 
-VERSIONS = TableSpec(
-    "cleansed.accepted_versions",
-    extend(SESSIONS, displaced=SESSION_FACTS),
-    internal=("displaced",),
-)
+
+def net_totals(entries: DataFrame) -> DataFrame:
+    """Sum totals and the differences to them. Groups left without a session go."""
+
+    def total(name: str, values: str) -> Column:
+        return F.when(F.col(values) > 0, F.col(name))
+
+    totals = {
+        "total_count": total("total_count", "counted_recitations"),
+        "total_duration_minutes": total("total_duration_minutes", "timed_recitations"),
+    }
+    return _summed(entries).where(F.col("recitation_count") > 0).withColumns(totals)
+
+
+VERSIONS = version_table("cleansed.accepted_versions", SESSIONS)
 
 NET_DAILY = TableSpec(
     "marts.net_daily",
@@ -47,6 +48,7 @@ NET_DAILY = TableSpec(
     "event_date",
     # How many values each sum has, so that it turns null again when the last is taken back.
     internal=("counted_recitations", "timed_recitations"),
+    fold=Fold.by(net_totals, *DAILY.grain),
 )
 
 
@@ -59,34 +61,14 @@ def apply_edits(warehouse: Warehouse, sessions: DataFrame, load: Load) -> None:
     versions, totals = warehouse.table(VERSIONS), warehouse.table(NET_DAILY)
     if versions.holds(load):
         return
-    accepted = versions.staging.write(_newer_versions(versions, sessions))
-    if not totals.holds(load):
-        changes = _changes(versions.read_folders(accepted.folders))
-        days = touched_days(changes, "event_date")
-        totals.replace_days(_net(totals.read(days).unionByName(changes)), days, [load])
-    versions.add(accepted, [load])
+    with cached(newer_versions(versions, sessions)) as accepted:
+        totals.append(_summed(_changes(accepted)), [load])
+        versions.append(accepted.drop("displaced"), [load])
 
 
 def current_versions(warehouse: Warehouse) -> DataFrame:
     """The sessions that the net totals count."""
-    return greatest_per_key(warehouse.read(VERSIONS), "id", VERSION_ORDER)
-
-
-def _newer_versions(versions: Table, sessions: DataFrame) -> DataFrame:
-    version = F.struct(*VERSION_ORDER)
-    stored = versions.read()
-    if not versions.is_empty:
-        stored = narrow_to_keys(stored, sessions, "id")
-    old, new = F.col("old"), F.col("new")
-    old_facts = F.struct(*(old[name].alias(name) for name in SESSION_FACTS.names))
-    return (
-        stored.select("id", version.alias("old"))
-        .unionByName(sessions.select("id", version.alias("new")), allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.max(old).alias("old"), F.max(new).alias("new"))
-        .where(old.isNull() | (new > old))
-        .select("id", "new.*", F.when(old.isNotNull(), old_facts).alias("displaced"))
-    )
+    return warehouse.read(VERSIONS)
 
 
 def _changes(accepted: DataFrame) -> DataFrame:
@@ -95,7 +77,11 @@ def _changes(accepted: DataFrame) -> DataFrame:
     def signed(sign: int, facts: Column) -> Column:
         return F.struct(F.lit(sign).cast(LONG).alias("sign"), facts.alias("facts"))
 
-    both = F.array(signed(1, F.struct(*SESSION_FACTS.names)), signed(-1, F.col("displaced")))
+    old = F.col("displaced")
+    old_facts = F.struct(*(old[name].alias(name) for name in SESSION_FACTS.names))
+    both = F.array(
+        signed(1, F.struct(*SESSION_FACTS.names)), signed(-1, F.when(old.isNotNull(), old_facts))
+    )
     sign, count, minutes = F.col("sign"), F.col("facts.count"), F.col("facts.duration_minutes")
     return (
         accepted.select(F.inline(both))
@@ -113,16 +99,6 @@ def _changes(accepted: DataFrame) -> DataFrame:
     )
 
 
-def _net(entries: DataFrame) -> DataFrame:
-    def total(name: str, values: str) -> Column:
-        return F.when(F.sum(values) > 0, F.sum(name)).alias(name)
-
-    return (
-        entries.groupBy(*DAILY.grain)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("recitation_count", *NET_DAILY.internal)),
-            total("total_count", "counted_recitations"),
-            total("total_duration_minutes", "timed_recitations"),
-        )
-        .where(F.col("recitation_count") > 0)
-    )
+def _summed(entries: DataFrame) -> DataFrame:
+    measures = (name for name in entries.columns if name not in DAILY.grain)
+    return entries.groupBy(*DAILY.grain).agg(*(F.sum(name).alias(name) for name in measures))

@@ -8,20 +8,21 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 from practice_marts.intervals import DateInterval, Days
-from practice_marts.models import MODELS
+from practice_marts.models import CLEANSED, DAILY, MODELS
 from practice_marts.models.cleansed import Bounds
 from practice_marts.monitoring.freshness import Freshness, check_freshness
 from practice_marts.plans.build import Source, build_models, is_by_event_date, read_source
 from practice_marts.quality.validation import (
     CheckReport,
     Suite,
+    check_after_run,
     check_tables,
     declared_audits,
     validations,
 )
 from practice_marts.schemas import BOOLEAN, LONG, TEXT, TIME, layout
 from practice_marts.session import small_frame
-from practice_marts.sources.catalog import Target
+from practice_marts.sources.catalog import Target, read_if_built
 from practice_marts.sources.table import Load, Table
 from practice_marts.sources.warehouse import TableSpec, Warehouse
 
@@ -103,12 +104,11 @@ def catch_up(
 ) -> RunReport:
     """The nightly run for exactly the dates on which ``raw`` changed since the last catch-up.
 
-    No late row is missed, however old. The run reads one version of ``raw`` throughout, so what
-    is appended meanwhile waits whole for the next run.
+    No late row is missed, however old, and if no date has changed nothing is built. The run reads
+    one version of ``raw`` throughout, so what is appended meanwhile waits whole for the next run.
+    It is recorded only when it has finished, so the next makes good one that stopped.
     """
-    built = target.table(RUNS).last_load(raw.path)
-    can_compare = built is not None and is_by_event_date(raw)
-    days = raw.days_differing_from(raw.at_version(built)) if can_compare else None
+    days = outstanding_days(raw, target)
     report = run_nightly(raw, target, days, run_time, replace(options, enforce=False))
     if not report.skip_reason:
         target.table(RUNS).record(Load(raw.path, raw.version))
@@ -117,6 +117,23 @@ def catch_up(
     return report
 
 
+def outstanding_days(raw: Table, target: Warehouse) -> Days:
+    """The dates that have gained or lost raw rows since the last finished catch-up.
+
+    Those are all dates before the first, and after any change to a table not divided by them.
+    """
+    built = target.table(RUNS).last_load(raw.path)
+    days = raw.days_changed_since(built or 0)
+    if built is None or (days and not is_by_event_date(raw)):
+        return None
+    if None in days:
+        # Undated rows change no date, but they share their folders with times beyond the calendar.
+        beyond = raw.read({None}).dropna(subset=CLEANSED.table.time_column)
+        if beyond.isEmpty() and read_if_built(target, DAILY.table, {None}).isEmpty():
+            days.remove(None)
+    return days
+
+
 def _run(
     source: Source,
     target: Target,
@@ -126,13 +143,15 @@ def _run(
     suites: Sequence[Suite],
 ) -> RunReport:
     (freshness,) = check_freshness(read_source(source), run_time)
-    if freshness.status == "empty":
-        skip_reason, written = "the raw table is empty", {}
+    skip_reason, written = _skip_reason(freshness, days), {}
+    if skip_reason:
         log.warning("skipping the build: %s", skip_reason)
     else:
-        skip_reason, written = None, build_models(target, source, days, run_time, options.bounds)
-    checked_days = None if options.check_whole_tables else days
-    checks = check_tables(target, run_time, MODELS, suites, checked_days)
+        written = build_models(target, source, days, run_time, options.bounds)
+    if options.check_whole_tables or skip_reason:
+        checks = check_after_run(target, run_time, suites)
+    else:
+        checks = check_tables(target, run_time, MODELS, suites, days)
     report = RunReport(freshness, skip_reason, written, checks)
     target.table(RUNS).append(small_frame(target.spark, [_record(report, days)], RUNS.schema))
     if options.enforce:
@@ -140,6 +159,12 @@ def _run(
     return report
 
 
+def _skip_reason(freshness: Freshness, days: Days) -> str | None:
+    if freshness.status == "empty":
+        return "the raw table is empty"
+    return None if days is None or days else "there is no date to build"
+
+
 def _record(report: RunReport, days: Days) -> dict[str, object]:
     return {
         "run_time": report.freshness.as_of,

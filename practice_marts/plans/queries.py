@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,9 @@ from practice_marts.dataset import (
     raw_log,
 )
 from practice_marts.functions.times import time_literal
+from practice_marts.ingest.pulls import PULLED
 from practice_marts.intervals import DateInterval
-from practice_marts.models import CLEANSED, DAILY, SUMMARY, cleanse
+from practice_marts.models import CLEANSED, DAILY, MODELS, SUMMARY, cleanse, roll_up_days
 from practice_marts.models.cleansed import event_date
 from practice_marts.operators.sets import union_all
 from practice_marts.plans import nightly, snapshots
@@ -36,14 +39,23 @@ from practice_marts.plans.edits import (
     upsert_sessions,
     version_history,
 )
-from practice_marts.plans.erasure import ERASURE, dormant_users, erase_users
+from practice_marts.plans.environments import DEFINITIONS, Environment
+from practice_marts.plans.erasure import (
+    ERASURE,
+    dormant_users,
+    due_accounts,
+    erase_on_request,
+    erase_users,
+)
 from practice_marts.plans.publication import publish_passing_days
 from practice_marts.plans.run_history import DAILY_AS_SCHEDULED, daily_as_scheduled
-from practice_marts.quality.reconciliation import table_totals
+from practice_marts.quality.reconciliation import mantra_totals, rows_per_account, table_totals
 from practice_marts.quality.validation import audit_tables
-from practice_marts.session import small_frame
+from practice_marts.schemas import LONG, SNAPSHOT_COMMITS, TEXT, extend
+from practice_marts.session import materialize, side_by_side, small_frame
+from practice_marts.sources.retention import expire
 from practice_marts.sources.scan import read_input
-from practice_marts.sources.table import Load, Snapshot, SnapshotNotFoundError
+from practice_marts.sources.table import Load, Snapshot, SnapshotNotFoundError, Table
 from practice_marts.sources.warehouse import RAW, Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,6 +66,7 @@ _READ_TIMES = (
     datetime(2024, 2, 20, 12),
     datetime(2024, 5, 1),
 )
+_RETENTION_HORIZON = datetime(2024, 2, 20, 12)
 
 
 def nightly_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +88,8 @@ def run_transformations(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the delivery and run only its three days on existing tables; return the summary."""
     warehouse = Warehouse.scratch(spark)
-    raw = warehouse.table(RAW)
-    raw.append(raw_log(spark, data_dir))
-    build_models(warehouse, raw, None, QUARTER_RUN)
+    raw = _stored_log(warehouse, data_dir)
+    nightly.run_transformations(raw, warehouse, None, QUARTER_RUN)
 
     raw.append(raw_delivery(spark, data_dir))
     nightly.run_transformations(raw, warehouse, DELIVERY_DAYS, DELIVERY_RUN)
@@ -94,7 +106,8 @@ def replay_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_stopped_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a backfill of the quarter with February written but not recorded, and resume it."""
-    warehouse, raw = Warehouse.scratch(spark), raw_log(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    raw = _stored_log(warehouse, data_dir)
 
     def stop_in_february(month: DateInterval) -> None:
         if month.start.month == 2:
@@ -109,9 +122,11 @@ def resume_stopped_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild exactly the dates of the daily table on which the delivery has sessions."""
     warehouse = Warehouse.scratch(spark)
-    build_daily(warehouse, logged_sessions(spark, data_dir), None, QUARTER_RUN)
+    raw = _stored_log(warehouse, data_dir)
+    build_daily(warehouse, cleanse(raw.read()), None, QUARTER_RUN)
 
-    raw, delivery = raw_after_delivery(spark, data_dir), raw_delivery(spark, data_dir)
+    delivery = raw_delivery(spark, data_dir)
+    raw.append(delivery)
     restate_days(warehouse, raw, delivery, DELIVERY_RUN)
     return warehouse.read(DAILY.table)
 
@@ -149,16 +164,68 @@ def publish_audited_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def erase_dormant_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase from all layers the accounts that were silent for the quarter's last 60 days."""
+    """Erase from all layers the accounts that have neither practised nor written for 60 days."""
     warehouse = Warehouse.scratch(spark)
-    raw = warehouse.table(RAW)
-    raw.append(raw_log(spark, data_dir))
+    raw = _stored_log(warehouse, data_dir)
     build_models(warehouse, raw, None, QUARTER_RUN)
 
     dormant = dormant_users(raw.read(), since=QUARTER_RUN.date() - timedelta(days=60))
     return small_frame(spark, map(vars, erase_users(warehouse, dormant)), ERASURE)
 
 
+def erase_requested_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the accounts that asked for it, take the next delivery, and count everyone's rows."""
+    warehouse = Warehouse.scratch(spark)
+    build_models(warehouse, _stored_log(warehouse, data_dir), None, QUARTER_RUN)
+    warehouse.table(PULLED).append(read_input(spark, data_dir, "api_extracts"))
+    tables = {"raw": RAW, "extracts": PULLED} | {model.name: model.table for model in MODELS}
+    before = materialize(rows_per_account(warehouse, tables), "accounts")
+
+    requests = read_input(spark, data_dir, "erasure_requests")
+    erase_on_request(warehouse, requests, QUARTER_RUN)
+    warehouse.table(RAW).append(raw_delivery(spark, data_dir))
+
+    counts = {"rows_before": before, "rows_after": rows_per_account(warehouse, tables)}
+    due = due_accounts(requests, QUARTER_RUN).withColumn("erased", F.lit(True))
+    return (
+        union_all(rows.withColumn("moment", F.lit(name)) for name, rows in counts.items())
+        .groupBy("table_name", "user_id")
+        .pivot("moment", list(counts))
+        .sum("rows")
+        .join(due, "user_id", "left")
+        .fillna({"erased": False, **dict.fromkeys(counts, 0)})
+        .select("table_name", "user_id", "erased", *counts)
+    )
+
+
+def promote_model_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try out a daily model without negative counts, promote it, and total each stage."""
+    warehouse, raw = Warehouse.scratch(spark), raw_log(spark, data_dir)
+    production, development = Environment(warehouse), Environment(warehouse, "development")
+    production.apply(DEFINITIONS, raw, QUARTER_RUN)
+
+    def without_negative_counts(sessions: DataFrame, run_time: datetime) -> DataFrame:
+        return roll_up_days(sessions.where(F.zeroifnull("count") >= 0), run_time)
+
+    def totals(stage: str, environment: Environment) -> DataFrame:
+        return union_all(
+            mantra_totals(environment.read(model)).select(
+                F.lit(stage).alias("stage"),
+                F.lit(model.name).alias("table_name"),
+                "*",
+                time_literal(environment.built_at(model)).alias("built_at"),
+            )
+            for model in MODELS
+        )
+
+    cleansed, daily, summary = DEFINITIONS
+    changed = cleansed, replace(daily, compute=without_negative_counts), summary
+    development.apply(changed, raw, QUARTER_RUN + timedelta(days=1))
+    stages = [totals("dev", development), totals("prod_before", production)]
+    development.promote()
+    return union_all([*stages, totals("prod_after", production)])
+
+
 def snapshot_as_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cleansed table at each commit, then total it per date as of four times."""
     cleansed = Warehouse.scratch(spark).table(CLEANSED.table)
@@ -203,5 +270,33 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.daily_changes(daily)
 
 
+def expire_old_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cleansed table at each commit, let the old ones expire, and try to read each."""
+    cleansed = Warehouse.scratch(spark).table(CLEANSED.table)
+    commits = _commits(spark, data_dir)
+    snapshots.publish_states(cleansed, logged_sessions(spark, data_dir), commits)
+    expire(cleansed, _RETENTION_HORIZON)
+
+    def outcome(commit: Snapshot) -> dict[str, object]:
+        try:
+            rows = cleansed.at_snapshot(commit.snapshot_id).read()
+        except SnapshotNotFoundError as error:
+            log.error("%s", error)
+            return commit._asdict() | {"status": "expired"}
+        totals = rows.agg(F.count("*").alias("row_count"), F.sum("count").alias("total_count"))
+        return commit._asdict() | {"status": "kept"} | totals.first().asDict()
+
+    outcomes = side_by_side(spark, (partial(outcome, commit) for commit in commits))
+    schema = extend(SNAPSHOT_COMMITS, status=TEXT, row_count=LONG, total_count=LONG)
+    return small_frame(spark, outcomes, schema)
+
+
+def _stored_log(warehouse: Warehouse, data_dir: str) -> Table:
+    """The raw table, divided by date, with the log in it."""
+    raw = warehouse.table(RAW)
+    raw.append(raw_log(warehouse.spark, data_dir))
+    return raw
+
+
 def _commits(spark: SparkSession, data_dir: str) -> list[Snapshot]:
     return snapshots.commit_order(read_input(spark, data_dir, "snapshot_commits"))

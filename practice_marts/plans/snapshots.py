@@ -21,7 +21,7 @@ from practice_marts.operators.lookups import Lookup
 from practice_marts.operators.sets import union_all
 from practice_marts.quality.reconciliation import differing_days
 from practice_marts.schemas import INT, TIME
-from practice_marts.sources.manifest import Manifest
+from practice_marts.sources.manifest import Commit
 from practice_marts.sources.staging import Staged
 from practice_marts.sources.table import Snapshot, Table
 
@@ -44,18 +44,22 @@ def publish_arrivals(table: Table, sessions: DataFrame, snapshots: Sequence[Snap
         table.add(staged, snapshot=snapshot)
 
 
+def publish_states(table: Table, sessions: DataFrame, snapshots: Sequence[Snapshot]) -> None:
+    """Like ``publish_arrivals``, but each snapshot replaces the dates for which sessions arrived.
+
+    That stores more, but keeps each date in one folder, and frees its older ones as they expire.
+    """
+    states = _states_of_changed_days(sessions, snapshots).select(*sessions.columns, _PLACE)
+    for snapshot, staged in _stage(table, states, snapshots):
+        table.publish(staged, staged.days, snapshot=snapshot)
+
+
 def publish_days(daily: Table, sessions: DataFrame, snapshots: Sequence[Snapshot]) -> None:
     """Publish snapshots, given in commit order, of the roll-up of the sessions written up to each.
 
     Each rebuilds only the dates for which sessions arrived since the one before.
     """
-    # Inside a struct, the null that stands for absurd dates matches itself.
-    day = F.struct(calendar_day("recitation_timestamp"))
-    arrivals = _arrivals(sessions, snapshots).withColumn("day", day)
-    rebuilds = Lookup.store(arrivals.select("day", _PLACE).distinct(), "day")
-    seen = rebuilds.join(arrivals.withColumnRenamed(_PLACE, "arrived_with")).where(
-        F.col("arrived_with") <= F.col(_PLACE)
-    )
+    seen = _states_of_changed_days(sessions, snapshots)
     states = day_totals(seen, _PLACE).withColumn("processed_at", _commit_time(snapshots))
     for snapshot, staged in _stage(daily, states, snapshots):
         daily.publish(staged, staged.days, snapshot=snapshot)
@@ -124,11 +128,12 @@ def totals_by_version(raw: Table, versions: Sequence[int] | None = None) -> Data
 def daily_changes(daily: Table) -> DataFrame:
     """The groups that each snapshot of the daily table 'added', 'changed' or 'removed'.
 
-    Dates whose files two snapshots share are not read.
+    Expired snapshots are left out. Dates whose files two snapshots share are not read.
     """
-    ordered = sorted(daily.history(), key=_commit_position)
+    ordered = sorted(daily.manifest.snapshots, key=_commit_position)
+    kept = (each.version for each in ordered if each.version >= daily.manifest.oldest_version)
     empty = daily.at_version(0)
-    versions = [daily.at_version(manifest.version) for manifest in ordered] or [empty]
+    versions = list(map(daily.at_version, kept)) or [empty]
     return union_all(map(_changes, [empty, *versions], versions))
 
 
@@ -154,6 +159,16 @@ def _arrivals(sessions: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
     return sessions.withColumn(_PLACE, first_holder).dropna(subset=_PLACE)
 
 
+def _states_of_changed_days(sessions: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
+    """For each snapshot, all its sessions of the dates for which some arrived with it."""
+    # Inside a struct, the null that stands for absurd dates matches itself.
+    day = F.struct(calendar_day("recitation_timestamp"))
+    arrivals = _arrivals(sessions, snapshots).withColumn("day", day)
+    rebuilds = Lookup.store(arrivals.select("day", _PLACE).distinct(), "day")
+    paired = rebuilds.join(arrivals.withColumnRenamed(_PLACE, "arrived_with"))
+    return paired.where(F.col("arrived_with") <= F.col(_PLACE))
+
+
 def _commit_time(snapshots: Sequence[Snapshot]) -> Column:
     times = F.array(*(time_literal(snapshot.committed_at) for snapshot in snapshots))
     return F.get(times, _PLACE).cast(TIME)
@@ -163,15 +178,15 @@ def _stage(
     table: Table, rows: DataFrame, snapshots: Sequence[Snapshot]
 ) -> list[tuple[Snapshot, Staged]]:
     """Write, in a single job, the rows of all snapshots that the table doesn't have yet."""
-    published = set(map(_commit_position, table.history()))
+    published = set(map(_commit_position, table.manifest.snapshots))
     due = [place for place, each in enumerate(snapshots) if _commit_position(each) not in published]
     parts = table.staging.write_parts(rows.where(F.col(_PLACE).isin(due)), _PLACE, len(snapshots))
     return [(snapshots[place], parts[place]) for place in due]
 
 
 def _label(version: Table) -> Column:
-    return F.lit(version.manifest.snapshot_id).cast("long").alias("snapshot_id")
+    return F.lit(version.manifest.commit.snapshot_id).cast("long").alias("snapshot_id")
 
 
-def _commit_position(snapshot: Snapshot | Manifest) -> tuple[datetime, int]:
+def _commit_position(snapshot: Snapshot | Commit) -> tuple[datetime, int]:
     return snapshot.committed_at, snapshot.snapshot_id

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from practice_marts.session import side_by_side
 
 WHOLE_TABLE = "*"
+REPEATED = "occurrences > 1"
+
+# Takes keys and conditions, and tells for some table what ``count_matches`` would.
+Counting = Callable[[tuple[str, ...], Sequence[str]], Sequence[int]]
 
 
 @dataclass(frozen=True)
@@ -63,28 +67,38 @@ def no_negatives(column: str) -> Check:
 
 def no_repeats(column: str, name: str = "unique_values") -> Check:
     """No non-null value of the column occurs twice. Counts such values, not their rows."""
-    return Check(name, column, f"occurrences > 1 AND `{column}` IS NOT NULL", keys=(column,))
+    return Check(name, column, f"{REPEATED} AND `{column}` IS NOT NULL", keys=(column,))
 
 
 def has_grain(columns: Sequence[str]) -> Check:
     """No combination of the columns occurs twice, where null equals null."""
-    return Check("grain", WHOLE_TABLE, "occurrences > 1", keys=tuple(columns))
+    return Check("grain", WHOLE_TABLE, REPEATED, keys=tuple(columns))
+
+
+def count_matches(
+    rows: DataFrame, keys: tuple[str, ...], conditions: Sequence[str]
+) -> Sequence[int]:
+    """For each condition, how many ``rows`` match it, or how many combinations of ``keys``."""
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("occurrences")) if keys else rows
+    return counted.selectExpr(*(f"count_if({condition})" for condition in conditions)).first()
 
 
-def measure(rows: DataFrame, checks: Sequence[Check]) -> dict[Check, int | None]:
-    """What each check observes in ``rows``.
+def measure(
+    rows: DataFrame, checks: Sequence[Check], counting: Counting | None = None
+) -> dict[Check, int | None]:
+    """What each check observes in ``rows``, which are read unless ``counting`` knows a better way.
 
     All checks of single rows share one pass, and checks of the same keys share one shuffle.
     """
+    counting = counting or partial(count_matches, rows)
     by_keys = defaultdict(list)
     for check in checks:
         if {check.column, *check.keys} <= {WHOLE_TABLE, *rows.columns}:
             by_keys[check.keys].append(check)
 
     def count(keys: tuple[str, ...]) -> dict[Check, int]:
-        counted = rows.groupBy(*keys).agg(F.count("*").alias("occurrences")) if keys else rows
-        counts = counted.selectExpr(*(f"count_if({check.condition})" for check in by_keys[keys]))
-        return dict(zip(by_keys[keys], counts.first(), strict=True))
+        counts = counting(keys, [check.condition for check in by_keys[keys]])
+        return dict(zip(by_keys[keys], counts, strict=True))
 
     observed = {check: check.if_absent for check in checks}
     for counts in side_by_side(rows.sparkSession, (partial(count, keys) for keys in by_keys)):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from practice_marts.operators.ranking import greatest_per_key
 from practice_marts.operators.sets import union_all
 from practice_marts.schemas import VERSION_ORDER
 from practice_marts.sources.catalog import Target
+from practice_marts.sources.warehouse import TableSpec
 
 
 def differing_days(**sides: DataFrame) -> DataFrame:
@@ -67,22 +70,32 @@ def daily_drift(stored_daily: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def rebuild_effects(stored_daily: DataFrame, planned_daily: DataFrame) -> DataFrame:
-    """For each date that would change, what replacing the stored rows by the planned ones does."""
-    is_added, is_removed = F.col("stored_sessions").isNull(), F.col("planned_sessions").isNull()
+    """For each date that would change, what replacing the stored rows by the planned ones does.
+
+    A group has changed if any of its published figures has, but not by a new ``processed_at``.
+    """
+    ignored = {*DAILY.grain, *DAILY.table.internal, "processed_at"}
+    figures = F.struct(*(name for name in DAILY.table.schema.names if name not in ignored))
+    stored, planned = F.col("stored"), F.col("planned")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        # Inside a struct, null keys match each other.
+        return rows.select(F.struct(*DAILY.grain).alias("grain"), figures.alias(name))
 
     def change(figure: str) -> Column:
-        stored, planned = F.zeroifnull(f"stored_{figure}"), F.zeroifnull(f"planned_{figure}")
-        return F.sum(planned - stored).alias(f"{figure}_change")
+        return F.sum(F.zeroifnull(planned[figure]) - F.zeroifnull(stored[figure]))
 
     return (
-        differing_days(stored=stored_daily, planned=planned_daily)
-        .groupBy("event_date")
+        side(stored_daily, "stored")
+        .join(side(planned_daily, "planned"), "grain", "full")
+        .where(~stored.eqNullSafe(planned))
+        .groupBy("grain.event_date")
         .agg(
-            F.count_if(is_added).alias("added_groups"),
-            F.count_if(~is_added & ~is_removed).alias("changed_groups"),
-            F.count_if(is_removed).alias("removed_groups"),
-            change("sessions"),
-            change("count"),
+            F.count_if(stored.isNull()).alias("added_groups"),
+            F.count_if(stored.isNotNull() & planned.isNotNull()).alias("changed_groups"),
+            F.count_if(planned.isNull()).alias("removed_groups"),
+            change("recitation_count").alias("sessions_change"),
+            change("total_count").alias("count_change"),
         )
     )
 
@@ -142,6 +155,25 @@ def rows_through_layers(raw: DataFrame, cleansed: DataFrame, daily: DataFrame) -
     )
 
 
+def rows_per_account(warehouse: Target, tables: Mapping[str, TableSpec]) -> DataFrame:
+    """How many ``rows`` each of ``tables``, by its ``table_name``, holds of each ``user_id``."""
+    owners = union_all(
+        warehouse.read(spec).select(F.lit(name).alias("table_name"), "user_id")
+        for name, spec in tables.items()
+    )
+    return owners.groupBy("table_name", "user_id").agg(F.count("*").alias("rows"))
+
+
+def repetitions(rows: DataFrame) -> Column:
+    """The total of the repetitions in sessions or in the rows of a mart."""
+    return F.sum("count" if "count" in rows.columns else "total_count").alias("total_count")
+
+
+def mantra_totals(rows: DataFrame) -> DataFrame:
+    """The rows and the repetitions that a table of any layer holds of each mantra."""
+    return rows.groupBy("mantra_name").agg(F.count("*").alias("row_count"), repetitions(rows))
+
+
 def table_totals(warehouse: Target) -> DataFrame:
     """What each model's table holds. After a sound run only ``row_count`` differs among them."""
     day = F.to_date("recitation_timestamp")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -15,10 +15,11 @@ from practice_marts.intervals import Days
 from practice_marts.models import CLEANSED, DAILY, MODELS, Model
 from practice_marts.quality import checks
 from practice_marts.quality.checks import Check
+from practice_marts.quality.tallies import count_by_changes
 from practice_marts.schemas import BOOLEAN, LONG, TEXT, TIME, layout
 from practice_marts.session import side_by_side, small_frame
-from practice_marts.sources.catalog import Target
-from practice_marts.sources.warehouse import TableSpec
+from practice_marts.sources.catalog import Target, read_if_built
+from practice_marts.sources.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +54,8 @@ _VALIDATIONS = {
 
 # Tells which checks to run on a model's table.
 Suite = Callable[[Model], Sequence[Check]]
+# A table's columns, and what each check observed in it.
+Findings = tuple[Sequence[str], Mapping[Check, int | None]]
 
 
 class FailedChecksError(RuntimeError):
@@ -152,25 +155,62 @@ def check_tables(
 ) -> CheckReport:
     """Run ``suites`` on the models' stored tables, log failures and store all results.
 
-    ``days`` restricts tables that are divided by date. That is far cheaper, but misses an id
-    that also occurs on another date.
+    A table that doesn't exist is an error. ``days`` restricts tables that are divided by date,
+    which misses an id that also occurs on another date.
     """
+    tables = {
+        model: warehouse.read(model.table, days if model.table.time_column else None)
+        for model in models
+    }
+
+    def observe(model: Model) -> Findings:
+        return tables[model].columns, checks.measure(tables[model], _wanted(model, suites))
+
+    return run_checks(warehouse, checked_at, tables, observe)
+
+
+def check_after_run(
+    warehouse: Target, checked_at: datetime, suites: Sequence[Suite]
+) -> CheckReport:
+    """What ``check_tables`` finds in the three whole tables, at the cost of the changed dates.
+
+    A table counts as empty if no run has built it yet.
+    """
+
+    def observe(model: Model) -> Findings:
+        spec, counting = model.table, None
+        if isinstance(warehouse, Warehouse) and spec.time_column and warehouse.has(spec.name):
+            counting = partial(count_by_changes, warehouse, spec.name)
+            rows = warehouse.read(spec, days=())
+        else:
+            rows = read_if_built(warehouse, spec)
+        return rows.columns, checks.measure(rows, _wanted(model, suites), counting)
+
+    return run_checks(warehouse, checked_at, MODELS, observe)
+
+
+def run_checks(
+    warehouse: Target,
+    checked_at: datetime,
+    models: Iterable[Model],
+    observe: Callable[[Model], Findings],
+) -> CheckReport:
+    """Judge what ``observe`` finds for each model, log failures and store all results."""
 
     def check_table(model: Model) -> list[CheckResult]:
-        rows = warehouse.read(model.table, days if model.table.time_column else None)
-        wanted = [check for suite in suites for check in suite(model)]
+        columns, findings = observe(model)
         return [
             CheckResult(
                 checked_at=checked_at,
                 stage=check.stage,
                 table_name=model.name,
-                table_columns=", ".join(rows.columns),
+                table_columns=", ".join(columns),
                 check_name=check.name,
                 column_name=check.column,
                 observed=observed,
                 passed=check.passes(observed),
             )
-            for check, observed in checks.measure(rows, wanted).items()
+            for check, observed in findings.items()
         ]
 
     by_table = side_by_side(warehouse.spark, (partial(check_table, model) for model in models))
@@ -181,3 +221,7 @@ def check_tables(
     for failure in report.failures:
         log.warning("check failed on %s", failure)
     return report
+
+
+def _wanted(model: Model, suites: Sequence[Suite]) -> list[Check]:
+    return [check for suite in suites for check in suite(model)]

@@ -84,6 +84,7 @@ SESSIONS_AS_TEXT = layout(**dict.fromkeys(SESSIONS.names, TEXT))
 MESSAGES = layout(message_id=LONG, received_at=TIME, payload=TEXT)
 SCHEDULED_RUNS = layout(run_id=LONG, started_at=TIME, start_ds=DATE, end_ds=DATE, cause=TEXT)
 SNAPSHOT_COMMITS = layout(snapshot_id=LONG, committed_at=TIME)
+ERASURE_REQUESTS = layout(request_id=LONG, user_id=TEXT, requested_at=TIME)
 
 
 def require_columns(rows: DataFrame, required: Iterable[str]) -> None:

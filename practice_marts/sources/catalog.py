@@ -1,7 +1,8 @@
 """Tables in a Spark catalog, for clusters that have a transactional format such as Iceberg.
 
 There the format provides commits, snapshots and schema evolution, and this module only states
-what to write. The nightly run, backfills and all checks accept such a warehouse.
+what to write. The nightly run, backfills and all checks accept such a warehouse. For names in a
+catalog without such a format, see the module ``listing``.
 """
 
 from __future__ import annotations
@@ -12,12 +13,15 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from practice_marts.functions.times import falls_on
 from practice_marts.intervals import Days
-from practice_marts.schemas import require_layout
+from practice_marts.schemas import SchemaMismatchError, layout, require_layout
 from practice_marts.session import small_frame
 from practice_marts.sources.days import STORED_DAY, divide_by_day
+from practice_marts.sources.statements import column_list, quoted_name, quoted_table
+from practice_marts.sources.table import TableNotFoundError
 from practice_marts.sources.warehouse import TableSpec, Warehouse
 
 
@@ -60,10 +64,23 @@ class CatalogTable:
         self._fitted(rows, arranged).where(in_range).writeTo(self.name).overwrite(is_replaced)
         return self.read(days).count()
 
+    def add_columns(self, **columns: DataType) -> None:
+        """Add columns, which are null in the rows stored so far."""
+        added = column_list(layout(**columns))
+        self.spark.sql(f"ALTER TABLE {quoted_table(self.name)} ADD COLUMNS ({added})")
+
+    def drop_columns(self, *names: str) -> None:
+        """Remove columns from the schema. Spark's own file formats refuse this."""
+        if self.time_column in names:
+            raise SchemaMismatchError(f"can't drop {self.time_column}")
+        dropped = ", ".join(map(quoted_name, names))
+        self.spark.sql(f"ALTER TABLE {quoted_table(self.name)} DROP COLUMNS ({dropped})")
+
     def _fitted(self, rows: DataFrame, arranged: bool = False) -> DataFrame:
-        schema = self.read().schema
-        require_layout(rows, schema)
-        return divide_by_day(rows.select(*schema.names), self.time_column, arranged)
+        """``rows`` in the table's order of columns, in which the date need not come last."""
+        require_layout(rows, self.read().schema)
+        divided = divide_by_day(rows, self.time_column, arranged)
+        return divided.select(*self.spark.table(self.name).columns)
 
 
 @dataclass(frozen=True)
@@ -78,19 +95,21 @@ class CatalogWarehouse:
     table_format: str = "iceberg"
     properties: Mapping[str, str] = field(default_factory=dict)
 
+    def has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.catalog}.{name}")
+
     def table(self, spec: TableSpec) -> CatalogTable:
         """A declared table, which is created together with its layer if missing."""
         table = self._handle(spec)
-        if not self.spark.catalog.tableExists(table.name):
+        if not self.has(spec.name):
             self._create(table.name, spec)
         return table
 
     def read(self, spec: TableSpec, days: Days = None) -> DataFrame:
-        """The published columns of a declared table; no rows if it was never written."""
-        table = self._handle(spec)
-        exists = self.spark.catalog.tableExists(table.name)
-        rows = table.read(days) if exists else small_frame(self.spark, [], spec.schema)
-        return rows.drop(*spec.internal)
+        """The published columns of a declared table. That it doesn't exist is an error."""
+        if not self.has(spec.name):
+            raise TableNotFoundError(f"there is no table {self.catalog}.{spec.name}")
+        return self._handle(spec).read(days).drop(*spec.internal)
 
     def _handle(self, spec: TableSpec) -> CatalogTable:
         return CatalogTable(self.spark, f"{self.catalog}.{spec.name}", spec.time_column)
@@ -111,6 +130,11 @@ class CatalogWarehouse:
 Target = Warehouse | CatalogWarehouse
 
 
+def read_if_built(target: Target, spec: TableSpec, days: Days = None) -> DataFrame:
+    """``target.read``, for the callers to whom a table that was never written is an empty one."""
+    return target.read(spec, days) if target.has(spec.name) else spec.no_rows(target.spark)
+
+
 def _stored_on(days: Days) -> Column:
     if days is None:
         return F.lit(True)

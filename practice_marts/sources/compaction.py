@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import math
-from collections import defaultdict
 from collections.abc import Collection, Mapping
 from functools import partial
 from typing import NamedTuple
@@ -13,8 +12,9 @@ from pyspark.sql import functions as F
 
 from practice_marts.functions.times import calendar_day
 from practice_marts.session import side_by_side
-from practice_marts.sources.days import day_of_folder
+from practice_marts.sources.days import folders_by_day
 from practice_marts.sources.files import Files, Usage
+from practice_marts.sources.staging import Staged
 from practice_marts.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -35,8 +35,8 @@ def compact(table: Table, target_bytes: int | None = None) -> CompactionReport:
     """Rewrite small files into files of about ``target_bytes``, without changing any row.
 
     The default is 128 MiB, or less if the table would then have fewer files than the cluster
-    has cores. Folders of large files stay as they are. The new files replace the old in one
-    commit, and rows appended in the meantime are kept.
+    has cores. Folders of large files stay as they are, unless there are additions to fold into
+    them. The new files replace the old at once, and rows appended in the meantime are kept.
     """
     usage = _usage(table, table.manifest.folders)
     before = sum(each.files for each in usage.values())
@@ -44,13 +44,35 @@ def compact(table: Table, target_bytes: int | None = None) -> CompactionReport:
         size = sum(each.size for each in usage.values())
         per_core = size // table.spark.sparkContext.defaultParallelism
         target_bytes = min(max(per_core, _SMALLEST_TARGET_BYTES), _USUAL_TARGET_BYTES)
-    chosen = _worth_merging(usage, target_bytes)
-    if not chosen:
-        log.info("%s has %d files, and none to merge", table.path, before)
-        return CompactionReport(before, before, 0)
 
+    unsettled = set(table.folders_on(table.unsettled_days))
+    others = {folder: each for folder, each in usage.items() if folder not in unsettled}
+    small = _worth_merging(others, target_bytes)
+    written = [settle(table), _merge(table, small, target_bytes)]
+
+    gone = sum(usage[folder].files for folder in unsettled | small.keys())
+    new = _usage(table, [folder for staged in written for folder in staged.folders])
+    after = before - gone + sum(each.files for each in new.values())
+    log.info("compacted %s from %d to %d files", table.path, before, after)
+    return CompactionReport(before, after, sum(staged.rows for staged in written))
+
+
+def settle(table: Table) -> Staged:
+    """Fold the table's additions in for good, which spares its readers that work."""
+    days = table.unsettled_days
+    if not days:
+        return Staged((), 0)
+    staged = table.staging.write(table.read(days if table.manifest.time_column else None))
+    table.rewrite(table.folders_on(days), staged)
+    return staged
+
+
+def _merge(table: Table, chosen: Mapping[str, Usage], target_bytes: int) -> Staged:
+    """A table with buckets has one file for each, which can't be merged further."""
+    if not chosen or table.manifest.buckets:
+        return Staged((), 0)
     rows = table.read_folders(chosen)
-    tasks = math.ceil(sum(usage[folder].size for folder in chosen) / target_bytes)
+    tasks = math.ceil(sum(each.size for each in chosen.values()) / target_bytes)
     if table.manifest.time_column:
         # Small files are the units that are shared out, so a crowded date spans several tasks.
         day = calendar_day(table.manifest.time_column)
@@ -59,12 +81,7 @@ def compact(table: Table, target_bytes: int | None = None) -> CompactionReport:
         rows = rows.coalesce(tasks)
     staged = table.staging.write(rows, arranged=True)
     table.rewrite(chosen, staged)
-
-    merged = sum(usage[folder].files for folder in chosen)
-    written = sum(each.files for each in _usage(table, staged.folders).values())
-    report = CompactionReport(before, before - merged + written, staged.rows)
-    log.info("compacted %s from %d to %d files", table.path, before, report.files_after)
-    return report
+    return staged
 
 
 def _usage(table: Table, folders: Collection[str]) -> dict[str, Usage]:
@@ -73,15 +90,12 @@ def _usage(table: Table, folders: Collection[str]) -> dict[str, Usage]:
     return dict(zip(folders, side_by_side(table.spark, listings), strict=True))
 
 
-def _worth_merging(usage: Mapping[str, Usage], target_bytes: int) -> list[str]:
+def _worth_merging(usage: Mapping[str, Usage], target_bytes: int) -> dict[str, Usage]:
     """Folders whose files average under half the target, on dates with several such files."""
-    small_by_day = defaultdict(list)
-    for folder, (files, size) in usage.items():
-        if size < files * target_bytes / 2:
-            small_by_day[day_of_folder(folder)].append(folder)
-    return [
-        folder
-        for folders in small_by_day.values()
+    small = (folder for folder, (files, size) in usage.items() if size < files * target_bytes / 2)
+    return {
+        folder: usage[folder]
+        for folders in folders_by_day(small).values()
         if sum(usage[folder].files for folder in folders) > 1
         for folder in folders
-    ]
+    }

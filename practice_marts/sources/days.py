@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -31,3 +33,10 @@ def day_of_folder(folder: str) -> date | None:
     """The date whose rows a data folder holds; None for undated rows or an undivided table."""
     _, divided, day = folder.rpartition(f"/{STORED_DAY}=")
     return date.fromisoformat(day) if divided and day != _NO_DAY else None
+
+
+def folders_by_day(folders: Iterable[str]) -> dict[date | None, list[str]]:
+    by_day = defaultdict(list)
+    for folder in folders:
+        by_day[day_of_folder(folder)].append(folder)
+    return by_day

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The data folders that this process has written. It removes no others.
+_OWN_FOLDERS: set[str] = set()
+
 
 class Usage(NamedTuple):
     """How many files a folder holds, and their total size in bytes."""
@@ -52,6 +56,15 @@ class Files:
         finally:
             stream.close()
 
+    def write_new(self, file: str, content: bytes) -> None:
+        """Write a small file that doesn't exist yet."""
+        system, path = self._locate(file)
+        stream = system.create(path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_into(self, location: str, folder: str) -> None:
         """Move ``location`` into ``folder``, which is made if it doesn't exist."""
         system, path = self._locate(location)
@@ -59,21 +72,38 @@ class Files:
         if not (system.mkdirs(target) and system.rename(path, target.suffix(f"/{path.getName()}"))):
             raise OSError(f"can't move {location} into {folder}")
 
-    def write_once(self, folder: str, name: str, text: str) -> bool:
-        """Make ``folder`` with one file in it, unless another writer gets there first.
+    def qualified(self, location: str) -> str:
+        """``location`` as an absolute path that names its file system."""
+        system, path = self._locate(location)
+        return system.makeQualified(path).toString()
+
+    def note_own(self, folder: str) -> None:
+        """Remember that this process is the one that makes ``folder``."""
+        _OWN_FOLDERS.add(folder)
+
+    def is_own(self, folder: str) -> bool:
+        return folder in _OWN_FOLDERS
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that this process made; any other is refused."""
+        system, path = self._locate(folder)
+        if not (self.is_own(folder) and system.delete(path, True)):
+            raise OSError(f"can't remove {folder}")
+        _OWN_FOLDERS.discard(folder)
+
+    def write_once(self, folder: str, texts: Mapping[str, str]) -> bool:
+        """Make ``folder`` with ``texts`` by file name, unless another writer gets there first.
 
         The folder appears whole, by a rename. File systems differ in what they do when its name
-        is taken, but none replaces the file inside, so reading that back tells who won.
+        is taken, but none replaces the files inside, so reading the first back tells who won.
         """
         parent = folder.rpartition("/")[0]
         draft_name = f".draft-{uuid.uuid4().hex}"
         system, draft = self._locate(f"{parent}/{draft_name}")
-        stream = system.create(self._path_type(draft, name))
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        for name, text in texts.items():
+            self.write_new(f"{parent}/{draft_name}/{name}", text.encode())
         system.rename(draft, self._path_type(folder))
+        name, text = next(iter(texts.items()))
         if self.read_text(f"{folder}/{name}") == text:
             return True
         for place in (parent, folder):

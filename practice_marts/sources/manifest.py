@@ -7,31 +7,60 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from practice_marts.sources.buckets import Buckets
 from practice_marts.sources.files import Files
+from practice_marts.sources.folds import Fold
 
-_FILE_NAME = "manifest.json"
+_COMMIT_FILE = "commit.json"
+_MANIFEST_FILE = "manifest.json"
+
+
+class Commit(NamedTuple):
+    """How a version came about. It is stored apart, so that it can be read without the folders.
+
+    ``written_at`` is the clock's time, and never falls from one version to the next. It is also
+    ``committed_at``, unless the version was published as a snapshot with its own id and time.
+    """
+
+    version: int = 0
+    operation: str = "create"
+    rows_written: int = 0
+    snapshot_id: int | None = None
+    committed_at: datetime = datetime.min
+    written_at: datetime = datetime.min
+
+    @property
+    def precedence(self) -> tuple:
+        """Later commits come last, and of snapshots with the same time the greater id."""
+        return self.committed_at, self.snapshot_id is None, self.snapshot_id, self.version
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. Version 0 is the empty table as it was created."""
+    """One version of a table. Version 0 is the empty table as it was created.
+
+    ``changed_in`` has the last version in which each date gained or lost rows. Versions before
+    ``oldest_version`` have expired.
+    """
 
     schema: StructType
     time_column: str | None
     file_format: str
-    version: int = 0
-    operation: str = "create"
-    rows_written: int = 0
-    snapshot_id: int | None = None
-    committed_at: datetime | None = None
+    fold: Fold | None = None
+    buckets: Buckets | None = None
+    commit: Commit = Commit()
     folders: tuple[str, ...] = ()
     loads: Mapping[str, int] = field(default_factory=dict)
     dropped_columns: tuple[str, ...] = ()
+    changed_in: Mapping[date | None, int] = field(default_factory=dict)
+    snapshots: tuple[Commit, ...] = ()
+    oldest_version: int = 0
 
 
 class ManifestFolder:
@@ -43,7 +72,7 @@ class ManifestFolder:
 
     def exists(self, version: int = 0) -> bool:
         """Whether the table has reached ``version``."""
-        return self._files.exists(f"{self._folder(version)}/{_FILE_NAME}")
+        return self._files.exists(f"{self._folder(version)}/{_MANIFEST_FILE}")
 
     def newest(self) -> Manifest:
         """The newest manifest. Numbers have no gaps, so a search replaces listing them all."""
@@ -55,26 +84,42 @@ class ManifestFolder:
         )
         return self.read(first_missing - 1)
 
+    def read_commit(self, version: int) -> Commit:
+        """The commit of an existing version."""
+        return _commit(self._read_json(version, _COMMIT_FILE)["commit"])
+
     def read(self, version: int) -> Manifest:
         """The manifest of an existing version."""
-        text = self._files.read_text(f"{self._folder(version)}/{_FILE_NAME}")
-        record = json.loads(text)["manifest"]
-        committed_at = record["committed_at"]
-        return Manifest(
-            **record
-            | {
-                "schema": StructType.fromJson(record["schema"]),
-                "committed_at": committed_at and datetime.fromisoformat(committed_at),
-                "folders": tuple(record["folders"]),
-                "dropped_columns": tuple(record["dropped_columns"]),
-            }
-        )
+        record = self._read_json(version, _MANIFEST_FILE)
+        fold, buckets, changes = record["fold"], record["buckets"], record["changed_in"]
+        parsed = {
+            "schema": StructType.fromJson(record["schema"]),
+            "fold": fold and Fold(fold[0], tuple(fold[1])),
+            "buckets": buckets and Buckets(*buckets),
+            "commit": _commit(record["commit"]),
+            "folders": tuple(record["folders"]),
+            "dropped_columns": tuple(record["dropped_columns"]),
+            "changed_in": {day and date.fromisoformat(day): number for day, number in changes},
+            "snapshots": tuple(map(_commit, record["snapshots"])),
+        }
+        return Manifest(**record | parsed)
 
     def claim(self, manifest: Manifest) -> bool:
         """Store ``manifest`` under its version number; false if the number is taken."""
-        record = vars(manifest) | {"schema": manifest.schema.jsonValue()}
-        text = json.dumps({"writer": uuid.uuid4().hex, "manifest": record}, default=str)
-        return self._files.write_once(self._folder(manifest.version), _FILE_NAME, text)
+        schema, changes = manifest.schema.jsonValue(), list(manifest.changed_in.items())
+        records = {
+            _COMMIT_FILE: {"writer": uuid.uuid4().hex, "commit": manifest.commit},
+            _MANIFEST_FILE: vars(manifest) | {"schema": schema, "changed_in": changes},
+        }
+        texts = {name: json.dumps(record, default=str) for name, record in records.items()}
+        return self._files.write_once(self._folder(manifest.commit.version), texts)
+
+    def _read_json(self, version: int, name: str) -> dict:
+        return json.loads(self._files.read_text(f"{self._folder(version)}/{name}"))
 
     def _folder(self, version: int) -> str:
         return f"{self._path}/{version:010d}"
+
+
+def _commit(values: list) -> Commit:
+    return Commit(*values[:-2], *map(datetime.fromisoformat, values[-2:]))

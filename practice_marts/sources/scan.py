@@ -15,6 +15,7 @@ INPUT_SCHEMAS = {
     "push_messages": schemas.MESSAGES,
     "scheduled_runs": schemas.SCHEDULED_RUNS,
     "snapshot_commits": schemas.SNAPSHOT_COMMITS,
+    "erasure_requests": schemas.ERASURE_REQUESTS,
 }
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -34,11 +34,15 @@ class Staged:
 
 @dataclass(frozen=True)
 class StagingArea:
-    """Takes rows for the table at ``table_path``, laid out as its ``manifest`` says."""
+    """Takes rows for the table at ``table_path``, laid out as its ``manifest`` says.
+
+    ``admit`` leaves out the rows that the table must not take.
+    """
 
     spark: SparkSession
     table_path: str
     manifest: Manifest
+    admit: Callable[[DataFrame], DataFrame] | None = None
 
     def write(self, rows: DataFrame, arranged: bool = False) -> Staged:
         """Write ``rows``, gathered by date unless the caller has ``arranged`` them so."""
@@ -57,21 +61,28 @@ class StagingArea:
     def _save(
         self, rows: DataFrame, counts: list[Column], by: Sequence[str] = (), arranged: bool = False
     ) -> tuple[str, list[int]]:
-        schema, time_column = self.manifest.schema, self.manifest.time_column
-        require_layout(rows.drop(*by), schema)
-        divided = divide_by_day(rows.select(*schema.names, *by), time_column, arranged)
+        manifest, files = self.manifest, Files(self.spark)
+        require_layout(rows.drop(*by), manifest.schema)
+        rows = (self.admit(rows) if self.admit else rows).select(*manifest.schema.names, *by)
         folder = f"{DATA_FOLDER}/{uuid.uuid4().hex}"
-        written = Observation()
-        divided.observe(written, F.array(*counts).alias("counts")).write.save(
-            f"{self.table_path}/{folder}",
-            self.manifest.file_format,
-            partitionBy=[*by, STORED_DAY] if time_column else list(by),
-        )
+        location = f"{self.table_path}/{folder}"
+        files.note_own(location)
+
+        written, metric = Observation(), F.array(*counts).alias("counts")
+        if manifest.buckets:
+            dealt = manifest.buckets.deal(rows).observe(written, metric)
+            manifest.buckets.write(dealt, location, manifest.file_format)
+        else:
+            divided = divide_by_day(rows, manifest.time_column, arranged).observe(written, metric)
+            partitions = [*by, STORED_DAY] if manifest.time_column else list(by)
+            divided.write.save(location, manifest.file_format, partitionBy=partitions)
         return folder, list(written.get["counts"])
 
     def _describe(self, folder: str, count: int) -> Staged:
-        if not self.manifest.time_column:
-            return Staged((folder,) if count else (), count)
-        names = Files(self.spark).names(f"{self.table_path}/{folder}")
-        days = (name for name in names if name.startswith(STORED_DAY))
-        return Staged(tuple(f"{folder}/{day}" for day in days), count)
+        files, folders = Files(self.spark), [folder] if count else []
+        if self.manifest.time_column:
+            names = files.names(f"{self.table_path}/{folder}")
+            folders = [f"{folder}/{name}" for name in names if name.startswith(STORED_DAY)]
+        for each in folders:
+            files.note_own(f"{self.table_path}/{each}")
+        return Staged(tuple(folders), count)

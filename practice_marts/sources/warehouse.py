@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from practice_marts.intervals import Days
-from practice_marts.schemas import SESSIONS
+from practice_marts.operators.lookups import without_keys
+from practice_marts.schemas import SESSIONS, TEXT, layout
 from practice_marts.session import scratch_folder, small_frame
+from practice_marts.sources.buckets import Buckets
 from practice_marts.sources.files import Files
+from practice_marts.sources.folds import Fold
+from practice_marts.sources.manifest import Manifest
 from practice_marts.sources.table import Table, TableNotFoundError
 
 
@@ -18,24 +23,41 @@ from practice_marts.sources.table import Table, TableNotFoundError
 class TableSpec:
     """Declares a table.
 
-    ``name`` is ``layer.table``. ``time_column`` divides the files by date. ``internal`` columns
-    are stored for the jobs that maintain the table and left out of ``Warehouse.read``.
+    ``name`` is ``layer.table``. Its files are divided either by the date of ``time_column`` or into
+    buckets by ``bucket_column``, or not at all. With a ``fold``, appended rows are combined with
+    the stored ones. ``internal`` columns are stored for the jobs that maintain the table and left
+    out of ``Warehouse.read``.
     """
 
     name: str
     schema: StructType
     time_column: str | None = None
     internal: tuple[str, ...] = ()
+    fold: Fold | None = None
+    bucket_column: str | None = None
+
+    def no_rows(self, spark: SparkSession) -> DataFrame:
+        """The published columns of the table as it is before its first write."""
+        return small_frame(spark, [], self.schema).drop(*self.internal)
 
 
 RAW = TableSpec("raw.sessions", SESSIONS, "recitation_timestamp")
 # The raw table in order of arrival: appends take no shuffle, but a read of some dates scans all.
 UNDIVIDED_RAW = TableSpec(RAW.name, SESSIONS)
+# The accounts that no table may take in again, by a digest so that their ids are not kept.
+ERASED_ACCOUNTS = TableSpec("reports.erased_accounts", layout(account_digest=TEXT))
+
+
+def account_digest() -> Column:
+    return F.sha2("user_id", 256).alias("account_digest")
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables below ``root``. Layers and tables come into being when first written."""
+    """The tables below ``root``. Layers and tables come into being when first written.
+
+    Whichever job writes to a table with a column ``user_id``, erased accounts are turned away.
+    """
 
     spark: SparkSession
     root: str
@@ -50,23 +72,24 @@ class Warehouse:
         """The folder of the table ``layer.table``."""
         return f"{self.root.rstrip('/')}/{name.replace('.', '/')}"
 
+    def has(self, name: str) -> bool:
+        return Table.exists(self.spark, self.path(name))
+
     def table(self, spec: TableSpec) -> Table:
         """The newest version of a declared table, which is created if missing."""
-        return Table.open_or_create(
-            self.spark, self.path(spec.name), spec.schema, spec.time_column, self.file_format
-        )
+        try:
+            return self.open(spec.name)
+        except TableNotFoundError:
+            self._create(spec)
+            return self.open(spec.name)
 
     def open(self, name: str) -> Table:
         """The newest version of an existing table."""
-        return Table.open(self.spark, self.path(name))
+        return Table.open(self.spark, self.path(name), admit=self._admit)
 
     def read(self, spec: TableSpec, days: Days = None) -> DataFrame:
-        """The published columns of a declared table; no rows if it was never written."""
-        try:
-            rows = self.open(spec.name).read(days)
-        except TableNotFoundError:
-            rows = small_frame(self.spark, [], spec.schema)
-        return rows.drop(*spec.internal)
+        """The published columns of a declared table. That it doesn't exist is an error."""
+        return self.open(spec.name).read(days).drop(*spec.internal)
 
     def table_names(self) -> list[str]:
         """The names of all existing tables."""
@@ -82,3 +105,15 @@ class Warehouse:
         """Make the present version of each table available to Spark SQL as ``layer_table``."""
         for name in self.table_names():
             self.open(name).read().createOrReplaceTempView(name.replace(".", "_"))
+
+    def _create(self, spec: TableSpec) -> None:
+        buckets = spec.bucket_column and Buckets.for_new_table(self.spark, spec.bucket_column)
+        manifest = Manifest(spec.schema, spec.time_column, self.file_format, spec.fold, buckets)
+        Table.create(self.spark, self.path(spec.name), manifest)
+
+    def _admit(self, rows: DataFrame) -> DataFrame:
+        if "user_id" not in rows.columns or not self.has(ERASED_ACCOUNTS.name):
+            return rows
+        digested = rows.select("*", account_digest())
+        admitted = without_keys(digested, self.read(ERASED_ACCOUNTS), "account_digest")
+        return admitted.drop("account_digest")

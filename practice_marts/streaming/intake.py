@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from practice_marts.functions.times import falls_on
 from practice_marts.ingest.pushes import load_messages
 from practice_marts.models import CLEANSED, cleanse
 from practice_marts.monitoring.volume import feed_by_hour
+from practice_marts.operators.lookups import KeyFilter
 from practice_marts.operators.sets import distinct_except
 from practice_marts.operators.spans import touched_days
 from practice_marts.schemas import LONG, TIME, layout
@@ -42,11 +42,11 @@ def cleanse_once(raw: DataFrame, warehouse: Warehouse, options: StreamOptions) -
 
     def store(sessions: DataFrame, load: Load) -> None:
         table = warehouse.table(CLEANSED.table)
-        # A copy started on the same date as its original, and was saved on the same date.
-        saved_alike = falls_on("updated_at", touched_days(sessions, "updated_at"))
-        originals = table.read(touched_days(sessions, "recitation_timestamp")).where(
-            saved_alike | F.col("updated_at").isNull()
-        )
+        # A copy started on the same date as its original. Those dates are probed by two narrow
+        # columns first, and whole rows are compared only where that finds a candidate.
+        alike = KeyFilter.of(sessions, "id", "updated_at")
+        candidates = alike.passing(table.read(touched_days(sessions, "recitation_timestamp")))
+        originals = alike.passing(table.read(touched_days(candidates, "recitation_timestamp")))
         table.append(distinct_except(sessions, originals), [load])
 
     return start_batches(cleanse(raw), options, store)

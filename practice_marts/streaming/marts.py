@@ -9,10 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from practice_marts.intervals import utc_now
 from practice_marts.models import cleanse
-from practice_marts.plans.build import build_summary
 from practice_marts.plans.deliveries import merge_into_daily, merge_into_marts
 from practice_marts.plans.net_totals import apply_edits
-from practice_marts.plans.stragglers import merge_busy_days, settle_stragglers
 from practice_marts.schemas import SESSION_FACTS
 from practice_marts.sources.table import Load
 from practice_marts.sources.warehouse import Warehouse
@@ -37,25 +35,6 @@ def maintain_marts(raw: DataFrame, warehouse: Warehouse, options: StreamOptions)
     return start_batches(_counted_columns(raw), options, merge)
 
 
-def maintain_busy_days(
-    raw: DataFrame, warehouse: Warehouse, options: StreamOptions, settle_every: int = 100
-) -> StreamingQuery:
-    """``maintain_marts`` for batches that are much smaller than the tables.
-
-    Each batch updates only its busy dates. Stragglers on other dates, and the summary, are
-    brought up to date by the first batch and then by one in ``settle_every``.
-    """
-
-    def merge(sessions: DataFrame, load: Load) -> None:
-        run_time = utc_now()
-        merge_busy_days(warehouse, sessions, load, run_time)
-        if load.sequence % settle_every == 0:
-            settle_stragglers(warehouse, run_time)
-            build_summary(warehouse, run_time)
-
-    return start_batches(_counted_columns(raw), options, merge)
-
-
 def follow_edits(raw: DataFrame, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
     """Keep each session's current version, and daily totals that count only those."""
     return start_batches(cleanse(raw), options, partial(apply_edits, warehouse))

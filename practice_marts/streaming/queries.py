@@ -15,7 +15,7 @@ from practice_marts.ingest.pushes import PUSHED
 from practice_marts.models import CLEANSED, DAILY, SUMMARY
 from practice_marts.plans.net_totals import NET_DAILY
 from practice_marts.sources.scan import read_input
-from practice_marts.sources.warehouse import Warehouse
+from practice_marts.sources.warehouse import TableSpec, Warehouse
 from practice_marts.streaming.intake import FEED_MONITOR, cleanse_once, ingest_pushes, monitor_feed
 from practice_marts.streaming.marts import follow_edits, maintain_daily, maintain_marts
 from practice_marts.streaming.replay import DELIVERY, StreamingJob, number_by_arrival, replay
@@ -28,48 +28,51 @@ def stream_ingest_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pushed messages into the raw table, each exactly once."""
     messages = read_input(spark, data_dir, "push_messages")
     months = number_by_arrival(messages, "received_at", _MONTH_BORDERS)
-    return _replayed(spark, ingest_pushes, months).read(PUSHED)
+    return _replayed(spark, ingest_pushes, months, PUSHED)
 
 
 def stream_cleanse_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the cleansed table, dropping re-sent copies."""
-    return _replayed(spark, cleanse_once, _log_by_month(spark, data_dir)).read(CLEANSED.table)
+    return _replayed(spark, cleanse_once, _log_by_month(spark, data_dir), CLEANSED.table)
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the daily table, late sessions included."""
-    warehouse = _replayed(spark, maintain_daily, _log_by_month(spark, data_dir))
-    return warehouse.read(DAILY.table).drop("processed_at")
+    daily = _replayed(spark, maintain_daily, _log_by_month(spark, data_dir), DAILY.table)
+    return daily.drop("processed_at")
 
 
 def stream_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the lifetime summary."""
-    warehouse = _replayed(spark, maintain_marts, _log_by_month(spark, data_dir))
-    return warehouse.read(SUMMARY.table).drop("processed_at")
+    summary = _replayed(spark, maintain_marts, _log_by_month(spark, data_dir), SUMMARY.table)
+    return summary.drop("processed_at")
 
 
 def stream_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log and the delivery into daily totals in which an edit replaces its session."""
     last = raw_delivery(spark, data_dir).withColumn(DELIVERY, F.lit(len(QUARTER.months())))
     deliveries = _log_by_month(spark, data_dir).unionByName(last)
-    return _replayed(spark, follow_edits, deliveries).read(NET_DAILY)
+    return _replayed(spark, follow_edits, deliveries, NET_DAILY)
 
 
 def stream_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the hourly monitor of volume, freshness and faults."""
-    return _replayed(spark, monitor_feed, _log_by_month(spark, data_dir)).read(FEED_MONITOR)
+    return _replayed(spark, monitor_feed, _log_by_month(spark, data_dir), FEED_MONITOR)
 
 
 def stream_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into each user's sittings."""
-    return _replayed(spark, maintain_sittings, _log_by_month(spark, data_dir)).read(SITTINGS)
+    return _replayed(spark, maintain_sittings, _log_by_month(spark, data_dir), SITTINGS)
 
 
 def _log_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_by_arrival(raw_log(spark, data_dir), "created_at", _MONTH_BORDERS)
 
 
-def _replayed(spark: SparkSession, job: StreamingJob, deliveries: DataFrame) -> Warehouse:
+def _replayed(
+    spark: SparkSession, job: StreamingJob, deliveries: DataFrame, result: TableSpec
+) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
+    warehouse.table(result)
     replay(job, warehouse, deliveries)
-    return warehouse
+    return warehouse.read(result)

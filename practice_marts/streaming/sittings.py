@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from practice_marts.models import cleanse
-from practice_marts.operators.spans import merge_spans, touched_days
+from practice_marts.operators.spans import merge_spans
+from practice_marts.sources.folds import Fold
 from practice_marts.schemas import DATE, LONG, TEXT, TIME, layout
 from practice_marts.sources.table import Load
 from practice_marts.sources.warehouse import TableSpec, Warehouse
@@ -17,28 +18,28 @@ from practice_marts.streaming.runner import StreamOptions, start_batches
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
-# A sitting is filed under the date on which it begins. The few that reach beyond the next date,
-# such as those of shared accounts, are filed under none. So a batch finds all that it can join
-# on the dates around its own and among the undated, without searching the table.
+
+def merge_sittings(sittings: DataFrame) -> DataFrame:
+    """Join the sittings of a user that overlap, or have only a short pause between them."""
+    return merge_spans(
+        sittings, "user_id", "first_start", "last_start", gap=LONGEST_PAUSE, slot=LONGEST_PAUSE
+    )
+
+
 SITTINGS = TableSpec(
     "marts.sittings",
-    layout(
-        user_id=TEXT,
-        first_start=TIME,
-        last_start=TIME,
-        sessions=LONG,
-        total_count=LONG,
-        filed_under=DATE,
-    ),
-    time_column="filed_under",
-    internal=("filed_under",),
+    layout(user_id=TEXT, first_start=TIME, last_start=TIME, sessions=LONG, total_count=LONG),
+    fold=Fold.by(merge_sittings, "user_id"),
 )
 
 
 def maintain_sittings(
     raw: DataFrame, warehouse: Warehouse, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep the table of sittings current. A late session can extend a sitting or join two."""
+    """Keep the table of sittings current. A late session can extend a sitting or join two.
+
+    A batch appends the sittings of its own sessions, and reads nothing that is stored.
+    """
     single_sittings = (
         cleanse(raw)
         .where(F.col("user_id").isNotNull())
@@ -50,27 +51,8 @@ def maintain_sittings(
             F.col("count").alias("total_count"),
         )
     )
-    return start_batches(single_sittings, options, lambda new, load: _merge(warehouse, new, load))
-
-
-def _merge(warehouse: Warehouse, new: DataFrame, load: Load) -> None:
-    table = warehouse.table(SITTINGS)
-    if table.holds(load):
-        return
-    day = F.to_date("first_start")
-    nearby = F.explode(F.array(F.date_sub(day, 1), day, _last_date_in_reach())).alias("day")
-    days = touched_days(new.select(nearby), "day") | {None}
-    merged = merge_spans(
-        table.read(days).select(*new.columns).unionByName(new),
-        "user_id",
-        "first_start",
-        "last_start",
-        gap=LONGEST_PAUSE,
-        slot=LONGEST_PAUSE,
-    )
-    filed_under = F.when(_last_date_in_reach() <= F.date_add(day, 1), day)
-    table.replace_days(merged.withColumn("filed_under", filed_under), days, [load])
 
+    def store(new: DataFrame, load: Load) -> None:
+        warehouse.table(SITTINGS).append(merge_sittings(new), [load])
 
-def _last_date_in_reach() -> Column:
-    return F.to_date(F.col("last_start") + F.lit(LONGEST_PAUSE))
+    return start_batches(single_sittings, options, store)

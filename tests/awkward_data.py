@@ -83,6 +83,7 @@ BROKEN_PAYLOADS = [
     *(None, "", "null", "[]", "7", '{"id": "cut', '{"id": "a"} and more', '{"id": "a"}{"id": "b"}'),
     *("{}", '{"count": "7"}', '{"count": 7.0}', '{"count": 2147483648}', '{"count": true}'),
     *('{"created_at": "2024-02-30T00:00:00"}', '{"created_at": "2024-01-01 00:00:00"}'),
+    *('{"id":"a"}],"values":[{"id":"b","count":3}', '],"values":[{"id":"c"}'),
     '{"User_Id": "x", "device": {"count": "nested"}, "tags": [1], "\\u0069d": "escaped"}',
 ]
 
@@ -102,6 +103,13 @@ COMMITS = [
     (10, "2024-03-10 02:30"),
 ]
 
+REQUESTS = [
+    (USERS[-1], "2024-04-01 03:00"),
+    (USERS[-1], "2024-04-02 00:00"),
+    (USERS[-2], "2024-04-01 03:00:00.000001"),
+    *((user, "2024-01-01 00:00") for user in (None, "", "nobody")),
+]
+
 
 def write_awkward_tables(folder: Path) -> None:
     random = Random(7)
@@ -116,6 +124,10 @@ def write_awkward_tables(folder: Path) -> None:
             dict(run_id=run, started_at=at(time), start_ds=day(first), end_ds=day(last), cause="x")
             for run, time, first, last in RUNS
         ],
+        "erasure_requests": [
+            dict(request_id=number, user_id=user, requested_at=at(time))
+            for number, (user, time) in [*enumerate(REQUESTS), (0, REQUESTS[0])]
+        ],
         "snapshot_commits": [dict(snapshot_id=key, committed_at=at(time)) for key, time in COMMITS],
     }
     for name, records in tables.items():

@@ -8,6 +8,7 @@ import pytest
 from practice_marts.operators.lookups import BROADCAST_SETTING
 from practice_marts.operators.skew import HOT_KEY_SETTING
 from practice_marts.session import build_session
+from practice_marts.sources import files
 from practice_marts.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_tables
 from tests.support import settings
@@ -55,6 +56,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def as_later_run(monkeypatch):
+    """Call this to make all files so far look like those of an earlier process."""
+    return lambda: monkeypatch.setattr(files, "_OWN_FOLDERS", set())
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Plan as for large tables: small keys are hot, and nothing is broadcast or coalesced."""

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import DataFrameWriter
 
 from practice_marts.schemas import SESSIONS
 from practice_marts.session import small_frame
@@ -66,6 +67,40 @@ def data_files(table: Table) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(table.path).rglob("part-*")}
 
 
+def shuffled_rows(rows) -> int:
+    """Compute ``rows``, and tell how many rows all shuffles together wrote on the way."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(place)) for place in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def written_frames(monkeypatch):
+    """Collect the DataFrames that are written to tables, exactly as they reach Spark's writer."""
+    frames = []
+
+    def noting(write):
+        def noted(writer, *arguments, **options):
+            frames.append(writer._df)
+            return write(writer, *arguments, **options)
+
+        return noted
+
+    with monkeypatch.context() as patch:
+        for name in ("save", "saveAsTable"):
+            patch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+        yield frames
+
+
 def assert_matches_sql(result, statement: str, data_dir: str) -> None:
     """The result has the columns, types and rows that DuckDB gives for ``statement``."""
     with duckdb.connect() as database:
@@ -105,10 +140,10 @@ def stop_at_commit(monkeypatch, table_name: str, after: bool = False):
     """Stop whatever job commits to ``layer.table``, just before the commit or just after it."""
     commit = Table._commit
 
-    def interrupted(table, *arguments):
+    def interrupted(table, *arguments, **options):
         is_target = table.path.endswith(table_name.replace(".", "/"))
         if after or not is_target:
-            commit(table, *arguments)
+            commit(table, *arguments, **options)
         if is_target:
             raise Stopped(table_name)
 

@@ -5,43 +5,75 @@ formats, overwriting by a condition, so the tests supply it.
 """
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriterV2
 
 from practice_marts.intervals import DateInterval
-from practice_marts.models import CLEANSED, MODELS
+from practice_marts.models import CLEANSED, MODELS, SUMMARY
 from practice_marts.plans.backfill import backfill
+from practice_marts.plans.deliveries import merge_into_marts
 from practice_marts.plans.nightly import RUNS, run_nightly
-from practice_marts.schemas import SchemaMismatchError
+from practice_marts.schemas import TEXT, SchemaMismatchError
 from practice_marts.session import materialize
 from practice_marts.sources.catalog import CatalogWarehouse
+from practice_marts.sources.listing import ListedWarehouse
+from practice_marts.sources.table import Load, TableNotFoundError
 from practice_marts.sources.warehouse import RAW
-from tests.support import FIRST_RUN, SECOND_RUN, day, frame, one_per_day, rows_of, session, values
+from tests.support import (
+    FIRST_RUN,
+    SECOND_RUN,
+    day,
+    frame,
+    lookup,
+    one_per_day,
+    rows_of,
+    session,
+    values,
+)
 
 THREE_DAYS = DateInterval(day("2024-01-01"), day("2024-01-03"))
 
 
 class RewritingWriter(DataFrameWriterV2):
+    last_condition = None
+
     def __init__(self, rows, name):
         super().__init__(rows, name)
         self.rows, self.name = rows, name
 
     def overwrite(self, condition):
+        RewritingWriter.last_condition = condition
         kept = self.rows.sparkSession.table(self.name).where(~condition.eqNullSafe(True))
         content = materialize(kept.unionByName(self.rows), "content")
         content.write.insertInto(self.name, overwrite=True)
 
 
 @pytest.fixture
-def catalog(spark, monkeypatch):
+def empty_catalog(spark):
+    def clear():
+        for layer in ("raw", "cleansed", "marts", "reports"):
+            spark.sql(f"DROP NAMESPACE IF EXISTS spark_catalog.{layer} CASCADE")
+
+    clear()
+    yield
+    clear()
+
+
+@pytest.fixture
+def listed(warehouse, empty_catalog):
+    return ListedWarehouse(warehouse.spark, warehouse.root)
+
+
+@pytest.fixture
+def catalog(spark, monkeypatch, empty_catalog):
     data_frame = type(spark.range(0))
     monkeypatch.setattr(data_frame, "writeTo", lambda rows, name: RewritingWriter(rows, name))
-    yield CatalogWarehouse(spark, "spark_catalog", "parquet", {"team": "data"})
-    for layer in ("raw", "cleansed", "marts", "reports"):
-        spark.sql(f"DROP NAMESPACE IF EXISTS spark_catalog.{layer} CASCADE")
+    return CatalogWarehouse(spark, "spark_catalog", "parquet", {"team": "data"})
 
 
 def test_layers_and_tables_are_created_with_their_properties(spark, catalog):
-    assert catalog.read(RAW).isEmpty()
+    with pytest.raises(TableNotFoundError, match="spark_catalog.raw.sessions"):
+        catalog.read(RAW)
     assert not spark.catalog.databaseExists("raw")
     assert catalog.table(RAW).read().schema == RAW.schema
     assert spark.sql("SHOW TBLPROPERTIES raw.sessions ('team')").first().value == "data"
@@ -76,3 +108,72 @@ def test_a_backfill_remembers_its_progress(spark, catalog):
     assert backfill(raw, catalog, "new year", THREE_DAYS, FIRST_RUN) == [THREE_DAYS]
     assert backfill(raw, catalog, "new year", THREE_DAYS, SECOND_RUN) == []
     assert values(catalog.read(CLEANSED.table), "id") == ["s1"]
+
+
+@pytest.mark.parametrize(
+    "days, replaced",
+    [(THREE_DAYS, [1, 2, 3]), ({None, day("2024-01-04")}, [0, 4]), (None, range(5))],
+)
+def test_the_format_is_asked_to_overwrite_exactly_the_days(spark, catalog, days, replaced):
+    catalog.table(RAW).replace_days(frame(spark, []), days)
+    partitions = spark.range(5).selectExpr("id", "make_date(2024, 1, nullif(id, 0)) AS stored_day")
+    assert values(partitions.where(RewritingWriter.last_condition), "id") == list(replaced)
+
+
+def test_earlier_versions_and_dropped_columns_are_left_to_the_format(catalog):
+    raw = catalog.table(RAW)
+    assert raw.as_of(FIRST_RUN).read_options == {"timestampAsOf": "2024-01-06T03:00:00Z"}
+    assert raw.at_snapshot(7).read_options == {"versionAsOf": "7"}
+    for earlier in (raw.as_of(FIRST_RUN), raw.at_snapshot(7)):
+        with pytest.raises(AnalysisException, match="TIME_TRAVEL"):
+            earlier.read()
+    with pytest.raises(AnalysisException, match="does not support DROP COLUMN"):
+        raw.drop_columns("notes")
+    with pytest.raises(SchemaMismatchError):
+        raw.drop_columns(RAW.time_column)
+
+
+def test_a_column_is_added(spark, catalog):
+    raw = catalog.table(RAW)
+    raw.append(frame(spark, one_per_day(1)))
+    raw.add_columns(device=TEXT)
+    raw.append(frame(spark, one_per_day(2)).selectExpr("*", "'watch' AS device"))
+    assert lookup(raw.read(THREE_DAYS), "id", "device") == {"s1": None, "s2": "watch"}
+
+
+def test_any_reader_finds_a_listed_tables_present_content(spark, listed):
+    raw = listed.table(RAW)
+    assert spark.table("raw.sessions").isEmpty()
+    raw.append(frame(spark, one_per_day(1, 2)))
+    raw.tag(9)
+    raw.add_columns(device=TEXT)
+    raw.drop_columns("notes")
+    watched = frame(spark, one_per_day(2)).drop("notes").selectExpr("*", "'watch' AS device")
+    raw.replace_days(watched, {day("2024-01-02")})
+
+    seen = spark.newSession().table("spark_catalog.raw.sessions")
+    assert "notes" not in seen.columns
+    assert sorted(seen.select("id", "device").collect()) == [("s1", None), ("s2", "watch")]
+    elsewhere = ListedWarehouse(spark, f"{listed.root}-other")
+    earlier = elsewhere.open("spark_catalog.raw.sessions").at_snapshot(9)
+    assert rows_of(earlier.read()) == rows_of(frame(spark, one_per_day(1, 2)))
+    with pytest.raises(TableNotFoundError, match="spark_catalog.raw.session"):
+        listed.open("spark_catalog.raw.session")
+
+
+def test_merges_and_commits_that_were_not_listed_reach_the_catalog(spark, warehouse, listed):
+    for number, place in enumerate([listed, listed, warehouse]):
+        merge_into_marts(place, frame(spark, one_per_day(1)), Load("feed", number), FIRST_RUN)
+    assert values(spark.table("marts.summary"), "total_recitations") == [2]
+    listed.table(SUMMARY.table)
+    assert values(spark.table("marts.summary"), "total_recitations") == [3]
+
+
+def test_listing_never_takes_over_a_name(spark, listed):
+    listed.table(RAW)
+    with pytest.raises(ValueError, match="not that of"):
+        ListedWarehouse(spark, f"{listed.root}-other").table(RAW)
+    spark.sql("CREATE SCHEMA marts")
+    spark.sql("CREATE VIEW marts.summary AS SELECT 1 AS theirs")
+    with pytest.raises(ValueError, match="someone else's"):
+        listed.table(SUMMARY.table)

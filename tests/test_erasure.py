@@ -1,16 +1,24 @@
-"""Erasing accounts, and finding the folders that only old versions need."""
+"""Erasing accounts from all tables, their history and their future."""
 
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from practice_marts.intervals import utc_now
 from practice_marts.models import DAILY, MODELS
 from practice_marts.plans.build import build_models
-from practice_marts.plans.erasure import Erasure, dormant_users, erase_users
-from practice_marts.sources.retention import obsolete_folders
-from practice_marts.sources.table import Snapshot
+from practice_marts.plans.deliveries import merge_into_marts
+from practice_marts.plans.edits import upsert_sessions
+from practice_marts.plans.erasure import (
+    Erasure,
+    IncompleteErasureError,
+    dormant_users,
+    erase_on_request,
+    erase_users,
+)
+from practice_marts.schemas import ERASURE_REQUESTS
+from practice_marts.sources.table import Load, Table
 from practice_marts.sources.warehouse import RAW, Warehouse
 from tests.support import (
     FIRST_RUN,
@@ -73,15 +81,54 @@ def test_an_account_that_only_edits_or_has_no_times_is_not_dormant(spark):
     assert values(dormant_users(frame(spark, sessions), day("2024-02-01")), "user_id") == ["gone"]
 
 
-def test_without_its_obsolete_folders_a_table_still_has_the_kept_versions(spark, warehouse):
-    table = warehouse.table(RAW)
-    for month in (1, 2, 3):
-        snapshot = Snapshot(month, at(f"2024-0{month}-01"))
-        table.overwrite(frame(spark, one_per_day(month)), snapshot=snapshot)
+def accounts_in_any_file(warehouse) -> set:
+    files = map(pq.ParquetFile, Path(warehouse.root).rglob("part-*"))
+    return {row.get("user_id") for file in files for row in file.read().to_pylist()} - {None}
+
 
-    assert obsolete_folders(table, at("2023-12-01")) == []
-    (obsolete,) = obsolete_folders(table, at("2024-02-15"))
-    assert Path(obsolete).is_relative_to(table.path)
-    shutil.rmtree(obsolete)
-    assert values(table.as_of(at("2024-02-15")).read(), "id") == ["s2"]
-    assert values(table.as_of(utc_now()).read(), "id") == ["s3"]
+@pytest.mark.usefixtures("either_plan")
+def test_no_file_keeps_an_erased_account_and_no_job_brings_it_back(spark, warehouse):
+    everyone = frame(spark, STAYING + LEAVING)
+
+    def take_in(name):
+        filled(warehouse, STAYING + LEAVING)
+        merge_into_marts(warehouse, everyone, Load(name), FIRST_RUN)
+        upsert_sessions(warehouse, everyone, name)
+        warehouse.table(RAW).staging.write(everyone)
+
+    take_in("first")
+    assert accounts_in_any_file(warehouse) == {"ann", "bob"}
+    requests = [
+        {"user_id": "bob", "requested_at": FIRST_RUN},
+        {"user_id": "ann", "requested_at": at("2024-01-06 03:00:00.000001")},
+        {"user_id": None, "requested_at": FIRST_RUN},
+    ]
+    erase_on_request(warehouse, frame(spark, requests, ERASURE_REQUESTS), FIRST_RUN)
+    assert accounts_in_any_file(warehouse) == {"ann"}
+
+    take_in("second")
+    assert accounts_in_any_file(warehouse) == {"ann"}
+    assert warehouse.read(RAW).count() == 2 * len(STAYING)
+    version = warehouse.table(RAW).version
+    erase_on_request(warehouse, frame(spark, requests * 2, ERASURE_REQUESTS), FIRST_RUN)
+    assert warehouse.table(RAW).version == version
+
+
+def test_the_files_of_earlier_runs_are_reported_until_they_are_gone(spark, warehouse, as_later_run):
+    warehouse.table(RAW).append(frame(spark, STAYING + LEAVING))
+    as_later_run()
+    for _ in range(2):
+        (erasure,) = erase_users(warehouse, frame(spark, LEAVING))
+        assert len(erasure.folders_left) == 2 and "bob" in accounts_in_any_file(warehouse)
+    for folder in erasure.folders_left:
+        assert Path(folder).is_relative_to(warehouse.root)
+        shutil.rmtree(folder)
+    assert erase_users(warehouse, frame(spark, LEAVING)) == [Erasure(RAW.name, 0, 0)]
+    assert accounts_in_any_file(warehouse) == {"ann"}
+
+
+def test_an_erasure_fails_if_a_row_is_left(spark, warehouse, monkeypatch):
+    warehouse.table(RAW).append(frame(spark, LEAVING))
+    monkeypatch.setattr(Table, "replace_days", lambda *given, **options: 0)
+    with pytest.raises(IncompleteErasureError, match=RAW.name):
+        erase_users(warehouse, frame(spark, LEAVING))

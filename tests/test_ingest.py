@@ -11,6 +11,7 @@ from practice_marts.ingest import queries
 from practice_marts.ingest.feeds import gather_feeds
 from practice_marts.ingest.pulls import PULLED, find_pulls, load_pulls
 from practice_marts.ingest.pushes import PUSHED, REJECTED, load_messages, parse_messages
+from practice_marts.ingest.recovery import lost_sessions
 from practice_marts.ingest.text_import import (
     IMPORTED,
     UNREADABLE,
@@ -19,10 +20,14 @@ from practice_marts.ingest.text_import import (
     import_text,
 )
 from practice_marts.monitoring.drift import field_drift
+from practice_marts.plans.edits import CURRENT, upsert_sessions
+from practice_marts.plans.erasure import erase_users
 from practice_marts.registry import equivalent_sql
-from practice_marts.schemas import MESSAGES, SESSIONS_AS_TEXT
+from practice_marts.schemas import EXTRACTS, MESSAGES, SESSIONS_AS_TEXT
 from practice_marts.sources.compaction import compact
 from practice_marts.sources.warehouse import RAW
+from practice_marts.streaming.intake import ingest_pushes
+from practice_marts.streaming.replay import DELIVERY, replay
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -30,6 +35,7 @@ from tests.support import (
     day,
     frame,
     lookup,
+    session,
     stop_at_commit,
     values,
 )
@@ -211,3 +217,51 @@ def test_a_feed_is_gathered_once_despite_a_stop_and_a_compaction(spark, warehous
     assert gather_feeds(warehouse) == {PUSHED.name: 1}
     assert gather_feeds(warehouse) == {}
     assert values(warehouse.read(RAW), "id") == ["a", "b"]
+
+
+def test_an_account_that_is_erased_before_the_gathering_stays_erased(spark, warehouse):
+    load_messages(warehouse, messages(spark, ['{"user_id": "ann"}', '{"user_id": "bob"}']))
+    erase_users(warehouse, frame(spark, [session(user_id="ann")]))
+    gather_feeds(warehouse)
+    assert values(warehouse.read(RAW), "user_id") == ["bob"]
+
+
+def test_a_load_that_was_undone_and_repeated_is_gathered_once(spark, warehouse):
+    load_messages(warehouse, messages(spark, ['{"id": "a"}']))
+    warehouse.table(PUSHED).restore(0)
+    load_messages(warehouse, messages(spark, ['{"id": "a"}']))
+    gather_feeds(warehouse)
+    assert values(warehouse.read(RAW), "id") == ["a"]
+
+    warehouse.table(PUSHED).restore(0)
+    load_messages(warehouse, messages(spark, ['{"id": "b"}'], first_id=1))
+    gather_feeds(warehouse)
+    assert values(warehouse.read(RAW), "id") == ["a", "b"]
+
+
+def test_a_recovered_edit_keeps_the_duration_and_the_notes(spark, warehouse):
+    latest = session("a", duration_minutes=25, notes="calm", updated_at=at("2024-01-02"))
+    logged = frame(spark, [session("a"), latest])
+    edit = {"recitation_id": "a", "repetitions": 99, "updated_at": at("2024-01-03")}
+    pulled = frame(spark, [edit, {"recitation_id": "b", "duration_seconds": 90}], EXTRACTS)
+    upsert_sessions(warehouse, logged, "log")
+    upsert_sessions(warehouse, lost_sessions(pulled, logged), "recovered")
+    current = warehouse.read(CURRENT.table).select("id", "count", "duration_minutes", "notes")
+    assert sorted(current.collect()) == [("a", 99, 25, "calm"), ("b", None, None, None)]
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_payload_that_breaks_out_of_its_frame_is_quarantined(spark, warehouse, streamed):
+    payloads = [
+        '{"id":"a"}],"values":[{"id":"b","count":3}',
+        '],"values":[{"id":"c"}',
+        '{"id":"d"},{}],"other":[{}',
+        '{}],"values":[{},{"id":"e"}',
+    ]
+    crafted = messages(spark, payloads)
+    if streamed:
+        replay(ingest_pushes, warehouse, crafted.selectExpr("*", f"0 AS {DELIVERY}"))
+    else:
+        load_messages(warehouse, crafted)
+    assert warehouse.read(PUSHED).isEmpty() and field_drift(crafted).isEmpty()
+    assert values(warehouse.read(REJECTED), "reason") == ["malformed"] * len(payloads)

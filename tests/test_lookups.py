@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from practice_marts.operators.lookups import BROADCAST_SETTING, Lookup, narrow_to_keys
+from practice_marts.operators.lookups import BROADCAST_SETTING, KeyFilter, Lookup, without_keys
 from tests.support import rows_of, settings, values
 
 
@@ -27,8 +27,18 @@ def test_a_lookup_joins_like_a_plain_table(spark, how):
     )
 
 
-def test_narrowing_keeps_every_row_when_the_wanted_keys_are_too_many(spark):
-    rows, wanted = spark.range(6), spark.range(2, 4)
-    assert values(narrow_to_keys(rows, wanted, "id"), "id") == [2, 3]
-    with settings(spark, {BROADCAST_SETTING: "0"}):
-        assert narrow_to_keys(rows, wanted, "id").count() == 6
+@pytest.mark.parametrize("limit, most_passing", [(2**26, 101), (3200, 250), (0, 5000)])
+def test_a_key_filter_of_any_size_passes_every_wanted_row(spark, limit, most_passing):
+    rows = spark.range(5000).selectExpr("nullif(id, 0) AS id")
+    with settings(spark, {BROADCAST_SETTING: str(limit)}):
+        wanted = KeyFilter.of(rows.where("id IS NULL OR id <= 100"), "id")
+        passing, failing = values(wanted.passing(rows), "id"), values(wanted.failing(rows), "id")
+        assert wanted.words.count() <= max(1, limit // 32)
+    assert passing[:101] == [None, *range(1, 101)] and len(passing) <= most_passing
+    assert sorted(passing[1:] + failing) == list(range(1, 5000))
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_exactly_the_unwanted_keys_are_left_out(spark):
+    rows = spark.range(8).selectExpr("nullif(id, 0) AS id")
+    assert values(without_keys(rows, spark.range(2, 7), "id"), "id") == [None, 1, 7]

@@ -3,23 +3,30 @@
 import pytest
 
 from practice_marts.models import DAILY, SUMMARY, roll_up_days, summarize
-from practice_marts.plans.build import build_models, build_summary
+from practice_marts.plans.build import build_models
 from practice_marts.plans.deliveries import merge_into_daily, merge_into_marts
 from practice_marts.plans.edits import CURRENT, merge_outcomes, upsert_sessions
 from practice_marts.plans.net_totals import NET_DAILY, VERSIONS, apply_edits, current_versions
-from practice_marts.plans.stragglers import STRAGGLERS, merge_busy_days, settle_stragglers
+from practice_marts.plans.versions import newer_versions
+from practice_marts.sources.buckets import BUCKETS_SETTING
+from practice_marts.sources.compaction import compact
 from practice_marts.sources.table import Load
 from tests.support import (
     FIRST_RUN,
     SECOND_RUN,
     Stopped,
     at,
+    data_files,
     day,
     frame,
     lookup,
     rows_of,
     session,
+    settings,
+    shuffled_rows,
     stop_at_commit,
+    values,
+    written_frames,
 )
 
 STORED = [
@@ -78,26 +85,57 @@ def test_a_summary_that_lags_by_two_deliveries_is_made_whole(spark, marts, repea
     assert_marts_are_those_of(marts, STORED + DELIVERED)
 
 
-@pytest.mark.parametrize("table", [STRAGGLERS.name, DAILY.table.name])
-def test_stragglers_wait_and_then_count_once_despite_a_stop(spark, marts, monkeypatch, table):
-    batch = [session("busy", "2024-01-20 06:00")] * 30 + DELIVERED
-    with stop_at_commit(monkeypatch, table, after=True), pytest.raises(Stopped):
-        merge_busy_days(marts, frame(spark, batch), Load("stream"), SECOND_RUN)
-    merge_busy_days(marts, frame(spark, batch), Load("stream"), SECOND_RUN)
-    daily = marts.table(DAILY.table)
-    assert daily.days_differing_from(daily.at_version(1)) == {day("2024-01-20")}
+def test_a_compaction_between_merges_changes_no_row_and_no_stamp(spark, marts):
+    for number, half in enumerate([DELIVERED[:2], DELIVERED[2:]]):
+        merge_into_marts(marts, frame(spark, half), Load(f"half {number}"), SECOND_RUN)
+        for table in (marts.table(DAILY.table), marts.table(SUMMARY.table)):
+            assert table.unsettled_days
+            compact(table)
+            assert not table.unsettled_days
+    assert_marts_are_those_of(marts, STORED + DELIVERED)
+    assert lookup(marts.read(SUMMARY.table), "user_id", "processed_at")["bob"] == FIRST_RUN
+
+
+def test_one_late_row_costs_one_row_however_much_is_stored(spark, warehouse, monkeypatch):
+    stored = [session(f"s{number}", user_id=f"u{number}") for number in range(500)]
+    build_models(warehouse, frame(spark, stored), None, FIRST_RUN)
+    late = session("late", user_id="u7")
+    with written_frames(monkeypatch) as written:
+        merge_into_marts(warehouse, frame(spark, [late]), Load("late"), SECOND_RUN)
+
+    assert_marts_are_those_of(warehouse, [*stored, late])
+    tables = [warehouse.table(model.table) for model in (DAILY, SUMMARY)]
+    assert [table.manifest.commit.rows_written for table in tables] == [1, 1]
+    assert all(shuffled_rows(rows) < 10 for rows in written + [table.read() for table in tables])
 
+
+def apply_named_edits(warehouse, sessions, name):
+    apply_edits(warehouse, sessions, Load(name))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "merge, table", [(upsert_sessions, CURRENT.table), (apply_named_edits, VERSIONS)]
+)
+def test_stored_versions_are_never_shuffled_even_without_broadcasts(spark, warehouse, merge, table):
+    stored = [session(f"s{number}", notes="wide " * 20) for number in range(500)]
+    with settings(spark, {BUCKETS_SETTING: "3"}):
+        merge(warehouse, frame(spark, stored), "history")
+    edit = frame(spark, [session("s7", count=1, updated_at=LATER)])
+    assert shuffled_rows(newer_versions(warehouse.table(table), edit)) < 5
+
+    merge(warehouse, edit, "edit")
+    assert warehouse.table(table).manifest.commit.rows_written == 1
     for _ in range(2):
-        settle_stragglers(marts, SECOND_RUN)
-    build_summary(marts, SECOND_RUN)
-    assert_marts_are_those_of(marts, STORED + batch)
+        assert shuffled_rows(warehouse.read(table)) == 0
+        assert values(warehouse.read(table), "count") == [1] + [10] * 499
+        compact(warehouse.table(table))
 
 
 def test_only_a_later_version_replaces_a_stored_one(spark, warehouse, monkeypatch):
-    quiet_day = {day("2024-01-20")}
     stored = [*map(session, ["edited", "copied", "outdated"]), session("quiet", "2024-01-20 06:00")]
     upsert_sessions(warehouse, frame(spark, stored), "first")
-    quiet_files = warehouse.read(CURRENT.table, quiet_day).inputFiles()
+    stored_files = {file.as_uri() for file in data_files(warehouse.table(CURRENT.table))}
     delivery = frame(
         spark,
         [
@@ -120,7 +158,7 @@ def test_only_a_later_version_replaces_a_stored_one(spark, warehouse, monkeypatc
             ("outdated", 10, "kept"),
             ("quiet", 10, "kept"),
         ]
-    assert warehouse.read(CURRENT.table, quiet_day).inputFiles() == quiet_files
+    assert stored_files < set(warehouse.read(CURRENT.table).inputFiles())
 
 
 @pytest.mark.parametrize("table", [NET_DAILY.name, VERSIONS.name])

@@ -78,6 +78,13 @@ def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, hot_key):
     assert max(rows_of(joined.select(F.spark_partition_id(), "count")).values()) < 640 / 3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_is_spread_even_if_it_comes_from_one_partition(spark):
+    rows = spark.range(400, numPartitions=1).selectExpr("id", "id div 400 AS key")
+    joined = salted_join(rows, spark.range(2).toDF("key"), "key")
+    assert max(rows_of(joined.select(F.spark_partition_id())).values()) < 150
+
+
 def test_ordinary_tables_have_no_hot_keys(spark):
     assert HotKeys.of(tuples_frame(spark, lopsided_entries(), ENTRIES), "key").found is None
 

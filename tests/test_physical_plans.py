@@ -5,9 +5,10 @@ import re
 import pytest
 
 from practice_marts.dataset import QUARTER, QUARTER_RUN, raw_log
-from practice_marts.models import cleanse, roll_up_days, summarize
+from practice_marts.plans.build import build_models
 from practice_marts.registry import ready_made_queries
-from practice_marts.session import materialize
+from practice_marts.sources.warehouse import RAW
+from tests.support import frame, one_per_day, written_frames
 
 # The reports that are one lazy plan, and the most shuffles that each may take.
 SHUFFLES = {
@@ -40,23 +41,32 @@ def shuffles(explained: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", explained, re.MULTILINE))
 
 
-def test_cleansing_pushes_its_dates_to_the_scan_and_does_not_shuffle(spark, sample_dir, plan):
-    explained = plan(cleanse(raw_log(spark, sample_dir), QUARTER))
-    assert shuffles(explained) == 0
-    assert "GreaterThanOrEqual(recitation_timestamp,2024-01-01T00:00)" in explained
-    assert "LessThan(recitation_timestamp,2024-04-01T00:00)" in explained
-
-
-def test_the_roll_up_combines_before_its_one_shuffle_and_skips_notes(spark, sample_dir, plan):
-    explained = plan(roll_up_days(cleanse(raw_log(spark, sample_dir)), QUARTER_RUN))
-    assert shuffles(explained) == 1
-    assert "partial_sum" in explained
-    assert "notes" not in explained
-
-
-def test_the_summary_takes_one_shuffle(spark, sample_dir, plan):
-    daily = materialize(roll_up_days(cleanse(raw_log(spark, sample_dir)), QUARTER_RUN), "daily")
-    assert shuffles(plan(summarize(daily, QUARTER_RUN))) == 1
+def test_a_build_from_files_pushes_its_dates_down_and_gathers_each_table_by_date(
+    spark, warehouse, sample_dir, plan, monkeypatch
+):
+    with written_frames(monkeypatch) as written:
+        build_models(warehouse, raw_log(spark, sample_dir), QUARTER, QUARTER_RUN)
+    cleansed, daily, summary = map(plan, written)
+    assert list(map(shuffles, (cleansed, daily, summary))) == [1, 2, 1]
+    assert "GreaterThanOrEqual(recitation_timestamp,2024-01-01T00:00)" in cleansed
+    assert "LessThan(recitation_timestamp,2024-04-01T00:00)" in cleansed
+    assert "partial_sum" in daily and "notes" not in daily
+
+
+def test_a_night_on_a_stored_raw_table_shuffles_only_to_aggregate(
+    spark, warehouse, plan, monkeypatch
+):
+    raw = warehouse.table(RAW)
+    raw.append(frame(spark, one_per_day(1, 2)))
+    with written_frames(monkeypatch) as written:
+        build_models(warehouse, raw, {QUARTER.start}, QUARTER_RUN)
+    assert [shuffles(plan(rows)) for rows in written] == [0, 1, 1]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_dates_of_the_runs_are_not_broadcast_unless_they_are_few(spark, sample_dir, plan):
+    explained = plan(ready_made_queries()["late_rows_missed"](spark, sample_dir))
+    assert re.search(r"SortMergeJoin\nLeft keys \[\d\]: \[event_date", explained)
 
 
 def test_the_leaderboard_is_cut_before_it_is_shuffled(spark, sample_dir, plan):

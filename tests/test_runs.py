@@ -1,11 +1,15 @@
 """The nightly run, catching up, backfills, and audited publication."""
 
+import random
+from functools import partial
+
 import pytest
 
 from practice_marts.intervals import DateInterval
 from practice_marts.models import CLEANSED, DAILY, MODELS, SUMMARY, roll_up_days
 from practice_marts.plans.backfill import PROGRESS, backfill
 from practice_marts.plans.build import build_daily, build_models
+from practice_marts.plans.deliveries import restate_days
 from practice_marts.plans.nightly import (
     RUNS,
     RunOptions,
@@ -14,7 +18,14 @@ from practice_marts.plans.nightly import (
     run_transformations,
 )
 from practice_marts.plans.publication import HELD_DAYS, publish_passing_days
-from practice_marts.quality.validation import FailedChecksError
+from practice_marts.quality.validation import (
+    FailedChecksError,
+    check_tables,
+    declared_audits,
+    validations,
+)
+from practice_marts.session import side_by_side
+from practice_marts.sources.compaction import compact
 from practice_marts.sources.warehouse import RAW, Warehouse
 from tests.support import (
     FIRST_RUN,
@@ -27,8 +38,10 @@ from tests.support import (
     one_per_day,
     rows_of,
     session,
+    shuffled_rows,
     stop_at_commit,
     values,
+    written_frames,
 )
 
 THREE_DAYS = DateInterval(day("2024-01-01"), day("2024-01-03"))
@@ -132,6 +145,78 @@ def test_a_stopped_catch_up_is_made_good_by_the_next(spark, warehouse, monkeypat
     assert build_times(warehouse) == {"2024-01-01": FIRST_RUN, "2024-01-02": SECOND_RUN}
 
 
+def test_neither_a_compaction_nor_undated_rows_cause_a_rebuild(spark, warehouse):
+    raw = warehouse.table(RAW)
+    for _ in range(2):
+        raw.append(frame(spark, one_per_day(1, 2)))
+    catch_up(raw, warehouse, FIRST_RUN)
+    assert compact(raw).rows_rewritten == 4
+    raw.append(frame(spark, [session("undated", None)]))
+    assert catch_up(raw, warehouse, SECOND_RUN).build_status == "skipped"
+    assert [warehouse.table(model.table).version for model in MODELS] == [1, 1, 1]
+
+
+def test_builds_during_appends_see_whole_commits_and_lose_none(spark, warehouse):
+    warehouse.table(RAW).append(frame(spark, one_per_day(1, 2, 3)))
+
+    def write():
+        for _ in range(4):
+            warehouse.table(RAW).append(frame(spark, one_per_day(1, 2, 3)))
+
+    def build():
+        raw = warehouse.table(RAW)
+        catch_up(raw, warehouse, FIRST_RUN)
+        assert values(warehouse.read(DAILY.table), "recitation_count") == [raw.version] * 3
+
+    side_by_side(spark, [write, write, lambda: [build() for _ in range(2)]])
+    build()
+    assert values(warehouse.read(SUMMARY.table), "total_recitations") == [27]
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_the_checks_of_each_run_equal_those_of_the_whole_tables(spark, warehouse):
+    draw = random.Random(3)
+
+    def sessions():
+        ids, users = [f"s{number}" for number in range(25)], ["ann", None]
+        return [
+            session(draw.choice(ids), f"2024-01-0{draw.randint(1, 5)}", user_id=draw.choice(users))
+            for _ in range(draw.randint(5, 30))
+        ]
+
+    for number, dates in enumerate([None, [3], [1, 5], [2, 3, 4]]):
+        days = dates and {day(f"2024-01-0{date}") for date in dates}
+        run, suites = run_nightly, [declared_audits, validations]
+        if number == 1:
+            run, suites = run_transformations, [declared_audits]
+            build_models(warehouse, frame(spark, []), {day("2024-01-02")}, FIRST_RUN)
+        report = run(frame(spark, sessions()), warehouse, days, FIRST_RUN)
+        assert report.checks.results == check_tables(warehouse, FIRST_RUN, MODELS, suites).results
+
+
+def test_a_repeated_id_is_found_across_dates_without_shuffling_all(spark, warehouse, monkeypatch):
+    history = [session(f"s{number}") for number in [*range(1000), *range(500, 1000)]]
+    run_nightly(frame(spark, history), warehouse, None, FIRST_RUN)
+    with written_frames(monkeypatch) as written:
+        report = run_nightly(frame(spark, one_per_day(2)), warehouse, {day("2024-01-02")}, SECOND_RUN)
+    assert "cleansed: unique_values(id) observed 501" in report.checks.failures
+    assert max(map(shuffled_rows, written)) < 10
+
+
+@pytest.mark.parametrize("job", ["restate", "backfill"])
+def test_restating_and_backfilling_open_only_their_own_dates(spark, warehouse, monkeypatch, job):
+    raw = warehouse.table(RAW)
+    raw.append(frame(spark, one_per_day(2, 9)))
+    jobs = {
+        "restate": partial(restate_days, warehouse, raw, frame(spark, one_per_day(2))),
+        "backfill": partial(backfill, raw, warehouse, "new year", THREE_DAYS),
+    }
+    with written_frames(monkeypatch) as written:
+        jobs[job](FIRST_RUN)
+    opened = [file for rows in written for file in rows.inputFiles()]
+    assert opened and all("2024-01-02" in file for file in opened)
+
+
 def test_a_backfill_resumes_at_the_first_unrecorded_month(spark, warehouse):
     quarter = DateInterval(day("2024-01-01"), day("2024-03-31"))
     sessions = [session(f"s{month}", f"2024-0{month}-10 06:00") for month in (1, 2, 3)]

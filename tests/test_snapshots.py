@@ -62,7 +62,9 @@ def test_a_session_from_an_absurd_year_is_published_too(spark, warehouse):
 
 def test_changes_between_snapshots_include_removals(spark, warehouse):
     build_daily(warehouse, frame(spark, one_per_day(1, 2, 5)), None, FIRST_RUN)
+    warehouse.table(DAILY.table).tag(1)
     build_daily(warehouse, frame(spark, one_per_day(2, 2, 3)), THREE_DAYS, SECOND_RUN)
+    warehouse.table(DAILY.table).tag(2)
     changes = daily_changes(warehouse.table(DAILY.table)).where("snapshot_id = 2")
     assert lookup(changes, "event_date", "change_type") == dict(
         zip(THREE_DAYS, ["removed", "changed", "added"], strict=True)

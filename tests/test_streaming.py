@@ -1,12 +1,9 @@
 """Streams give the batch result whatever the order of arrival, and wherever they are stopped."""
 
-from functools import partial
-
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from practice_marts.cli import main
 from practice_marts.ingest.pushes import PUSHED
 from practice_marts.models import CLEANSED, DAILY, SUMMARY
 from practice_marts.operators.sets import union_all
@@ -16,21 +13,16 @@ from practice_marts.schemas import SESSIONS
 from practice_marts.sources.scan import read_input
 from practice_marts.streaming import queries
 from practice_marts.streaming.intake import FEED_MONITOR, cleanse_once, ingest_pushes, monitor_feed
-from practice_marts.streaming.marts import (
-    follow_edits,
-    maintain_busy_days,
-    maintain_daily,
-    maintain_marts,
-)
+from practice_marts.streaming.marts import follow_edits, maintain_daily, maintain_marts
 from practice_marts.streaming.replay import DELIVERY, replay
 from practice_marts.streaming.runner import StreamOptions, start_batches
 from practice_marts.streaming.sittings import SITTINGS, maintain_sittings
 from tests.support import (
     assert_matches_sql,
     at,
-    day,
     frame,
     lookup,
+    one_per_day,
     rows_of,
     session,
     stop_at_commit,
@@ -95,7 +87,7 @@ def test_a_late_session_joins_sittings_that_began_days_apart(spark, warehouse):
     ]
 
 
-def test_sittings_grow_across_midnight_both_ways_and_other_dates_stay(spark, warehouse):
+def test_sittings_grow_across_midnight_both_ways_and_no_stored_one_is_rewritten(spark, warehouse):
     stored = ["2024-01-01 23:50", "2024-01-10 12:00", "2024-01-20 00:10"]
     late = ["2024-01-02 00:20", "2024-01-19 23:40"]
     arrivals = ([session(start=start) for start in starts] for starts in (stored, late))
@@ -105,17 +97,13 @@ def test_sittings_grow_across_midnight_both_ways_and_other_dates_stay(spark, war
         at("2024-01-10 12:00"): 1,
         at("2024-01-19 23:40"): 2,
     }
-    table = warehouse.table(SITTINGS)
-    assert day("2024-01-10") not in table.days_differing_from(table.at_version(1))
+    assert [commit.rows_written for commit in warehouse.table(SITTINGS).history()] == [3, 2]
 
 
-def test_a_stream_of_busy_days_settles_at_intervals_and_on_command(spark, warehouse):
-    batch = [session(start="2024-01-20 06:00")] * 20 + [session(start="2024-01-01 06:00")]
-    replay(partial(maintain_busy_days, settle_every=2), warehouse, deliveries(spark, *[batch] * 4))
-    assert values(warehouse.read(DAILY.table), "recitation_count") == [3, 80]
-    assert values(warehouse.read(SUMMARY.table), "total_recitations") == [63]
-    main(["settle", "--warehouse", warehouse.root])
-    assert values(warehouse.read(SUMMARY.table), "total_recitations") == [84]
+def test_a_batch_that_is_spread_over_many_dates_counts_at_once(spark, warehouse):
+    replay(maintain_marts, warehouse, deliveries(spark, *[one_per_day(*range(1, 13))] * 2))
+    assert values(warehouse.read(DAILY.table), "recitation_count") == [2] * 12
+    assert lookup(warehouse.read(SUMMARY.table), "days_active", "total_recitations") == {12: 24}
 
 
 def test_a_new_stream_is_not_mistaken_for_an_earlier_one(spark, warehouse):

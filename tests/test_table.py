@@ -6,9 +6,10 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from practice_marts.intervals import DateInterval
+from practice_marts.intervals import DateInterval, utc_now
 from practice_marts.schemas import SESSIONS, TEXT, SchemaMismatchError
 from practice_marts.session import side_by_side
+from practice_marts.sources.files import Files
 from practice_marts.sources.table import (
     ConcurrentWriteError,
     Load,
@@ -48,6 +49,8 @@ def ids(table, days=None):
 def test_a_new_table_is_empty_and_has_its_schema(warehouse):
     with pytest.raises(TableNotFoundError):
         warehouse.open(RAW.name)
+    with pytest.raises(TableNotFoundError, match="raw/sessions"):
+        warehouse.read(RAW)
     warehouse.table(RAW)
     assert warehouse.open(RAW.name).read().schema == SESSIONS
     assert warehouse.read(RAW).isEmpty()
@@ -217,6 +220,38 @@ def test_snapshots_are_found_by_time_and_by_id(spark, warehouse):
         reopened.at_snapshot(11)
 
 
+def test_a_snapshot_id_keeps_its_rows_and_is_given_only_once(spark, warehouse):
+    stored = warehouse.table(RAW)
+    stored.append(frame(spark, one_per_day(1)), snapshot=Snapshot(2, at("2024-02-01")))
+    stored.append(frame(spark, one_per_day(2)))
+    stored.restore(0)
+    assert ids(stored.at_snapshot(2)) == ["s1"]
+    with pytest.raises(SnapshotNotFoundError):
+        stored.at_snapshot(3)
+    with pytest.raises(ValueError, match="id 2 is taken"):
+        stored.tag(2)
+
+
+def test_a_read_by_time_opens_one_list_of_folders_after_many_commits(spark, table, monkeypatch):
+    moments = []
+    for number in range(1000):
+        table.record(Load("batch", number))
+        moments.append(utc_now())
+    table.overwrite(frame(spark, []), snapshot=Snapshot(5, at("2024-01-01")))
+
+    opened, read_text = [], Files.read_text
+
+    def noting(files, file):
+        opened.append(file)
+        return read_text(files, file)
+
+    monkeypatch.setattr(Files, "read_text", noting)
+    assert table.as_of(moments[400]).last_load("batch") == 400
+    assert sum(file.endswith("manifest.json") for file in opened) == 1 and len(opened) < 15
+    assert table.as_of(utc_now()).version == 1001
+    assert table.as_of(at("2024-06-01")).version == 1002
+
+
 def test_restoring_undoes_a_load_and_keeps_the_history(spark, warehouse, table):
     table.append(frame(spark, one_per_day(6)), [Load("sixth")])
     files = data_files(table)
