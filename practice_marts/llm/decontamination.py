@@ -69,7 +69,7 @@ class Benchmark:
             yield self.items.sparkSession.sparkContext.broadcast(matcher)
 
     def _matcher(self, items: pa.Table) -> _Matcher:
-        words = Words.of(items["text"].combine_chunks())
+        words = Words.of(items["text"].combine_chunks(), _SEPARATORS)
         named = zip(items["name"].to_pylist(), np.split(words.codes, words.offsets[1:-1]))
         coded = [(name, codes.tolist()) for name, codes in named if len(codes)]
         return _Matcher(words.vocabulary, SuffixAutomaton(coded, self._window))
@@ -145,7 +145,7 @@ def _with_findings(docs: DataFrame, name: str, text: Column, benchmark: Benchmar
 
 def _findings(matcher: Broadcast[_Matcher], text: Column, earlier: Column) -> Column:
     def find(texts: pa.Array, known: pa.Array) -> pa.Array:
-        words = Words.of(texts)
+        words = Words.of(texts, _SEPARATORS)
         nothing = {"n_hit": 0, "longest_match": 0, "item_ids": [], "hit_spans": []}
         rows = [
             findings or {"n_words": n_words, **nothing}

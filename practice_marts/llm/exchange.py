@@ -29,7 +29,7 @@ from practice_marts.llm.lexicon import BOUNDARY, COUNTING_BLOCK_BYTES, Lexicon,
 from practice_marts.session import materialize
 
 # A context is twice the neighbouring unit, plus 1 if that neighbour comes before.
-_CONTEXT = np.dtype([("context", np.int32), ("n", np.int64)])
+CONTEXT = np.dtype([("context", np.int32), ("n", np.int64)])
 # Units take turns by their remainder, since moves that are made together can undo each other.
 _TURNS = 4
 _FEWEST_SHARDS = 512
@@ -108,7 +108,7 @@ def count_contexts(texts: DataFrame, lexicon: Broadcast[Lexicon]) -> DataFrame:
         cells, counts = _summed(parts)
         unit, contexts = np.divmod(cells, 2 * units)
         bounds = run_bounds(unit)
-        records = np.rec.fromarrays([contexts, counts], _CONTEXT)
+        records = np.rec.fromarrays([contexts, counts], CONTEXT)
         yield pa.record_batch({"unit": unit[bounds[:-1]], "contexts": pack(records, bounds)})
 
     partial = texts.mapInArrow(count, "shard long, cells binary, counts binary")
@@ -127,9 +127,9 @@ def cluster(contexts: DataFrame, unit_counts: np.ndarray, classes: int, sweeps:
     start[frequent] = 1 + np.arange(len(frequent))
     start[BOUNDARY] = 0
 
-    best = _measure(contexts, start, classes + 1)
+    best, movable = _measure(contexts, start, classes + 1), contexts.where(f"unit != {BOUNDARY}")
     for turn in range(sweeps * _TURNS):
-        moved = _propose(contexts.where(F.col("unit") % _TURNS == turn % _TURNS), best)
+        moved = _propose(movable.where(F.col("unit") % _TURNS == turn % _TURNS), best)
         if (moved != best.classes).any():
             trial = _measure(contexts, moved, classes + 1)
             best = trial if trial.log_likelihood > best.log_likelihood else best
@@ -142,8 +142,8 @@ def _measure(contexts: DataFrame, classes: np.ndarray, size: int) -> Clustering:
         for batch in batches:
             for block in block_slices(batch["contexts"]):
                 data, offsets = raw_bytes(batch["contexts"][block])
-                records = data.view(_CONTEXT)
-                units = batch["unit"][block].to_numpy()[owners_of(offsets // _CONTEXT.itemsize)]
+                records = data.view(CONTEXT)
+                units = batch["unit"][block].to_numpy()[owners_of(offsets // CONTEXT.itemsize)]
                 cells = classes[units] * size + classes[records["context"] >> 1]
                 totals += np.bincount(cells, records["n"] * (~records["context"] & 1), len(totals))
         cells = np.flatnonzero(totals)
@@ -159,7 +159,7 @@ def _propose(contexts: DataFrame, current: Clustering) -> np.ndarray:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chosen = [
-                current.best_class(unit.as_py(), np.frombuffer(blob.as_buffer(), _CONTEXT))
+                current.best_class(unit.as_py(), np.frombuffer(blob.as_buffer(), CONTEXT))
                 for unit, blob in zip(batch["unit"], batch["contexts"])
             ]
             yield pa.record_batch({"unit": batch["unit"], "chosen": pa.array(chosen, pa.int64())})

@@ -36,7 +36,7 @@ _LINKED_STEPS = [0.05, 0.35, 0.7]
 _PAGE_SHARE_STEPS = [0.05, 0.2, 0.5, 0.9]
 # The weights before training, for each family of features by its values.
 _PRIOR_WEIGHTS = {
-    "zone": [0.0, -6.0, 5.0, -4.0, 1.0, -1.0],
+    "zone": [0.0, -8.0, 8.0, -6.0, 1.0, -1.0],
     "kind": [0.0, 0.0, 0.5, 0.5, 0.0, 0.0],
     "length": [0.0, -0.5, -0.25, 0.0, 0.5, 0.75, 1.0],
     "linked": [0.25, 0.0, -1.0, -2.0],
@@ -44,10 +44,11 @@ _PRIOR_WEIGHTS = {
     "sentences": [-0.25, 0.25],
 }
 _FAMILY_OFFSETS = offsets_of([len(weights) for weights in _PRIOR_WEIGHTS.values()])
-# Each feature has one weight where the markup is explicit, and another where it is not. Edges lead
-# to a block of text, to a plain element or to one with a cue.
+# Each feature has a second weight for where the markup is explicit; at first only the zone counts
+# there. Edges lead to a block of text, to a plain element or to one with a cue.
+_PRIOR_IF_EXPLICIT = np.pad(_PRIOR_WEIGHTS["zone"], (0, _FAMILY_OFFSETS[-1] - len(_Zone)))
 UNTRAINED = TreeModel(
-    np.tile(np.concatenate(list(_PRIOR_WEIGHTS.values())), 2),
+    np.concatenate([*_PRIOR_WEIGHTS.values(), _PRIOR_IF_EXPLICIT]),
     np.array([[-4.0, -4.0], [-1.5, -1.5], [-0.25, -0.25]]),
 )
 
@@ -142,11 +143,11 @@ class _Layout:
     def zones(self, cues: np.ndarray) -> np.ndarray:
         forest, plain = self.forest, self.chars - self.linked
         # A form or a "sidebar layout" around the article and most of the page is only a wrapper.
-        marked_below = forest.upward(plain * (cues >= Cue.NAMED_CONTENT), np.maximum)
         in_article = forest.downward(cues) >= Cue.MAIN
         is_furniture = (cues == Cue.FURNITURE) | ((cues == Cue.HEADER) & ~in_article)
-        outside = forest.upward(plain * (cues >= Cue.NAMED_CONTENT) * ~forest.downward(is_furniture))
-        is_wrapper = (outside[self.roots] == 0) & (2 * marked_below > plain[self.roots])
+        marked = plain * (cues >= Cue.NAMED_CONTENT)
+        has_other = forest.upward(marked * ~forest.downward(is_furniture))[self.roots] > 0
+        is_wrapper = ~has_other & (2 * forest.upward(marked, np.maximum) > plain[self.roots])
         in_furniture = forest.downward(is_furniture & ~is_wrapper)
 
         # Only the surest cue of a page counts, and not where it marks a mere teaser.

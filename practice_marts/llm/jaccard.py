@@ -103,6 +103,16 @@ class JaccardJoin:
         ends = F.least("node", "neighbour"), F.greatest("node", "neighbour")
         return links.select(*ends, "jaccard").toDF("class_id", "other_id", "jaccard").distinct()
 
+    def link_counts(self, pairs: DataFrame) -> DataFrame:
+        """``membership`` with ``n_links``: to how many documents each links, given ``pairs``."""
+        members = materialize(self.membership(), "membership")
+        copies = members.groupBy("class_id").count()
+        ends = pairs.select("class_id", "other_id").union(pairs.select("other_id", "class_id"))
+        reached = salted_join(ends, copies.toDF("other_id", "count"), "other_id").drop("other_id")
+        others = (F.sum("count") - 1).alias("n_links")
+        totals = copies.union(reached).groupBy("class_id").agg(others)
+        return salted_join(members, totals, "class_id").select(*members.columns, "n_links")
+
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 

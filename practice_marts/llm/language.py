@@ -54,20 +54,25 @@ _PREDICTION = pa.struct(
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, its log share of the documents and the log-probability of each n-gram."""
+    """Per language, its log share of the documents, and each n-gram's log-odds against chance."""
 
     languages: list[str]
     log_priors: np.ndarray
-    log_ngrams: np.ndarray
+    log_odds: np.ndarray
 
-    def word_scores(self, letters: pa.Array) -> np.ndarray:
-        """Log-likelihoods by language and word, relative to each word's best language."""
+    def word_scores(self, letters: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Log-likelihoods by language and word, relative to each word's best language.
+
+        Also tells which words are familiar: likelier in some language than by pure chance. The
+        others, such as those in an unknown script, speak for no language.
+        """
         scores = np.zeros((len(self.languages), len(letters)), np.float32)
-        for words, buckets in _ngrams(letters, self.log_ngrams.shape[1].bit_length() - 1):
-            for total, log_ngrams in zip(scores, self.log_ngrams):
-                total += np.bincount(words, log_ngrams[buckets], len(letters))
+        for words, buckets in _ngrams(letters, self.log_odds.shape[1].bit_length() - 1):
+            for total, log_odds in zip(scores, self.log_odds):
+                total += np.bincount(words, log_odds[buckets], len(letters))
+        best = scores.max(axis=0)
         # Each order of n-grams tells of the same letters again, so the orders are averaged.
-        return np.maximum((scores - scores.max(axis=0)) / _LONGEST_NGRAM, -_MOST_EVIDENCE)
+        return np.maximum((scores - best) / _LONGEST_NGRAM, -_MOST_EVIDENCE) * (best > 0), best > 0
 
 
 def train_languages(labelled: DataFrame) -> LanguageModel:
@@ -102,18 +107,18 @@ def train_languages(labelled: DataFrame) -> LanguageModel:
     own = counts[is_learned] / counts[is_learned].sum(axis=1, keepdims=True)
     pooled = (own.sum(axis=0) + 2.0**-bits) / (len(names) + 1)
     sizes = np.array([documents[name] for name in names], float)
-    smoothed = (1 - _SMOOTHING) * own + _SMOOTHING * pooled
-    return LanguageModel(names, np.log(sizes / sizes.sum()), np.log(smoothed).astype(np.float32))
+    log_odds = np.log(((1 - _SMOOTHING) * own + _SMOOTHING * pooled) * 2**bits)
+    return LanguageModel(names, np.log(sizes / sizes.sum()), log_odds.astype(np.float32))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2.0) -> DataFrame:
     """Add the languages of each whole ``text``, judged by nothing else.
 
     ``languages`` lists the chosen set with each one's share of the text, largest first, and
-    ``lang_pred`` is its first. ``score``, from 0 to 1, is that share times the probability of this
-    language against those outside the set. Each language after the first must raise the
-    log-likelihood by ``penalty`` times the log of the number of words. Ties go to the language
-    with more training documents, and then to the first by name.
+    ``lang_pred`` is its first. ``score``, from 0 to 1, is that share, times the probability of this
+    language against those outside the set, times the share of the text that any language explains.
+    Each language after the first must raise the log-likelihood by ``penalty`` times the log of the
+    number of words. Ties go to the language with more training documents, and then by name.
 
     A null or empty text, one without a letter, and any text if the model knows no language, gets
     ``und``, the score 0 and no languages. Repeated rows stay, and an empty table gives an empty
@@ -161,14 +166,17 @@ def _predict(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
 
     predictions = [(UNDETERMINED, 0.0, [])] * len(texts)
     if model.languages and len(codes):
-        scores = model.word_scores(letters).take(codes, axis=1)
+        scores, is_familiar = model.word_scores(letters)
+        scores = scores.take(codes, axis=1)
         evidence = _Evidence(np.exp(scores), lengths[lengths > 0])
         alone = evidence.per_document(scores, np.float64)
         posterior = alone + model.log_priors[:, None]
         proportions = _select_languages(evidence, alone, posterior.argmax(axis=0), penalty)
         # Shares go by bytes, which is fair to scripts that put no spaces between words.
         sizes = evidence.per_document(evidence.attribute(proportions) * widths[codes], np.float64)
-        described = _describe(model.languages, sizes / sizes.sum(axis=0), posterior)
+        familiar = evidence.per_document((widths * is_familiar)[codes], np.float64)
+        explained = familiar / evidence.per_document(widths[codes], np.float64)
+        described = _describe(model.languages, sizes / sizes.sum(axis=0), posterior, explained)
         for row, prediction in zip(np.flatnonzero(lengths), described):
             predictions[row] = prediction
     return pa.array(predictions, _PREDICTION)
@@ -232,11 +240,13 @@ def _select_languages(
     return proportions
 
 
-def _describe(names: list[str], shares: np.ndarray, posterior: np.ndarray) -> Iterator[tuple]:
+def _describe(
+    names: list[str], shares: np.ndarray, posterior: np.ndarray, explained: np.ndarray
+) -> Iterator[tuple]:
     documents, main = np.arange(shares.shape[1]), shares.argmax(axis=0)
     own = posterior[main, documents]
     rivals = np.logaddexp.reduce(np.where(shares > 0, -np.inf, posterior), axis=0)
-    scores = shares[main, documents] * np.exp(own - np.logaddexp(own, rivals))
+    scores = shares[main, documents] * np.exp(own - np.logaddexp(own, rivals)) * explained
     for score, parts in zip(scores.tolist(), shares.T.tolist()):
         ranked = sorted((part for part in zip(names, parts) if part[1]), key=lambda part: -part[1])
         yield ranked[0][0], score, ranked

@@ -96,7 +96,8 @@ SENTENCES = {
     "BSD-endorsement": "be used to endorse or promote products derived from this software",
     "as-is": "software is provided (?:[a-z]+ ){0,12}as is",
     "Unlicense-grant": "free and unencumbered software released into the public domain",
-    "dedication": "(?:this work is in|(?:released|placed|dedicated) (?:in|into|to)) the public domain",
+    "dedication": "(?:this work is in|(?:released|placed|dedicated) (?:in|into|to)) "
+    "the public domain",
     "reserved": "all rights reserved|alle rechte vorbehalten|tous droits réservés"
     "|todos los derechos reservados",
     "forbidden": "may (?:not )?be reproduced (?:[a-z]+ ){0,24}without (?:[a-z]+ ){0,4}permission"
@@ -107,7 +108,8 @@ SENTENCES = {
 # Words of which each known sentence, and each other sentence about licensing, has at least one.
 KEYWORDS = (
     "licen[cs]|copyright|©|gpl|gnu|apache|bsd|creative.{1,3}commons|public.{1,9}domain|permission"
-    r"|software|distribut|reserv|vorbehalten|réservés|unauthori|\bmpl\b|\bcc(?:0|.{1,3}(?:by|zero))\b"
+    "|software|distribut|reserv|vorbehalten|réservés|unauthori"
+    r"|\bmpl\b|\bcc(?:0|.{1,3}(?:by|zero))\b"
 )
 # An unknown sentence that says this is reported as an unknown licence.
 LICENSING = (

@@ -26,8 +26,8 @@ UNKNOWN_LICENSE = "LicenseRef-unknown"
 
 # The identifier of any sentences that have nothing to do with licences.
 _PROSE = "-"
-# Notices are often wrapped, so a single line break does not end a sentence; nor does "v. 2.0".
-_SENTENCE_END = re.compile(r"[.!?](?<!\bv\.)[\"')]*\s|\n[^\w\n]*\n")
+# Notices are often wrapped, so a single line break does not end a sentence; nor does an initial.
+_SENTENCE_END = re.compile(r"[.!?](?<!\b[a-z]\.)[\"')]*\s|\n[^\w\n]*\n")
 _NOT_WORDS = re.compile(r"(?:[^\w.]|_|\.(?![0-9])|(?<![0-9])\.)+")
 _LICENSING = re.compile(rf"\b(?:{license_rules.LICENSING})\b")
 _DENIAL = re.compile(rf"\b{license_rules.DENIAL}\Z")
@@ -102,7 +102,8 @@ class _Scanner:
         normal = _NOT_WORDS.sub(" ", spelt).strip()
         matches = list(self._known.finditer(normal))
         for match in matches:
-            is_denied = _DENIAL.search(normal, max(0, match.start() - _LONGEST_DENIAL), match.start())
+            start = match.start()
+            is_denied = _DENIAL.search(normal, max(0, start - _LONGEST_DENIAL), start)
             yield UNKNOWN if is_denied else self._identifiers[match.lastgroup]
         if not matches:
             yield UNKNOWN if _LICENSING.search(normal) else _PROSE
@@ -113,4 +114,4 @@ def _sequence_pattern(rule: Rule) -> re.Pattern:
         rf"(?: {re.escape(step.removesuffix('?'))}(?!\S)){'?' * step.endswith('?')}"
         for step in rule.sentences.split()
     )
-    return re.compile("(?: copyright reserved)?" + "".join(steps))
+    return re.compile(f"(?: copyright(?: {_PROSE})? reserved)?" + "".join(steps))

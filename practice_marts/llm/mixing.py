@@ -78,7 +78,7 @@ class Mix:
         """
         name, copy = spare_name(), spare_name()
         repeated = F.transform(
-            f"{name}.allotments", lambda own: F.array_repeat(own["source"], own["copies"].cast("int"))
+            f"{name}.allotments", lambda own: F.array_repeat(own.source, own.copies.cast("int"))
         )
         copies = F.transform(
             F.flatten(repeated),
@@ -94,7 +94,7 @@ class Mix:
         rows = with_computed(docs, words, F.greatest(size.cast("long"), F.lit(0)))
         rows = rows.withColumn(pattern, _pattern(sources))
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id", words), 64 - _DRAW_BITS)
-        lots = materialize(rows.select(pattern, draw, words).toDF("pattern", "draw", "size"), "lots")
+        lots = rows.select(pattern, draw, words).toDF("pattern", "draw", "size")
 
         def allotment(stretch: Column) -> Column:
             begun, ended = (
@@ -107,7 +107,7 @@ class Mix:
 
         allotments = F.transform(stretches, allotment)
         copies = F.aggregate(allotments["copies"], F.lit(0).cast("long"), lambda a, b: a + b)
-        plan = F.broadcast(self._plan(lots).toDF(pattern, stretches))
+        plan = F.broadcast(self._plan(materialize(lots, "lots")).toDF(pattern, stretches))
         return (
             rows.join(plan, pattern)
             .withColumn(name, F.struct(copies.alias("copies"), allotments.alias("allotments")))
@@ -178,7 +178,11 @@ def _draws_at(lots: DataFrame, places: set[tuple[Pattern, int]]) -> dict[tuple[P
         narrowed = (
             ranged.join(F.broadcast(small_frame(spark, searches, schema)), ["pattern", "prefix"])
             .groupBy("pattern", "place", "rest", F.shiftright("draw", shift).alias("prefix"))
-            .agg(F.sum("size").alias("words"), F.min("draw").alias("low"), F.max("draw").alias("high"))
+            .agg(
+                F.sum("size").alias("words"),
+                F.min("draw").alias("low"),
+                F.max("draw").alias("high"),
+            )
             .withColumn("rest", F.col("rest") - F.sum(words).over(in_order) + words)
             .where(F.col("rest").between(0, words - 1))
         )

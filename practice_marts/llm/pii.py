@@ -86,8 +86,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """
 
     def mask(texts: pa.Array) -> pa.Array:
-        found = map(_spans, strings(pc.ascii_lower(texts)))
-        masked = [_masked(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)]
+        found = zip(texts, map(_spans, strings(pc.ascii_lower(texts))))
+        masked = [_masked(text.as_py(), spans) if spans else None for text, spans in found]
         return pa.array(masked, pa.string())
 
     name = spare_name()

@@ -25,7 +25,7 @@ class SuffixAutomaton:
     """States are numbered; each stands for the stretches that end at the same places."""
 
     def __init__(self, items: list[tuple[str, list[int]]], window: Callable[[int], int]) -> None:
-        """Take each item's name and word codes. ``window`` gives its windows' length from its own."""
+        """Take each item's name and word codes. ``window`` maps its length to its windows'."""
         self._moves: list[dict[int, int]] = [{}]
         self._links = [-1]
         self._lengths = [0]

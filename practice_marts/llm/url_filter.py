@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from practice_marts.llm.blocks import offsets_of, owners_of, per_block, strings
 from practice_marts.llm.columns import text_of, with_fields
 from practice_marts.session import materialize, scratch_folder
+from practice_marts.sources.files import Files
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -171,14 +172,9 @@ def _distribute(entries: DataFrame) -> str:
     with pa.ipc.new_file(content, table.schema) as writer:
         writer.write_table(table)
 
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{scratch_folder(spark, 'url-digests')}.arrow")
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    stream = file_system.create(path, False)
-    try:
-        stream.write(content.getvalue().to_pybytes())
-    finally:
-        stream.close()
-    location = file_system.makeQualified(path).toString()
+    files = Files(spark)
+    location = files.qualified(f"{scratch_folder(spark, 'url-digests')}.arrow")
+    files.write_new(location, content.getvalue().to_pybytes())
     spark.sparkContext.addFile(location)
     return posixpath.basename(location)
 
