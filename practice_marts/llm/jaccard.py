@@ -13,17 +13,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from practice_marts.llm import tiles
-from practice_marts.llm.blocks import raw_bytes, run_bounds
 from practice_marts.llm.columns import spare_name
-from practice_marts.llm.shingles import SHARED, profile_sets, shared_shingles
+from practice_marts.llm.shingles import describe_shared, profile_sets
 from practice_marts.operators.components import connected_components
 from practice_marts.operators.lookups import Lookup
 from practice_marts.operators.skew import salted_join, with_group_totals
@@ -86,8 +85,8 @@ class JaccardJoin:
             .agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size")),
             "shingle-classes",
         )
-        shared = shared_shingles(named, profiles, width).withColumnRenamed("doc_id", "node")
-        sets = materialize(_describe_sets(shared, classes, percent), "shingle-sets")
+        sets = describe_shared(named, profiles, classes, width, partial(_describe, percent), _SETS)
+        sets = materialize(sets, "shingle-sets")
         return cls(profiles.drop("crowded"), classes, sets, percent, side_nodes)
 
     def membership(self) -> DataFrame:
@@ -278,32 +277,10 @@ def _band(size: Column) -> Column:
     return F.floor(F.log(_BAND_RATIO, size))
 
 
-def _describe_sets(shared: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """One row of ``_SETS`` for each node that shares enough shingles to link to any other."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for node, size, blobs in zip(*batch.columns):
-                records = raw_bytes(blobs.values)[0].view(SHARED)
-                rows += _describe_set(node.as_py(), size.as_py(), records, percent)
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), _SETS)
-
-    return (
-        shared.join(classes.select("node", "size"), "node")
-        .groupBy("node", "size")
-        .agg(F.collect_list("shared").alias("blobs"), F.sum(F.length("shared")).alias("bytes"))
-        .where(100 * F.col("bytes") >= percent * SHARED.itemsize * F.col("size"))
-        .select("node", "size", "blobs")
-        .mapInArrow(describe, from_arrow_schema(_SETS))
-    )
-
-
-def _describe_set(node: int, size: int, records: np.ndarray, percent: int) -> Iterator[tuple]:
-    records = records[np.argsort(records["shingle"])]
-    records = records[run_bounds(records["shingle"])[:-1]]
-    shingles, holders = np.ascontiguousarray(records["shingle"]), records["holders"]
+def _describe(
+    percent: int, node: int, size: int, shingles: np.ndarray, holders: np.ndarray
+) -> Iterator[tuple]:
+    """A row of ``_SETS``, if the node shares enough shingles to link to any other."""
     # A partner can lack so many of the shared shingles, and so holds one of any more than these.
     spare = len(shingles) - (size * percent + 99) // 100
     if spare >= 0:

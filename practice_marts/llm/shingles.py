@@ -8,15 +8,16 @@ to resemble any other, and drop out here.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from practice_marts.llm.blocks import (
     Words,
@@ -32,9 +33,10 @@ from practice_marts.llm.blocks import (
 from practice_marts.llm.columns import text_of, with_fields
 from practice_marts.session import materialize
 
-# A shingle with the number of documents that hold it. The number only puts shingles in an order.
-SHARED = np.dtype([("shingle", np.int64), ("holders", np.float32)])
+# Takes a node, its size, its shared shingles in order, and about how many documents hold each.
+Description = Callable[[int, int, np.ndarray, np.ndarray], Iterable[tuple]]
 
+_SHARED = np.dtype([("shingle", np.int64), ("owner", np.int64), ("holders", np.float32)])
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 _SHINGLES_PER_BUCKET = 2**21
 _POSTING_BLOCK_BYTES = 2**22
@@ -101,12 +103,20 @@ def profile_sets(docs: DataFrame, width: int) -> DataFrame:
     return materialize(profiles.drop("text"), "shingle-profiles")
 
 
-def shared_shingles(docs: DataFrame, profiles: DataFrame, width: int) -> DataFrame:
-    """The shingles that occur in several documents, as blobs ``shared`` of ``SHARED`` records.
-
-    A ``doc_id`` has many rows. Of documents with equal sets, only the smallest id is sure to be
-    listed. Shingles are counted in buckets of bounded size. The most crowded ones, whose number is
-    bounded too, are salted over all buckets and take their count from the reports.
+def describe_shared(
+    docs: DataFrame,
+    profiles: DataFrame,
+    nodes: DataFrame,
+    width: int,
+    describe: Description,
+    schema: pa.Schema,
+) -> DataFrame:
+    """The rows that ``describe`` makes of each node's shingles that occur in several documents.
+
+    ``nodes`` has the smallest id of each distinct set as ``node``, and its ``size``. Shingles go to
+    buckets of bounded size to be counted, and the shared ones return to as many buckets of nodes.
+    The most crowded shingles, whose number is bounded too, are salted over all buckets and take
+    their count from the reports.
     """
     spark = docs.sparkSession
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
@@ -129,16 +139,31 @@ def shared_shingles(docs: DataFrame, profiles: DataFrame, width: int) -> DataFra
         holders[order] = np.repeat(np.where(reported, reported, np.diff(bounds)), np.diff(bounds))
 
         is_shared = holders > 1
-        records = np.rec.fromarrays([shingles[is_shared], holders[is_shared]], SHARED)
-        owners = owners[is_shared]
-        runs = run_bounds(owners)
-        return pa.table({"doc_id": owners[runs[:-1]], "shared": pack(records, runs)})
-
+        fields = shingles[is_shared], owners[is_shared], holders[is_shared]
+        records = np.rec.fromarrays(fields, _SHARED)
+        return pa.table(_by_bucket(_home(records["owner"], buckets), shared=records))
+
+    def gather(returned: pa.Table, residents: pa.Table) -> pa.Table:
+        if not (len(returned) and len(residents)):
+            return schema.empty_table()
+        records = unpack(returned["shared"], _SHARED)
+        records = records[np.argsort(records["owner"], kind="stable")]
+        sizes, rows = dict(zip(*(residents[name].to_pylist() for name in ("node", "size")))), []
+        for own in np.split(records, run_bounds(records["owner"])[1:-1]):
+            if (node := int(own["owner"][0])) in sizes:
+                order = np.argsort(own["shingle"])
+                rows += describe(node, sizes[node], own["shingle"][order], own["holders"][order])
+        return pa.table(list(zip(*rows)), schema=schema) if rows else schema.empty_table()
+
+    homes = nodes.select(_home(F.col("node"), buckets).alias("bucket"), "node", "size")
     return (
-        docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
+        docs.select("doc_id", text_of().alias("text"))
         .mapInArrow(post, "bucket long, shingles binary, owners binary")
         .groupBy("bucket")
-        .applyInArrow(count, "doc_id long, shared binary")
+        .applyInArrow(count, "bucket long, shared binary")
+        .groupBy("bucket")
+        .cogroup(homes.groupBy("bucket"))
+        .applyInArrow(gather, from_arrow_schema(schema))
     )
 
 
@@ -178,12 +203,18 @@ def _postings(
     shingles, owners = sets.shingles[is_posted], doc_ids[rows[is_posted]]
     salts = np.frombuffer(b"".join(digests), np.int64)[::2][rows[is_posted]]
     targets = np.where(crowded.holders(shingles), salts, shingles) % buckets
-    order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
+    return _by_bucket(targets, shingles=shingles, owners=owners)
+
+
+def _by_bucket(targets: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """One row for each of the buckets ``targets``, with a blob of each of ``values``."""
+    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
     bounds = run_bounds(targets[order])
-    return pa.record_batch(
-        {
-            "bucket": targets[order[bounds[:-1]]],
-            "shingles": pack(shingles[order], bounds),
-            "owners": pack(owners[order], bounds),
-        }
-    )
+    blobs = {name: pack(each[order], bounds) for name, each in values.items()}
+    return pa.record_batch({"bucket": targets[order[bounds[:-1]]], **blobs})
+
+
+def _home(nodes: Column | np.ndarray, buckets: int) -> Column | np.ndarray:
+    """A node's bucket, alike in Spark and in numpy. Lehmer's step breaks up patterns in the ids."""
+    prime = 2**31 - 1
+    return (nodes % prime + prime) * 950_706_376 % prime % buckets
