@@ -86,11 +86,15 @@ class KeyFilter:
 
     words: DataFrame
     keys: tuple[str, ...]
+    most_words: int
 
     @classmethod
     def of(cls, wanted: DataFrame, *keys: str) -> KeyFilter:
-        word, bits = _word_and_bits(wanted, keys)
-        return cls(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")), keys)
+        """The filter of the ``keys`` of ``wanted``. It is computed by the job that uses it."""
+        most_words = max(1, _broadcast_limit(wanted) // (_ROW_BYTES + 2 * _VALUE_BYTES))
+        word, bits = _word_and_bits(keys, most_words)
+        words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        return cls(words, keys, most_words)
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that may have a wanted key."""
@@ -101,13 +105,12 @@ class KeyFilter:
         return self._match(rows, "left_anti")
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
-        word, bits = _word_and_bits(self.words, self.keys)
+        word, bits = _word_and_bits(self.keys, self.most_words)
         is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
         return rows.join(F.broadcast(self.words), is_set, how)
 
 
-def _word_and_bits(rows: DataFrame, keys: tuple[str, ...]) -> tuple[Column, Column]:
-    words = max(1, _broadcast_limit(rows) // (_ROW_BYTES + 2 * _VALUE_BYTES))
+def _word_and_bits(keys: tuple[str, ...], words: int) -> tuple[Column, Column]:
     one = F.lit(1).cast("long")
     # A shift takes only the last six bits of its distance.
     distances = (F.shiftright(F.hash(*keys), 6 * number) for number in range(_BITS_PER_KEY))

@@ -16,6 +16,7 @@ from practice_marts.plans.build import (
     read_source,
     summary_basis,
 )
+from practice_marts.sources.compaction import append_change
 from practice_marts.sources.table import Load, Table
 from practice_marts.sources.warehouse import Warehouse
 
@@ -40,7 +41,7 @@ def merge_into_daily(
     Nothing stored is read or rewritten: the sessions' own totals are appended to their dates.
     """
     daily = warehouse.table(DAILY.table)
-    daily.append(roll_up_days(sessions, run_time), [load])
+    append_change(daily, roll_up_days(sessions, run_time), [load])
     return daily
 
 
@@ -56,13 +57,14 @@ def merge_into_marts(
     summary, basis = warehouse.table(SUMMARY.table), summary_basis(daily)
     if summary.holds(basis):
         return
-    before = daily.at_version(max(daily.content_version - 1, daily.manifest.oldest_version))
-    has_only_grown = set(before.manifest.folders) < set(daily.manifest.folders)
+    last, oldest = daily.content_version, daily.manifest.oldest_version
+    before, after = (daily.at_version(max(version, oldest)) for version in (last - 1, last))
+    has_only_grown = set(before.manifest.folders) < set(after.manifest.folders)
     if not (has_only_grown and summary.holds(summary_basis(before))):
         build_summary(warehouse, run_time)
         return
-    days = daily.days_changed_since(before.version)
+    days = after.days_changed_since(before.version)
     earlier = before.folders_on(days)
-    added = sorted(set(daily.folders_on(days)) - set(earlier))
+    added = sorted(set(after.folders_on(days)) - set(earlier))
     gains = summary_additions(daily.read_folders(earlier), daily.read_folders(added), run_time)
-    summary.append(gains, [basis])
+    append_change(summary, gains, [basis])

@@ -9,6 +9,7 @@ from practice_marts.models import Model
 from practice_marts.operators.ranking import number_distinct
 from practice_marts.plans.versions import newer_versions, version_table
 from practice_marts.schemas import BOOLEAN, INT, SESSIONS, TEXT, TIME, VERSION_ORDER, extend, layout
+from practice_marts.sources.compaction import append_change
 from practice_marts.sources.warehouse import TableSpec, Warehouse
 
 CURRENT = Model(
@@ -42,7 +43,8 @@ def upsert_sessions(warehouse: Warehouse, delivery: DataFrame, name: str) -> int
     current = warehouse.table(CURRENT.table)
     change = F.when(F.col("displaced").isNull(), "inserted").otherwise("updated")
     stamps = change.alias("last_change"), F.lit(name).alias("changed_by")
-    return current.append(newer_versions(current, delivery).select(*SESSIONS.names, *stamps))
+    newer = newer_versions(current, delivery).select(*SESSIONS.names, *stamps)
+    return append_change(current, newer)
 
 
 def merge_outcomes(warehouse: Warehouse, name: str) -> DataFrame:

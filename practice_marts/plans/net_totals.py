@@ -13,6 +13,7 @@ from practice_marts.models import DAILY
 from practice_marts.plans.versions import newer_versions, version_table
 from practice_marts.schemas import DATE, LONG, SESSION_FACTS, SESSIONS, TEXT, layout
 from practice_marts.session import cached
+from practice_marts.sources.compaction import append_change
 from practice_marts.sources.folds import Fold
 from practice_marts.sources.table import Load
 from practice_marts.sources.warehouse import TableSpec, Warehouse
@@ -62,8 +63,8 @@ def apply_edits(warehouse: Warehouse, sessions: DataFrame, load: Load) -> None:
     if versions.holds(load):
         return
     with cached(newer_versions(versions, sessions)) as accepted:
-        totals.append(_summed(_changes(accepted)), [load])
-        versions.append(accepted.drop("displaced"), [load])
+        append_change(totals, _summed(_changes(accepted)), [load])
+        append_change(versions, accepted.drop("displaced"), [load])
 
 
 def current_versions(warehouse: Warehouse) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Collection, Mapping
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from practice_marts.functions.times import calendar_day
@@ -15,12 +16,13 @@ from practice_marts.session import side_by_side
 from practice_marts.sources.days import folders_by_day
 from practice_marts.sources.files import Files, Usage
 from practice_marts.sources.staging import Staged
-from practice_marts.sources.table import Table
+from practice_marts.sources.table import Load, Table
 
 log = logging.getLogger(__name__)
 
 _USUAL_TARGET_BYTES = 128 * 2**20
 _SMALLEST_TARGET_BYTES = 2 * 2**20
+_MOST_ADDITIONS = 32
 
 
 class CompactionReport(NamedTuple):
@@ -57,6 +59,19 @@ def compact(table: Table, target_bytes: int | None = None) -> CompactionReport:
     return CompactionReport(before, after, sum(staged.rows for staged in written))
 
 
+def append_change(table: Table, rows: DataFrame, loads: Collection[Load] = ()) -> int:
+    """``Table.append`` for a table with a fold, which a long stream would fill with small files.
+
+    Where a date has gathered many additions, they are joined into one. Its settled rows are neither
+    read nor rewritten for that.
+    """
+    written = table.append(rows, loads)
+    additions = (later for _, *later in folders_by_day(table.manifest.folders).values())
+    if piled := [folder for later in additions if len(later) > _MOST_ADDITIONS for folder in later]:
+        table.rewrite(piled, table.staging.write(table.read_folders(piled)))
+    return written
+
+
 def settle(table: Table) -> Staged:
     """Fold the table's additions in for good, which spares its readers that work."""
     days = table.unsettled_days

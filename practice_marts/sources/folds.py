@@ -20,8 +20,8 @@ _PACKAGE = f"{__name__.partition('.')[0]}."
 class Fold(NamedTuple):
     """Names a function of this library that combines the rows which agree in ``keys``.
 
-    The name is stored with the table, so that a reader needs nothing but the table's path. Each
-    single write must be folded in itself.
+    The name is stored with the table, so that a reader needs nothing but the table's path. A date's
+    first folder holds settled rows, and its later ones hold additions.
     """
 
     function: str

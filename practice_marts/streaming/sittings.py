@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from practice_marts.models import cleanse
 from practice_marts.operators.spans import merge_spans
+from practice_marts.schemas import LONG, TEXT, TIME, layout
+from practice_marts.sources.compaction import append_change
 from practice_marts.sources.folds import Fold
-from practice_marts.schemas import DATE, LONG, TEXT, TIME, layout
 from practice_marts.sources.table import Load
 from practice_marts.sources.warehouse import TableSpec, Warehouse
 from practice_marts.streaming.runner import StreamOptions, start_batches
@@ -53,6 +54,6 @@ def maintain_sittings(
     )
 
     def store(new: DataFrame, load: Load) -> None:
-        warehouse.table(SITTINGS).append(merge_sittings(new), [load])
+        append_change(warehouse.table(SITTINGS), merge_sittings(new), [load])
 
     return start_batches(single_sittings, options, store)

@@ -8,8 +8,8 @@ from practice_marts.plans.deliveries import merge_into_daily, merge_into_marts
 from practice_marts.plans.edits import CURRENT, merge_outcomes, upsert_sessions
 from practice_marts.plans.net_totals import NET_DAILY, VERSIONS, apply_edits, current_versions
 from practice_marts.plans.versions import newer_versions
+from practice_marts.sources import compaction
 from practice_marts.sources.buckets import BUCKETS_SETTING
-from practice_marts.sources.compaction import compact
 from practice_marts.sources.table import Load
 from tests.support import (
     FIRST_RUN,
@@ -90,12 +90,21 @@ def test_a_compaction_between_merges_changes_no_row_and_no_stamp(spark, marts):
         merge_into_marts(marts, frame(spark, half), Load(f"half {number}"), SECOND_RUN)
         for table in (marts.table(DAILY.table), marts.table(SUMMARY.table)):
             assert table.unsettled_days
-            compact(table)
+            compaction.compact(table)
             assert not table.unsettled_days
     assert_marts_are_those_of(marts, STORED + DELIVERED)
     assert lookup(marts.read(SUMMARY.table), "user_id", "processed_at")["bob"] == FIRST_RUN
 
 
+def test_piled_up_additions_are_joined_without_touching_settled_rows(spark, marts, monkeypatch):
+    monkeypatch.setattr(compaction, "_MOST_ADDITIONS", 2)
+    (settled,) = marts.table(SUMMARY.table).manifest.folders
+    for number in range(4):
+        merge_into_marts(marts, frame(spark, DELIVERED), Load("stream", number), SECOND_RUN)
+    assert marts.table(SUMMARY.table).manifest.folders[:-2] == (settled,)
+    assert_marts_are_those_of(marts, STORED + 4 * DELIVERED)
+
+
 def test_one_late_row_costs_one_row_however_much_is_stored(spark, warehouse, monkeypatch):
     stored = [session(f"s{number}", user_id=f"u{number}") for number in range(500)]
     build_models(warehouse, frame(spark, stored), None, FIRST_RUN)
@@ -129,7 +138,7 @@ def test_stored_versions_are_never_shuffled_even_without_broadcasts(spark, wareh
     for _ in range(2):
         assert shuffled_rows(warehouse.read(table)) == 0
         assert values(warehouse.read(table), "count") == [1] + [10] * 499
-        compact(warehouse.table(table))
+        compaction.compact(warehouse.table(table))
 
 
 def test_only_a_later_version_replaces_a_stored_one(spark, warehouse, monkeypatch):
