@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from practice_marts.sources.files import Files
+
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -80,6 +86,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@cache
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this library also on executors where it is not installed.
+
+    If it was loaded from an archive, spark-submit has sent that already.
+    """
+    package, content = Path(__file__).parent, io.BytesIO()
+    if package.is_dir():
+        with zipfile.ZipFile(content, "w") as archive:
+            for file in package.rglob("*.py"):
+                archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+        spark.sparkContext.addPyFile(shared_file(spark, "library", ".zip", content.getvalue()))
+
+
+def shared_file(spark: SparkSession, label: str, suffix: str, content: bytes) -> str:
+    """Store ``content`` under a new name in the shared checkpoint folder, and return its path."""
+    files = Files(spark)
+    location = files.qualified(scratch_folder(spark, label) + suffix)
+    files.write_new(location, content)
+    return location
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs together, and return their results in order."""
     with ThreadPoolExecutor(_MOST_PARALLEL_JOBS) as pool:
