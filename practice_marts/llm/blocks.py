@@ -13,11 +13,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from practice_marts.llm.columns import text_of
+from practice_marts.session import ship_library
 
 BLOCK_BYTES = 2**21
 
@@ -44,6 +45,7 @@ def per_block(
         ]
         return pa.chunked_array(results, result_type).combine_chunks()
 
+    ship_library(SparkSession.active())
     return F.arrow_udf(apply, from_arrow_type(result_type))(text_of(text), *others)
 
 

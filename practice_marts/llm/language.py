@@ -27,6 +27,7 @@ from practice_marts.llm.blocks import (
     raw_bytes,
 )
 from practice_marts.llm.columns import spare_name, text_of, with_computed, with_fields
+from practice_marts.session import ship_library
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 1024
@@ -98,6 +99,7 @@ def train_languages(labelled: DataFrame) -> LanguageModel:
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "n": totals.flat[cells].astype(np.int64)})
 
+    ship_library(rows.sparkSession)
     found = rows.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
     counts = np.zeros((len(names), 2**bits))
     counts.flat[found[0].to_numpy()] = found[1].to_numpy()
@@ -130,7 +132,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
 def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
-    min_score: float = 0.5,
+    min_score: float = 0.65,
     wanted: list[str] | None = None,
     penalty: float = 2.0,
 ) -> DataFrame:

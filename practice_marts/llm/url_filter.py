@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from practice_marts.llm.blocks import offsets_of, owners_of, per_block, strings
 from practice_marts.llm.columns import text_of, with_fields
-from practice_marts.session import materialize, scratch_folder
-from practice_marts.sources.files import Files
+from practice_marts.session import materialize, shared_file
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -172,9 +171,7 @@ def _distribute(entries: DataFrame) -> str:
     with pa.ipc.new_file(content, table.schema) as writer:
         writer.write_table(table)
 
-    files = Files(spark)
-    location = files.qualified(f"{scratch_folder(spark, 'url-digests')}.arrow")
-    files.write_new(location, content.getvalue().to_pybytes())
+    location = shared_file(spark, "url-digests", ".arrow", content.getvalue().to_pybytes())
     spark.sparkContext.addFile(location)
     return posixpath.basename(location)
 
