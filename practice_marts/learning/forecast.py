@@ -132,33 +132,3 @@ def score_forecast(forecast: DataFrame) -> Scores:
         F.sum(F.abs(actual - F.col("last_week_sessions"))).alias("baseline_absolute_error"),
     )
     return scores.first().asDict()
-
-
-def _weights(daily_totals: Mapping[date, int], history: DateInterval) -> dict[date, float]:
-    """How much each day of ``history`` counts: recent days the most, and floods not at all."""
-    recent = [daily_totals[day] for day in sorted(daily_totals)[-RECENT_DAYS:]]
-    limit = _FLOOD_FACTOR * np.median(recent or [0])
-    by_age = {day: 0.5 ** ((history.end - day).days / _HALF_LIFE_DAYS) for day in history}
-    return by_age | {day: 0.0 for day, total in daily_totals.items() if total > limit}
-
-
-def _extrapolate(daily_totals: Mapping[date, int], horizon: DateInterval) -> list[float]:
-    """Continue the daily totals with steady growth and a factor per weekday.
-
-    Medians are used throughout, so that an outage or a flood on one day bends neither.
-    """
-    if len(daily_totals) < _FEWEST_DAYS_FOR_RHYTHM:
-        return [float(np.median(list(daily_totals.values()) or [0]))] * len(horizon)
-    offsets = np.array([(day - horizon.start).days for day in daily_totals])
-    levels = np.log(list(daily_totals.values()))
-    apart, rise = offsets[:, None] - offsets, levels[:, None] - levels
-    same_weekday = (apart > 0) & (apart % 7 == 0)
-    growth = np.median(rise[same_weekday] / apart[same_weekday])
-    growth = np.clip(growth, -_STEEPEST_DAILY_GROWTH, _STEEPEST_DAILY_GROWTH)
-    level_now = levels - growth * offsets
-
-    def expected(ahead: int) -> float:
-        alike = level_now[(offsets - ahead) % 7 == 0]
-        return float(np.exp(np.median(alike if alike.size else level_now) + growth * ahead))
-
-    return [expected(ahead) for ahead in range(len(horizon))]

@@ -197,8 +197,9 @@ def test_the_checks_of_each_run_equal_those_of_the_whole_tables(spark, warehouse
 def test_a_repeated_id_is_found_across_dates_without_shuffling_all(spark, warehouse, monkeypatch):
     history = [session(f"s{number}") for number in [*range(1000), *range(500, 1000)]]
     run_nightly(frame(spark, history), warehouse, None, FIRST_RUN)
+    again = frame(spark, one_per_day(2))
     with written_frames(monkeypatch) as written:
-        report = run_nightly(frame(spark, one_per_day(2)), warehouse, {day("2024-01-02")}, SECOND_RUN)
+        report = run_nightly(again, warehouse, {day("2024-01-02")}, SECOND_RUN)
     assert "cleansed: unique_values(id) observed 501" in report.checks.failures
     assert max(map(shuffled_rows, written)) < 10
 
