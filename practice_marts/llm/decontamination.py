@@ -11,12 +11,13 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -36,8 +37,10 @@ _FINDINGS = pa.struct(
         ("item_ids", pa.list_(pa.string())),
         ("hit_spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
         ("cut_text", pa.string()),
+        ("leaks_again", pa.bool_()),
     ]
 )
+_NOTHING_FOUND = dict(zip(_FINDINGS.names[1:], [0, 0, [], [], None, False]))
 
 
 @dataclass(frozen=True)
@@ -58,12 +61,15 @@ class Benchmark:
     automaton_bytes: int = 2**20
 
     def matchers(self) -> Iterator[Broadcast[_Matcher]]:
-        """At least one automaton. Each is built only when it is asked for."""
+        """The automaton of each pass, built only when it is asked for.
+
+        All but the last come twice, so that each sees the texts after the last cut is made.
+        """
         name = text_of(F.col("item_id").cast("string"))
         items = self.items.select(name.alias("name"), text_of().alias("text"))
         size = items.agg(F.sum(F.octet_length("name") + F.octet_length("text") + 1)).first()[0]
         parts = max(1, math.ceil((size or 0) / self.automaton_bytes))
-        for part in range(parts):
+        for part in [*range(parts), *range(parts - 1)]:
             found = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(parts)) == part)
             matcher = self._matcher(found.distinct().toArrow())
             yield self.items.sparkSession.sparkContext.broadcast(matcher)
@@ -84,14 +90,14 @@ def find_leaks(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     Of its ``n_words``, ``n_hit`` lie in stretches that count, the longest of ``longest_match``
     words. ``hit_spans`` gives their positions in words, from 0 and without the end. ``item_ids``
     names their items, sorted as strings. ``cut_text`` is the text with a line break in place of
-    each span, or null if there is none.
+    each span, or null if there is none; it ``leaks_again`` if the words around a cut count in turn.
 
     A null or empty text has no words. Repeated rows stay, an empty table gives an empty one, and
-    an empty benchmark hits nothing. Input columns with the six names are replaced; others pass
+    an empty benchmark hits nothing. Input columns with the seven names are replaced; others pass
     through.
     """
     name = spare_name()
-    return unnest(_with_findings(docs, name, F.col("text"), benchmark), name)
+    return unnest(_with_findings(docs, name, benchmark), name)
 
 
 def remove_leaks(docs: DataFrame, benchmark: Benchmark, max_hit_share: float = 0.5) -> DataFrame:
@@ -101,12 +107,11 @@ def remove_leaks(docs: DataFrame, benchmark: Benchmark, max_hit_share: float = 0
     form a passage of the benchmark again. Rows without a hit stay as they are, also those with a
     null text. Other columns pass through, whatever their names.
     """
-    first, second = spare_name(), spare_name()
-    found = F.col(first)
-    rows = _with_findings(docs, first, F.col("text"), benchmark)
-    rows = rows.where(found["n_hit"] <= max_hit_share * found["n_words"])
-    rows = _with_findings(rows, second, found["cut_text"], benchmark)
-    return with_text(rows.where(F.col(second)["n_hit"] == 0), found["cut_text"]).drop(first, second)
+    name = spare_name()
+    found = F.col(name)
+    is_saved = (found["n_hit"] <= max_hit_share * found["n_words"]) & ~found["leaks_again"]
+    rows = _with_findings(docs, name, benchmark).where(is_saved)
+    return with_text(rows, found["cut_text"]).drop(name)
 
 
 @dataclass(frozen=True)
@@ -134,28 +139,29 @@ class _Matcher:
         return found
 
 
-def _with_findings(docs: DataFrame, name: str, text: Column, benchmark: Benchmark) -> DataFrame:
+def _with_findings(docs: DataFrame, name: str, benchmark: Benchmark) -> DataFrame:
     """Each pass but the last is stored, so that a task never holds more than one automaton."""
     rows = docs.withColumn(name, F.lit(None).cast(from_arrow_type(_FINDINGS)))
     for number, matcher in enumerate(benchmark.matchers()):
         rows = materialize(rows, "leaks") if number else rows
-        rows = with_computed(rows, name, _findings(matcher, text, F.col(name)))
+        findings = per_block(partial(_find, matcher), _FINDINGS, "text", F.col(name))
+        rows = with_computed(rows, name, findings)
     return rows
 
 
-def _findings(matcher: Broadcast[_Matcher], text: Column, earlier: Column) -> Column:
-    def find(texts: pa.Array, known: pa.Array) -> pa.Array:
-        words = Words.of(texts, _SEPARATORS)
-        nothing = {"n_hit": 0, "longest_match": 0, "item_ids": [], "hit_spans": []}
-        rows = [
-            findings or {"n_words": n_words, **nothing}
-            for findings, n_words in zip(known.to_pylist(), words.lengths.tolist())
-        ]
-        for row, occurrences in matcher.value.scan(words).items():
-            rows[row] = _extended(rows[row], occurrences, texts[row].as_py())
-        return pa.array(rows, _FINDINGS)
+def _find(matcher: Broadcast[_Matcher], texts: pa.Array, earlier: pa.Array) -> pa.Array:
+    words = Words.of(texts, _SEPARATORS)
+    rows = [
+        findings or {"n_words": n_words, **_NOTHING_FOUND}
+        for findings, n_words in zip(earlier.to_pylist(), words.lengths.tolist())
+    ]
+    for row, occurrences in matcher.value.scan(words).items():
+        rows[row] = _extended(rows[row], occurrences, texts[row].as_py())
 
-    return per_block(find, _FINDINGS, text, earlier)
+    cut_texts = pa.array([findings["cut_text"] or "" for findings in rows])
+    for row in matcher.value.scan(Words.of(cut_texts, _SEPARATORS)):
+        rows[row]["leaks_again"] = True
+    return pa.array(rows, _FINDINGS)
 
 
 def _extended(findings: dict, occurrences: list[Occurrence], text: str) -> dict:
@@ -173,6 +179,7 @@ def _extended(findings: dict, occurrences: list[Occurrence], text: str) -> dict:
         "item_ids": sorted(set(findings["item_ids"]).union(*set(items))),
         "hit_spans": [{"start": start, "end": end} for start, end in spans],
         "cut_text": _cut(text, spans),
+        "leaks_again": findings["leaks_again"] and spans == known,
     }
 
 

@@ -83,7 +83,8 @@ def test_equals_brute_force_with_one_automaton_or_several(spark, limits, automat
         assert bare_words(row["cut_text"] if hit else row["text"]) == tuple(left)
 
 
-def test_passages_are_cut_and_documents_made_of_them_go(spark):
+@pytest.mark.parametrize("automaton_bytes", [2**20, 15])
+def test_passages_are_cut_and_documents_made_of_them_go(spark, automaton_bytes):
     filler = "clean words " * 20
     texts = [
         f"Before it. {PASSAGE.title()}! After {filler}end",
@@ -93,7 +94,8 @@ def test_passages_are_cut_and_documents_made_of_them_go(spark):
         None,
         "",
     ]
-    benchmark = Benchmark(table(spark, ITEMS, [(1, PASSAGE), (None, "Short item?")]))
+    items = table(spark, ITEMS, [(1, PASSAGE), (None, "Short item?")])
+    benchmark = Benchmark(items, automaton_bytes=automaton_bytes)
     docs = with_clashes(documents(spark, texts), "n_hit", "cut_text")
     cleaned = remove_leaks(docs, benchmark)
     assert cleaned.columns == docs.columns
