@@ -40,8 +40,10 @@ _SHARED = np.dtype([("shingle", np.int64), ("owner", np.int64), ("holders", np.f
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 _SHINGLES_PER_BUCKET = 2**21
 _POSTING_BLOCK_BYTES = 2**22
-# Within a block, every so many holders of a shingle report it once as crowded.
-_HOLDERS_PER_REPORT = 16
+# One in so many of a block's shingles is reported, and one with several reports is crowded. That
+# decides how work is shared out and in which order shingles are tried, but never a result.
+_HOLDERS_PER_REPORT = 256
+_FEWEST_REPORTS = 3
 _MOST_CROWDED_SHINGLES = 2**18
 
 _PROFILE = pa.struct(
@@ -91,9 +93,8 @@ def profile_sets(docs: DataFrame, width: int) -> DataFrame:
 
     def profile(texts: pa.Array) -> pa.Array:
         sets = ShingleSets.of(texts, width)
-        ordered = np.sort(sets.shingles)
-        bounds = run_bounds(ordered)
-        reports = np.repeat(ordered[bounds[:-1]], np.diff(bounds) // _HOLDERS_PER_REPORT)
+        first = sets.shingles.sum() % _HOLDERS_PER_REPORT
+        reports = np.sort(sets.shingles)[first::_HOLDERS_PER_REPORT]
         # The block's first document carries the reports of them all.
         crowded = pa.ListArray.from_arrays([0] + [len(reports)] * len(texts), reports)
         fields = [np.diff(sets.offsets), sets.digests(), crowded]
@@ -122,7 +123,7 @@ def describe_shared(
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, math.ceil(total / _SHINGLES_PER_BUCKET))
-    crowded = spark.sparkContext.broadcast(_Crowded.of(profiles))
+    crowded = spark.sparkContext.broadcast(_Holders.as_reported(profiles))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,67 +131,80 @@ def describe_shared(
                 sets = ShingleSets.of(batch["text"][block], width)
                 yield _postings(batch["doc_id"][block].to_numpy(), sets, crowded.value, buckets)
 
-    def count(bucket: pa.Table) -> pa.Table:
-        shingles, owners = (unpack(bucket[name], np.int64) for name in ("shingles", "owners"))
-        order = np.argsort(shingles)
-        bounds = run_bounds(shingles[order])
-        reported = crowded.value.holders(shingles[order[bounds[:-1]]])
-        holders = np.empty(len(shingles), np.float32)
-        holders[order] = np.repeat(np.where(reported, reported, np.diff(bounds)), np.diff(bounds))
-
-        is_shared = holders > 1
-        fields = shingles[is_shared], owners[is_shared], holders[is_shared]
-        records = np.rec.fromarrays(fields, _SHARED)
-        return pa.table(_by_bucket(_home(records["owner"], buckets), shared=records))
-
-    def gather(returned: pa.Table, residents: pa.Table) -> pa.Table:
-        if not (len(returned) and len(residents)):
-            return schema.empty_table()
-        records = unpack(returned["shared"], _SHARED)
-        records = records[np.argsort(records["owner"], kind="stable")]
-        sizes, rows = dict(zip(*(residents[name].to_pylist() for name in ("node", "size")))), []
-        for own in np.split(records, run_bounds(records["owner"])[1:-1]):
+    def count(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = [batch[block] for batch in bucket for block in block_slices(batch["shingles"])]
+        if blocks:
+            counted = _Holders.among(pa.chunked_array(block["shingles"] for block in blocks))
+            records = np.concatenate([_shared(block, counted, crowded.value) for block in blocks])
+            yield _by_bucket(_home(records["owner"], buckets), shared=records)
+
+    def gather(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes, parts, rows = {}, [np.zeros(0, _SHARED)], []
+        for batch in bucket:
+            sizes.update(zip(*(strings(batch[name].drop_null()) for name in ("node", "size"))))
+            parts.append(unpack(batch["shared"].drop_null(), _SHARED))
+        records = np.concatenate(parts)
+        order = np.argsort(records["owner"], kind="stable")
+        for start, end in pairwise(run_bounds(records["owner"][order])):
+            own = records[order[start:end]]
             if (node := int(own["owner"][0])) in sizes:
-                order = np.argsort(own["shingle"])
-                rows += describe(node, sizes[node], own["shingle"][order], own["holders"][order])
-        return pa.table(list(zip(*rows)), schema=schema) if rows else schema.empty_table()
+                ranks = np.argsort(own["shingle"])
+                rows += describe(node, sizes[node], own["shingle"][ranks], own["holders"][ranks])
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema)
 
-    homes = nodes.select(_home(F.col("node"), buckets).alias("bucket"), "node", "size")
+    homes = nodes.select(_home(F.col("node"), buckets).cast("int").alias("bucket"), "node", "size")
     return (
         docs.select("doc_id", text_of().alias("text"))
-        .mapInArrow(post, "bucket long, shingles binary, owners binary")
-        .groupBy("bucket")
-        .applyInArrow(count, "bucket long, shared binary")
-        .groupBy("bucket")
-        .cogroup(homes.groupBy("bucket"))
-        .applyInArrow(gather, from_arrow_schema(schema))
+        .mapInArrow(post, "bucket int, shingles binary, owners binary")
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(count, "bucket int, shared binary")
+        .unionByName(homes, allowMissingColumns=True)
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(gather, from_arrow_schema(schema))
     )
 
 
 @dataclass(frozen=True)
-class _Crowded:
-    """The most reported shingles, sorted, with about how many documents hold each."""
+class _Holders:
+    """Some shingles that several documents hold, sorted, with the number of those documents."""
 
     shingles: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def of(cls, profiles: DataFrame) -> _Crowded:
+    def as_reported(cls, profiles: DataFrame) -> _Holders:
         reports = profiles.select(F.explode("crowded").alias("shingle")).groupBy("shingle").count()
-        top = reports.orderBy(F.desc("count"), "shingle").limit(_MOST_CROWDED_SHINGLES)
+        crowded = reports.where(F.col("count") >= _FEWEST_REPORTS)
+        top = crowded.orderBy(F.desc("count"), "shingle").limit(_MOST_CROWDED_SHINGLES)
         found = top.toArrow().sort_by("shingle")
         return cls(found["shingle"].to_numpy(), found["count"].to_numpy() * _HOLDERS_PER_REPORT)
 
-    def holders(self, shingles: np.ndarray) -> np.ndarray:
-        """The count of each of ``shingles`` that is crowded, and 0 for the others."""
+    @classmethod
+    def among(cls, blobs: pa.ChunkedArray) -> _Holders:
+        ordered = unpack(blobs, np.int64)
+        ordered.sort()
+        repeats = ordered[1:][ordered[1:] == ordered[:-1]]
+        bounds = run_bounds(repeats)
+        return cls(repeats[bounds[:-1]], np.diff(bounds) + 1)
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        """The count of each of ``shingles``, or 0 if it is not listed."""
         if not len(self.shingles):
             return np.zeros(len(shingles), np.int64)
         slots = np.searchsorted(self.shingles[:-1], shingles)
         return self.counts[slots] * (self.shingles[slots] == shingles)
 
 
+def _shared(postings: pa.RecordBatch, counted: _Holders, crowded: _Holders) -> np.ndarray:
+    shingles, owners = (unpack(postings[name], np.int64) for name in ("shingles", "owners"))
+    reported = crowded.of(shingles)
+    holders = np.where(reported, reported, counted.of(shingles))
+    return np.rec.fromarrays([each[holders > 0] for each in (shingles, owners, holders)], _SHARED)
+
+
 def _postings(
-    doc_ids: np.ndarray, sets: ShingleSets, crowded: _Crowded, buckets: int
+    doc_ids: np.ndarray, sets: ShingleSets, crowded: _Holders, buckets: int
 ) -> pa.RecordBatch:
     """The block's shingles and their owners by bucket, without those of its copies."""
     digests = sets.digests()
@@ -201,8 +215,9 @@ def _postings(
     rows = owners_of(sets.offsets)
     is_posted = is_original[rows]
     shingles, owners = sets.shingles[is_posted], doc_ids[rows[is_posted]]
-    salts = np.frombuffer(b"".join(digests), np.int64)[::2][rows[is_posted]]
-    targets = np.where(crowded.holders(shingles), salts, shingles) % buckets
+    targets = shingles % buckets
+    salted = np.flatnonzero(crowded.of(shingles))
+    targets[salted] = _home(owners[salted], buckets)
     return _by_bucket(targets, shingles=shingles, owners=owners)
 
 
@@ -211,7 +226,7 @@ def _by_bucket(targets: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
     bounds = run_bounds(targets[order])
     blobs = {name: pack(each[order], bounds) for name, each in values.items()}
-    return pa.record_batch({"bucket": targets[order[bounds[:-1]]], **blobs})
+    return pa.record_batch({"bucket": targets[order[bounds[:-1]]].astype(np.int32), **blobs})
 
 
 def _home(nodes: Column | np.ndarray, buckets: int) -> Column | np.ndarray:

@@ -73,10 +73,11 @@ def tangled_texts(seed) -> list[str | None]:
     ("seed", "width", "percent", "side_nodes"), [(1, 5, 75, 512), (2, 5, 75, 7), (3, 2, 60, 20)]
 )
 def test_groups_pairs_and_link_counts_equal_brute_force(
-    spark, request, seed, width, percent, side_nodes
+    spark, request, monkeypatch, seed, width, percent, side_nodes
 ):
     if side_nodes < 10:
         request.getfixturevalue("as_if_large")
+        monkeypatch.setattr("practice_marts.llm.shingles._HOLDERS_PER_REPORT", 4)
     texts = tangled_texts(seed)
     sets = [shingles(text, width) for text in texts]
     links = all_links(sets, percent)
