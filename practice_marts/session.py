@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import sys
 import tempfile
 import uuid
 import zipfile
@@ -34,9 +35,12 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Without its native library Hadoop starts a process for each local file, so that must be cheap.
+_CHEAP_PROCESSES = " -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
+
 # On a cluster, tuning is left to its own configuration.
 _SINGLE_MACHINE_DEFAULTS = {
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC" + _CHEAP_PROCESSES,
     "spark.sql.shuffle.partitions": "8",
     # Small tables are still written as one file per date, which goes faster on all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",

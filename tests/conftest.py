@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "4g",
+            # Checksum files would double the many small files that the tests write.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             # Tests create and drop namespaces, so they must never reach a configured metastore.
             "spark.sql.catalogImplementation": "in-memory",
             "spark.sql.catalog.spark_catalog": "builtin",
