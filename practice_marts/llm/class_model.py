@@ -100,7 +100,8 @@ def train_class_model(
     units, tokens, words = (column.to_numpy() for column in found.columns)
 
     unit_counts = np.bincount(units, tokens, lexicon.value.n_units)
-    clustering = cluster(count_contexts(texts, lexicon), unit_counts, classes, sweeps)
+    contexts = count_contexts(texts, lexicon, int(tokens.sum()))
+    clustering = cluster(contexts, unit_counts, classes, sweeps)
     words_per_class = np.bincount(clustering.classes[units], words, classes + 1)
     return ClassModel(word_counts, lexicon, clustering, words_per_class)
 

@@ -33,6 +33,7 @@ CONTEXT = np.dtype([("context", np.int32), ("n", np.int64)])
 # Units take turns by their remainder, since moves that are made together can undo each other.
 _TURNS = 4
 _FEWEST_SHARDS = 512
+_WORDS_PER_SHARD = 2**22
 _UNMERGED_CELLS = 2**22
 
 
@@ -74,15 +75,14 @@ class Clustering:
         return int(gains.argmax() if gains.max() > gains[own] else own)
 
 
-def count_contexts(texts: DataFrame, lexicon: Broadcast[Lexicon]) -> DataFrame:
+def count_contexts(texts: DataFrame, lexicon: Broadcast[Lexicon], n_words: int) -> DataFrame:
     """Store each ``unit`` with the counts of all its ``contexts``, as one blob.
 
-    Counts are summed within blocks before they are shuffled. A unit's row is bounded by the number
-    of units, however often it occurs.
+    Counts are summed within blocks before they are shuffled, to more tasks the greater the texts'
+    ``n_words``. A unit's row is bounded by the number of units, however often it occurs.
     """
     units = lexicon.value.n_units
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = min(units, max(_FEWEST_SHARDS, partitions))
+    shards = min(units, max(_FEWEST_SHARDS, n_words // _WORDS_PER_SHARD))
     cells_per_shard = 2 * units * units
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
