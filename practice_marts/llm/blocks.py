@@ -22,6 +22,18 @@ from practice_marts.session import ship_library
 
 BLOCK_BYTES = 2**21
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Send tasks this library, and unless the session says otherwise, only a few blocks at a time.
+
+    Spark holds each batch several times over, outside the heap, and by default makes it 64 MB.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * BLOCK_BYTES)
+
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Divide ``texts`` into consecutive blocks of about ``block_bytes``."""
@@ -45,7 +57,7 @@ def per_block(
         ]
         return pa.chunked_array(results, result_type).combine_chunks()
 
-    ship_library(SparkSession.active())
+    prepare_tasks(SparkSession.active())
     return F.arrow_udf(apply, from_arrow_type(result_type))(text_of(text), *others)
 
 

@@ -24,10 +24,10 @@ from practice_marts.llm.blocks import (
     offsets_of,
     owners_of,
     per_block,
+    prepare_tasks,
     raw_bytes,
 )
 from practice_marts.llm.columns import spare_name, text_of, with_computed, with_fields
-from practice_marts.session import ship_library
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 1024
@@ -99,7 +99,7 @@ def train_languages(labelled: DataFrame) -> LanguageModel:
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "n": totals.flat[cells].astype(np.int64)})
 
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     found = rows.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
     counts = np.zeros((len(names), 2**bits))
     counts.flat[found[0].to_numpy()] = found[1].to_numpy()

@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from practice_marts.llm.blocks import Words, block_slices, raw_bytes
-from practice_marts.session import materialize, ship_library
+from practice_marts.llm.blocks import Words, block_slices, prepare_tasks, raw_bytes
+from practice_marts.session import materialize
 
 # The unit that ends a text, and so also stands before its first word.
 BOUNDARY = 0
@@ -37,7 +37,7 @@ def count_words(texts: DataFrame) -> DataFrame:
                 words = Words.of(batch["text"][block])
                 yield pa.record_batch({"word": words.vocabulary, "n": words.counts})
 
-    ship_library(texts.sparkSession)
+    prepare_tasks(texts.sparkSession)
     partial = texts.mapInArrow(count, "word string, n long")
     return materialize(partial.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 

@@ -39,7 +39,6 @@ Description = Callable[[int, int, np.ndarray, np.ndarray], Iterable[tuple]]
 _SHARED = np.dtype([("shingle", np.int64), ("owner", np.int64), ("holders", np.float32)])
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 _SHINGLES_PER_BUCKET = 2**21
-_POSTING_BLOCK_BYTES = 2**22
 # One in so many of a block's shingles is reported, and one with several reports is crowded. That
 # decides how work is shared out and in which order shingles are tried, but never a result.
 _HOLDERS_PER_REPORT = 256
@@ -127,7 +126,7 @@ def describe_shared(
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in block_slices(batch["text"], _POSTING_BLOCK_BYTES):
+            for block in block_slices(batch["text"]):
                 sets = ShingleSets.of(batch["text"][block], width)
                 yield _postings(batch["doc_id"][block].to_numpy(), sets, crowded.value, buckets)
 
