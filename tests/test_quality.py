@@ -52,6 +52,8 @@ def test_a_missing_column_fails_its_checks_and_hides_no_other(spark):
 
 
 def test_only_the_cleansed_table_must_have_rows(warehouse):
+    for model in (CLEANSED, DAILY):
+        warehouse.table(model.table)
     assert validate_tables(warehouse, FIRST_RUN).failures == ["cleansed: row_count(*) observed 0"]
 
 
