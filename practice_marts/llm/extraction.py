@@ -181,11 +181,12 @@ class _Layout:
         return Observed(self.forest, features, np.where(kinds == Kind.TEXT, 0, 1 + (cues > 0)))
 
     def labels(self, main_texts: list[str]) -> np.ndarray:
-        """A node is content if most of the text below it is."""
+        """A node is content if most of its text is, or if it holds most of its page's content."""
         lines = [{" ".join(line.split()) for line in text.split("\n")} for text in main_texts]
         blocks = zip(self.pages.tolist(), self.nodes.texts)
         content = np.array([len(text) * (text in lines[page]) for page, text in blocks])
-        return (2 * self.forest.upward(content) > self.chars).astype(float)
+        below = self.forest.upward(content)
+        return (2 * below > np.minimum(self.chars, below[self.roots])).astype(float)
 
     def join(self, is_content: np.ndarray) -> list[str]:
         """Each page's chosen blocks as one text."""

@@ -82,7 +82,8 @@ def test_scores_equal_a_direct_computation(spark, model):
     paths = [[classes[word] for word in (END, *tokens(text))] for text in TRAINING]
     steps = Counter(step for path in paths for step in pairwise(path))
     sizes = Counter(each for path in paths for each in path[1:])
-    types = Counter(map(classes.get, counts))
+    # Each class keeps a count for unseen words, except that the end is alone in its class.
+    types = Counter(classes[word] for word in counts if word != END)
 
     def probability(before, word):
         source, own = classes[before], classes[word]
