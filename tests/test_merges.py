@@ -96,6 +96,14 @@ def test_a_compaction_between_merges_changes_no_row_and_no_stamp(spark, marts):
     assert lookup(marts.read(SUMMARY.table), "user_id", "processed_at")["bob"] == FIRST_RUN
 
 
+def test_a_merge_during_a_compaction_stays_an_addition(spark, marts):
+    merge_into_marts(marts, frame(spark, DELIVERED[:2]), Load("first"), SECOND_RUN)
+    compacting = marts.table(SUMMARY.table)
+    merge_into_marts(marts, frame(spark, DELIVERED[2:]), Load("second"), SECOND_RUN)
+    assert compaction.settle(compacting).folders == compacting.manifest.folders[:-1]
+    assert_marts_are_those_of(marts, STORED + DELIVERED)
+
+
 def test_piled_up_additions_are_joined_without_touching_settled_rows(spark, marts, monkeypatch):
     monkeypatch.setattr(compaction, "_MOST_ADDITIONS", 2)
     (settled,) = marts.table(SUMMARY.table).manifest.folders
