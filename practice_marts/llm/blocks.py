@@ -36,9 +36,14 @@ def prepare_tasks(spark: SparkSession) -> None:
 
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Divide ``texts`` into consecutive blocks of about ``block_bytes``."""
+    """Divide ``texts`` into consecutive blocks of about ``block_bytes``.
+
+    After the last, Arrow hands back the memory that they took, which an idle worker would keep.
+    """
     _, offsets = raw_bytes(texts)
-    return (slice(*ends) for ends in pairwise(run_bounds(offsets[:-1] // block_bytes).tolist()))
+    for start, end in pairwise(run_bounds(offsets[:-1] // block_bytes).tolist()):
+        yield slice(start, end)
+    pa.default_memory_pool().release_unused()
 
 
 def per_block(

@@ -25,7 +25,7 @@ from practice_marts.llm.blocks import (
     run_bounds,
     unpack,
 )
-from practice_marts.llm.lexicon import BOUNDARY, COUNTING_BLOCK_BYTES, Lexicon, unit_sequence
+from practice_marts.llm.lexicon import BOUNDARY, Lexicon, unit_sequence
 from practice_marts.session import materialize
 
 # A context is twice the neighbouring unit, plus 1 if that neighbour comes before.
@@ -34,7 +34,7 @@ CONTEXT = np.dtype([("context", np.int32), ("n", np.int64)])
 _TURNS = 4
 _FEWEST_SHARDS = 512
 _WORDS_PER_SHARD = 2**22
-_UNMERGED_CELLS = 2**22
+_UNMERGED_CELLS = 2**20
 
 
 @dataclass(frozen=True)
@@ -83,21 +83,11 @@ def count_contexts(texts: DataFrame, lexicon: Broadcast[Lexicon], n_words: int)
     """
     units = lexicon.value.n_units
     shards = min(units, max(_FEWEST_SHARDS, n_words // _WORDS_PER_SHARD))
-    cells_per_shard = 2 * units * units
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in block_slices(batch["text"], COUNTING_BLOCK_BYTES):
-                words = Words.of(batch["text"][block])
-                sequence = unit_sequence(words, lexicon.value.look_up(words.vocabulary)[0])
-                rows = sequence % shards * cells_per_shard + sequence * 2 * units
-                keys = np.append(rows[:-1] + 2 * sequence[1:], rows[1:] + 2 * sequence[:-1] + 1)
-                keys.sort()
-                runs = run_bounds(keys)
-                shard, cells = np.divmod(keys[runs[:-1]], cells_per_shard)
-                bounds = run_bounds(shard)
-                columns = [shard[bounds[:-1]], pack(cells, bounds), pack(np.diff(runs), bounds)]
-                yield pa.record_batch(columns, ["shard", "cells", "counts"])
+            for block in block_slices(batch["text"]):
+                yield _block_contexts(batch["text"][block], lexicon.value, shards)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
@@ -136,6 +126,20 @@ def cluster(contexts: DataFrame, unit_counts: np.ndarray, classes: int, sweeps:
     return best
 
 
+def _block_contexts(texts: pa.Array, lexicon: Lexicon, shards: int) -> pa.RecordBatch:
+    """By shard of units, the ``counts`` of the ``cells``, each of which is a unit and a context."""
+    words, width = Words.of(texts), 2 * lexicon.n_units
+    sequence = unit_sequence(words, lexicon.look_up(words.vocabulary)[0])
+    rows = (sequence % shards * lexicon.n_units + sequence) * width
+    keys = np.append(rows[:-1] + 2 * sequence[1:], rows[1:] + 2 * sequence[:-1] + 1)
+    keys.sort()
+    runs = run_bounds(keys)
+    shard, cells = np.divmod(keys[runs[:-1]], lexicon.n_units * width)
+    bounds = run_bounds(shard)
+    columns = [shard[bounds[:-1]], pack(cells, bounds), pack(np.diff(runs), bounds)]
+    return pa.record_batch(columns, ["shard", "cells", "counts"])
+
+
 def _measure(contexts: DataFrame, classes: np.ndarray, size: int) -> Clustering:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size * size)

@@ -21,8 +21,7 @@ from practice_marts.session import materialize
 # The unit that ends a text, and so also stands before its first word.
 BOUNDARY = 0
 
-COUNTING_BLOCK_BYTES = 2**23
-
+_COUNTING_BLOCK_BYTES = 2**22
 _ENDINGS = 1021
 _FIRST_WORD = 1 + _ENDINGS
 _LONGEST_LISTED_WORD = 64
@@ -33,7 +32,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in block_slices(batch["text"], COUNTING_BLOCK_BYTES):
+            for block in block_slices(batch["text"], _COUNTING_BLOCK_BYTES):
                 words = Words.of(batch["text"][block])
                 yield pa.record_batch({"word": words.vocabulary, "n": words.counts})
 
