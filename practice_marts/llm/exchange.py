@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from practice_marts.llm.blocks import (
     pack,
     raw_bytes,
     run_bounds,
-    unpack,
+    strings,
 )
 from practice_marts.llm.lexicon import BOUNDARY, Lexicon, unit_sequence
 from practice_marts.session import materialize
@@ -92,7 +93,7 @@ def count_contexts(texts: DataFrame, lexicon: Broadcast[Lexicon], n_words: int)
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in batches:
-            parts.append(np.stack([unpack(batch[name], np.int64) for name in ("cells", "counts")]))
+            parts += map(_decoded, strings(batch["counts"]))
             if sum(part.shape[1] for part in parts[1:]) > _UNMERGED_CELLS:
                 parts = [_summed(parts)]
         cells, counts = _summed(parts)
@@ -101,7 +102,7 @@ def count_contexts(texts: DataFrame, lexicon: Broadcast[Lexicon], n_words: int)
         records = np.rec.fromarrays([contexts, counts], CONTEXT)
         yield pa.record_batch({"unit": unit[bounds[:-1]], "contexts": pack(records, bounds)})
 
-    partial = texts.mapInArrow(count, "shard long, cells binary, counts binary")
+    partial = texts.mapInArrow(count, "shard long, counts binary")
     merged = partial.groupBy("shard").applyInArrow(merge, "unit long, contexts binary")
     return materialize(merged, "word-contexts")
 
@@ -127,7 +128,7 @@ def cluster(contexts: DataFrame, unit_counts: np.ndarray, classes: int, sweeps:
 
 
 def _block_contexts(texts: pa.Array, lexicon: Lexicon, shards: int) -> pa.RecordBatch:
-    """By shard of units, the ``counts`` of the ``cells``, each of which is a unit and a context."""
+    """By shard of units, the ``counts`` of the cells, each of which is a unit and a context."""
     words, width = Words.of(texts), 2 * lexicon.n_units
     sequence = unit_sequence(words, lexicon.look_up(words.vocabulary)[0])
     rows = (sequence % shards * lexicon.n_units + sequence) * width
@@ -135,9 +136,25 @@ def _block_contexts(texts: pa.Array, lexicon: Lexicon, shards: int) -> pa.Record
     keys.sort()
     runs = run_bounds(keys)
     shard, cells = np.divmod(keys[runs[:-1]], lexicon.n_units * width)
-    bounds = run_bounds(shard)
-    columns = [shard[bounds[:-1]], pack(cells, bounds), pack(np.diff(runs), bounds)]
-    return pa.record_batch(columns, ["shard", "cells", "counts"])
+    bounds, counts = run_bounds(shard), np.diff(runs)
+    blobs = [_encoded(cells[start:end], counts[start:end]) for start, end in pairwise(bounds)]
+    return pa.record_batch({"shard": shard[bounds[:-1]], "counts": blobs})
+
+
+def _encoded(cells: np.ndarray, counts: np.ndarray) -> bytes:
+    """The gaps between sorted ``cells``, and ``counts``, with all bytes of a rank together.
+
+    The numbers are small, so most ranks are runs of zeros, which a shuffle compresses away.
+    """
+    numbers = np.concatenate([cells[:1], cells[1:] - cells[:-1], counts], dtype=np.int64)
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _decoded(blob: bytes) -> np.ndarray:
+    """The two rows (cells, counts) that ``_encoded`` was given."""
+    numbers = np.frombuffer(blob, np.uint8).reshape(8, -1).T.copy().view(np.int64).reshape(2, -1)
+    numbers[0] = numbers[0].cumsum()
+    return numbers
 
 
 def _measure(contexts: DataFrame, classes: np.ndarray, size: int) -> Clustering:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from practice_marts.llm.class_model import score_texts, train_class_model
-from practice_marts.llm.exchange import CONTEXT, Clustering
+from practice_marts.llm.exchange import CONTEXT, Clustering, count_contexts
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashes_survive,
@@ -47,9 +47,30 @@ def model(spark):
     return train_class_model(documents(spark, TRAINING).repartition(3), classes=6)
 
 
+def unit_of(model, word) -> int:
+    return model.lexicon.value.look_up(pa.array([word]))[0][0] if word else 0
+
+
 def class_of(model, word) -> int:
-    unit = model.lexicon.value.look_up(pa.array([word]))[0][0] if word else 0
-    return model.clustering.classes[unit]
+    return model.clustering.classes[unit_of(model, word)]
+
+
+def test_contexts_on_both_sides_equal_direct_counts(spark, model):
+    texts = [*TRAINING, "the cat " * 70_000]
+    neighbours = Counter(pair for text in texts for pair in pairwise([END, *tokens(text)]))
+    expected = Counter()
+    for words, n in neighbours.items():
+        before, after = (unit_of(model, word) for word in words)
+        expected[before, 2 * after] += n
+        expected[after, 2 * before + 1] += n
+
+    docs = documents(spark, [text or "" for text in texts]).select("text").repartition(3)
+    found = {
+        (row.unit, context): n
+        for row in count_contexts(docs, model.lexicon, expected.total() // 2).collect()
+        for context, n in np.frombuffer(row.contexts, CONTEXT).tolist()
+    }
+    assert found == expected
 
 
 def test_no_class_mixes_parts_of_speech(model):
