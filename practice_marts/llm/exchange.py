@@ -158,6 +158,8 @@ def _decoded(blob: bytes) -> np.ndarray:
 
 
 def _measure(contexts: DataFrame, classes: np.ndarray, size: int) -> Clustering:
+    """A unit lies in one task and adds to at most ``size`` cells, which bounds what comes back."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size * size)
         for batch in batches:
@@ -168,11 +170,12 @@ def _measure(contexts: DataFrame, classes: np.ndarray, size: int) -> Clustering:
                 cells = classes[units] * size + classes[records["context"] >> 1]
                 totals += np.bincount(cells, records["n"] * (~records["context"] & 1), len(totals))
         cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "n": totals[cells]})
+        yield pa.record_batch({"counts": [_encoded(cells, totals[cells].astype(np.int64))]})
 
-    found = contexts.mapInArrow(count, "cell long, n double").groupBy("cell").sum("n").toArrow()
     pairs = np.zeros((size, size))
-    pairs.flat[found[0].to_numpy()] = found[1].to_numpy()
+    for task in contexts.mapInArrow(count, "counts binary").collect():
+        cells, counts = _decoded(task.counts)
+        pairs.flat[cells] += counts
     return Clustering(classes, pairs)
 
 
