@@ -1,7 +1,9 @@
 """Finding passages of benchmark items in training texts, and cutting them out.
 
-Texts are streamed through a suffix automaton of the items, so the corpus is never shuffled. Words
-are compared with A-Z in lower case, and ASCII punctuation separates them as white space does.
+Texts are streamed through suffix automata of the items, which tasks build side by side and
+executors map into memory. However large the benchmark, the corpus is read once and is neither
+shuffled nor stored. Words are compared with A-Z in lower case, and ASCII punctuation separates them
+as white space does.
 """
 
 from __future__ import annotations
@@ -9,26 +11,30 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from practice_marts.llm.blocks import Words, per_block
-from practice_marts.llm.columns import spare_name, text_of, unnest, with_computed, with_text
-from practice_marts.llm.suffix_automaton import Occurrence, SuffixAutomaton
+from practice_marts.llm.blocks import Words, per_block, prepare_tasks
+from practice_marts.llm.columns import spare_name, text_of, with_computed, with_fields, with_text
+from practice_marts.llm.mapped import distribute, flat_file, map_file
+from practice_marts.llm.suffix_automaton import SuffixAutomaton
 from practice_marts.session import materialize
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _WORD = re.compile(f"[^{re.escape(_SEPARATORS.decode())}]+")
 
+# The table of an automaton's word pairs has so many slots for each word of its items.
+_SLOTS_PER_PAIR = 8
+_GOLDEN_RATIO = 0x9E3779B1
+
 _FINDINGS = pa.struct(
     [
         ("n_words", pa.int64()),
@@ -51,8 +57,8 @@ class Benchmark:
     Items without words match nothing. Items that share an id are reported as one, and a null id
     as the empty one.
 
-    The items are measured, and one automaton takes about ``automaton_bytes`` of them. A larger
-    benchmark takes several passes over the corpus, with the same result.
+    The items are measured, and one automaton takes about ``automaton_bytes`` of them. That bounds
+    the memory of the task that builds it, and does not change any result.
     """
 
     items: DataFrame
@@ -60,28 +66,20 @@ class Benchmark:
     min_coverage: float = 1.0
     automaton_bytes: int = 2**20
 
-    def matchers(self) -> Iterator[Broadcast[_Matcher]]:
-        """The automaton of each pass, built only when it is asked for.
-
-        All but the last come twice, so that each sees the texts after the last cut is made.
-        """
+    def automata(self) -> list[str]:
+        """Build the automata, and name the files in which executors find them."""
+        spark = self.items.sparkSession
         name = text_of(F.col("item_id").cast("string"))
         items = self.items.select(name.alias("name"), text_of().alias("text"))
         size = items.agg(F.sum(F.octet_length("name") + F.octet_length("text") + 1)).first()[0]
         parts = max(1, math.ceil((size or 0) / self.automaton_bytes))
-        for part in [*range(parts), *range(parts - 1)]:
-            found = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(parts)) == part)
-            matcher = self._matcher(found.distinct().toArrow())
-            yield self.items.sparkSession.sparkContext.broadcast(matcher)
+        part = F.pmod(F.xxhash64("name", "text"), F.lit(parts)).cast("int")
+        build = partial(_build, partial(_window, self.min_words, self.min_coverage))
 
-    def _matcher(self, items: pa.Table) -> _Matcher:
-        words = Words.of(items["text"].combine_chunks(), _SEPARATORS)
-        named = zip(items["name"].to_pylist(), np.split(words.codes, words.offsets[1:-1]))
-        coded = [(name, codes.tolist()) for name, codes in named if len(codes)]
-        return _Matcher(words.vocabulary, SuffixAutomaton(coded, self._window))
-
-    def _window(self, item_words: int) -> int:
-        return max(1, min(self.min_words, math.ceil(self.min_coverage * item_words)))
+        prepare_tasks(spark)
+        built = items.distinct().repartitionById(parts, part).mapInArrow(build, "content binary")
+        files = materialize(built, "automata").toLocalIterator()
+        return [distribute(spark, "automaton", bytes(file.content)) for file in files]
 
 
 def find_leaks(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
@@ -96,8 +94,7 @@ def find_leaks(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     an empty benchmark hits nothing. Input columns with the seven names are replaced; others pass
     through.
     """
-    name = spare_name()
-    return unnest(_with_findings(docs, name, benchmark), name)
+    return with_fields(docs, _findings(benchmark))
 
 
 def remove_leaks(docs: DataFrame, benchmark: Benchmark, max_hit_share: float = 0.5) -> DataFrame:
@@ -110,79 +107,131 @@ def remove_leaks(docs: DataFrame, benchmark: Benchmark, max_hit_share: float = 0
     name = spare_name()
     found = F.col(name)
     is_saved = (found["n_hit"] <= max_hit_share * found["n_words"]) & ~found["leaks_again"]
-    rows = _with_findings(docs, name, benchmark).where(is_saved)
+    rows = with_computed(docs, name, _findings(benchmark)).where(is_saved)
     return with_text(rows, found["cut_text"]).drop(name)
 
 
-@dataclass(frozen=True)
-class _Matcher:
-    vocabulary: pa.Array
-    automaton: SuffixAutomaton
-
-    def scan(self, words: Words) -> dict[int, list[Occurrence]]:
-        """The windows in a block, by text.
-
-        A word that no item has resets the automaton, so runs of the others are followed singly.
-        """
-        codes = pc.index_in(words.vocabulary, self.vocabulary).fill_null(-1).to_numpy()
-        stream = np.insert(codes[words.codes], words.offsets, -1)
-        firsts = words.offsets + np.arange(1, len(words.offsets) + 1)
-        resets = np.flatnonzero(stream < 0)
-        runs = np.flatnonzero(np.diff(resets) > self.automaton.shortest_window)
-        starts, ends = resets[runs] + 1, resets[runs + 1]
-        rows = np.searchsorted(firsts, starts, "right") - 1
-
-        found = defaultdict(list)
-        for row, start, end, first in np.c_[rows, starts, ends, starts - firsts[rows]].tolist():
-            for occurrence in self.automaton.occurrences(stream[start:end].tolist(), first):
-                found[row].append(occurrence)
-        return found
-
-
-def _with_findings(docs: DataFrame, name: str, benchmark: Benchmark) -> DataFrame:
-    """Each pass but the last is stored, so that a task never holds more than one automaton."""
-    rows = docs.withColumn(name, F.lit(None).cast(from_arrow_type(_FINDINGS)))
-    for number, matcher in enumerate(benchmark.matchers()):
-        rows = materialize(rows, "leaks") if number else rows
-        findings = per_block(partial(_find, matcher), _FINDINGS, "text", F.col(name))
-        rows = with_computed(rows, name, findings)
-    return rows
-
-
-def _find(matcher: Broadcast[_Matcher], texts: pa.Array, earlier: pa.Array) -> pa.Array:
-    words = Words.of(texts, _SEPARATORS)
-    rows = [
-        findings or {"n_words": n_words, **_NOTHING_FOUND}
-        for findings, n_words in zip(earlier.to_pylist(), words.lengths.tolist())
-    ]
-    for row, occurrences in matcher.value.scan(words).items():
-        rows[row] = _extended(rows[row], occurrences, texts[row].as_py())
+def _window(min_words: int, min_coverage: float, item_words: int) -> int:
+    return max(1, min(min_words, math.ceil(min_coverage * item_words)))
+
+
+def _build(
+    window: Callable[[int], int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The file of the automaton of these items, with what ``_hopeful_runs`` needs to know."""
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    words = Words.of(pa.array((row["text"] for row in rows), pa.string()), _SEPARATORS)
+    if not len(words.codes):
+        return
+    named = zip(rows, np.split(words.codes, words.offsets[1:-1]))
+    items = [(row["name"], codes.tolist()) for row, codes in named if len(codes)]
+
+    pairs = np.zeros(1 << (_SLOTS_PER_PAIR * len(words.codes)).bit_length(), np.uint8)
+    pairs[_pair_slots(words.codes, len(pairs))] = True
+    # The last place is for the words that no item has.
+    shortest = np.full(len(words.vocabulary) + 1, np.iinfo(np.int32).max, np.int32)
+    for _, codes in items:
+        shortest[codes] = np.minimum(shortest[codes], window(len(codes)))
+
+    arrays = {
+        "vocabulary": words.vocabulary,
+        "pairs": pa.array(pairs),
+        "shortest_windows": pa.array(shortest),
+        **SuffixAutomaton.of(items, window).arrays,
+    }
+    row = {name: pa.ListArray.from_arrays([0, len(each)], each) for name, each in arrays.items()}
+    yield pa.record_batch({"content": [flat_file(pa.table(row))]})
+
+
+def _pair_slots(codes: np.ndarray, slots: int) -> np.ndarray:
+    return (codes[:-1].astype(np.int64) * _GOLDEN_RATIO + codes[1:]) & (slots - 1)
+
+
+class _Hit(NamedTuple):
+    """The windows of one automaton in one run of a text's words."""
+
+    spans: list[tuple[int, int]]
+    longest_match: int
+    item_ids: list[str]
+
 
-    cut_texts = pa.array([findings["cut_text"] or "" for findings in rows])
-    for row in matcher.value.scan(Words.of(cut_texts, _SEPARATORS)):
-        rows[row]["leaks_again"] = True
+def _scan(files: list[str], words: Words) -> dict[int, list[_Hit]]:
+    """The hits of all automata in a block, by text. Only one is mapped at a time."""
+    found = defaultdict(list)
+    for file in map(map_file, files if len(words.codes) else ()):
+        arrays = {name: file[name].values for name in file.schema.names}
+        automaton = SuffixAutomaton(arrays)
+        known = pc.index_in(words.vocabulary, arrays["vocabulary"]).fill_null(-1).to_numpy()
+        codes = known[words.codes]
+        starts, ends = _hopeful_runs(arrays, codes, words.offsets)
+        rows = np.searchsorted(words.offsets, starts, "right") - 1
+        runs = np.c_[rows, starts, ends, starts - words.offsets[rows]]
+        for row, start, end, first in runs.tolist():
+            if occurrences := list(automaton.occurrences(codes[start:end].tolist(), first)):
+                *edges, matched, windows = zip(*occurrences)
+                spans = _merged(zip(*edges))
+                found[row].append(_Hit(spans, max(matched), automaton.items_with(windows)))
+    return found
+
+
+def _hopeful_runs(
+    arrays: dict[str, pa.Array], codes: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of words that can hold a window.
+
+    No match crosses two words that no item has side by side, so the automaton starts afresh there.
+    A run between such places is of no use if all windows with its words are longer than it.
+    """
+    pairs, is_known = arrays["pairs"].to_numpy().view(bool), codes >= 0
+    is_bound = np.ones(len(codes) + 1, bool)
+    is_bound[1:-1] = ~(is_known[:-1] & is_known[1:] & pairs[_pair_slots(codes, len(pairs))])
+    is_bound[offsets] = True
+    bounds = np.flatnonzero(is_bound)
+    needed = np.minimum.reduceat(arrays["shortest_windows"].to_numpy()[codes], bounds[:-1])
+    runs = np.flatnonzero(np.diff(bounds) >= needed)
+    return bounds[runs], bounds[runs + 1]
+
+
+def _findings(benchmark: Benchmark) -> Column:
+    return per_block(partial(_find, benchmark.automata()), _FINDINGS, "text")
+
+
+def _find(files: list[str], texts: pa.Array) -> pa.Array:
+    words = Words.of(texts, _SEPARATORS)
+    rows = [{"n_words": n_words, **_NOTHING_FOUND} for n_words in words.lengths.tolist()]
+    leaking = []
+    for row, hits in _scan(files, words).items():
+        rows[row] |= _described(hits, texts[row].as_py())
+        leaking.append(rows[row])
+
+    cut_texts = pa.array((findings["cut_text"] for findings in leaking), pa.string())
+    for row in _scan(files, Words.of(cut_texts, _SEPARATORS)):
+        leaking[row]["leaks_again"] = True
     return pa.array(rows, _FINDINGS)
 
 
-def _extended(findings: dict, occurrences: list[Occurrence], text: str) -> dict:
-    starts, ends, matched, items = zip(*occurrences)
-    known = [(span["start"], span["end"]) for span in findings["hit_spans"]]
-    spans: list[tuple[int, int]] = []
-    for start, end in sorted([*known, *zip(starts, ends)]):
-        if spans and start <= spans[-1][1]:
-            spans[-1] = spans[-1][0], max(end, spans[-1][1])
-        else:
-            spans.append((start, end))
-    return findings | {
+def _described(hits: list[_Hit], text: str) -> dict:
+    spans = _merged(span for hit in hits for span in hit.spans)
+    return {
         "n_hit": sum(end - start for start, end in spans),
-        "longest_match": max(findings["longest_match"], *matched),
-        "item_ids": sorted(set(findings["item_ids"]).union(*set(items))),
+        "longest_match": max(hit.longest_match for hit in hits),
+        "item_ids": sorted({item_id for hit in hits for item_id in hit.item_ids}),
         "hit_spans": [{"start": start, "end": end} for start, end in spans],
         "cut_text": _cut(text, spans),
-        "leaks_again": findings["leaks_again"] and spans == known,
     }
 
 
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """In order, with those that touch or overlap made one."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        else:
+            merged.append((start, end))
+    return merged
+
+
 def _cut(text: str, spans: list[tuple[int, int]]) -> str:
     """A span goes together with the punctuation and the space that follow it."""
     places = [word.start() for word in _WORD.finditer(text)] + [len(text)]

@@ -1,61 +1,136 @@
 """A generalised suffix automaton: it accepts every stretch of words of any test item.
 
 It is built online in linear time (Blumer et al., "The Smallest Automaton Recognizing the Subwords
-of a Text", 1985), and follows a text with constant work per word on average.
+of a Text", 1985), and follows a text with a constant number of moves per word on average. Once
+built it consists of flat arrays, which can be used straight from a memory-mapped file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow as pa
+
 _ROOT = 0
+_NONE = -1
+
+# Each item's name and word codes.
+Items = list[tuple[str, list[int]]]
 
 
 class Occurrence(NamedTuple):
-    """A window of some ``items`` at ``start:end``, at the end of a match of ``matched`` words."""
+    """The window with the number ``window`` at ``start:end``, which ends ``matched`` words."""
 
     start: int
     end: int
     matched: int
-    items: frozenset[str]
+    window: int
 
 
 class SuffixAutomaton:
-    """States are numbered; each stands for the stretches that end at the same places."""
+    """States are numbered; each stands for the stretches that end at the same places.
 
-    def __init__(self, items: list[tuple[str, list[int]]], window: Callable[[int], int]) -> None:
-        """Take each item's name and word codes. ``window`` maps its length to its windows'."""
-        self._moves: list[dict[int, int]] = [{}]
-        self._links = [-1]
-        self._lengths = [0]
+    A state's moves lie together, sorted by their word. The windows that its stretches end in form
+    a chain, which goes on with those of its suffix link.
+    """
+
+    def __init__(self, arrays: Mapping[str, pa.Array]) -> None:
+        self.arrays = arrays
+
+        def numbers(*names: str) -> list[memoryview]:
+            return [memoryview(arrays[name].to_numpy()) for name in names]
+
+        self._moves = numbers("first_moves", "move_codes", "move_targets")
+        self._states = numbers("links", "lengths")
+        self._windows = numbers("first_windows", "window_lengths", "next_windows")
+
+    @classmethod
+    def of(cls, items: Items, window: Callable[[int], int]) -> SuffixAutomaton:
+        """``window`` maps an item's length to that of its windows."""
+        builder = _Builder()
         for _, codes in items:
-            state = _ROOT
-            for code in codes:
-                state = self._extend(state, code)
-        self.shortest_window = min((window(len(codes)) for _, codes in items), default=1)
-        self._windows = self._mark_windows(items, window)
+            builder.add(codes)
+        return cls(builder.states() | builder.windows(items, window))
 
     def matches(self, codes: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each word: the state, and the length of the longest stretch that an item has."""
-        moves, links, lengths = self._moves, self._links, self._lengths
+        (first_moves, move_codes, targets), (links, lengths) = self._moves, self._states
         state = matched = 0
         for code in codes:
-            while state and code not in moves[state]:
+            while True:
+                end = first_moves[state + 1]
+                move = bisect_left(move_codes, code, first_moves[state], end)
+                if move < end and move_codes[move] == code:
+                    state, matched = targets[move], matched + 1
+                    break
+                if state == _ROOT:
+                    break
                 state = links[state]
                 matched = lengths[state]
-            state = moves[state].get(code, _ROOT)
-            matched = matched + 1 if state else 0
             yield state, matched
 
     def occurrences(self, codes: Iterable[int], first: int = 0) -> Iterator[Occurrence]:
         """Every window among ``codes``, whose first word has the position ``first``."""
-        shortest = self.shortest_window
+        first_windows, lengths, next_windows = self._windows
         for end, (state, matched) in enumerate(self.matches(codes), first + 1):
-            if matched >= shortest:
-                for length, items in self._windows[state]:
-                    if length <= matched:
-                        yield Occurrence(end - length, end, matched, items)
+            window = first_windows[state]
+            while window != _NONE:
+                if lengths[window] <= matched:
+                    yield Occurrence(end - lengths[window], end, matched, window)
+                window = next_windows[window]
+
+    def items_with(self, windows: Iterable[int]) -> list[str]:
+        """The names of the items that have any of ``windows``."""
+        holders = self.arrays["window_items"].take(pa.array(set(windows), pa.int32()))
+        return self.arrays["names"].take(holders.flatten().unique()).to_pylist()
+
+
+class _Builder:
+    def __init__(self) -> None:
+        self._moves: list[dict[int, int]] = [{}]
+        self._links = [_NONE]
+        self._lengths = [0]
+
+    def add(self, codes: list[int]) -> None:
+        state = _ROOT
+        for code in codes:
+            state = self._extend(state, code)
+
+    def states(self) -> dict[str, pa.Array]:
+        return _arrays(
+            first_moves=accumulate(map(len, self._moves), initial=0),
+            move_codes=(code for moves in self._moves for code in sorted(moves)),
+            move_targets=(moves[code] for moves in self._moves for code in sorted(moves)),
+            links=self._links,
+            lengths=self._lengths,
+        )
+
+    def windows(self, items: Items, window: Callable[[int], int]) -> dict[str, pa.Array]:
+        own: dict[int, dict[int, set[int]]] = {}
+        for item, (_, codes) in enumerate(items):
+            state, length = _ROOT, window(len(codes))
+            for read, code in enumerate(codes, 1):
+                state = self._moves[state][code]
+                while self._lengths[self._links[state]] >= length:
+                    state = self._links[state]
+                if read >= length:
+                    own.setdefault(state, {}).setdefault(length, set()).add(item)
+
+        firsts, lengths, nexts, holders = [_NONE] * len(self._lengths), [], [], []
+        for state in sorted(range(1, len(firsts)), key=self._lengths.__getitem__):
+            firsts[state] = firsts[self._links[state]]
+            for length, numbers in own.pop(state, {}).items():
+                nexts.append(firsts[state])
+                firsts[state] = len(lengths)
+                lengths.append(length)
+                holders.append(sorted(numbers))
+        return _arrays(first_windows=firsts, window_lengths=lengths, next_windows=nexts) | {
+            "window_items": pa.array(holders, pa.list_(pa.int32())),
+            "names": pa.array((name for name, _ in items), pa.string()),
+        }
 
     def _extend(self, last: int, code: int) -> int:
         """The state of the longest stretch of ``last`` followed by ``code``."""
@@ -87,22 +162,6 @@ class SuffixAutomaton:
         self._lengths.append(length)
         return len(self._lengths) - 1
 
-    def _mark_windows(
-        self, items: list[tuple[str, list[int]]], window: Callable[[int], int]
-    ) -> list[tuple[tuple[int, frozenset[str]], ...]]:
-        """For each state, the length and the items of every window that its stretches end in."""
-        own: dict[int, dict[int, set[str]]] = {}
-        for name, codes in items:
-            state, length = _ROOT, window(len(codes))
-            for read, code in enumerate(codes, 1):
-                state = self._moves[state][code]
-                while self._lengths[self._links[state]] >= length:
-                    state = self._links[state]
-                if read >= length:
-                    own.setdefault(state, {}).setdefault(length, set()).add(name)
 
-        windows = [()] * len(self._lengths)
-        for state in sorted(range(1, len(windows)), key=self._lengths.__getitem__):
-            added = ((length, frozenset(names)) for length, names in own.get(state, {}).items())
-            windows[state] = windows[self._links[state]] + tuple(added)
-        return windows
+def _arrays(**numbers: Iterable[int]) -> dict[str, pa.Array]:
+    return {name: pa.array(values, pa.int32()) for name, values in numbers.items()}

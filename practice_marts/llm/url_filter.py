@@ -7,7 +7,6 @@ memory, so a list of many millions of rules is paged in on demand and shared by
 from __future__ import annotations
 
 import math
-import posixpath
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,13 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from practice_marts.llm.blocks import offsets_of, owners_of, per_block, strings
 from practice_marts.llm.columns import text_of, with_fields
-from practice_marts.session import materialize, shared_file
+from practice_marts.llm.mapped import distribute, flat_file, map_file
+from practice_marts.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -74,9 +73,8 @@ class RuleIndex:
         wanted = pa.array(keys, pa.string())
         parts = digests % len(self.files)
         for part in np.unique(parts):
-            entries = pa.ipc.open_file(pa.memory_map(SparkFiles.get(self.files[part])))
-            if entries.num_record_batches:
-                batch, asked = entries.get_batch(0), np.flatnonzero(parts == part)
+            if (batch := map_file(self.files[part])) is not None:
+                asked = np.flatnonzero(parts == part)
                 probes, slots = _equal_digests(batch["digest"].to_numpy(), digests[asked])
                 is_real = pc.equal(batch["key"].take(slots), wanted.take(asked[probes]))
                 real = is_real.to_numpy(zero_copy_only=False)
@@ -164,16 +162,8 @@ def _entries(rules: DataFrame) -> DataFrame:
 
 
 def _distribute(entries: DataFrame) -> str:
-    """Store ``entries`` as a flat Arrow file that executors fetch, also those that start later."""
-    spark = entries.sparkSession
-    table = entries.drop("host_length").toArrow().combine_chunks()
-    content = pa.BufferOutputStream()
-    with pa.ipc.new_file(content, table.schema) as writer:
-        writer.write_table(table)
-
-    location = shared_file(spark, "url-digests", ".arrow", content.getvalue().to_pybytes())
-    spark.sparkContext.addFile(location)
-    return posixpath.basename(location)
+    content = flat_file(entries.drop("host_length").toArrow())
+    return distribute(entries.sparkSession, "url-digests", content)
 
 
 def _lower_ascii(text: Column) -> Column:

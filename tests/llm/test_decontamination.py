@@ -15,6 +15,7 @@ from tests.llm.corpora import (
     assert_clashes_survive,
     documents,
     in_order,
+    invented_words,
     lower,
     table,
     with_clashes,
@@ -50,7 +51,8 @@ def expected_leaks(texts, items, min_words=10, min_coverage=1.0) -> list[tuple]:
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("ab", min_size=1), max_size=4), st.text("abc"))
 def test_the_automaton_tracks_the_longest_match(items, text):
-    automaton = SuffixAutomaton([(item, list(item.encode())) for item in items], lambda size: size)
+    coded = [(item, list(item.encode())) for item in items]
+    automaton = SuffixAutomaton.of(coded, lambda size: size)
     expected = [
         max(end - start for start in range(end + 1) if text[start:end] in " ".join(items))
         for end in range(1, len(text) + 1)
@@ -83,6 +85,28 @@ def test_equals_brute_force_with_one_automaton_or_several(spark, limits, automat
         assert bare_words(row["cut_text"] if hit else row["text"]) == tuple(left)
 
 
+def test_many_automata_find_items_of_any_length_in_one_pass_over_the_corpus(spark, tmp_path):
+    rng = random.Random(2)
+    words = invented_words(rng, 400)
+    items = [(item, " ".join(rng.choices(words[:300], k=1 + item % 30))) for item in range(90)]
+
+    def text():
+        passage = rng.choice(items)[1].split()[rng.randint(0, 3) : rng.randint(1, 40)]
+        before, after = (rng.choices(words, k=rng.randint(0, 12)) for _ in range(2))
+        return " ".join(before + passage + after)
+
+    # A passage that runs on from one text into the next is in neither.
+    halves = items[9][1].split()
+    texts = [" ".join(halves[:5]), " ".join(halves[5:]), *(text() for _ in range(400))]
+    documents(spark, texts).coalesce(1).write.parquet(str(tmp_path / "corpus"))
+    docs = spark.read.parquet(str(tmp_path / "corpus"))
+
+    leaks = find_leaks(docs, Benchmark(table(spark, ITEMS, items), automaton_bytes=1000))
+    assert leaks.inputFiles() == docs.inputFiles()
+    found = [(row["n_words"], row["n_hit"], row["item_ids"]) for row in in_order(leaks)]
+    assert found == [(size, len(hit), names) for size, hit, names in expected_leaks(texts, items)]
+
+
 @pytest.mark.parametrize("automaton_bytes", [2**20, 15])
 def test_passages_are_cut_and_documents_made_of_them_go(spark, automaton_bytes):
     filler = "clean words " * 20
