@@ -44,6 +44,15 @@ _IPV4 = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _IPV6 = re.compile(r"(?<![\w:])[0-9a-f]{0,4}(?::[0-9a-f]{0,4}){2,7}(?![\w:])")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# The leading digits of the large card networks, and their groups of 4-4-4-4 or 4-6-5 digits.
+_USUAL_CARD = re.compile(
+    r"(?<![0-9])(?:2[2-7]|[3-6][0-9])[0-9]{2}([ -]?)"
+    r"(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])"
+)
+_GAP_BETWEEN_DIGITS = re.compile(r"(?<=[0-9])[ -][0-9]")
+_PHONE_UP_TO_SPACE = re.compile(r"\+[0-9](?:[ ().-]{0,3}[0-9]){8,14}(?=[.)]? )")
+# Marks the kinds for numbers that stand next to further digits. They are masked like the others.
+_RUN_ON = "run_on_"
 _LOGIN = re.compile(r"[^\s/:@]{1,256}:[^\s/@]{1,256}(?=@)")
 _HOUSE = re.compile(r"(?<![\w.,-])[0-9]{1,5}[a-z]? (?:[^\W\d_]{2,20}\.? ){0,2}[^\W\d_]{2,20}\Z")
 _LONGEST_HOUSE = 72
@@ -111,7 +120,7 @@ def _masked(text: str, spans: list[tuple[str, int, int]]) -> str:
     pieces, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
         if start >= done:
-            pieces += text[done:start], f"[{kind.upper()}]"
+            pieces += text[done:start], f"[{kind.removeprefix(_RUN_ON).upper()}]"
         done = max(done, end)
     return "".join(pieces) + text[done:]
 
@@ -152,6 +161,21 @@ def _phone(text: str, start: int, end: int, floor: int) -> _Candidate | None:
     return found and _Candidate(*found.span(), 9 <= len(_digits(found[0])) <= 15)
 
 
+def _run_on_card(text: str, start: int, end: int, floor: int) -> _Candidate | None:
+    """Next to an expiry date or another number, only its usual layout tells where a card ends."""
+    if not (found := _USUAL_CARD.match(text, start)) or not _passes_luhn(_digits(found[0])):
+        return None
+    edges = max(0, start - 1), found.end()
+    return _Candidate(*found.span(), any(_GAP_BETWEEN_DIGITS.match(text, edge) for edge in edges))
+
+
+def _run_on_phone(text: str, start: int, end: int, floor: int) -> _Candidate | None:
+    """A run with too many digits ends at the last space up to which it can be a phone number."""
+    if not (found := _PHONE_UP_TO_SPACE.match(text, start)):
+        return None
+    return _Candidate(*found.span(), not _phone(text, start, end, floor).is_valid)
+
+
 def _login(text: str, start: int, end: int, floor: int) -> _Candidate | None:
     found = _LOGIN.match(text, end)
     return found and _Candidate(*found.span())
@@ -214,6 +238,8 @@ _RECOGNISERS: dict[str, tuple[list[str], _Parser]] = {
     "ip": (list(string.digits), _ipv4),
     "card": (list(string.digits), _card),
     "phone": (["+"], _phone),
+    f"{_RUN_ON}card": (list("23456"), _run_on_card),
+    f"{_RUN_ON}phone": (["+"], _run_on_phone),
     "ipv6": ([":"], _ipv6),
     "login": (["://"], _login),
     "local_phone": (

@@ -65,11 +65,28 @@ def test_schemes_and_cues_add_further_kinds(spark):
     assert all(row["n_chars"] == len(row["text"]) for row in masked)
 
 
+def test_numbers_next_to_further_digits_are_masked(spark):
+    cases = {
+        "Call +1 (202) 555-0172 192.0.2.17 now": "Call [PHONE] [IP] now",
+        "+44 20 7946 0958. 20240101 was the day": "[PHONE]. 20240101 was the day",
+        "4111 1111 1111 1111 12/28": "[CARD] 12/28",
+        "4111111111111111 5555-5555-5555-4444": "[CARD] [CARD]",
+        "Order 20241 3782 822463 10005.": "Order 20241 [CARD].",
+        "+1 202-555-0172 4111111111111111": "[PHONE] [CARD]",
+    }
+    masked = in_order(mask_personal_data(documents(spark, cases)))
+    assert [row["text"] for row in masked] == list(cases.values())
+    alone = spans(spark, ["4111 1111 1111 1111 or +1 202 555 0172 then"])
+    assert alone == [[("card", 0, 19), ("phone", 23, 38)]]
+
+
 def test_texts_without_personal_data_are_left_alone(spark):
     texts = [
         "IBAN GB82 WEST 1234 5698 7654 33 is wrong, like 4111 1111 1111 1112 and 1.2.3.400.",
         "The token is: important. Hotel 1234567 had 3 cars on the road and an account of 1999.",
         "Use std::add or a::b, see https://example.org:8080/a@b, and meet @noon for 1+1.",
+        " ".join(map(str, range(1900, 2100))),
+        "Neither 4111 1111 1111 1112 2028 nor 94111111111111111000 1 is a card.",
         *ODD_TEXTS,
     ]
     docs = with_clashes(documents(spark, texts), "spans")
@@ -78,6 +95,7 @@ def test_texts_without_personal_data_are_left_alone(spark):
 
 def test_long_and_hostile_texts_take_linear_time(spark):
     floods = [piece * 200_000 for piece in ("1", "1.", "a", "@", "a:", "+1", "://", "token=", "-")]
+    floods += ["+" + "4 " * 200_000, "4112 " * 50_000]
     found = spans(spark, [f"{flood}\nann@example.org" for flood in floods])
     for flood, own in zip(floods, found, strict=True):
         assert own[0] == ("email", len(flood) + 1, len(flood) + 16)
