@@ -29,10 +29,11 @@ _COUNTED_KINDS = ("email", "ip", "card", "phone")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's host and path, the rule that decides on it, and whether it is allowed."""
+    """Each page's host and path as written, the rule that decides, and whether it is allowed."""
     schema = StructType.fromDDL("verdict string, host string, path string")
     rules = small_frame(spark, (dict(zip(schema.names, rule)) for rule in URL_RULES), schema)
-    judged = judge_urls(read_input(spark, data_dir, "pages"), RuleIndex.build(rules))
+    pages = read_input(spark, data_dir, "pages")
+    judged = judge_urls(pages, RuleIndex.build(rules), host_as_written=True)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

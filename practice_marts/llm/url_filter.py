@@ -30,6 +30,8 @@ _SEED = 42
 _ENTRY_BYTES = 32
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# A login before a host's name, and a final dot or a port after it.
+_AROUND_HOST_NAME = r"(?s)\A.*@|\.?:[0-9]*+\z|\.\z"
 _DECISION = pa.struct([("rule", pa.string()), ("verdict", pa.string())])
 
 
@@ -82,13 +84,17 @@ class RuleIndex:
                 yield from zip(asked[probes[real]].tolist(), values)
 
 
-def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, index: RuleIndex, default: str = ALLOW, host_as_written: bool = False
+) -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule`` and its ``verdict`` to each row's ``url``.
 
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest
     rule wins, and of equally long ones that with the longer host. Without a fitting rule, ``rule``
-    is null and the verdict is ``default``. The host is all between ``://`` and the path, with A-Z
-    in lower case. A null or empty URL, or one without ``://``, has an empty host and path.
+    is null and the verdict is ``default``. The host stands between ``://`` and the path, and has
+    A-Z in lower case. A login, a port and a final dot are taken off it, so that they can't evade a
+    rule, unless ``host_as_written``. A null or empty URL, or one without ``://``, has an empty host
+    and path.
 
     URLs of any length are judged whole, and each row by itself, so repeated rows stay and an empty
     table gives an empty one. Input columns with the four names are replaced; others pass through.
@@ -101,6 +107,7 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
         return pa.array(decisions, _DECISION)
 
     host, path = (F.regexp_extract(text_of("url"), _HOST_AND_PATH, part) for part in (1, 2))
+    host = host if host_as_written else F.regexp_replace(host, _AROUND_HOST_NAME, "")
     parsed = pages.withColumns({"host": _lower_ascii(host), "path": path})
     return with_fields(parsed, per_block(decide, _DECISION, "host", F.col("path")))
 

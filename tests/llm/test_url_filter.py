@@ -41,6 +41,17 @@ def test_the_longest_fitting_rule_decides(spark, index):
     assert decisions(spark, expected, index) == list(expected.values())
 
 
+def test_a_login_a_port_or_a_final_dot_evades_no_rule(spark, index):
+    # The logins are made up for this test.
+    hosts = ["a.net:8080", "a.net.", "a.net.:", "ann:made-up@net", "www.example.com@x@a.net:1"]
+    urls = [f"https://{host}/es/x" for host in hosts]
+    assert [each[2:] for each in decisions(spark, urls, index)] == [("net/es/", "block")] * 5
+    as_written = decisions(spark, urls, index, host_as_written=True)
+    assert as_written == [(host, "/es/x", None, "allow") for host in hosts]
+    others = decisions(spark, ["s://[::1]:80/", "s://a.net@b.org/es/"], index)
+    assert others == [("[::1]", "/", None, "allow"), ("b.org", "/es/", None, "allow")]
+
+
 @pytest.mark.parametrize("layout", [{}, {"digest_bits": 3, "file_bytes": 2000}])
 def test_equals_brute_force_also_if_digests_collide_and_files_are_many(spark, layout):
     rng = random.Random(1)
