@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from practice_marts.models.declaration import Model
@@ -94,6 +94,47 @@ def lifetime_totals(daily: DataFrame, *by: str) -> DataFrame:
     return _with_mean_and_span(totals)
 
 
+def running_lifetime_totals(added: DataFrame, step: str) -> DataFrame:
+    """A pair's figures after each ``step`` in which day totals were ``added`` to it.
+
+    ``added`` has one row per step, pair and date. A date counts in the first step that has it, and
+    as timed in the first that has a duration for it, so what the steps gain can be summed up.
+    """
+    day_so_far = Window.partitionBy(*_GRAIN, "event_date").orderBy(step)
+    pair_so_far = Window.partitionBy(*_GRAIN).orderBy(step)
+
+    def is_first_with(name: str) -> Column:
+        return F.col(name).isNotNull() & (F.count(name).over(day_so_far) == 1)
+
+    firsts = {
+        "days_active": is_first_with("event_date"),
+        "total_sessions": is_first_with("recitation_count"),
+        "timed_days": is_first_with("total_duration_minutes"),
+    }
+    # Dates and steps bound the rows of a pair, so one shuffle serves the sums and both windows.
+    gains = (
+        added.repartition(*_GRAIN)
+        .withColumns(firsts)
+        .groupBy(step, *_GRAIN)
+        .agg(
+            *(F.count_if(name).alias(name) for name in firsts),
+            F.sum("recitation_count").alias("total_recitations"),
+            F.sum("total_count").alias("total_count"),
+            F.sum("total_duration_minutes").alias("total_duration_minutes"),
+            F.min("event_date").alias("first_activity_date"),
+            F.max("event_date").alias("last_activity_date"),
+        )
+    )
+    totals = gains.select(
+        step,
+        *_GRAIN,
+        *(F.sum(name).over(pair_so_far).alias(name) for name in _ADDITIVE),
+        F.min("first_activity_date").over(pair_so_far).alias("first_activity_date"),
+        F.max("last_activity_date").over(pair_so_far).alias("last_activity_date"),
+    )
+    return _with_mean_and_span(totals)
+
+
 def summary_additions(earlier: DataFrame, added: DataFrame, processed_at: datetime) -> DataFrame:
     """What the summary gains when day totals are ``added`` to the ``earlier`` ones of their dates.
 

@@ -9,14 +9,14 @@ from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from practice_marts.functions.times import calendar_day, time_literal
 from practice_marts.models import DAILY, SUMMARY
 from practice_marts.models.cleansed import event_date
-from practice_marts.models.daily import day_totals, merge_day_totals
-from practice_marts.models.summary import lifetime_totals
+from practice_marts.models.daily import day_totals
+from practice_marts.models.summary import running_lifetime_totals
 from practice_marts.operators.lookups import Lookup
 from practice_marts.operators.sets import union_all
 from practice_marts.quality.reconciliation import differing_days
@@ -68,16 +68,18 @@ def publish_days(daily: Table, sessions: DataFrame, snapshots: Sequence[Snapshot
 def publish_summaries(summary: Table, sessions: DataFrame, snapshots: Sequence[Snapshot]) -> None:
     """Publish snapshots, given in commit order, of the summary of the sessions written up to each.
 
-    Day totals are repeated for later snapshots only after their last shuffle.
+    Each day total is summed once, however many snapshots hold it. Only a pair's finished row is
+    repeated, for the snapshots before its next sessions arrive.
     """
-    later_places = F.explode(F.sequence(_PLACE, F.lit(len(snapshots) - 1)))
-    seen = (
-        day_totals(_arrivals(sessions, snapshots), _PLACE)
-        .repartition(*SUMMARY.grain)
-        .withColumn(_PLACE, later_places)
+    arrived = day_totals(_arrivals(sessions, snapshots), _PLACE)
+    changes = Window.partitionBy(*SUMMARY.grain).orderBy(_PLACE)
+    states = (
+        running_lifetime_totals(arrived, _PLACE)
+        .withColumn("last_place", F.lead(_PLACE, default=len(snapshots)).over(changes) - 1)
+        .withColumn(_PLACE, F.explode(F.sequence(_PLACE, "last_place")))
+        .drop("last_place")
+        .withColumn("processed_at", _commit_time(snapshots))
     )
-    totals = lifetime_totals(merge_day_totals(seen, _PLACE), _PLACE)
-    states = totals.withColumn("processed_at", _commit_time(snapshots))
     for snapshot, staged in _stage(summary, states, snapshots):
         summary.publish(staged, days=None, snapshot=snapshot)
 

@@ -83,6 +83,22 @@ def shuffled_rows(rows) -> int:
     return written(rows._jdf.queryExecution().executedPlan())
 
 
+def most_rows_in_a_step(rows) -> int:
+    """Compute ``rows``, and tell the most rows that any step of the plan gave out on the way."""
+
+    def most(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return most(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return most(node.plan())
+        metric, children = node.metrics().get("numOutputRows"), node.children()
+        below = (most(children.apply(place)) for place in range(children.size()))
+        return max([metric.get().value() if metric.isDefined() else 0, *below])
+
+    rows.collect()
+    return most(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def written_frames(monkeypatch):
     """Collect the DataFrames that are written to tables, exactly as they reach Spark's writer."""

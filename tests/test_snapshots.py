@@ -1,5 +1,7 @@
 """Publishing snapshots, and comparing versions."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,9 +24,11 @@ from tests.support import (
     day,
     frame,
     lookup,
+    most_rows_in_a_step,
     one_per_day,
     rows_of,
     session,
+    written_frames,
 )
 
 THREE_DAYS = DateInterval(day("2024-01-01"), day("2024-01-03"))
@@ -53,6 +57,45 @@ def test_publishing_again_adds_only_the_missing_snapshots(spark, warehouse, publ
         assert rows_of(table.at_snapshot(snapshot.snapshot_id).read()) == rows_of(expected)
 
 
+def test_days_are_not_repeated_for_each_summary_that_holds_them(spark, warehouse, monkeypatch):
+    summary = warehouse.table(SUMMARY.table)
+    snapshots = [Snapshot(n, at("2024-02-01") + timedelta(days=n)) for n in range(10)]
+    with written_frames(monkeypatch) as written:
+        publish_summaries(summary, frame(spark, one_per_day(*range(1, 31))), snapshots)
+    assert lookup(summary.at_snapshot(9).read(), "user_id", "days_active") == {"ann": 30}
+    assert max(map(most_rows_in_a_step, written)) == 30
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_each_published_summary_equals_a_rebuild_at_its_commit_time(spark, warehouse):
+    empty, first, second, idle, last = (FIRST_RUN + timedelta(days=n) for n in range(5))
+    snapshots = list(map(Snapshot, (7, 5, 2, 3, 9, 1), (empty, first, second, second, idle, last)))
+    blank, nameless = {"count": None, "duration_minutes": None}, dict.fromkeys(SUMMARY.grain)
+    sessions = [
+        # A date that is active first, gets a duration later, and then another.
+        session(start="2024-01-03 06:00", created_at=first, **blank),
+        session(start="2024-01-03 07:00", created_at=second),
+        session(start="2024-01-03 08:00", created_at=last),
+        # A date that stays timed, and a late one that lies before all others.
+        session(start="2024-01-05 06:00", created_at=first, count=None),
+        session(start="2024-01-05 07:00", created_at=second, **blank),
+        *[session(start="2024-01-01 06:00", created_at=last, count=2**31 - 1)] * 2,
+        # Pairs that pause, stop, start late or are never published.
+        session(created_at=first, **nameless),
+        session(created_at=last, **nameless),
+        session(user_id="bob", created_at=first, **blank),
+        session(mantra_name="Dawn", created_at=last),
+        session(user_id="eve", created_at=None),
+    ]
+    summary = warehouse.table(SUMMARY.table)
+    publish_summaries(summary, frame(spark, sessions), snapshots)
+
+    for snapshot_id, time in snapshots:
+        seen = [row for row in sessions if row["created_at"] and row["created_at"] <= time]
+        expected = summarize(roll_up_days(frame(spark, seen), time), time)
+        assert rows_of(summary.at_snapshot(snapshot_id).read()) == rows_of(expected)
+
+
 def test_a_session_from_an_absurd_year_is_published_too(spark, warehouse):
     far_ahead = F.expr("make_timestamp_ntz(56000, 1, 1, 0, 0, 0)")
     sessions = frame(spark, [session()]).withColumn("recitation_timestamp", far_ahead)
